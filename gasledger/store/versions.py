@@ -1,0 +1,38 @@
+"""Which Parquet folders make up a table at present.
+
+Overwriting Parquet in place loses rows if a job stops halfway, and pulls files away from tasks
+that are retried. So every write goes to a new folder, and then adds one small file that lists
+the table's current folders::
+
+    <table>/data/<write>/period=2026-03-01/part-....parquet
+    <table>/versions/00000007.json
+
+A write that stops before that last step has changed nothing. Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import asdict, dataclass, field
+
+from gasledger.folders import Folder
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table. Number 0 is the table that does not exist yet."""
+
+    number: int = 0
+    columns: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
+
+
+def current_version(table: Folder) -> Version:
+    versions = table / "versions"
+    names = versions.names()
+    return Version(**json.loads(versions.read_text(names[-1]))) if names else Version()
+
+
+def add_version(table: Folder, version: Version) -> None:
+    """Make a version current. Raises ``FileExistsError`` if another writer took its number."""
+    (table / "versions").add_text(f"{version.number:08d}.json", json.dumps(asdict(version)))
