@@ -85,7 +85,10 @@ def estimate_missing(
     links: DataFrame,
     electricity: DataFrame,
 ) -> DataFrame:
-    """One estimate per day and missing component, with its ``method`` and that one's usual miss."""
+    """One estimate per day and missing component, with its ``method`` and that one's usual miss.
+
+    An estimate never leaves the range of volumes that the component has had.
+    """
     recent = f"""OVER (PARTITION BY {", ".join(COMPONENT)} ORDER BY unix_date(gas_day)
                        RANGE BETWEEN {RECENT_DAYS} PRECEDING AND 1 PRECEDING)"""
     signals = (
@@ -107,15 +110,16 @@ def estimate_missing(
         .where("x IS NOT NULL")
     )
     series = [*COMPONENT, "method"]
+    fit = f"OVER (PARTITION BY {', '.join(series)})"
     offers = (
         with_fitted_line(signals, series)
         .selectExpr(
             "*",
-            f"""percentile(abs(y - fitted), 0.5) OVER (PARTITION BY {", ".join(series)})
-                AS typical_error_mcm""",
+            f"least(greatest(fitted, min(y) {fit}), max(y) {fit}) AS estimated_mcm",
+            f"percentile(abs(y - fitted), 0.5) {fit} AS typical_error_mcm",
         )
         .where(f"NOT training AND (examples >= {MIN_EXAMPLES} OR method = 'usual_level')")
-        .selectExpr("gas_day", *series, "fitted AS estimated_mcm", "typical_error_mcm")
+        .select("gas_day", *series, "estimated_mcm", "typical_error_mcm")
     )
     offers = rounded(offers, "estimated_mcm", "typical_error_mcm")
     return keep_first(offers, ["gas_day", *COMPONENT], ["typical_error_mcm", "method"])

@@ -49,11 +49,12 @@ def log_profile(log: DataFrame) -> DataFrame:
 
 def publication_lag(log: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per category, quantiles of the hours from the start of a gas day to a publication."""
-    since_midnight = "timestampdiff(MICROSECOND, CAST(gas_day AS TIMESTAMP_NTZ), applicable_at)"
+    start = f"CAST(gas_day AS TIMESTAMP_NTZ) + INTERVAL {START_HOUR} HOURS"
+    hours = f"timestampdiff(MICROSECOND, {start}, applicable_at) / {HOUR}e6"
     lags = (
         dated(log)
         .where("applicable_at IS NOT NULL")
-        .selectExpr(*REVISION_KEY, f"{since_midnight} / {HOUR}e6 - {START_HOUR} AS hours")
+        .selectExpr(*REVISION_KEY, f"{hours} AS hours")
     )
     quantiles = f"percentile_approx(hours, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
     return (

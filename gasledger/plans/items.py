@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gasledger.estimates.discovery import discover_members
 from gasledger.operators import catalogue, hierarchy, matching
 from gasledger.operators.revisions import current_figures
 from gasledger.sources.inputs import Inputs
@@ -46,3 +47,9 @@ def matching_series_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def matching_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of all the ids that carry the same gas."""
     return matching.matching_groups(current_figures(Inputs(spark, data_dir).log))
+
+
+def total_member_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlinked sites that explain an official total, or the gap that its members leave."""
+    inputs = Inputs(spark, data_dir)
+    return discover_members(current_figures(inputs.log), inputs.catalogue, inputs.links)

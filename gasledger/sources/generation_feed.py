@@ -18,8 +18,8 @@ RECORD = """STRUCT<settlementDate: STRING, settlementPeriod: STRING, fuelType: S
 # Spark stops reading after the first JSON value and overlooks whatever follows it. The body is
 # therefore put in an array ahead of a marker, which is reached only if the body is whole.
 _FRAMED = r"""
-    CASE WHEN body RLIKE '\\A\\s*\\[' THEN concat('[{"data":', body, '},{"end":true}]')
-         WHEN body RLIKE '\\A\\s*\\{' THEN concat('[', body, ',{"end":true}]') END"""
+    CASE WHEN body RLIKE '\\A\\s*\\[' THEN concat('[{"data":', body, '},{"_end":true}]')
+         WHEN body RLIKE '\\A\\s*\\{' THEN concat('[', body, ',{"_end":true}]') END"""
 
 _HAS_BAD_RECORD = """
     array_contains(zip_with(texts, typed, (text, record) ->
@@ -28,12 +28,12 @@ _HAS_BAD_RECORD = """
 
 
 def _frame(data_type: str) -> Column:
-    schema = f"ARRAY<STRUCT<data: {data_type}, end: BOOLEAN>>"
+    schema = f"ARRAY<STRUCT<data: {data_type}, _end: BOOLEAN>>"
     return F.from_json("framed", schema, {"allowSingleQuotes": "false"})
 
 
 def _is_whole(frame: Column) -> Column:
-    return F.coalesce((F.array_size(frame) == 2) & F.get(frame, 1)["end"], F.lit(False))
+    return F.slice(frame["_end"], 2, 2).eqNullSafe(F.lit([True]))
 
 
 def _typed(text: Column) -> Column:

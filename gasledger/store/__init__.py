@@ -1,6 +1,6 @@
 """Keyed Parquet tables that can be written again without gaining duplicates."""
 
 from gasledger.store.specs import TableSpec
-from gasledger.store.tables import Store, Table, WriteSummary
+from gasledger.store.tables import BatchId, Store, Table, WriteSummary
 
-__all__ = ["Store", "Table", "TableSpec", "WriteSummary"]
+__all__ = ["BatchId", "Store", "Table", "TableSpec", "WriteSummary"]

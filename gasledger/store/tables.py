@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,13 @@ class WriteSummary:
     rows: DataFrame | None = field(default=None, repr=False, compare=False)
 
 
+class BatchId(NamedTuple):
+    """Names one batch of a stream. A stream numbers its batches in ascending order."""
+
+    stream: str
+    number: int
+
+
 def days_of(rows: DataFrame, name: str = "gas_day") -> list[date | None]:
     """The distinct values of a date column; the calendar bounds how many there are."""
     return [day for (day,) in rows.select(name).distinct().collect()]
@@ -102,6 +110,15 @@ class Table:
         logger.info("%s: %s", self.spec.name, summary)
         return summary
 
+    def append_once(self, rows: DataFrame, batch: BatchId) -> None:
+        """Append a stream's batch as it is, unless that batch is already stored.
+
+        No keys are compared, so for rows that are unique anyway this is the cheap way to make a
+        retry harmless.
+        """
+        if batch.number > self._version.batches.get(batch.stream, -1):
+            self._save(self._prepared(rows, None), batch=batch, written=F.count("*"))
+
     def replace_days(
         self, fresh: DataFrame, days: Days | None = None, now: datetime | None = None
     ) -> WriteSummary:
@@ -206,7 +223,11 @@ class Table:
         return {name.removeprefix("period="): f"{write}/{name}" for name in names}
 
     def _save(
-        self, rows: DataFrame, replaced: Iterable[str] = (), **measures: Column
+        self,
+        rows: DataFrame,
+        replaced: Iterable[str] = (),
+        batch: BatchId | None = None,
+        **measures: Column,
     ) -> tuple[dict[str, int], DataFrame]:
         """Write the rows to a new folder that takes the place of the ``replaced`` periods."""
         day, period = self.spec.day, self.spec.period
@@ -228,11 +249,13 @@ class Table:
 
         added, replaced = self._folders_of(write), set(replaced)
         folders = {at: names for at, names in self._version.folders.items() if at not in replaced}
-        self._advance(folders | {at: [*folders.get(at, []), name] for at, name in added.items()})
+        folders |= {at: [*folders.get(at, []), name] for at, name in added.items()}
+        self._advance(folders, batch)
         return {name: n or 0 for name, n in observation.get.items()}, self._scan(added.values())
 
-    def _advance(self, folders: dict[str, list[str]]) -> None:
-        version = Version(self._version.number + 1, self._columns, folders)
+    def _advance(self, folders: dict[str, list[str]], batch: BatchId | None = None) -> None:
+        batches = self._version.batches | dict([batch] if batch else [])
+        version = Version(self._version.number + 1, self._columns, folders, batches)
         add_version(self.folder, version)
         self._version = version
 

@@ -20,11 +20,15 @@ from gasledger.folders import Folder
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Number 0 is the table that does not exist yet."""
+    """One state of a table. Number 0 is the table that does not exist yet.
+
+    ``folders`` is by period. ``batches`` has the last batch number taken from each stream.
+    """
 
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
 
 
 def current_version(table: Folder) -> Version:

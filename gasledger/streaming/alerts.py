@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gasledger.operators.history import ALERT_SHARE, revision_alerts
 from gasledger.operators.merges import keep_last
 from gasledger.operators.revisions import FIGURE, dated, revision_order, with_mcm
-from gasledger.store import Store, TableSpec, specs
+from gasledger.store import BatchId, Store, TableSpec, specs
 from gasledger.store.tables import days_of
 from gasledger.streaming.sinks import start
 
@@ -47,16 +49,15 @@ REVISION_ALERTS = TableSpec(
 )
 
 
-def raise_alerts(store: Store, arrivals: DataFrame, share: float = ALERT_SHARE) -> None:
+def raise_alerts(store: Store, share: float, arrivals: DataFrame, batch: BatchId) -> None:
     """Store the alerts of one batch, and then its figures.
 
-    In that order a retry either finds the same alerts again, which are skipped as duplicates, or
-    finds the figures already moved, and with them the alerts already stored.
+    In that order a retry never judges a batch against figures that the batch itself has moved.
     """
     watched = store.table(WATCHED_FIGURES)
     held = watched.stored(days_of(arrivals)).select(*arrivals.columns)
-    store.table(REVISION_ALERTS).write(revision_alerts(arrivals, held, share))
-    watched.write(keep_last(arrivals, FIGURE, revision_order(arrivals)))
+    store.table(REVISION_ALERTS).append_once(revision_alerts(arrivals, held, share), batch)
+    watched.append_once(keep_last(arrivals, FIGURE, revision_order(arrivals)), batch)
 
 
 def watch_revisions(
@@ -64,4 +65,4 @@ def watch_revisions(
 ) -> StreamingQuery:
     """Store an alert whenever a revision moves a figure's current value by more than ``share``."""
     arrivals = with_mcm(dated(revisions)).select(*WATCHED_FIGURES.columns)
-    return start(arrivals, store, "watch_revisions", lambda b: raise_alerts(store, b, share), every)
+    return start(arrivals, store, "watch_revisions", partial(raise_alerts, store, share), every)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gasledger.jobs.persist import restate_days
 from gasledger.operators.balance import daily_balance, with_stored_names
-from gasledger.store import Store, TableSpec, specs
+from gasledger.store import BatchId, Store, TableSpec, specs
 from gasledger.store.tables import days_of
 from gasledger.streaming.sinks import start
+from gasledger.workspace import side_by_side
 
 # Unlike the log, this keeps a later copy of a revision too, since that copy is the current one.
 RECEIVED_REVISIONS = TableSpec(
@@ -30,17 +33,15 @@ RECEIVED_REVISIONS = TableSpec(
 )
 
 
-def apply_revisions(store: Store, batch: DataFrame, members: DataFrame) -> None:
+def apply_revisions(store: Store, members: DataFrame, rows: DataFrame, batch: BatchId) -> None:
     """Store a batch, restate its days, and rebuild the balance from the stored breakdown.
 
-    The days come from the batch and not from the rows that proved new, so a retry still restates
-    them. The whole balance is rebuilt because a component's first appearance makes every earlier
-    day incomplete.
+    A retry stores nothing twice but still restates the days. The whole balance is rebuilt because
+    a component's first appearance makes every other day incomplete.
     """
     received = store.table(RECEIVED_REVISIONS)
     breakdown = store.table(specs.COMPONENT_BREAKDOWN)
-    days = days_of(batch)
-    received.write(batch)
+    days, _ = side_by_side(lambda: days_of(rows), lambda: received.append_once(rows, batch))
     restate_days(breakdown, received.stored(days), members, days)
     store.table(specs.DAILY_BALANCE).replace_all(with_stored_names(daily_balance(breakdown.read())))
 
@@ -50,4 +51,4 @@ def keep_balance(
 ) -> StreamingQuery:
     """Keep the stored breakdown and balance of one model in step with a stream of revisions."""
     needed = revisions.select(*RECEIVED_REVISIONS.columns)
-    return start(needed, store, "keep_balance", lambda b: apply_revisions(store, b, members), every)
+    return start(needed, store, "keep_balance", partial(apply_revisions, store, members), every)

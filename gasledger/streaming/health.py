@@ -14,7 +14,7 @@ from gasledger.functions.days import utc_date
 from gasledger.operators.skew import lookup
 from gasledger.sources.gas_feed import parse_responses
 from gasledger.sources.responses import LOADED, NO_DATA, has_failed, record_count
-from gasledger.store import Store, TableSpec, specs
+from gasledger.store import BatchId, Store, TableSpec, specs
 from gasledger.streaming.sinks import start
 
 FEED_HEALTH = TableSpec(
@@ -74,6 +74,10 @@ def watch_feed(
     responses: DataFrame, store: Store, catalogue: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the counts in a table. Batches carry totals, not increments, so a retry adds nothing."""
+
+    def write(changed: DataFrame, _: BatchId) -> None:
+        store.table(FEED_HEALTH).write(changed)
+
     counts = feed_health(responses, catalogue)
     with _state_partitions(responses.sparkSession, STATE_PARTITIONS):
-        return start(counts, store, "watch_feed", store.table(FEED_HEALTH).write, every, "update")
+        return start(counts, store, "watch_feed", write, every, "update")

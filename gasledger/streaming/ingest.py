@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gasledger.jobs.refresh import refresh_gas_log
 from gasledger.operators.generation import gas_fired, with_gas_day
 from gasledger.operators.revisions import log_rows
-from gasledger.store import Store, WriteSummary, specs
+from gasledger.store import BatchId, Store, WriteSummary, specs
 from gasledger.streaming.sinks import start
 
 # The store's own tables, with the id by which each stream knows where a row came from.
@@ -27,7 +27,7 @@ def append_revisions(
 ) -> StreamingQuery:
     """Store the first copy of each typed revision, however late a repeat comes."""
 
-    def write(batch: DataFrame) -> None:
+    def write(batch: DataFrame, _: BatchId) -> None:
         store.table(LOG_WITH_ROW_IDS).write(log_rows(batch), ["row_id"])
 
     return start(revisions, store, "append_revisions", write, every)
@@ -38,7 +38,7 @@ def ingest_responses(
 ) -> StreamingQuery:
     """Run the gas refresh on responses as they land."""
 
-    def write(batch: DataFrame) -> None:
+    def write(batch: DataFrame, _: BatchId) -> None:
         refresh_gas_log(store, batch, catalogue, LOG_WITH_RESPONSE_IDS)
 
     return start(responses, store, "ingest_responses", write, every)
@@ -52,5 +52,5 @@ def write_readings(store: Store, batch: DataFrame) -> WriteSummary:
 def upsert_readings(readings: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the gas-fired readings current as restatements arrive."""
     return start(
-        gas_fired(readings), store, "upsert_readings", lambda b: write_readings(store, b), every
+        gas_fired(readings), store, "upsert_readings", lambda b, _: write_readings(store, b), every
     )

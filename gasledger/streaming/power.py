@@ -15,7 +15,7 @@ from gasledger.functions.days import among_days
 from gasledger.operators.generation import gas_fired, gas_fired_by_day
 from gasledger.operators.power import gas_burn, power_members
 from gasledger.operators.revisions import current_figures, dated, of_items
-from gasledger.store import Store, TableSpec, specs
+from gasledger.store import BatchId, Store, TableSpec, specs
 from gasledger.store.tables import days_of
 from gasledger.streaming.balance import RECEIVED_REVISIONS
 from gasledger.streaming.ingest import GENERATION_WITH_IDS, write_readings
@@ -32,19 +32,21 @@ GAS_POWER_DAYS = TableSpec(
 )
 
 
-def _restated_burn(store: Store, revisions: DataFrame, members: DataFrame) -> DataFrame:
+def _restated_burn(
+    store: Store, members: DataFrame, revisions: DataFrame, batch: BatchId
+) -> DataFrame:
     """Store the revisions of power items, and give the burn per day with their days recomputed."""
     received = store.table(POWER_REVISIONS)
     with cached(of_items(revisions, members)) as relevant:
         days = days_of(relevant)
-        received.write(relevant)
+        received.append_once(relevant, batch)
     others = store.table(GAS_POWER_DAYS).read().where(~among_days("gas_day", days))
     restated = gas_burn(current_figures(received.stored(days)), members)
     return restated.union(others.select("gas_day", "gas_mcm").dropna())
 
 
 def apply_batch(
-    store: Store, revisions: DataFrame, readings: DataFrame, members: DataFrame
+    store: Store, members: DataFrame, revisions: DataFrame, readings: DataFrame, batch: BatchId
 ) -> None:
     """Take in what either stream delivered and store the combined days.
 
@@ -52,7 +54,7 @@ def apply_batch(
     table has just one row per half hour and gas fuel.
     """
     burn, _ = side_by_side(
-        lambda: _restated_burn(store, revisions, power_members(members)),
+        lambda: _restated_burn(store, power_members(members), revisions, batch),
         lambda: write_readings(store, readings),
     )
     electricity = gas_fired_by_day(store.table(GENERATION_WITH_IDS).read())
@@ -69,13 +71,10 @@ def join_gas_and_power(
     """Keep the combined days current, whichever side comes first and by however long."""
     gas = dated(revisions).select(*POWER_REVISIONS.columns)
 
-    def write(batch: DataFrame) -> None:
-        apply_batch(
-            store,
-            batch.where("row_id IS NOT NULL").select(*gas.columns),
-            batch.where("reading_id IS NOT NULL").select(*readings.columns),
-            members,
-        )
+    def write(rows: DataFrame, batch: BatchId) -> None:
+        new_revisions = rows.where("row_id IS NOT NULL").select(*gas.columns)
+        new_readings = rows.where("reading_id IS NOT NULL").select(*readings.columns)
+        apply_batch(store, members, new_revisions, new_readings, batch)
 
     both = gas.unionByName(gas_fired(readings), allowMissingColumns=True)
     return start(both, store, "join_gas_and_power", write, every)

@@ -7,14 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gasledger.store import Store
+from gasledger.store import BatchId, Store
 
 
 def start(
     stream: DataFrame,
     store: Store,
     name: str,
-    write: Callable[[DataFrame], object],
+    write: Callable[[DataFrame, BatchId], object],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -23,11 +23,17 @@ def start(
     ``every`` is an interval such as ``"5 minutes"``. Without it the stream works off what has
     landed and stops.
     """
+
+    def write_batch(rows: DataFrame, number: int) -> None:
+        # The query id lives in the checkpoint, so it changes exactly when the numbering restarts.
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write(rows, BatchId(f"{name}/{query_id}", number))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", (store.folder / "checkpoints" / name).path)
-        .foreachBatch(lambda batch, _: write(batch))
+        .foreachBatch(write_batch)
         .trigger(**trigger)
         .start()
     )

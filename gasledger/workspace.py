@@ -64,6 +64,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def side_by_side(*steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's idle cores serve another."""
+    spark = SparkSession.active()
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(step)) for step in steps]
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -39,8 +39,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
     exact = [name for name, kind in result.dtypes if "double" not in kind]
 
-    def order(row: dict) -> list[str]:
-        return [str(row[name]) for name in exact]
+    def order(row: dict) -> list[tuple]:
+        return [(row[name] is not None, row[name]) for name in exact]
 
     pairs = zip(sorted(got, key=order), sorted(expected, key=order))
     different = [(ours, theirs) for ours, theirs in pairs if not _same(ours, theirs)]
