@@ -55,7 +55,11 @@ def forecast(days: DataFrame, test_from: date, min_days: int = MIN_TRAINING_DAYS
         with_fitted_line(examples, LINK, kind_of_day="weekday(gas_day) >= 5")
         .where(~F.col("training") & (F.col("examples") >= min_days))
         .selectExpr(
-            *LINK, "gas_day", "y AS actual_mcm", "usual_y AS baseline_mcm", "fitted AS predicted_mcm"
+            *LINK,
+            "gas_day",
+            "y AS actual_mcm",
+            "usual_y AS baseline_mcm",
+            "fitted AS predicted_mcm",
         )
     )
 

@@ -197,7 +197,8 @@ def discover_members(current: DataFrame, catalogue: DataFrame, links: DataFrame)
         lambda: checkpointed(_tame(_open_gaps(flows, totals, members), "total_id")),
         lambda: written(_tame(others.withColumnRenamed("pubob_id", "member_id"), "member_id")),
     )
-    found = _search(gaps, sites, members.selectExpr("pubob_id AS total_id", "linked_id AS member_id"))
+    known = members.selectExpr("pubob_id AS total_id", "linked_id AS member_id")
+    found = _search(gaps, sites, known)
     closed = f"min(remaining_mcm) OVER (PARTITION BY total_id) <= {EXPLAINED_SHARE} * gap_mcm"
     return (
         gaps.groupBy("total_id")

@@ -12,7 +12,9 @@ WILD_FACTOR = 4
 UNIT_STEP = 1000
 
 
-def with_fitted_line(rows: DataFrame, series: Sequence[str], kind_of_day: str = "true") -> DataFrame:
+def with_fitted_line(
+    rows: DataFrame, series: Sequence[str], kind_of_day: str = "true"
+) -> DataFrame:
     """Add ``fitted``, a line of ``y`` on ``x`` learned per series from the ``training`` rows.
 
     Also adds the training rows' count (``examples``) and median (``usual_y``). The boolean SQL

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gasledger.estimates.lines import with_fitted_line
 from gasledger.functions.columns import exprs
 from gasledger.functions.numbers import finite, rounded
-from gasledger.operators.balance import balance_status, component_calendar, daily_balance
+from gasledger.operators.balance import SIDE_SIGN, balance_status, component_calendar, daily_balance
 from gasledger.operators.links import links_of
 from gasledger.operators.merges import keep_first
 from gasledger.operators.power import is_fully_metered
@@ -130,7 +130,7 @@ def with_nowcast_balance(estimates: DataFrame, breakdown: DataFrame) -> DataFram
     published = daily_balance(breakdown).selectExpr(
         "gas_day", "balance_mcm AS published_balance_mcm", "status AS published_status"
     )
-    signed = "estimated_mcm * decode(side, 'supply', 1, 'demand', -1, 0)"
+    signed = f"estimated_mcm * {SIDE_SIGN}"
     filled = estimates.join(F.broadcast(published), "gas_day").selectExpr(
         "*",
         f"published_balance_mcm + sum({signed}) OVER (PARTITION BY gas_day) AS nowcast_balance_mcm",

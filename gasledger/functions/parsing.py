@@ -13,7 +13,8 @@ from gasledger.functions.columns import ColumnOrName
 from gasledger.functions.numbers import finite
 
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_ISO_DATE = r"\d{4}-\d\d-\d\d"
+_YEAR = r"(?!0000)\d{4}"
+_ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
 _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 
 
@@ -50,7 +51,7 @@ def parse_instant(text: ColumnOrName) -> Column:
 
 def parse_day_first(text: ColumnOrName) -> Column:
     """A zoneless time from ``d/M/yyyy``, optionally followed by ``H:mm`` or ``H:mm:ss``."""
-    form = r" *(\d\d?)/(\d\d?)/(\d{4})( \d\d?:\d\d(?::\d\d)?)? *"
+    form = rf" *(\d\d?)/(\d\d?)/({_YEAR})( \d\d?:\d\d(?::\d\d)?)? *"
     # Any other text takes the second branch, leaves the groups empty and fails the cast.
     year_first = F.regexp_replace(text, rf"(?s)\A(?:{form}|.*)\z", "$3-$2-$1$4")
     return year_first.try_cast("timestamp_ntz")

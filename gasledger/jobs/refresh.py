@@ -13,7 +13,7 @@ from gasledger.functions.columns import exprs
 from gasledger.operators.catalogue import active_items
 from gasledger.operators.generation import READING_KEY, first_deliveries, gas_fired
 from gasledger.operators.merges import unseen_rows
-from gasledger.operators.revisions import log_rows
+from gasledger.operators.revisions import with_mcm
 from gasledger.sources import gas_feed, generation_feed
 from gasledger.sources.fetching import Source
 from gasledger.sources.responses import ARRIVAL, LOADED, has_failed, record_count
@@ -58,11 +58,11 @@ def _store_generation(store: Store, parsed: DataFrame) -> WriteSummary:
 
 def _store_gas(store: Store, parsed: DataFrame, log: TableSpec) -> WriteSummary:
     set_aside_failures(store, parsed, specs.FAILED_GAS_RESPONSES)
-    return store.table(log).write(log_rows(gas_feed.revisions(parsed)), ARRIVAL)
+    return store.table(log).write(with_mcm(gas_feed.revisions(parsed)), ARRIVAL)
 
 
 def _parsed_gas(responses: DataFrame, catalogue: DataFrame) -> AbstractContextManager[DataFrame]:
-    return held_for_reuse(gas_feed.parse_responses(gas_feed.of_active_items(responses, catalogue)))
+    return held_for_reuse(gas_feed.of_active_items(gas_feed.parse_responses(responses), catalogue))
 
 
 def refresh_generation(store: Store, responses: DataFrame) -> WriteSummary:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from gasledger.functions.columns import ColumnOrName, column, exprs
 from gasledger.functions.numbers import rounded
-from gasledger.operators.revisions import figures_by_age
+from gasledger.operators.skew import join_summary
 
 # A day whose balance lies within this band, ends included, counts as balanced (mcm).
 BALANCED_BAND = (-2.0, 2.0)
-VINTAGE_AGES = (1, 2, 3, 7, 30)
+
+SIDE_SIGN = "decode(side, 'supply', 1, 'demand', -1, 0)"
 
 # What a member adds to its component; null where a sign mode leaves it out. A published null
 # counts as 0 in a plain sum, so it keeps the fallback away just as a published 0 does.
@@ -30,7 +31,8 @@ def balance_status(balance: ColumnOrName, band: tuple[float, float] = BALANCED_B
     return F.when(balance > high, "surplus").when(balance < low, "deficit").otherwise("balanced")
 
 
-def _tier_sums(current: DataFrame, members: DataFrame, by: Sequence[str]) -> DataFrame:
+def tier_sums(current: DataFrame, members: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per component and day, the sum of its official source and of its sites; null if silent."""
     return (
         current.join(members.distinct(), "pubob_id")
         .withColumn("contribution", F.expr(_CONTRIBUTION))
@@ -53,7 +55,7 @@ def component_breakdown(
     ``members`` holds several models.
     """
     return (
-        _tier_sums(current, members, by)
+        tier_sums(current, members, by)
         .selectExpr(
             *by, "gas_day", "component", "side", "coalesce(official_mcm, sites_mcm) AS volume_mcm"
         )
@@ -107,7 +109,8 @@ def fallback_audit(current: DataFrame, members: DataFrame) -> DataFrame:
     """Which source each component with a fallback used, and where a zero total hid site flow."""
     component = ["model_name", "component", "side"]
     with_fallback = members.where("tier != 0").select(*component).distinct()
-    sums = _tier_sums(current, members.join(with_fallback, component, "left_semi"), ["model_name"])
+    members = join_summary(members, with_fallback, component, "left_semi")
+    sums = tier_sums(current, members, ["model_name"])
     reported = sums.where("coalesce(official_mcm, sites_mcm) IS NOT NULL")
     return rounded(reported, "official_mcm", "sites_mcm").selectExpr(
         *component,
@@ -173,25 +176,3 @@ def model_change_impact(breakdown: DataFrame, old: str, new: str) -> DataFrame:
         "old_status IS DISTINCT FROM new_status AS status_changed",
         "coalesce(names, array()) AS dropped_components",
     )
-
-
-def balance_vintages(
-    log: DataFrame, members: DataFrame, ages: Sequence[int] = VINTAGE_AGES
-) -> DataFrame:
-    """Each day's balance as it was known some days later, against the final one."""
-    by = ["age_days"]
-    figures = figures_by_age(log, ages, members)
-    final = "max(IF(age_days IS NULL, {}, NULL)) OVER (PARTITION BY gas_day)"
-    return (
-        daily_balance(component_breakdown(figures, members, by), by)
-        .selectExpr(
-            "age_days",
-            "gas_day",
-            "balance_mcm",
-            "status",
-            "complete",
-            f"{final.format('status')} AS final_status",
-            f"round({final.format('balance_mcm')} - balance_mcm, 6) AS restated_mcm",
-        )
-        .where("age_days IS NOT NULL")
-    )

@@ -12,6 +12,7 @@ from gasledger.functions.days import HALF_HOUR, day_hours, day_start, gas_day, u
 from gasledger.functions.numbers import finite
 from gasledger.operators.merges import keep_first, keep_last
 from gasledger.operators.sequences import scan_slices, sum_before
+from gasledger.workspace import checkpointed
 
 READING_KEY = ("settlement_date", "settlement_period", "fuel_type")
 
@@ -84,7 +85,7 @@ def write_summary(readings: DataFrame) -> DataFrame:
         .groupBy("fetched_at")
         .agg(*exprs("sum(count) AS written", "count(*) AS new_keys"))
     )
-    deliveries = (
+    deliveries = checkpointed(
         readings.groupBy("fetched_at")
         .count()
         .join(inserts, "fetched_at", "left")

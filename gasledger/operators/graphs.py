@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gasledger.operators.skew import join_summary
 from gasledger.workspace import checkpointed
 
 
@@ -32,7 +33,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("source").agg(F.expr("least(source, min(target)) AS anchor"))
-    return edges.join(least, "source")
+    return join_summary(edges, least, ["source"])
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from gasledger.functions.columns import exprs
 from gasledger.operators.graphs import shortest_paths
+from gasledger.operators.skew import join_summary
 
 
 def _member_edges(links: DataFrame) -> DataFrame:
@@ -17,12 +18,8 @@ def total_closure(links: DataFrame) -> DataFrame:
     """Every item inside each total, at any depth. An item on a cycle is its own member."""
     edges = _member_edges(links)
     totals = edges.selectExpr("source AS target", "true AS is_total").distinct()
-    return (
-        shortest_paths(edges)
-        .join(totals, "target", "left")
-        .selectExpr(
-            "source AS total_id", "target AS member_id", "depth", "is_total IS NULL AS is_leaf"
-        )
+    return join_summary(shortest_paths(edges), totals, ["target"], "left").selectExpr(
+        "source AS total_id", "target AS member_id", "depth", "is_total IS NULL AS is_leaf"
     )
 
 

@@ -13,6 +13,7 @@ from gasledger.functions.units import value_to_mcm
 from gasledger.operators.revisions import (
     FIGURE,
     PUBLISHED,
+    REVISION_KEY,
     VALUE,
     dated,
     distinct_revisions,
@@ -31,8 +32,10 @@ from gasledger.operators.sequences import (
 ALERT_SHARE = 0.05
 
 
-def _along_revisions(revisions: DataFrame, log: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
-    return scan_groups(revisions, FIGURE, PUBLISHED, scans, sizes=dated(log).select(*FIGURE))
+def _along_revisions(log: DataFrame, scans: Mapping[str, Scan], *columns: str) -> DataFrame:
+    """Scan each figure's distinct revisions, which keep the named columns, from the oldest."""
+    rows = dated(log).select(*REVISION_KEY, "row_id", *columns)
+    return scan_groups(rows, FIGURE, PUBLISHED, scans, prepare=distinct_revisions)
 
 
 def revision_history(log: DataFrame) -> DataFrame:
@@ -42,8 +45,7 @@ def revision_history(log: DataFrame) -> DataFrame:
         "before": previous("value_mcm"),
         "after": following("applicable_at"),
     }
-    revisions = with_mcm(distinct_revisions(dated(log), *VALUE)).drop(*VALUE)
-    return _along_revisions(revisions, log, scans).selectExpr(
+    return _along_revisions(with_mcm(log), scans, "value_mcm").selectExpr(
         *FIGURE,
         "CAST(earlier + 1 AS INT) AS revision_no",
         "row_id",
@@ -80,9 +82,9 @@ def revision_size_by_item(log: DataFrame) -> DataFrame:
 
 def quality_flag_transitions(log: DataFrame) -> DataFrame:
     """Which quality flag follows which, and how often the value changes with it."""
-    revisions = distinct_revisions(dated(log), *VALUE, "quality_indicator")
-    revisions = revisions.withColumn("value_raw", finite("value_raw"))
-    steps = _along_revisions(revisions, log, {"after": following(*VALUE, "quality_indicator")})
+    compared = (*VALUE, "quality_indicator")
+    log = log.withColumn("value_raw", finite("value_raw"))
+    steps = _along_revisions(log, {"after": following(*compared)}, *compared)
     unchanged = "value_raw <=> after.value_raw AND unit_raw <=> after.unit_raw"
     return (
         steps.groupBy(
@@ -111,7 +113,8 @@ def revision_alerts(arrivals: DataFrame, held: DataFrame, share: float = ALERT_S
     rows = (
         held.withColumn("arrived", F.lit(False))
         .unionByName(arrivals.withColumn("arrived", F.lit(True)))
-        .select(*FIGURE, "arrived", "row_id", F.struct(*PUBLISHED, "row_id", "value_mcm").alias("new"))
+        .withColumn("new", F.struct(*PUBLISHED, "row_id", "value_mcm"))
+        .select(*FIGURE, "arrived", "row_id", "new")
     )
     scans = {"old": greatest_before("new")}
     return (

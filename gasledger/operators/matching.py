@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gasledger.functions.columns import exprs
 from gasledger.operators.graphs import connected_components
+from gasledger.operators.skew import join_summary
 from gasledger.workspace import checkpointed
 
 MATCH_PLACES = 5
@@ -49,7 +50,7 @@ def _profiled_items(current: DataFrame, min_weeks: int) -> DataFrame:
         .where("holders > 1")
     )
     items = (
-        signatures.join(shared, ["week", "flows"])
+        join_summary(signatures, shared, ["week", "flows"])
         .groupBy("pubob_id")
         .agg(F.expr("sort_array(collect_list(struct(holders, week, least_holder))) AS signatures"))
         .where(F.size("signatures") >= min_weeks)
@@ -57,7 +58,7 @@ def _profiled_items(current: DataFrame, min_weeks: int) -> DataFrame:
     profiles = items.groupBy("signatures").agg(
         *exprs("min(pubob_id) AS profile", "count(*) AS copies")
     )
-    return checkpointed(items.join(profiles, "signatures"))
+    return checkpointed(join_summary(items, profiles, ["signatures"]))
 
 
 def _tiles(size: str) -> str:
@@ -153,7 +154,7 @@ def matching_groups(current: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame
     )
     roots = connected_components(edges).withColumnRenamed("node", "profile")
     matched = (
-        items.join(partners.join(roots, "profile", "left"), "profile", "left")
+        join_summary(items, partners.join(roots, "profile", "left"), ["profile"], "left")
         .selectExpr(
             "pubob_id",
             "coalesce(root, profile) AS group_id",
@@ -162,6 +163,26 @@ def matching_groups(current: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame
         .where("direct_matches > 0")
     )
     sizes = matched.groupBy("group_id").agg(F.expr("count(*) AS group_size"))
-    return matched.join(sizes, "group_id").select(
+    return join_summary(matched, sizes, ["group_id"]).select(
         "pubob_id", "group_id", "group_size", "direct_matches"
     )
+
+
+def copies_in_models(groups: DataFrame, models: DataFrame) -> DataFrame:
+    """The members of models that have copies, and how many of those copies the same model uses.
+
+    A model that uses more than one as an official source ``counts_twice`` whenever they overlap.
+    One that uses a single copy has the others to fall back on, or to follow if it is retired.
+    """
+    official = models.where("tier = 0").select("model_name", "pubob_id").distinct()
+    used = official.join(groups, "pubob_id")
+    family = ["model_name", "group_id"]
+    sizes = used.groupBy(*family).agg(F.expr("count(*) AS copies_used"))
+    return join_summary(used, sizes, family).selectExpr(
+        "model_name",
+        "pubob_id",
+        "group_id",
+        "group_size",
+        "copies_used",
+        "copies_used > 1 AS counts_twice",
+    )

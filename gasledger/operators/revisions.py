@@ -14,11 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasledger.functions.columns import join_null_safe
 from gasledger.functions.days import day_end, day_start, utc_date
 from gasledger.functions.numbers import finite
 from gasledger.functions.units import value_to_mcm
 from gasledger.operators.merges import keep_first, keep_last
+from gasledger.operators.sequences import following, scan_groups
 from gasledger.operators.skew import lookup
 from gasledger.workspace import checkpointed
 
@@ -60,9 +60,9 @@ def current_volumes(log: DataFrame, *item_lists: DataFrame) -> DataFrame:
     return checkpointed(current_figures(log, *item_lists).select(*FIGURE, "value_mcm"))
 
 
-def distinct_revisions(log: DataFrame, *columns: str) -> DataFrame:
-    """The first stored copy of each revision: its key, ``row_id`` and the named columns."""
-    return keep_first(log.select(*REVISION_KEY, "row_id", *columns), REVISION_KEY, ["row_id"])
+def distinct_revisions(log: DataFrame) -> DataFrame:
+    """The first stored copy of each revision."""
+    return keep_first(log, REVISION_KEY, ["row_id"])
 
 
 def compact(log: DataFrame) -> DataFrame:
@@ -78,16 +78,10 @@ def compact(log: DataFrame) -> DataFrame:
 
 
 def mark_latest(log: DataFrame) -> DataFrame:
-    """All rows, with ``is_latest`` true on the current row of each figure.
-
-    The winners are joined back on the whole revision key, which spreads a much-revised figure
-    over all tasks where a window would sort it in one.
-    """
-    order = revision_order(log)
-    winners = keep_last(dated(log).select(*FIGURE, *order), FIGURE, order)
-    flags = winners.withColumn("is_latest", F.lit(True))
-    marked = join_null_safe(log.drop("is_latest"), flags, [*FIGURE, *order], "left")
-    return marked.fillna({"is_latest": False})
+    """All rows, with ``is_latest`` true on the current row of each figure."""
+    scans = {"is_latest": following("gas_day")}
+    scanned = scan_groups(log.drop("is_latest"), FIGURE, revision_order(log), scans)
+    return scanned.withColumn("is_latest", F.expr("is_latest IS NULL AND gas_day IS NOT NULL"))
 
 
 def with_mcm(log: DataFrame) -> DataFrame:
@@ -101,19 +95,17 @@ def with_day_bounds(rows: DataFrame) -> DataFrame:
     )
 
 
-def log_rows(revisions: DataFrame) -> DataFrame:
-    """Raw revisions with the derived columns that the log stores beside them."""
-    return with_day_bounds(with_mcm(revisions))
+def figures_as_of(log: DataFrame, instant: datetime, with_later_figures: bool = False) -> DataFrame:
+    """What the log showed for each figure at a past instant, beside what it shows now.
 
-
-def figures_as_of(log: DataFrame, instant: datetime) -> DataFrame:
-    """What the log showed for each figure at a past instant, beside what it shows now."""
+    Figures that were first stored after the instant are left out unless asked for.
+    """
     row = F.struct(*PUBLISHED, "row_id", *VALUE)
     figures = dated(log).groupBy(*FIGURE).agg(
         F.max(F.when(F.col("ingested_at") <= F.lit(instant), row)).alias("past"),
         F.max(row).alias("present"),
     )
-    return figures.where("past IS NOT NULL").select(
+    return (figures if with_later_figures else figures.where("past IS NOT NULL")).select(
         *FIGURE,
         F.expr("past.row_id AS then_row_id"),
         value_to_mcm("past.value_raw", "past.unit_raw").alias("then_mcm"),

@@ -124,18 +124,22 @@ def scan_groups(
     order: Sequence[ColumnOrName],
     scans: Mapping[str, Scan],
     sizes: DataFrame | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add one column per scan, walking each group in ascending ``order``, nulls first.
 
     ``order`` must be unique within a group. ``sizes`` is a cheaper stand-in for finding large
     groups: it has some of the group's columns, and at least as many rows for each group.
+    ``prepare`` is work within groups that comes first, such as dropping repeats; for groups of
+    ordinary size it shares the scan's shuffle.
     """
     crowded = _crowded(rows.select(*group) if sizes is None else sizes)
+    ordinary = rows if crowded is None else rows.where(~crowded)
+    scanned = _scan_whole(prepare(ordinary.repartition(*group)), group, order, scans)
     if crowded is None:
-        return _scan_whole(rows, group, order, scans)
+        return scanned
 
     # Range bounds come from a sample, so the slices are fixed on disk before they are used twice.
-    ranges = rows.where(crowded).repartitionByRange(*group, *order)
+    ranges = prepare(rows.where(crowded)).repartitionByRange(*group, *order)
     slices = written(ranges.withColumn("_slice", F.spark_partition_id()))
-    large = scan_slices(slices, group, "_slice", order, scans).drop("_slice")
-    return _scan_whole(rows.where(~crowded), group, order, scans).unionByName(large)
+    return scanned.unionByName(scan_slices(slices, group, "_slice", order, scans).drop("_slice"))

@@ -105,26 +105,24 @@ def value_spikes(
     min_ratio: float = SPIKE_RATIO,
 ) -> DataFrame:
     """Figures far larger than the median size of the same item on the days around them."""
-    sizes = "collect_list(abs(value_mcm)) OVER (PARTITION BY pubob_id ORDER BY unix_date(gas_day)"
+    nearby = f"""OVER (PARTITION BY pubob_id ORDER BY unix_date(gas_day)
+                       RANGE BETWEEN {reach_days} PRECEDING AND {reach_days} FOLLOWING)"""
+    own_place = "array_position(sizes, abs(value_mcm)) - 1"
+    middle = "get(around, shiftright(size(around) - {}, 1))"
     return (
         current.where("value_mcm != 0")
+        .selectExpr("*", f"collect_list(abs(value_mcm)) {nearby} AS sizes")
+        # Few figures exceed even their smallest neighbour by enough, and only those are sorted.
+        .where(F.abs("value_mcm") / F.array_min("sizes") > min_ratio)
+        .where(F.size("sizes") > min_neighbours)
+        .selectExpr("*", f"sort_array(filter(sizes, (size, i) -> i != {own_place})) AS around")
         .selectExpr(
             "pubob_id",
             "gas_day",
             "value_mcm",
-            f"""sort_array(concat(
-                    {sizes} RANGE BETWEEN {reach_days} PRECEDING AND 1 PRECEDING),
-                    {sizes} RANGE BETWEEN 1 FOLLOWING AND {reach_days} FOLLOWING))) AS around""",
-        )
-        .selectExpr(
-            "pubob_id",
-            "gas_day",
-            "value_mcm",
-            """inline(array(struct(
-                   (get(around, shiftright(size(around) - 1, 1))
-                    + get(around, shiftright(size(around), 1))) / 2 AS usual_mcm,
-                   CAST(size(around) AS BIGINT) AS neighbours)))""",
+            f"({middle.format(1)} + {middle.format(0)}) / 2 AS usual_mcm",
+            "CAST(size(around) AS BIGINT) AS neighbours",
         )
         .selectExpr("*", "abs(value_mcm) / usual_mcm AS ratio")
-        .where((F.col("neighbours") >= min_neighbours) & (F.col("ratio") > min_ratio))
+        .where(F.col("ratio") > min_ratio)
     )

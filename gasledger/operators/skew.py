@@ -2,32 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gasledger.functions.columns import join_null_safe
+
 HOT_SHARE = 0.001
 HOT_SPLITS = 512
 STREAM_SPLITS = 16
 
+_FIELD_OVERHEAD_BYTES = 16
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of the rows, made without running anything."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _measured_bytes(rows: DataFrame) -> int:
+    overhead = _FIELD_OVERHEAD_BYTES * len(rows.columns)
+    size = f"coalesce(sum(octet_length(CAST(struct(*) AS STRING)) + {overhead}L), 0)"
+    return rows.selectExpr(size).first()[0]
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate ignores filters, so rows that seem too many are measured before giving up.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return limit > 0 and (estimated_bytes(rows) <= limit or _measured_bytes(rows) <= limit)
 
 
-def lookup(facts: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    details: DataFrame,
+    key: str,
+    how: str = "inner",
+    salt_by: Sequence[str] | None = None,
+) -> DataFrame:
     """Join facts, in which one ``key`` value may dominate, to details about that key.
 
     Details of a checked size are broadcast. Beyond that size one pass finds the hot keys, of
-    which there are at most ``1 / HOT_SHARE``. Their facts are salted over many tasks and only
-    their details are copied. A stream cannot be looked over in advance, so all its keys are
-    salted a little. ``how`` must be an inner or a left join of any kind.
+    which there are at most ``1 / HOT_SHARE``. Their facts are salted over many tasks, by the
+    columns ``salt_by`` or else by all, and only their details are copied. A stream cannot be
+    looked over in advance, so all its keys are salted a little. ``how`` must be an inner join or
+    a left join of any kind.
     """
     if fits_broadcast(details):
         return facts.join(F.broadcast(details), key, how)
@@ -37,11 +59,22 @@ def lookup(facts: DataFrame, details: DataFrame, key: str, how: str = "inner") -
     else:
         hot = F.col(key).isin(facts.freqItems([key], HOT_SHARE).first()[0])
         splits = F.when(hot, HOT_SPLITS).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), splits))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*(salt_by or facts.columns)), splits))
     copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by ``key``, such that adaptive execution can split a hot key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and an aggregate
+    that is already partitioned by the key gets none. Null-safe keys make Spark add it.
+    """
+    return join_null_safe(rows, summary, key, how)
+
+
 def spread(documents: DataFrame) -> DataFrame:
     """Give every core a share of rows that are costly to parse but lie in few files."""
     cores = documents.sparkSession.sparkContext.defaultParallelism

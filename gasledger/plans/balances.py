@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gasledger.functions.numbers import rounded
 from gasledger.jobs import persist
-from gasledger.operators import balance, models, trends
+from gasledger.operators import balance, models, trends, vintages
 from gasledger.operators.merges import STAMPS
 from gasledger.operators.models import DEFAULT_MODEL, select_models, valid_models
 from gasledger.operators.revisions import current_figures
@@ -18,12 +18,13 @@ from gasledger.plans import new_store
 from gasledger.sources.inputs import Inputs
 from gasledger.store import specs
 from gasledger.store.tables import days_of
-from gasledger.workspace import checkpointed
+from gasledger.workspace import checkpointed, fresh_folder
 
 logger = logging.getLogger(__name__)
 
 LEGACY_MODEL = "legacy"
 BY_MODEL = ("model_name",)
+MAX_LOGGED_MODELS = 100
 
 
 def component_breakdown(
@@ -59,14 +60,42 @@ def missing_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_vintages(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
     """Each day's balance as it was known 1, 2, 3, 7 and 30 days later."""
     inputs = Inputs(spark, data_dir)
-    return balance.balance_vintages(inputs.log, select_models(inputs.models, model))
+    return vintages.balance_vintages(inputs.log, select_models(inputs.models, model))
 
 
-def custom_model_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily balance of every valid model. Each rejected model is logged."""
+def restatement_causes(
+    spark: SparkSession,
+    data_dir: str,
+    instant: datetime = datetime(2026, 3, 1, tzinfo=UTC),
+    model: str = DEFAULT_MODEL,
+) -> DataFrame:
+    """Which components have moved the balances that were known at a past instant, and how."""
     inputs = Inputs(spark, data_dir)
-    for name, mode in models.rejected_models(inputs.models).toLocalIterator():
+    return vintages.restatement_causes(inputs.log, select_models(inputs.models, model), instant)
+
+
+def component_delays(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """How long each component takes to arrive, and which ones a complete balance waits for."""
+    inputs = Inputs(spark, data_dir)
+    return vintages.component_delays(inputs.log, select_models(inputs.models, model))
+
+
+def _report_rejected(rejected: DataFrame) -> None:
+    """Name the rejected models in the log or, if they are many, in a table."""
+    first = rejected.take(MAX_LOGGED_MODELS + 1)
+    if len(first) > MAX_LOGGED_MODELS:
+        path = fresh_folder(rejected.sparkSession, "rejected-models").path
+        rejected.write.parquet(path)
+        logger.warning("the models left out for an unknown mode are listed in %s", path)
+        return
+    for name, mode in first:
         logger.warning("model %r is left out for its unknown mode %r", name, mode)
+
+
+def custom_model_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily balance of every valid model. Each rejected model is reported."""
+    inputs = Inputs(spark, data_dir)
+    _report_rejected(models.rejected_models(inputs.models))
     members = valid_models(inputs.models)
     breakdown = balance.component_breakdown(current_figures(inputs.log, members), members, BY_MODEL)
     rows = balance.daily_balance(breakdown, BY_MODEL)

@@ -117,10 +117,11 @@ def generation_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which landed records are new, which are repeats, and which would be dropped though changed."""
+    """Which landed records are new, which are repeats, and which carry a changed value."""
     inputs = Inputs(spark, data_dir)
-    responses = gas_feed.of_active_items(inputs.gas_responses, inputs.catalogue)
-    return gas_feed.dry_run(records_of(gas_feed.parse_responses(responses), "pubob_id"), inputs.log)
+    parsed = gas_feed.parse_responses(inputs.gas_responses)
+    records = records_of(gas_feed.of_active_items(parsed, inputs.catalogue), "pubob_id")
+    return gas_feed.dry_run(records, inputs.log)
 
 
 def refresh_generation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from gasledger.estimates.discovery import discover_members
 from gasledger.operators import catalogue, hierarchy, matching
 from gasledger.operators.revisions import current_figures
 from gasledger.sources.inputs import Inputs
+from gasledger.workspace import checkpointed
 
 
 def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,12 @@ def matching_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.matching_groups(current_figures(Inputs(spark, data_dir).log))
 
 
+def copied_series_in_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of models whose gas is also published under other ids, and models that use both."""
+    groups = checkpointed(matching_series_groups(spark, data_dir))
+    return matching.copies_in_models(groups, Inputs(spark, data_dir).models)
+
+
 def total_member_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlinked sites that explain an official total, or the gap that its members leave."""
     inputs = Inputs(spark, data_dir)

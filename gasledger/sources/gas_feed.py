@@ -79,7 +79,7 @@ def of_active_items(responses: DataFrame, catalogue: DataFrame) -> DataFrame:
     The unit is copied onto every row, so that a later change in the catalogue alters no history.
     """
     units = active_items(catalogue).selectExpr("pubob_id", "native_unit AS unit_raw")
-    return lookup(responses, units, "pubob_id")
+    return lookup(responses, units, "pubob_id", salt_by=["response_id"])
 
 
 def revisions(parsed: DataFrame) -> DataFrame:
@@ -93,9 +93,10 @@ def dry_run(records: DataFrame, log: DataFrame) -> DataFrame:
 
     A revision is held by its first row in the log or, failing that, by its first record.
     """
-    claims = log.selectExpr(*REVISION_KEY, "value_raw", "row_id").unionByName(
-        records.select(*REVISION_KEY, "value_raw", *ARRIVAL), allowMissingColumns=True
-    )
+    # Both uses of the records share this one shuffle, so the bodies are parsed only once.
+    records = records.select(*REVISION_KEY, "value_raw", *ARRIVAL).repartition(*ARRIVAL)
+    stored = log.select(*REVISION_KEY, "value_raw", "row_id")
+    claims = stored.unionByName(records, allowMissingColumns=True)
     holders = keep_first(claims, REVISION_KEY, [*ARRIVAL, "row_id"]).selectExpr(
         *REVISION_KEY,
         "struct(response_id, record_no) AS holder",

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from gasledger.operators.generation import READING_KEY
 from gasledger.operators.merges import STAMPS
-from gasledger.operators.revisions import REVISION_KEY, mark_latest
+from gasledger.operators.revisions import REVISION_KEY, mark_latest, with_day_bounds
 
 APPEND = "append"
 UPSERT = "upsert"
@@ -27,7 +27,8 @@ class TableSpec:
         day: A date column of the key. Writes read and rewrite only the periods they touch.
         period: Whether each ``day`` or each ``month`` has a folder of its own.
         version: For upserts, columns whose greatest value wins whenever it arrives.
-        computed: Declared columns that are not stored but added by a function on reading.
+        computed: Declared columns that are not stored.
+        compute: Adds those columns to the stored rows on reading.
     """
 
     name: str
@@ -37,7 +38,8 @@ class TableSpec:
     day: str | None = None
     period: str | None = None
     version: tuple[str, ...] = ()
-    computed: Mapping[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+    computed: tuple[str, ...] = ()
+    compute: Callable[[DataFrame], DataFrame] | None = None
 
     def __post_init__(self) -> None:
         if self.mode not in (APPEND, UPSERT):
@@ -121,7 +123,8 @@ GAS_LOG = TableSpec(
     mode=APPEND,
     day="gas_day",
     period="month",
-    computed={"is_latest": mark_latest},
+    computed=("is_latest", "gas_day_start_utc", "gas_day_end_utc"),
+    compute=lambda rows: with_day_bounds(mark_latest(rows)),
 )
 
 DAILY_BALANCE = TableSpec(

@@ -85,8 +85,8 @@ class Table:
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows with their declared columns, the computed ones included."""
         rows = self.stored(days)
-        for compute in self.spec.computed.values():
-            rows = compute(rows)
+        if self.spec.compute:
+            rows = self.spec.compute(rows)
         return rows.select(*self.spec.all_columns)
 
     def keys(self) -> DataFrame:

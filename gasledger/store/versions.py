@@ -13,6 +13,7 @@ A write that stops before that last step has changed nothing. Nothing is ever de
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
 
 from gasledger.folders import Folder
@@ -31,12 +32,24 @@ class Version:
     batches: dict[str, int] = field(default_factory=dict)
 
 
+def _file_name(number: int) -> str:
+    return f"{number:08d}.json"
+
+
 def current_version(table: Folder) -> Version:
+    """The newest version. Numbers have no gaps, so it is found without listing them all."""
     versions = table / "versions"
-    names = versions.names()
-    return Version(**json.loads(versions.read_text(names[-1]))) if names else Version()
+
+    def is_free(number: int) -> bool:
+        return not (versions / _file_name(number)).exists()
+
+    bound = 1
+    while not is_free(bound):
+        bound *= 2
+    newest = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
+    return Version(**json.loads(versions.read_text(_file_name(newest)))) if newest else Version()
 
 
 def add_version(table: Folder, version: Version) -> None:
     """Make a version current. Raises ``FileExistsError`` if another writer took its number."""
-    (table / "versions").add_text(f"{version.number:08d}.json", json.dumps(asdict(version)))
+    (table / "versions").add_text(_file_name(version.number), json.dumps(asdict(version)))

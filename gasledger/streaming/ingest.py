@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gasledger.jobs.refresh import refresh_gas_log
 from gasledger.operators.generation import gas_fired, with_gas_day
-from gasledger.operators.revisions import log_rows
+from gasledger.operators.revisions import with_mcm
 from gasledger.store import BatchId, Store, WriteSummary, specs
 from gasledger.streaming.sinks import start
 
@@ -28,7 +28,7 @@ def append_revisions(
     """Store the first copy of each typed revision, however late a repeat comes."""
 
     def write(batch: DataFrame, _: BatchId) -> None:
-        store.table(LOG_WITH_ROW_IDS).write(log_rows(batch), ["row_id"])
+        store.table(LOG_WITH_ROW_IDS).write(with_mcm(batch), ["row_id"])
 
     return start(revisions, store, "append_revisions", write, every)
 

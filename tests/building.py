@@ -16,6 +16,7 @@ from gasledger.sources.inputs import SCHEMAS
 
 GAS_HEADER = "Applicable For,Applicable At,Generated Time,Value,Quality Indicator"
 
+_CURRENT = "gas_day DATE, pubob_id STRING, value_raw DOUBLE, unit_raw STRING, value_mcm DOUBLE"
 _STAMPS = {"ingested_at": "2026-02-01", "updated_at": "2026-02-01"}
 _ANSWERED = {"fetched_at": "2026-04-14 18:00", "http_status": 200}
 _USUAL = {
@@ -146,5 +147,4 @@ class Tables:
             for offset, value in enumerate(flows)
             if value is not None
         ]
-        schema = "gas_day DATE, pubob_id STRING, value_raw DOUBLE, unit_raw STRING, value_mcm DOUBLE"
-        return self.rows(schema, rows)
+        return self.rows(_CURRENT, rows)

@@ -55,7 +55,8 @@ def test_sign_modes_take_one_direction_each(make):
 def test_status_and_completeness(make):
     current = make.current({"S": [12, 8, 12.001, 7.999, None], "D": [10] * 5})
     members = make.models(member("s", "S"), member("d", "D", "demand"), member("never", "N"))
-    assert values(daily_balance(component_breakdown(current, members)), "gas_day", "status", "complete") == [
+    balance = daily_balance(component_breakdown(current, members))
+    assert values(balance, "gas_day", "status", "complete") == [
         (day(0), "balanced", True),
         (day(1), "balanced", True),
         (day(2), "surplus", True),

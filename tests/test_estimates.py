@@ -22,10 +22,10 @@ def test_the_forecast_survives_spikes_and_never_sees_test_demand(make):
     seen[[3, 60]] *= 1000
     reported[10] *= 1000
     reported[56:] = 1
-    current = make.current({"D": reported, "W": seen, "FLAT": [5] * 70, "SHORT": [None] * 50 + [1] * 20})
-    links = make.table(
-        "series_links", [("D", "weather", "W"), ("FLAT", "weather", "FLAT"), ("SHORT", "weather", "W")]
-    )
+    short = [None] * 50 + [1] * 20
+    current = make.current({"D": reported, "W": seen, "FLAT": [5] * 70, "SHORT": short})
+    indices = {"D": "W", "FLAT": "FLAT", "SHORT": "W"}
+    links = make.table("series_links", [(a, "weather", b) for a, b in indices.items()])
     predictions = demand.forecast(demand.weather_days(current, links), day(56))
     assert values(predictions, "pubob_id", "gas_day", "baseline_mcm", "predicted_mcm") == [
         *(
@@ -62,7 +62,8 @@ def test_risk_uses_only_a_figures_first_row_and_covers_unseen_items(make, test_f
         {"gas_day": None},
     )
     scored = risk.revision_risk(risk.first_publications(log), test_from)
-    *_, unrevised, revised, new = values(scored, "pubob_id", "gas_day", "revised", "first_flag", "risk")
+    columns = ("pubob_id", "gas_day", "revised", "first_flag", "risk")
+    *_, unrevised, revised, new = values(scored, *columns)
     assert (unrevised[2:4], revised[2:4]) == ((False, None), (True, None))
     assert unrevised[4] == revised[4]
     assert 0 < new[4] < 1

@@ -47,7 +47,8 @@ def plan_of(capsys, configure):
     ],
 )
 def test_no_python_and_no_nested_loop(spark, data_dir, plan_of, query):
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(query(spark, data_dir)))
+    plan = plan_of(query(spark, data_dir))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
 def test_the_balance_reads_the_log_once_and_only_the_columns_it_needs(spark, data_dir, plan_of):

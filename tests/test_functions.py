@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import math
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -35,7 +35,9 @@ def test_every_spelling_of_a_known_unit_converts(make):
 def test_the_conversion_factor_can_be_changed(make):
     rows = make.rows("kwh DOUBLE, gwh DOUBLE, unit STRING", [(2e7, 20.0, "GWh")])
     converted = rows.select(
-        units.kwh_to_mcm("kwh", 10), units.gwh_to_mcm("gwh", 10), units.value_to_mcm("gwh", "unit", 10)
+        units.kwh_to_mcm("kwh", 10),
+        units.gwh_to_mcm("gwh", 10),
+        units.value_to_mcm("gwh", "unit", 10),
     )
     assert tuple(converted.first()) == (2.0, 2.0, 2.0)
 
@@ -73,7 +75,8 @@ def test_feed_dates_are_read_day_first(make):
         " 5/7/2026 9:05 ": datetime(2026, 7, 5, 9, 5),
         "29/03/2026 01:30:15": datetime(2026, 3, 29, 1, 30, 15),
     }
-    cases |= dict.fromkeys(["31/02/2026", "7/13/2026", "5/7/26", "5/7/2026 24:00", "2026", "", None])
+    unreadable = ["31/02/2026", "7/13/2026", "5/7/26", "5/7/0000", "5/7/2026 24:00", "2026", ""]
+    cases |= dict.fromkeys([*unreadable, None])
     assert applied(make, "t STRING", cases, parsing.parse_day_first("t")) == cases
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gasledger.operators import graphs, matching, sequences, skew
+from gasledger.sources.inputs import Inputs
 from tests.building import values
 
 
@@ -29,9 +30,31 @@ def test_a_salted_lookup_spreads_a_hot_key(spark, configure):
     assert largest < 9000 / 5
 
 
+def test_details_that_only_seem_large_are_measured(spark, data_root, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "2000")
+    catalogue = Inputs(spark, str(data_root / "sf0.1")).catalogue.select("pubob_id")
+    few = catalogue.where("length(pubob_id) < 6")
+    assert skew.estimated_bytes(few) > 2000
+    assert skew.fits_broadcast(few)
+    assert not skew.fits_broadcast(catalogue)
+
+
+def test_a_hot_key_is_split_when_rows_meet_their_summary(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1000")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1000")
+    rows = spark.range(0, 9000, 1, 8).selectExpr("id", "IF(id % 9 = 0, id, 0) AS k")
+    joined = skew.join_summary(rows, rows.groupBy("k").count(), ["k"])
+    assert len(joined.collect()) == 9000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_sliced_scan_equals_a_plain_window(spark, configure, monkeypatch):
     rows = spark.range(900).selectExpr(
-        "IF(id % 3 = 0, NULL, id % 50) AS g", "nullif(id * 7 % 900, 0) AS o", "nullif(id % 11, 0) AS v"
+        "IF(id % 3 = 0, NULL, id % 50) AS g",
+        "nullif(id * 7 % 900, 0) AS o",
+        "nullif(id % 11, 0) AS v",
     )
     scans = {
         "n": sequences.rows_before(),

@@ -15,7 +15,7 @@ from gasledger.plans import sql
 from tests import awkward
 from tests.comparing import assert_matches_sql
 
-MODULES = [import_module(f"{plans.__name__}.{m.name}") for m in pkgutil.iter_modules(plans.__path__)]
+MODULES = [import_module(m.name) for m in pkgutil.iter_modules(plans.__path__, "gasledger.plans.")]
 STATED = [
     pytest.param(query, id=name)
     for module in MODULES

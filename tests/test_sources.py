@@ -74,7 +74,9 @@ def test_live_requests_are_built_sent_once_and_landed(store, make, tmp_path):
     def echo(url, time_limit):
         with open(sent, "a") as record:
             record.write(url + "\n")
-        return (None, "timed out", None) if "ids=DOWN" in url else (200, None, f"{time_limit} {url}")
+        if "ids=DOWN" in url:
+            return None, "timed out", None
+        return 200, None, f"{time_limit} {url}"
 
     catalogue = make.catalogue("A&B", "DOWN", {"pubob_id": "OFF", "relevant": False})
     endpoints = {"gas": "https://gas.invalid/data", "generation": "https://power.invalid/data"}
@@ -112,7 +114,7 @@ class Answer(io.BytesIO):
 @pytest.mark.parametrize(
     ("happening", "status", "body"),
     [
-        (Answer("﻿Value".encode()), 200, "Value"),
+        (Answer("Value".encode("utf-8-sig")), 200, "Value"),
         (HTTPError("https://gas.invalid", 503, "busy", None, None), 503, None),
         (URLError("no such host"), None, None),
         (TimeoutError(), None, None),

@@ -4,11 +4,16 @@ from dataclasses import replace
 
 import pytest
 
-from gasledger.store import BatchId, TableSpec, WriteSummary, specs
+from gasledger.store import BatchId, TableSpec, WriteSummary, specs, versions
 from tests.building import Stopped, day, instant, values
 
 NOTES = TableSpec(
-    "notes", {"day": "DATE", "name": "STRING", "n": "INT"}, ("day", "name"), "append", "day", "month"
+    "notes",
+    {"day": "DATE", "name": "STRING", "n": "INT"},
+    key=("day", "name"),
+    mode="append",
+    day="day",
+    period="month",
 )
 LATEST_NOTES = replace(NOTES, mode="upsert")
 FIRST, SECOND = instant("2026-06-01"), instant("2026-06-02")
@@ -71,8 +76,8 @@ def test_a_versioned_upsert_ignores_an_older_row_that_comes_later(store, make):
 @each_layout
 def test_replacing_days_removes_stale_keys_and_leaves_other_days(store, make, period):
     table = store.table(replace(LATEST_NOTES, period=period))
-    before = [(day(0), "a", 1), (day(0), "b", 2), (day(1), "a", 3), (day(2), "a", 4), (None, "a", 5)]
-    table.replace_days(notes(make, *before), now=FIRST)
+    before = [(day(0), "a", 1), (day(0), "b", 2), (day(1), "a", 3), (day(2), "a", 4)]
+    table.replace_days(notes(make, *before, (None, "a", 5)), now=FIRST)
     table.replace_days(notes(make, (day(0), "a", 6)), now=SECOND)
     table.replace_days(notes(make))
     table.replace_days(notes(make), days=[day(2)])
@@ -112,6 +117,12 @@ def test_a_stopped_write_changes_nothing_and_earlier_reads_stay_valid(store, mak
     assert len(store.table(NOTES).superseded_folders()) == 2
 
 
+def test_the_newest_of_many_versions_is_found(store):
+    for number in range(1, 19):
+        versions.add_version(store.folder, versions.Version(number))
+        assert versions.current_version(store.folder).number == number
+
+
 def test_a_second_writer_is_refused(store, make):
     one, other = store.table(NOTES), store.table(NOTES)
     one.write(notes(make, (day(0), "a", 1)))
