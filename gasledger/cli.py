@@ -9,26 +9,29 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gasledger import defaults
+from gasledger.inputs import Inputs
 from gasledger.jobs import imports, maintenance, persist, publish, refresh, scheduled
 from gasledger.operators.balance import component_breakdown, daily_balance
 from gasledger.operators.models import DEFAULT_MODEL, select_models
 from gasledger.operators.revisions import current_figures
+from gasledger.plans import named_queries
 from gasledger.session import build_session
 from gasledger.sources import archive, fetching
-from gasledger.sources.inputs import Inputs
 from gasledger.store import Store, specs
+from gasledger.workspace import written
 
 TABLES = {spec.name: spec for spec in specs.CORE_TABLES}
 
 _OPTIONS = {
     "table": {"choices": TABLES},
+    "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "--save": {"help": "a new folder to write the result to, as Parquet"},
     "path": {"help": "the file or folder to read"},
     "--out": {"required": True, "help": "the folder to publish the report in"},
     "--run-day": {"type": date.fromisoformat, "help": "the last day to ask for (default: today)"},
     "--days": {"type": int, "default": fetching.LOOKBACK_DAYS, "help": "days to look back"},
     "--replay": {"help": "answer from the responses in this folder instead of the live feeds"},
-    "--config": {"help": "a folder with balance_models and site_lists (default: Great Britain's)"},
+    "--config": {"help": "a folder with balance_models and site_lists (default: the store)"},
     "--model": {"default": DEFAULT_MODEL, "help": "the balance model to use"},
     "--since": {"type": date.fromisoformat, "help": "leave earlier gas days as they are"},
 }
@@ -36,14 +39,8 @@ _FETCH = ("--run-day", "--days", "--replay")
 _MODEL = ("--config", "--model")
 
 
-def _models(spark: SparkSession, options: Namespace) -> DataFrame:
-    return Inputs(spark, options.config).models if options.config else defaults.default_model(spark)
-
-
-def _site_lists(spark: SparkSession, options: Namespace) -> DataFrame:
-    if options.config:
-        return Inputs(spark, options.config).site_lists
-    return defaults.default_site_lists(spark)
+def _config(store: Store, options: Namespace) -> Inputs:
+    return Inputs(store.spark, options.config or options.store)
 
 
 def _source(spark: SparkSession, options: Namespace) -> fetching.Source:
@@ -58,8 +55,8 @@ def _fetch(store: Store, options: Namespace) -> dict[str, DataFrame]:
     requests = fetching.request_plan(store.table(specs.CATALOGUE).read(), run_day, options.days)
     refresh.land_answers(store, _source(store.spark, options), requests)
     return {
-        "gas_responses": refresh.landed_answers(store, "gas", run_day),
-        "generation_responses": refresh.landed_answers(store, "generation", run_day),
+        "gas_responses": refresh.landed_answers(store, "gas", [run_day]),
+        "generation_responses": refresh.landed_answers(store, "generation", [run_day]),
     }
 
 
@@ -96,23 +93,34 @@ def _refresh(store: Store, options: Namespace) -> object:
     return report.orderBy("scope", "outcome", "pubob_id")
 
 
+def _backfill(store: Store, options: Namespace) -> object:
+    """Pull the days that the log lacks."""
+    return refresh.backfill(store, _source(store.spark, options))
+
+
+def _query(store: Store, options: Namespace) -> object:
+    """Run a ready-made query on the store, or on a folder of input tables."""
+    result = named_queries()[options.name](store.spark, options.store)
+    return written(result, options.save) if options.save else result
+
+
 def _balance(store: Store, options: Namespace) -> object:
     """Show the daily balance without storing it."""
-    members = select_models(_models(store.spark, options), options.model)
+    members = select_models(_config(store, options).models, options.model)
     current = current_figures(store.table(specs.GAS_LOG).stored(), members)
     return daily_balance(component_breakdown(current, members)).orderBy("gas_day", ascending=False)
 
 
 def _persist(store: Store, options: Namespace) -> object:
     """Store the balance and its breakdown, and publish both as CSV."""
-    models = _models(store.spark, options)
+    models = _config(store, options).models
     persist.persist_balance(store, models, options.model, since=options.since)
     return "\n".join(persist.export_balance(store))
 
 
 def _report(store: Store, options: Namespace) -> object:
     """Publish the persisted balance as JSON records."""
-    published = publish.publish_report(store, options.out, _site_lists(store.spark, options))
+    published = publish.publish_report(store, options.out, _config(store, options).site_lists)
     return published.index.select("default_day", "latest_gas_day")
 
 
@@ -122,8 +130,8 @@ def _run(store: Store, options: Namespace) -> object:
         store,
         options.out,
         **_fetch(store, options),
-        models=_models(store.spark, options),
-        site_lists=_site_lists(store.spark, options),
+        models=_config(store, options).models,
+        site_lists=_config(store, options).site_lists,
         model=options.model,
     )
     return headlines.orderBy("gas_day", ascending=False)
@@ -153,6 +161,8 @@ _COMMANDS: dict[str, tuple[Callable[[Store, Namespace], object], Sequence[str]]]
     "import-csv": (_import_csv, ("table", "path")),
     "import-archive": (_import_archive, ("path",)),
     "refresh": (_refresh, _FETCH),
+    "backfill": (_backfill, ("--replay",)),
+    "query": (_query, ("name", "--save")),
     "balance": (_balance, _MODEL),
     "persist": (_persist, (*_MODEL, "--since")),
     "report": (_report, ("--out", "--config")),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gasledger.operators.models import Component, declare_model
 from gasledger.operators.reconcile import CLOSING_LINEPACK, OPENING_LINEPACK
 from gasledger.operators.report import ENTRY_TOTAL
-from gasledger.sources.inputs import SCHEMAS
+from gasledger.sources.schemas import SCHEMAS
 
 # Sites by list, as item id and label. A site without a label takes its name from the catalogue.
 SHOWN_SITES: dict[str, dict[str, str | None]] = {

@@ -21,6 +21,11 @@ def exprs(*texts: str) -> list[Column]:
     return [F.expr(text) for text in texts]
 
 
+def fingerprint(names: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns. Spark's hashes skip nulls, so their places are hashed too."""
+    return F.xxhash64(*names, *(F.isnull(name) for name in names))
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import logging
 from contextlib import AbstractContextManager
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gasledger.functions.columns import exprs
+from gasledger.functions.days import Days
 from gasledger.operators.catalogue import active_items
 from gasledger.operators.generation import READING_KEY, first_deliveries, gas_fired
+from gasledger.operators.log_quality import missing_day_runs
 from gasledger.operators.merges import unseen_rows
 from gasledger.operators.revisions import with_mcm
 from gasledger.sources import gas_feed, generation_feed
-from gasledger.sources.fetching import Source
+from gasledger.sources.fetching import Source, gas_requests_for
 from gasledger.sources.responses import ARRIVAL, LOADED, has_failed, record_count
 from gasledger.store import Store, TableSpec, WriteSummary, specs
+from gasledger.store.tables import days_of
 from gasledger.workspace import cached, checkpointed, side_by_side
 
 logger = logging.getLogger(__name__)
@@ -31,9 +33,9 @@ def land_answers(store: Store, source: Source, requests: DataFrame) -> WriteSumm
     return store.table(specs.LANDED_RESPONSES).write(answers)
 
 
-def landed_answers(store: Store, feed: str, run_day: date) -> DataFrame:
-    """One feed's landed responses to the requests of a run day."""
-    rows = store.table(specs.LANDED_RESPONSES).stored([run_day])
+def landed_answers(store: Store, feed: str, last_days: Days | None = None) -> DataFrame:
+    """One feed's landed responses: all, or those to requests that ended on the given days."""
+    rows = store.table(specs.LANDED_RESPONSES).stored(last_days)
     return rows.where((F.col("feed") == feed) & F.isnotnull("response_id"))
 
 
@@ -79,6 +81,14 @@ def refresh_gas_log(
         return _store_gas(store, parsed, log)
 
 
+def backfill(store: Store, source: Source) -> WriteSummary:
+    """Request the days that the log lacks for each active daily item, and append the answers."""
+    catalogue = store.table(specs.CATALOGUE).read()
+    gaps = checkpointed(missing_day_runs(store.table(specs.GAS_LOG).stored(), catalogue))
+    land_answers(store, source, gas_requests_for(gaps))
+    return refresh_gas_log(store, landed_answers(store, "gas", days_of(gaps, "date_to")), catalogue)
+
+
 def _refresh_and_count_generation(store: Store, responses: DataFrame) -> DataFrame:
     before = store.table(specs.GENERATION).stored()
     with held_for_reuse(generation_feed.parse_responses(responses)) as parsed:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasledger.functions.columns import exprs
+from gasledger.functions.columns import exprs, fingerprint
 from gasledger.functions.days import HOUR, START_HOUR, utc_month
 from gasledger.operators.revisions import FIGURE, REVISION_KEY, dated
 from gasledger.operators.skew import lookup
@@ -22,17 +21,12 @@ TRACKED_ITEMS = 2000
 BUSY_SHARE = 0.0175
 
 
-def _fingerprint(names: Sequence[str]) -> Column:
-    """A hash of the columns. Spark's hashes skip nulls, so their positions are hashed too."""
-    return F.xxhash64(*names, *(F.isnull(name) for name in names))
-
-
 def log_profile(log: DataFrame) -> DataFrame:
     """Rows and estimated distinct items, figures and keys per month stored, and overall."""
     counted = {
         "item_count": F.xxhash64("pubob_id"),
         "figure_count": F.when(F.isnotnull("gas_day"), F.xxhash64(*FIGURE)),
-        "key_count": _fingerprint(REVISION_KEY),
+        "key_count": fingerprint(REVISION_KEY),
     }
     months = log.groupBy(utc_month("ingested_at").alias("month_start")).agg(
         F.expr("count(*) AS row_count"),

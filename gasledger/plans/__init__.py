@@ -1,13 +1,18 @@
-"""Ready-made queries over a folder of input tables.
+"""Ready-made queries over a folder of input tables, or over a store.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that store something run the real
-job against a new store in the shared checkpoint folder and return what they read back, so the
-input tables are never changed.
+job against a new store in the shared checkpoint folder and return what they read back, so their
+input is never changed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
 
 from gasledger.store import Store
 from gasledger.workspace import fresh_folder
@@ -15,3 +20,14 @@ from gasledger.workspace import fresh_folder
 
 def new_store(spark: SparkSession) -> Store:
     return Store(spark, fresh_folder(spark, "store").path)
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    found = pkgutil.iter_modules(__path__, f"{__name__}.")
+    return {
+        name: query
+        for module in (import_module(entry.name) for entry in found if not entry.ispkg)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gasledger.inputs import Inputs
 from gasledger.operators import generation, power
 from gasledger.operators.catalogue import power_stations
 from gasledger.operators.generation import current_readings, gas_fired_by_day
 from gasledger.operators.models import DEFAULT_MODEL, select_models
 from gasledger.operators.revisions import current_figures
-from gasledger.sources.inputs import Inputs
 
 
 def fuel_mix_by_gas_day(spark: SparkSession, data_dir: str) -> DataFrame:

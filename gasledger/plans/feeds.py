@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gasledger.inputs import Inputs
 from gasledger.jobs import imports, refresh
 from gasledger.operators import log_quality
 from gasledger.operators.revisions import REVISION_KEY
 from gasledger.plans import new_store
 from gasledger.sources import fetching, gas_feed, generation_feed
-from gasledger.sources.inputs import Inputs
 from gasledger.sources.responses import ARRIVAL, record_count, records_of
 from gasledger.store import TableSpec, specs
 from gasledger.store.tables import days_of

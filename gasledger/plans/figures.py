@@ -6,10 +6,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gasledger.inputs import Inputs
 from gasledger.operators import history, log_quality, profiles, revisions, series
 from gasledger.operators.links import linked_items
 from gasledger.operators.revisions import FIGURE, VALUE
-from gasledger.sources.inputs import Inputs
 
 
 def current_figures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gasledger.estimates import demand, nowcast, risk
+from gasledger.inputs import Inputs
 from gasledger.operators.balance import component_breakdown
 from gasledger.operators.generation import current_readings, gas_fired_by_day
 from gasledger.operators.links import linked_items
 from gasledger.operators.models import DEFAULT_MODEL, select_models
 from gasledger.operators.revisions import FIGURE, current_figures
-from gasledger.sources.inputs import Inputs
 from gasledger.workspace import checkpointed, written
 
 logger = logging.getLogger(__name__)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gasledger.estimates.discovery import discover_members
+from gasledger.inputs import Inputs
 from gasledger.operators import catalogue, hierarchy, matching
 from gasledger.operators.revisions import current_figures
-from gasledger.sources.inputs import Inputs
 from gasledger.workspace import checkpointed
 
 

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gasledger.inputs import Inputs
 from gasledger.operators import reconcile
 from gasledger.operators.balance import component_breakdown, daily_balance
 from gasledger.operators.links import linked_items
 from gasledger.operators.models import DEFAULT_MODEL, select_models
 from gasledger.operators.revisions import current_figures, current_volumes
 from gasledger.plans.balances import BY_MODEL, LEGACY_MODEL
-from gasledger.sources.inputs import Inputs
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:

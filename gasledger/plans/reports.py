@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gasledger.inputs import Inputs
 from gasledger.jobs import scheduled
 from gasledger.jobs.imports import import_history
 from gasledger.jobs.persist import persist_balance
@@ -14,7 +15,6 @@ from gasledger.operators.models import DEFAULT_MODEL, select_models
 from gasledger.operators.revisions import current_figures, current_volumes
 from gasledger.plans import new_store
 from gasledger.plans.balances import daily_balance
-from gasledger.sources.inputs import Inputs
 from gasledger.workspace import fresh_folder
 
 

@@ -1,10 +1,4 @@
-"""A folder of Parquet input tables, read with their declared types."""
-
-from __future__ import annotations
-
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+"""The declared columns and types of the input tables."""
 
 SCHEMAS = {
     "gas_revisions": """
@@ -36,32 +30,3 @@ SCHEMAS = {
     "site_lists": "list_name STRING, pubob_id STRING, site_label STRING, in_drilldown BOOLEAN",
     "series_links": "pubob_id STRING, link_kind STRING, linked_id STRING",
 }
-
-
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, which may be a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-
-
-def _table(name: str) -> property:
-    return property(lambda inputs: read_input(inputs.spark, inputs.folder, name))
-
-
-@dataclass(frozen=True)
-class Inputs:
-    """The input tables of one folder. Only those that are used need to exist."""
-
-    spark: SparkSession
-    folder: str
-
-    log = _table("gas_revisions")
-    catalogue = _table("gas_catalogue")
-    sheet = _table("catalogue_sheet")
-    value_type_rules = _table("value_type_rules")
-    gas_responses = _table("gas_responses")
-    readings = _table("generation_readings")
-    generation_responses = _table("generation_responses")
-    archive = _table("archive_files")
-    models = _table("balance_models")
-    site_lists = _table("site_lists")
-    links = _table("series_links")

@@ -25,7 +25,8 @@ class TableSpec:
         key: The columns that identify a row. Nulls in them are equal.
         mode: ``append`` keeps the first row of a key for good; ``upsert`` replaces it.
         day: A date column of the key. Writes read and rewrite only the periods they touch.
-        period: Whether each ``day`` or each ``month`` has a folder of its own.
+        period: The longest span of one folder, ``day`` or ``month``. Months only spare small
+            writes many tiny files; a large write gets a folder per day either way.
         version: For upserts, columns whose greatest value wins whenever it arrives.
         computed: Declared columns that are not stored.
         compute: Adds those columns to the stored rows on reading.

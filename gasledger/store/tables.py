@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 from gasledger.folders import Folder
 from gasledger.functions.days import Days, among_days
 from gasledger.operators import merges
+from gasledger.operators.skew import estimated_bytes
 from gasledger.store.specs import APPEND, CORE_TABLES, TableSpec, schema_of
 from gasledger.store.versions import Version, add_version, current_version
 
 logger = logging.getLogger(__name__)
 
+DAY_FOLDERS_FROM_BYTES = 8 * 2**30
+
+_PERIOD = "stored_period"
+_MONTH_LETTERS = len("yyyy-MM")
 _WHOLE_TABLE = "all"
 _UNDATED = "undated"
 
@@ -137,7 +142,7 @@ class Table:
 
         periods = self._periods(days)
         rows = fresh.withColumn("_fresh", F.lit(True))
-        if self.spec.period != "day" and periods & self._version.folders.keys():
+        if periods - {str(one or _UNDATED) for one in days}:
             others = self._of_periods(periods).where(~among_days(day, days).eqNullSafe(True))
             rows = rows.unionByName(others, allowMissingColumns=True)
         counts, written = self._save(rows, periods, written=F.count("_fresh"))
@@ -198,15 +203,23 @@ class Table:
         return merges.conform(rows, self._columns, keep)
 
     def _periods(self, days: Days) -> set[str]:
+        """The stored periods that may hold any of the days."""
         if self.spec.period is None:
-            return {_WHOLE_TABLE} if days else set()
-        if self.spec.period == "month":
-            days = [day and day.replace(day=1) for day in days]
-        return {str(day or _UNDATED) for day in days}
+            return set(self._version.folders) if days else set()
+        names = {str(day or _UNDATED) for day in days}
+        names |= {day.isoformat()[:_MONTH_LETTERS] for day in days if day}
+        return names & self._version.folders.keys()
+
+    def _period_name(self, rows: DataFrame) -> Column:
+        """The folder of each row: its month, or its day if the write is large enough to fill it."""
+        name = F.col(self.spec.day).cast("string")
+        if self.spec.period == "month" and estimated_bytes(rows) < DAY_FOLDERS_FROM_BYTES:
+            name = F.substring(name, 1, _MONTH_LETTERS)
+        return F.coalesce(name, F.lit(_UNDATED))
 
     def _of_periods(self, periods: Iterable[str]) -> DataFrame:
         folders = self._version.folders
-        return self._scan([name for period in sorted(periods) for name in folders.get(period, [])])
+        return self._scan([name for period in sorted(periods) for name in folders[period]])
 
     def _scan(self, names: Iterable[str]) -> DataFrame:
         spark = self.folder.spark
@@ -220,7 +233,7 @@ class Table:
         if self.spec.period is None:
             return {_WHOLE_TABLE: write}
         names = (self.folder / "data" / write).names()
-        return {name.removeprefix("period="): f"{write}/{name}" for name in names}
+        return {name.removeprefix(f"{_PERIOD}="): f"{write}/{name}" for name in names}
 
     def _save(
         self,
@@ -240,9 +253,8 @@ class Table:
         rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
         rows = rows.select(*self._columns)
         if period:
-            start = day if period == "day" else f"trunc({day}, 'month')"
-            rows = rows.selectExpr("*", f"nvl(CAST({start} AS STRING), '{_UNDATED}') AS period")
-            writer = rows.sortWithinPartitions("period", day).write.partitionBy("period")
+            rows = rows.withColumn(_PERIOD, self._period_name(rows))
+            writer = rows.sortWithinPartitions(_PERIOD, day).write.partitionBy(_PERIOD)
         else:
             writer = rows.write
         writer.parquet((self.folder / "data" / write).path)
@@ -267,6 +279,9 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
 
+    def exists(self) -> bool:
+        return any(self.table(spec).exists() for spec in CORE_TABLES)
+
     def table(self, spec: TableSpec) -> Table:
         return Table(self.folder / spec.name, spec)
 

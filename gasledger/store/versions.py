@@ -4,7 +4,7 @@ Overwriting Parquet in place loses rows if a job stops halfway, and pulls files
 that are retried. So every write goes to a new folder, and then adds one small file that lists
 the table's current folders::
 
-    <table>/data/<write>/period=2026-03-01/part-....parquet
+    <table>/data/<write>/stored_period=2026-03-01/part-....parquet
     <table>/versions/00000007.json
 
 A write that stops before that last step has changed nothing. Nothing is ever deleted.

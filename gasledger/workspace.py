@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,12 @@ from gasledger.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="gasledger-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names for checkpoints.
 
@@ -27,7 +34,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     if path is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="gasledger-")
+        path = _temporary_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
     return Folder(spark, path)

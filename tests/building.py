@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gasledger.sources.inputs import SCHEMAS
+from gasledger.sources.schemas import SCHEMAS
 
 GAS_HEADER = "Applicable For,Applicable At,Generated Time,Value,Quality Indicator"
 

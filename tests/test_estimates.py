@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gasledger.estimates import demand, discovery, risk
+from gasledger.inputs import Inputs
 from gasledger.plans import balances, forecasts
-from gasledger.sources.inputs import Inputs
 from tests.building import day, figure, member, values
 
 

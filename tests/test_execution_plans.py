@@ -8,9 +8,9 @@ from types import SimpleNamespace
 import pytest
 
 from gasledger import workspace
+from gasledger.inputs import Inputs
 from gasledger.plans import balances, electricity, feeds, figures, reconciliation, reports
 from gasledger.sources import gas_feed, generation_feed
-from gasledger.sources.inputs import Inputs
 
 
 @pytest.fixture

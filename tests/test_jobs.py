@@ -4,11 +4,14 @@ import json
 import logging
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from gasledger import cli
+from gasledger.inputs import Inputs, read_input
 from gasledger.jobs import imports, maintenance, persist, publish, refresh, scheduled
-from gasledger.plans import balances
-from gasledger.sources.inputs import Inputs
+from gasledger.plans import balances, feeds
+from gasledger.sources.fetching import ReplaySource
+from gasledger.sources.schemas import SCHEMAS
 from gasledger.store import Store, specs
 from tests.building import Stopped, day, figure, gas_body, generation_body, instant, member, values
 
@@ -132,10 +135,32 @@ def test_a_repair_fills_and_clears_values_and_can_be_repeated(store, make):
     ]
 
 
-def test_rejected_models_are_reported(spark, inputs, caplog):
+def test_a_backfill_asks_for_the_gaps_and_fills_them(store, make):
+    store.table(specs.CATALOGUE).write(make.catalogue({"pubob_id": "A", "frequency": "Daily"}))
+    imports.import_log(store, make.log(figure("A", 0, 1.0), figure("A", 3, 4.0)))
+    answer = {"date_to": day(2), "body": gas_body("6/1/2026,,,2", "7/1/2026,,,3")}
+    assert refresh.backfill(store, ReplaySource(make.table("gas_responses", [answer]))).written == 2
+    assert values(refresh.landed_answers(store, "gas"), "date_from") == [(day(1),)]
+    assert feeds.backfill_request_plan(store.spark, store.folder.path).isEmpty()
+
+
+def test_a_store_offers_its_tables_as_inputs(store, make):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_input(store.spark, store.folder.path, "balance_models")
+    store.create_tables()
+    others = {"catalogue_sheet", "value_type_rules", "archive_files", "series_links"}
+    for name in SCHEMAS.keys() - others:
+        offered = read_input(store.spark, store.folder.path, name)
+        assert offered.dtypes == make.table(name, []).dtypes
+
+
+def test_rejected_models_are_reported(spark, inputs, caplog, monkeypatch):
     with caplog.at_level(logging.WARNING, "gasledger"):
         balances.custom_model_balances(spark, inputs.folder)
-    assert "'broken'" in caplog.text
+        assert "'broken'" in caplog.text
+        monkeypatch.setattr(balances, "MAX_LOGGED_MODELS", 0)
+        balances.custom_model_balances(spark, inputs.folder)
+    assert values(spark.read.parquet(caplog.text.split()[-1])) == [("broken", "mean")]
 
 
 def test_the_command_line_from_an_empty_folder_to_a_report(store, inputs, tmp_path, capsys):
@@ -157,6 +182,11 @@ def test_the_command_line_from_an_empty_folder_to_a_report(store, inputs, tmp_pa
         {"group_name": "LNG", "sites": [{"label": "Site", "volume_mcm": 5.0}]}
     ]
 
+    assert "default" in command("query", "model_validation")
+    command("query", "revision_history", "--save", str(tmp_path / "history"))
+    history = store.spark.read.parquet(str(tmp_path / "history"))
+    assert values(history.where("pubob_id = 'S'"), "revision_no", "value_mcm") == [(1, 9), (2, 5)]
+
     copy = Store(store.spark, str(tmp_path / "copy"))
     exported = command("export", "gas_log").strip()
     assert "written=4" in command("import-csv", "gas_log", exported, on=copy)

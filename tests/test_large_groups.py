@@ -8,8 +8,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from gasledger.inputs import Inputs
 from gasledger.operators import graphs, matching, sequences, skew
-from gasledger.sources.inputs import Inputs
 from tests.building import values
 
 

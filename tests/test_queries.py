@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-import inspect
-import pkgutil
-from importlib import import_module
 from importlib.resources import files
 
 import pytest
 
-from gasledger import plans
 from gasledger.operators.sequences import MAX_GROUP_ROWS_SETTING
-from gasledger.plans import sql
+from gasledger.plans import named_queries, sql
 from tests import awkward
 from tests.comparing import assert_matches_sql
 
-MODULES = [import_module(m.name) for m in pkgutil.iter_modules(plans.__path__, "gasledger.plans.")]
 STATED = [
     pytest.param(query, id=name)
-    for module in MODULES
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and files(sql).joinpath(f"{name}.sql").is_file()
+    for name, query in named_queries().items()
+    if files(sql).joinpath(f"{name}.sql").is_file()
 ]
 
 

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from gasledger.store import BatchId, TableSpec, WriteSummary, specs, versions
+from gasledger.store import BatchId, TableSpec, WriteSummary, specs, tables, versions
 from tests.building import Stopped, day, instant, values
 
 NOTES = TableSpec(
@@ -93,13 +93,28 @@ def test_a_write_neither_reads_nor_rewrites_other_periods(store, make, tmp_path)
     table.write(notes(make, (day(0), "a", 1), (day(40), "a", 2)))
     january = table.stored([day(0)]).inputFiles()
     # January's files are corrupted on purpose, so that reading them would fail.
-    for path in tmp_path.rglob("period=2026-01-01/*.parquet"):
+    for path in tmp_path.rglob("*=2026-01/*.parquet"):
         path.write_text("not parquet")
     table.write(notes(make, (day(40), "a", 3)))
     assert table.stored([day(0)]).inputFiles() == january
     assert values(table.read([day(40)]), "n") == [(3,)]
 
 
+@pytest.mark.parametrize("mode", ["append", "upsert"])
+def test_large_writes_get_day_folders_that_mix_with_month_folders(store, make, monkeypatch, mode):
+    table = store.table(replace(NOTES, mode=mode))
+    table.write(notes(make, (day(0), "a", 1), (day(1), "a", 1)))
+    with monkeypatch.context() as large:
+        large.setattr(tables, "DAY_FOLDERS_FROM_BYTES", 0)
+        table.write(notes(make, (day(1), "a", 1), (day(2), "a", 1), (day(3), "a", 1)))
+    table.write(notes(make, (day(0), "a", 1), (day(2), "a", 1), (day(4), "a", 1)))
+    table.replace_days(notes(make, (day(2), "b", 1)))
+
+    assert values(table.read(), "day", "name") == [(day(n), name) for n, name in enumerate("aabaa")]
+    assert any(f"={day(3)}/" in path for path in table.stored().inputFiles())
+    assert not any(f"={day(3)}/" in path for path in table.stored([day(2)]).inputFiles())
+
+
 def test_a_stopped_write_changes_nothing_and_earlier_reads_stay_valid(store, make, stop_at):
     store.table(NOTES).write(notes(make, (day(0), "a", 1)))
     earlier = store.table(NOTES).read()
