@@ -13,14 +13,13 @@ from gasledger.functions.days import Days
 from gasledger.operators.catalogue import active_items
 from gasledger.operators.generation import READING_KEY, first_deliveries, gas_fired
 from gasledger.operators.log_quality import missing_day_runs
-from gasledger.operators.merges import unseen_rows
+from gasledger.operators.merges import days_of, unseen_rows
 from gasledger.operators.revisions import with_mcm
 from gasledger.sources import gas_feed, generation_feed
 from gasledger.sources.fetching import Source, gas_requests_for
 from gasledger.sources.responses import ARRIVAL, LOADED, has_failed, record_count
 from gasledger.store import Store, TableSpec, WriteSummary, specs
-from gasledger.store.tables import days_of
-from gasledger.workspace import cached, checkpointed, side_by_side
+from gasledger.workspace import cached, checkpointed, side_by_side, written
 
 logger = logging.getLogger(__name__)
 
@@ -29,8 +28,7 @@ COUNTS = ("written", "already_known", "failed_responses")
 
 def land_answers(store: Store, source: Source, requests: DataFrame) -> WriteSummary:
     """Send the requests once and keep the raw answers, failures included."""
-    answers = checkpointed(source.answer(requests))
-    return store.table(specs.LANDED_RESPONSES).write(answers)
+    return store.table(specs.LANDED_RESPONSES).write(written(source.answer(requests)))
 
 
 def landed_answers(store: Store, feed: str, last_days: Days | None = None) -> DataFrame:
@@ -64,7 +62,7 @@ def _store_gas(store: Store, parsed: DataFrame, log: TableSpec) -> WriteSummary:
 
 
 def _parsed_gas(responses: DataFrame, catalogue: DataFrame) -> AbstractContextManager[DataFrame]:
-    return held_for_reuse(gas_feed.of_active_items(gas_feed.parse_responses(responses), catalogue))
+    return held_for_reuse(gas_feed.parse_responses(gas_feed.of_active_items(responses, catalogue)))
 
 
 def refresh_generation(store: Store, responses: DataFrame) -> WriteSummary:

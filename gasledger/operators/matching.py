@@ -1,9 +1,14 @@
 """Items that publish the same gas under different ids or units.
 
 Two items match in a week if both flow on all seven days with equal values; that week of values
-is a *signature*. Items are never compared one with another. Those with the same set of shared
-signatures collapse into one *profile*, so any number of exact copies costs as much as one, and
-only profiles that have a rare signature in common are joined.
+is a *signature*. Items are never compared one with another:
+
+* Items with the same shared signatures collapse into one *profile*, so any number of exact
+  copies costs as much as one.
+* Copies that each lack a few days have different profiles, but mostly the same few signatures
+  with the most holders. Those are the *core*, and profiles with the same core form a *family*.
+  If two cores match, so does every item of one family with every item of the other.
+* Only profiles or families that have a signature in common ever meet.
 """
 
 from __future__ import annotations
@@ -11,16 +16,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasledger.functions.columns import exprs
+from gasledger.functions.columns import exprs, with_costly_columns
 from gasledger.operators.graphs import connected_components
 from gasledger.operators.skew import join_summary
 from gasledger.workspace import checkpointed
 
 MATCH_PLACES = 5
 MIN_WEEKS = 2
+CORE_SPARE_WEEKS = 5
 
-# A task meets at most about this many partners per row in a join between large groups.
-_TILE_ROWS = 1000
+# A join within a large group is cut into tiles of about this many rows, each for one task.
+_TILE_ROWS = 200
+_MAX_TILES = 1024
 
 
 def _signatures(current: DataFrame) -> DataFrame:
@@ -61,39 +68,49 @@ def _profiled_items(current: DataFrame, min_weeks: int) -> DataFrame:
     return checkpointed(join_summary(items, profiles, ["signatures"]))
 
 
-def _tiles(size: str) -> str:
-    return f"CAST(ceil({size} / {_TILE_ROWS}) AS INT)"
-
-
-def _matching_profiles(items: DataFrame, min_weeks: int) -> DataFrame:
-    """Pairs of different profiles with their ``common`` signatures, each pair once.
+def _probes(profiles: DataFrame, min_weeks: int) -> DataFrame:
+    """Each profile as a ``holder``, once per ``signature`` by which it must be findable.
 
     Two sorted lists with ``k`` entries in common share one before their last ``k - 1``, so the
-    most crowded signatures of each profile never take part in the join.
+    most crowded signatures of each profile never take part in a join.
     """
-    probes = items.where("pubob_id = profile").selectExpr(
-        "struct(profile, copies, signatures) AS holder",
-        f"explode(slice(signatures, 1, size(signatures) - {min_weeks - 1})) AS signature",
+    findable = f"slice(signatures, 1, size(signatures) - {min_weeks - 1})"
+    just_before = "slice(signatures, greatest(place - 2, 1), least(place, 3))"
+    return profiles.selectExpr("*", f"posexplode({findable}) AS (place, signature)").selectExpr(
+        "*", f"struct(profile AS id, copies, signatures, {just_before} AS just_before) AS holder"
     )
+
+
+def _tiles(size: str) -> str:
+    return f"CAST(least(ceil({size} / {_TILE_ROWS}), {_MAX_TILES}) AS INT)"
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+    """A join that multiplies rows. Left to itself, Spark would size its tasks by their input."""
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    return left.repartition(cores, *key).join(right, key)
+
+
+def _meetings(probes: DataFrame) -> DataFrame:
+    """Different holders ``a`` and ``b``, once per signature that both probe with."""
     tiles = _tiles("signature.holders")
-    left = probes.selectExpr(
-        "holder AS a", "signature", f"pmod(hash(holder.profile), {tiles}) AS tile"
-    )
+    left = probes.selectExpr("holder AS a", "signature", f"pmod(hash(holder.id), {tiles}) AS tile")
     right = probes.selectExpr(
         "holder AS b", "signature", f"explode(sequence(0, {tiles} - 1)) AS tile"
     )
-    return (
-        left.join(right, ["signature", "tile"])
-        .where("a.profile < b.profile")
-        .selectExpr("*", "array_intersect(a.signatures, b.signatures) AS common")
-        .where(f"signature = array_min(common) AND size(common) >= {min_weeks}")
-        .selectExpr(
-            "a.profile AS source",
-            "a.copies AS source_copies",
-            "b.profile AS target",
-            "b.copies AS target_copies",
-            "common",
-        )
+    return _join_tiles(left, right, ["signature", "tile"]).where("a.id < b.id")
+
+
+def _matches(meetings: DataFrame, min_weeks: int) -> DataFrame:
+    """The profiles that met and have enough ``common`` signatures, each pair once.
+
+    A pair counts at its first common signature. Nearly all its later meetings show by the few
+    signatures just before that they are not the first, which spares comparing the whole lists.
+    """
+    maybe_first = meetings.where("NOT arrays_overlap(a.just_before, b.just_before)")
+    common = F.array_intersect("a.signatures", "b.signatures")
+    return with_costly_columns(maybe_first, common=common).where(
+        f"signature = array_min(common) AND size(common) >= {min_weeks}"
     )
 
 
@@ -101,15 +118,15 @@ def matching_pairs(current: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame:
     """Every pair of items that match in at least ``min_weeks`` weeks.
 
     Items are paired up only in the last step, where each pair is a row of the answer. For large
-    families of copies ``matching_groups`` says the same in one row per item.
+    numbers of copies ``matching_groups`` says the same in one row per item.
     """
     items = _profiled_items(current, min_weeks)
-    within = items.where("pubob_id = profile AND copies > 1").select(
-        "profile", "copies", "profile", "copies", "signatures"
-    )
+    profiles = items.where("pubob_id = profile")
     matches = (
-        _matching_profiles(items, min_weeks)
-        .union(within)
+        _matches(_meetings(_probes(profiles, min_weeks)), min_weeks)
+        .select("a.id", "a.copies", "b.id", "b.copies", "common")
+        .union(profiles.select("profile", "copies", "profile", "copies", "signatures"))
+        .toDF("source", "source_copies", "target", "target_copies", "common")
         .selectExpr(
             "source",
             "target",
@@ -128,10 +145,11 @@ def matching_pairs(current: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame:
             f"pubob_id AS {side}_id",
         )
 
+    sources = matches.join(members("source"), ["source", "source_tile"]).selectExpr(
+        "*", "explode(sequence(0, target_tiles - 1)) AS target_tile"
+    )
     return (
-        matches.join(members("source"), ["source", "source_tile"])
-        .selectExpr("*", "explode(sequence(0, target_tiles - 1)) AS target_tile")
-        .join(members("target"), ["target", "target_tile"])
+        _join_tiles(sources, members("target"), ["target", "target_tile"])
         .where("source != target OR source_id < target_id")
         .selectExpr(
             "least(source_id, target_id) AS id_a",
@@ -143,25 +161,67 @@ def matching_pairs(current: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame:
     )
 
 
+def _with_family(profiles: DataFrame, min_weeks: int) -> DataFrame:
+    """Add each profile's ``family``, shaped like a holder whose signatures are the core."""
+    length = min_weeks + CORE_SPARE_WEEKS
+    cored = profiles.selectExpr("*", f"slice(reverse(signatures), 1, {length}) AS core")
+    families = cored.groupBy("core").agg(
+        F.expr("struct(min(profile) AS id, sum(copies) AS copies, core AS signatures) AS family")
+    )
+    return checkpointed(join_summary(cored, families, ["core"]).drop("core"))
+
+
+def _match_ends(profiles: DataFrame, min_weeks: int) -> DataFrame:
+    """All matches across families, each as two ``ends``: a family, and its partners' number.
+
+    Where the cores do not settle it, two families are compared profile by profile, and an end
+    then names the one ``profile`` that it holds for.
+    """
+    probes = _probes(profiles, min_weeks)
+    families = _meetings(probes.selectExpr("family AS holder", "signature").distinct())
+    settled = F.expr(f"size(array_intersect(a.signatures, b.signatures)) >= {min_weeks}")
+    whole = families.where(settled).selectExpr(
+        """array(struct(a.id AS family_id, string(NULL) AS profile, b.copies AS partners),
+                 struct(b.id AS family_id, string(NULL) AS profile, a.copies AS partners))"""
+    )
+
+    doubtful = families.where(~settled).selectExpr("a.id AS of_a", "b.id AS of_b", "signature")
+    for side in "ab":
+        holders = probes.selectExpr(f"family.id AS of_{side}", "signature", f"holder AS {side}")
+        doubtful = doubtful.join(holders, [f"of_{side}", "signature"])
+    single = _matches(doubtful, min_weeks).selectExpr(
+        """array(struct(of_a AS family_id, a.id AS profile, b.copies AS partners),
+                 struct(of_b AS family_id, b.id AS profile, a.copies AS partners))"""
+    )
+    return checkpointed(whole.distinct().union(single).toDF("ends"))
+
+
 def matching_groups(current: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame:
     """Items grouped by chains of matches, which also joins a retired series to its successor."""
     items = _profiled_items(current, min_weeks)
-    edges = checkpointed(_matching_profiles(items, min_weeks).drop("common"))
-    partners = (
-        edges.selectExpr("stack(2, source, target_copies, target, source_copies) AS (profile, n)")
-        .groupBy("profile")
-        .agg(F.expr("sum(n) AS partners"))
-    )
-    roots = connected_components(edges).withColumnRenamed("node", "profile")
-    matched = (
-        join_summary(items, partners.join(roots, "profile", "left"), ["profile"], "left")
+    profiles = _with_family(items.where("pubob_id = profile"), min_weeks)
+    matches = _match_ends(profiles, min_weeks)
+
+    edges = matches.selectExpr("ends[0].family_id AS source", "ends[1].family_id AS target")
+    ends = matches.selectExpr("inline(ends)")
+    of_family = (
+        ends.groupBy("family_id")
+        .agg(F.expr("sum(partners) FILTER (WHERE profile IS NULL) AS shared_partners"))
+        .join(connected_components(edges).toDF("family_id", "root"), "family_id", "left")
+    )
+    of_profile = ends.groupBy("profile").agg(F.expr("sum(partners) AS own_partners"))
+    kin = profiles.selectExpr("profile", "family.id AS family_id", "family.copies - 1 AS kin")
+    placed = (
+        join_summary(kin, of_family, ["family_id"], "left")
+        .join(of_profile, "profile", "left")
         .selectExpr(
-            "pubob_id",
-            "coalesce(root, profile) AS group_id",
-            "copies - 1 + coalesce(partners, 0) AS direct_matches",
+            "profile",
+            "coalesce(root, family_id) AS group_id",
+            "kin + coalesce(shared_partners, 0) + coalesce(own_partners, 0) AS direct_matches",
         )
         .where("direct_matches > 0")
     )
+    matched = checkpointed(join_summary(items.select("pubob_id", "profile"), placed, ["profile"]))
     sizes = matched.groupBy("group_id").agg(F.expr("count(*) AS group_size"))
     return join_summary(matched, sizes, ["group_id"]).select(
         "pubob_id", "group_id", "group_size", "direct_matches"

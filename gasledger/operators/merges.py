@@ -8,7 +8,7 @@ answer the same as the first.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ def stamp(rows: DataFrame, now: datetime | Column) -> DataFrame:
     return rows.withColumns(dict.fromkeys(STAMPS, F.lit(now)))
 
 
+def days_of(rows: DataFrame, name: str = "gas_day") -> list[date | None]:
+    """The distinct values of a date column; the calendar bounds how many there are."""
+    return [day for (day,) in rows.select(name).distinct().collect()]
+
+
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str, also: Mapping[str, Column]
 ) -> DataFrame:

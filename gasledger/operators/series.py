@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasledger.functions.columns import exprs
+from gasledger.functions.columns import exprs, with_costly_columns
 from gasledger.functions.numbers import finite, rounded
 from gasledger.functions.units import GWH_PER_MCM, MJ_PER_KWH, is_volume_unit
 from gasledger.operators.links import link_ends
@@ -107,15 +107,17 @@ def value_spikes(
     """Figures far larger than the median size of the same item on the days around them."""
     nearby = f"""OVER (PARTITION BY pubob_id ORDER BY unix_date(gas_day)
                        RANGE BETWEEN {reach_days} PRECEDING AND {reach_days} FOLLOWING)"""
-    own_place = "array_position(sizes, abs(value_mcm)) - 1"
-    middle = "get(around, shiftright(size(around) - {}, 1))"
-    return (
+    # Few figures exceed even their smallest neighbour by enough, and only those need a median.
+    suspects = (
         current.where("value_mcm != 0")
         .selectExpr("*", f"collect_list(abs(value_mcm)) {nearby} AS sizes")
-        # Few figures exceed even their smallest neighbour by enough, and only those are sorted.
         .where(F.abs("value_mcm") / F.array_min("sizes") > min_ratio)
         .where(F.size("sizes") > min_neighbours)
-        .selectExpr("*", f"sort_array(filter(sizes, (size, i) -> i != {own_place})) AS around")
+    )
+    others = "filter(sizes, (size, i) -> i + 1 != array_position(sizes, abs(value_mcm)))"
+    middle = "get(around, shiftright(size(around) - {}, 1))"
+    return (
+        with_costly_columns(suspects, around=F.sort_array(F.expr(others)))
         .selectExpr(
             "pubob_id",
             "gas_day",

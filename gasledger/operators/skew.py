@@ -12,6 +12,8 @@ from gasledger.functions.columns import join_null_safe
 HOT_SHARE = 0.001
 HOT_SPLITS = 512
 STREAM_SPLITS = 16
+DOCUMENT_TASK_BYTES = 48 * 2**10
+SMALL_INPUT_BYTES = 256 * 2**20
 
 _FIELD_OVERHEAD_BYTES = 16
 
@@ -75,9 +77,14 @@ def join_summary(
     return join_null_safe(rows, summary, key, how)
 
 
-def spread(documents: DataFrame) -> DataFrame:
-    """Give every core a share of rows that are costly to parse but lie in few files."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.isStreaming or not 0 < len(documents.inputFiles()) < cores:
-        return documents
-    return documents.repartition(cores)
+def spread(rows: DataFrame, task_bytes: int = DOCUMENT_TASK_BYTES) -> DataFrame:
+    """Deal a small input out to the cores, each getting at least ``task_bytes`` of it.
+
+    Spark sizes tasks by compressed bytes, which leaves a few megabytes of documents, and all the
+    work of parsing them, to one task. Large inputs split well by themselves and are not shuffled.
+    """
+    if rows.isStreaming:
+        return rows
+    size = estimated_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // task_bytes)
+    return rows.repartition(tasks) if tasks > 1 and size < SMALL_INPUT_BYTES else rows

@@ -12,12 +12,11 @@ from gasledger.functions.numbers import rounded
 from gasledger.inputs import Inputs
 from gasledger.jobs import persist
 from gasledger.operators import balance, models, trends, vintages
-from gasledger.operators.merges import STAMPS
+from gasledger.operators.merges import STAMPS, days_of
 from gasledger.operators.models import DEFAULT_MODEL, select_models, valid_models
 from gasledger.operators.revisions import current_figures
 from gasledger.plans import new_store
 from gasledger.store import specs
-from gasledger.store.tables import days_of
 from gasledger.workspace import checkpointed, fresh_folder
 
 logger = logging.getLogger(__name__)

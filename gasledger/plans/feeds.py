@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from gasledger.inputs import Inputs
 from gasledger.jobs import imports, refresh
 from gasledger.operators import log_quality
+from gasledger.operators.merges import days_of
 from gasledger.operators.revisions import REVISION_KEY
 from gasledger.plans import new_store
 from gasledger.sources import fetching, gas_feed, generation_feed
 from gasledger.sources.responses import ARRIVAL, record_count, records_of
 from gasledger.store import TableSpec, specs
-from gasledger.store.tables import days_of
 from gasledger.workspace import checkpointed
 
 RUN_DAY = date(2026, 4, 14)
@@ -119,9 +119,8 @@ def generation_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landed records are new, which are repeats, and which carry a changed value."""
     inputs = Inputs(spark, data_dir)
-    parsed = gas_feed.parse_responses(inputs.gas_responses)
-    records = records_of(gas_feed.of_active_items(parsed, inputs.catalogue), "pubob_id")
-    return gas_feed.dry_run(records, inputs.log)
+    responses = gas_feed.of_active_items(inputs.gas_responses, inputs.catalogue)
+    return gas_feed.dry_run(records_of(gas_feed.parse_responses(responses), "pubob_id"), inputs.log)
 
 
 def refresh_generation(spark: SparkSession, data_dir: str) -> DataFrame:

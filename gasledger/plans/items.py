@@ -8,7 +8,6 @@ from gasledger.estimates.discovery import discover_members
 from gasledger.inputs import Inputs
 from gasledger.operators import catalogue, hierarchy, matching
 from gasledger.operators.revisions import current_figures
-from gasledger.workspace import checkpointed
 
 
 def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def matching_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copied_series_in_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of models whose gas is also published under other ids, and models that use both."""
-    groups = checkpointed(matching_series_groups(spark, data_dir))
+    groups = matching_series_groups(spark, data_dir)
     return matching.copies_in_models(groups, Inputs(spark, data_dir).models)
 
 

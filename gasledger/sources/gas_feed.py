@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasledger.functions.columns import join_null_safe, with_costly_columns
+from gasledger.functions.days import among_days
 from gasledger.functions.numbers import finite
 from gasledger.functions.parsing import parse_day_first, parse_number
 from gasledger.operators.catalogue import active_items
-from gasledger.operators.merges import keep_first, stamp
+from gasledger.operators.merges import days_of, keep_first, stamp
 from gasledger.operators.revisions import REVISION_KEY
 from gasledger.operators.skew import lookup, spread
 from gasledger.sources.csv_bodies import missing_headers, with_csv_records
@@ -21,6 +22,7 @@ from gasledger.sources.responses import (
     records_of,
     was_answered,
 )
+from gasledger.workspace import written
 
 # The feed's column headings. The item and its unit are not in the body.
 REQUIRED_HEADINGS = {
@@ -79,7 +81,7 @@ def of_active_items(responses: DataFrame, catalogue: DataFrame) -> DataFrame:
     The unit is copied onto every row, so that a later change in the catalogue alters no history.
     """
     units = active_items(catalogue).selectExpr("pubob_id", "native_unit AS unit_raw")
-    return lookup(responses, units, "pubob_id", salt_by=["response_id"])
+    return lookup(spread(responses), units, "pubob_id", salt_by=["response_id"])
 
 
 def revisions(parsed: DataFrame) -> DataFrame:
@@ -93,9 +95,9 @@ def dry_run(records: DataFrame, log: DataFrame) -> DataFrame:
 
     A revision is held by its first row in the log or, failing that, by its first record.
     """
-    # Both uses of the records share this one shuffle, so the bodies are parsed only once.
-    records = records.select(*REVISION_KEY, "value_raw", *ARRIVAL).repartition(*ARRIVAL)
-    stored = log.select(*REVISION_KEY, "value_raw", "row_id")
+    records = written(records.select(*REVISION_KEY, "value_raw", *ARRIVAL))
+    touched = log.where(among_days("gas_day", days_of(records)))
+    stored = touched.select(*REVISION_KEY, "value_raw", "row_id")
     claims = stored.unionByName(records, allowMissingColumns=True)
     holders = keep_first(claims, REVISION_KEY, [*ARRIVAL, "row_id"]).selectExpr(
         *REVISION_KEY,

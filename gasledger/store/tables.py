@@ -6,7 +6,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -47,11 +47,6 @@ class BatchId(NamedTuple):
     number: int
 
 
-def days_of(rows: DataFrame, name: str = "gas_day") -> list[date | None]:
-    """The distinct values of a date column; the calendar bounds how many there are."""
-    return [day for (day,) in rows.select(name).distinct().collect()]
-
-
 class Table:
     """A declared table as it stood when it was opened or last written through this object.
 
@@ -138,7 +133,7 @@ class Table:
         if days is not None:
             fresh = fresh.where(among_days(day, days))
         else:
-            days = days_of(fresh, day) if self._version.folders else []
+            days = merges.days_of(fresh, day) if self._version.folders else []
 
         periods = self._periods(days)
         rows = fresh.withColumn("_fresh", F.lit(True))
@@ -160,7 +155,10 @@ class Table:
         return self.replace_all(change(self.stored()))
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer reads, for a retention policy to expire."""
+        """Folders that the table no longer reads, for a retention policy to expire.
+
+        Ask between writes: the folder of a write that is still under way is not read yet either.
+        """
         live = {name for names in self._version.folders.values() for name in names}
         data = self.folder / "data"
         made = (name for write in data.names() for name in self._folders_of(write).values())
@@ -184,7 +182,7 @@ class Table:
         spec = self.spec
         periods = set(self._version.folders)
         if periods and spec.period:
-            periods = self._periods(days_of(batch, spec.day))
+            periods = self._periods(merges.days_of(batch, spec.day))
         counts, rows = self._save(
             merges.upsert(self._of_periods(periods), batch, spec.key, arrival, spec.version),
             periods,
@@ -235,16 +233,10 @@ class Table:
         names = (self.folder / "data" / write).names()
         return {name.removeprefix(f"{_PERIOD}="): f"{write}/{name}" for name in names}
 
-    def _save(
-        self,
-        rows: DataFrame,
-        replaced: Iterable[str] = (),
-        batch: BatchId | None = None,
-        **measures: Column,
-    ) -> tuple[dict[str, int], DataFrame]:
-        """Write the rows to a new folder that takes the place of the ``replaced`` periods."""
+    def _write_files(
+        self, rows: DataFrame, path: str, measures: dict[str, Column]
+    ) -> dict[str, int]:
         day, period = self.spec.day, self.spec.period
-        write = uuid.uuid4().hex
         # Rebalancing by day splits large days and merges small ones, so that files come out evenly
         # sized and a reader of a few days can skip the rest of the month by its statistics.
         # Counting after that shuffle makes each task count once even if a stage is retried.
@@ -254,16 +246,29 @@ class Table:
         rows = rows.select(*self._columns)
         if period:
             rows = rows.withColumn(_PERIOD, self._period_name(rows))
-            writer = rows.sortWithinPartitions(_PERIOD, day).write.partitionBy(_PERIOD)
+            rows.sortWithinPartitions(_PERIOD, day).write.partitionBy(_PERIOD).parquet(path)
         else:
-            writer = rows.write
-        writer.parquet((self.folder / "data" / write).path)
+            rows.write.parquet(path)
+        return {name: count or 0 for name, count in observation.get.items()}
+
+    def _save(
+        self,
+        rows: DataFrame,
+        replaced: Iterable[str] = (),
+        batch: BatchId | None = None,
+        **measures: Column,
+    ) -> tuple[dict[str, int], DataFrame]:
+        """Write the rows to a new folder that takes the place of the ``replaced`` periods."""
+        write = uuid.uuid4().hex
+        path = (self.folder / "data" / write).path
+        counts = self._write_files(rows, path, {"all_rows": F.count("*"), **measures})
+        added = self._folders_of(write) if counts.pop("all_rows") else {}
 
-        added, replaced = self._folders_of(write), set(replaced)
+        replaced = set(replaced)
         folders = {at: names for at, names in self._version.folders.items() if at not in replaced}
         folders |= {at: [*folders.get(at, []), name] for at, name in added.items()}
         self._advance(folders, batch)
-        return {name: n or 0 for name, n in observation.get.items()}, self._scan(added.values())
+        return counts, self._scan(added.values())
 
     def _advance(self, folders: dict[str, list[str]], batch: BatchId | None = None) -> None:
         batches = self._version.batches | dict([batch] if batch else [])

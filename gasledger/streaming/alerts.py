@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gasledger.operators.history import ALERT_SHARE, revision_alerts
-from gasledger.operators.merges import keep_last
+from gasledger.operators.merges import days_of, keep_last
 from gasledger.operators.revisions import FIGURE, dated, revision_order, with_mcm
 from gasledger.store import BatchId, Store, TableSpec, specs
-from gasledger.store.tables import days_of
 from gasledger.streaming.sinks import start
 
 # Each batch's newest row per figure. The newest of a figure's rows here is its current one, so

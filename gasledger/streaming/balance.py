@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gasledger.jobs.persist import restate_days
 from gasledger.operators.balance import daily_balance, with_stored_names
+from gasledger.operators.merges import days_of
 from gasledger.store import BatchId, Store, TableSpec, specs
-from gasledger.store.tables import days_of
 from gasledger.streaming.sinks import start
 from gasledger.workspace import side_by_side
 

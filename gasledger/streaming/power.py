@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gasledger.functions.days import among_days
 from gasledger.operators.generation import gas_fired, gas_fired_by_day
+from gasledger.operators.merges import days_of
 from gasledger.operators.power import gas_burn, power_members
 from gasledger.operators.revisions import current_figures, dated, of_items
 from gasledger.store import BatchId, Store, TableSpec, specs
-from gasledger.store.tables import days_of
 from gasledger.streaming.balance import RECEIVED_REVISIONS
 from gasledger.streaming.ingest import GENERATION_WITH_IDS, write_readings
 from gasledger.streaming.sinks import start

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 import logging
+from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -135,6 +136,20 @@ def test_a_repair_fills_and_clears_values_and_can_be_repeated(store, make):
     ]
 
 
+def test_a_log_written_by_another_tool_imports_typed(store, tmp_path):
+    stamps = "2026-07-16T13:56:11.787423+00:00"
+    (tmp_path / "log.csv").write_text(
+        ",".join(specs.GAS_LOG.all_columns)
+        + "\r\n2026-07-05,A,2.0, mscm,2.0,2026-07-06 11:00:00,,L,False,"
+        + f"2026-07-05T05:00:00+00:00,2026-07-06T05:00:00+00:00,{stamps},{stamps}\r\n"
+    )
+    imports.import_csv(store, specs.GAS_LOG, str(tmp_path / "log.csv"))
+    columns = ("unit_raw", "applicable_at", "generated_time", "is_latest", "updated_at")
+    assert values(store.table(specs.GAS_LOG).read(), *columns) == [
+        (" mscm", datetime(2026, 7, 6, 11), None, True, instant(stamps))
+    ]
+
+
 def test_a_backfill_asks_for_the_gaps_and_fills_them(store, make):
     store.table(specs.CATALOGUE).write(make.catalogue({"pubob_id": "A", "frequency": "Daily"}))
     imports.import_log(store, make.log(figure("A", 0, 1.0), figure("A", 3, 4.0)))

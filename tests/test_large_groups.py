@@ -108,8 +108,9 @@ def test_components_equal_a_breadth_first_search(make, edges):
 
 def test_matches_among_many_partial_copies_equal_a_comparison_of_all_pairs(make, monkeypatch):
     monkeypatch.setattr(matching, "_TILE_ROWS", 2)
+    monkeypatch.setattr(matching, "CORE_SPARE_WEEKS", 1)
     pick = random.Random(5)
-    versions = {f"I{n:02}": [pick.choice([0, 1, 1, 2]) for _ in range(4)] for n in range(60)}
+    versions = {f"I{n:02}": [pick.choice([0, 1, 1, 2]) for _ in range(5)] for n in range(90)}
     current = make.current(
         {item: [v * (d + 1) for v in weeks for d in range(7)] for item, weeks in versions.items()}
     )
