@@ -6,15 +6,16 @@ most of the gap's variation, subtracts it, and goes on until no site passes the
 
 Gaps are not compared with every site. They meet only sites of a fitting size whose pattern of
 high and low days agrees with theirs on some random set of days (bit-sampling hashes, as in Indyk
-and Motwani, 1998). Those sets lengthen with the number of sites, which keeps the join close to
-linear. The price is recall, not precision: among very many sites, a gap that is shared evenly by
-several small ones may stay unexplained, and is then reported as such.
+and Motwani, 1998). Those sets lengthen with the number of sites, so a gap meets about equally many
+unrelated sites however many there are. The price is recall, not precision: among very many sites,
+a gap that is shared evenly by several may stay unexplained, and is then reported as such.
 """
 
 from __future__ import annotations
 
 import math
 import random
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from gasledger.functions.columns import exprs
 from gasledger.operators.links import links_of
 from gasledger.operators.merges import keep_first
+from gasledger.operators.skew import lookup
 from gasledger.workspace import checkpointed, side_by_side, written
 
 TOTAL_DESCRIPTION = r"(?i)\b(total|aggregate)\b"
@@ -41,6 +43,13 @@ _WINDOW_DAYS = 60
 _HASHES_PER_WINDOW = 64
 _LEAST_HASH_DAYS = 6
 _SITES_PER_BUCKET = 4
+_LEAST_AGREEMENT = 2.0
+_PAIR = ["total_id", "member_id"]
+_SPAN = f"floor(unix_date(gas_day) / {_WINDOW_DAYS}) AS span"
+
+# Unrelated series share the season and the weekend, so a day is only ever compared with the
+# working days, or the weekend days, of its own month.
+_ALIKE_DAYS = ("trunc(gas_day, 'month')", "weekday(gas_day) > 4")
 
 
 def _totals(catalogue: DataFrame, members: DataFrame) -> DataFrame:
@@ -67,12 +76,13 @@ def _open_gaps(flows: DataFrame, totals: DataFrame, members: DataFrame) -> DataF
 def _tame(series: DataFrame, key: str) -> DataFrame:
     """Series of real flow with their mean ``size``, less negative days and wild high ones."""
     own = f"OVER (PARTITION BY {key})"
+    alike = f"OVER (PARTITION BY {key}, {', '.join(_ALIKE_DAYS)})"
     return (
         series.selectExpr("*", f"percentile(mcm, array(0.5, 0.9)) {own} AS levels")
         .where(f"levels[0] > -{NOISE_MCM} AND mcm BETWEEN -{NOISE_MCM} AND 3 * levels[1]")
         .selectExpr(key, "gas_day", "mcm", f"avg(mcm) {own} AS size", f"count(*) {own} AS days")
         .where(f"size > {NOISE_MCM} AND days >= {MIN_DAYS}")
-        .drop("days")
+        .selectExpr(key, "gas_day", "mcm", "size", f"mcm > avg(mcm) {alike} AS high")
     )
 
 
@@ -86,41 +96,60 @@ def _day_masks(site_count: int) -> list[int]:
 
 
 def _patterns(series: DataFrame, key: str) -> DataFrame:
-    """Per series and well-covered window of days, one bit for each day above its mean."""
-    bit = f"shiftleft(CAST(mcm > size AS BIGINT), pmod(unix_date(gas_day), {_WINDOW_DAYS}))"
-    return (
-        series.groupBy(
-            key,
-            *exprs(
-                f"floor(unix_date(gas_day) / {_WINDOW_DAYS}) AS span",
-                "floor(log(4, size)) AS size_class",
-            ),
+    """Per series and ``span`` of days, one bit for each day it has and one for each high day."""
+    place = f"pmod(unix_date(gas_day), {_WINDOW_DAYS})"
+    return series.groupBy(key, *exprs(_SPAN, "floor(log(4, size)) AS size_class")).agg(
+        *exprs(
+            f"bit_or(shiftleft(CAST(high AS BIGINT), {place})) AS highs",
+            f"bit_or(shiftleft(1L, {place})) AS held",
         )
-        .agg(*exprs(f"bit_or({bit}) AS highs", "count(*) AS days"))
-        .where(f"days >= {_WINDOW_DAYS // 3}")
     )
 
 
 def _hashes(patterns: DataFrame, masks: list[int]) -> DataFrame:
-    """Samples of the patterns. One that is all high or all low says nothing about shape."""
+    """Samples of the patterns, less the nearly flat ones that all idle sites would share."""
     return (
         patterns.selectExpr("*", f"explode(array({', '.join(f'{m}L' for m in masks)})) AS mask")
         .selectExpr("*", "highs & mask AS sample")
-        .where("sample NOT IN (0, mask)")
-        .drop("highs", "days")
+        .where("bit_count(sample) / bit_count(mask) BETWEEN 0.25 AND 0.75")
+        .drop("highs", "held")
+    )
+
+
+def _candidates(gaps: DataFrame, sites: DataFrame, masks: list[int]) -> DataFrame:
+    """Pairs whose patterns collide in a sample, and agree over all days more than by chance."""
+    sizes = F.expr("explode(sequence(size_class - 2, size_class + 1))")
+    gap_bits = gaps.selectExpr("total_id", "span", "highs AS gap_highs", "held AS gap_held")
+    both_days = "bit_count(gap_held & held)"
+    differing = "bit_count(gap_held & held & (gap_highs ^ highs))"
+    return (
+        _hashes(gaps.withColumn("size_class", sizes), masks)
+        .join(_hashes(sites, masks), ["span", "mask", "sample", "size_class"])
+        .select(*_PAIR)
+        .distinct()
+        .join(gap_bits, "total_id")
+        .join(sites, ["member_id", "span"])
+        .groupBy(*_PAIR)
+        .agg(*exprs(f"sum({both_days}) AS days", f"sum({differing}) AS differing"))
+        .where(f"days - 2 * differing >= {_LEAST_AGREEMENT} * sqrt(days)")
+        .select(*_PAIR)
     )
 
 
 def _best_sites(gaps: DataFrame, sites: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per gap, the candidate whose subtraction removes most variance, if that is no accident.
 
-    Unrelated series share the season and the weekend, so variance is measured within each month's
-    working days and within its weekends.
+    A gap travels to its candidates packed by span, so the pairs' single days are never shuffled.
     """
+    packed = gaps.groupBy("total_id", F.expr(_SPAN)).agg(
+        F.expr("map_from_entries(collect_list(struct(gas_day, mcm))) AS gap_by_day")
+    )
     alike_days = (
-        candidates.join(gaps.selectExpr("total_id", "gas_day", "mcm AS gap"), "total_id")
-        .join(sites, ["member_id", "gas_day"])
-        .groupBy("total_id", "member_id", *exprs("trunc(gas_day, 'month')", "weekday(gas_day) > 4"))
+        candidates.join(packed, "total_id")
+        .join(sites.selectExpr("*", _SPAN), ["member_id", "span"])
+        .selectExpr("*", "try_element_at(gap_by_day, gas_day) AS gap")
+        .where("gap IS NOT NULL")
+        .groupBy(*_PAIR, *exprs(*_ALIKE_DAYS))
         .agg(
             *exprs(
                 "count(*) AS days",
@@ -132,7 +161,7 @@ def _best_sites(gaps: DataFrame, sites: DataFrame, candidates: DataFrame) -> Dat
         )
     )
     scores = (
-        alike_days.groupBy("total_id", "member_id")
+        alike_days.groupBy(*_PAIR)
         .agg(
             *exprs(
                 "sum(days) AS days",
@@ -152,32 +181,24 @@ def _best_sites(gaps: DataFrame, sites: DataFrame, candidates: DataFrame) -> Dat
 def _search(gaps: DataFrame, sites: DataFrame, known: DataFrame) -> DataFrame:
     """The sites found for each gap, with the ``step`` that found them and the gap then left."""
     masks = _day_masks(sites.select(F.approx_count_distinct("member_id")).first()[0])
-    site_hashes = _hashes(checkpointed(_patterns(sites, "member_id")), masks)
-    found = None
+    site_patterns = checkpointed(_patterns(sites, "member_id"))
+    found = []
     for step in count(1):
-        probes = _patterns(gaps, "total_id").withColumn(
-            "size_class", F.expr("explode(sequence(size_class - 2, size_class + 1))")
-        )
-        candidates = (
-            _hashes(probes, masks)
-            .join(site_hashes, ["span", "mask", "sample", "size_class"])
-            .select(*known.columns)
-            .distinct()
-            .join(known, known.columns, "left_anti")
-        )
-        best = checkpointed(_best_sites(gaps, sites, candidates))
-        left = (
-            gaps.selectExpr("total_id", "gas_day", "mcm AS gap")
-            .join(best, "total_id")
-            .join(sites, ["member_id", "gas_day"])
+        candidates = _candidates(_patterns(gaps, "total_id"), site_patterns, masks)
+        candidates = candidates.join(known, _PAIR, "left_anti")
+        best = checkpointed(_best_sites(gaps, sites, candidates)).withColumn("step", F.lit(step))
+        if best.isEmpty():
+            nothing = best.selectExpr("*", "double(NULL) AS remaining_mcm")
+            return reduce(DataFrame.unionByName, found, nothing)
+
+        left = checkpointed(
+            lookup(sites, best.select(*_PAIR), "member_id")
+            .join(gaps.selectExpr("total_id", "gas_day", "mcm AS gap"), ["total_id", "gas_day"])
             .selectExpr("total_id", "gas_day", "gap - mcm AS mcm")
         )
         remaining = left.groupBy("total_id").agg(F.expr("median(abs(mcm)) AS remaining_mcm"))
-        finds = best.join(remaining, "total_id").withColumn("step", F.lit(step))
-        found = finds if found is None else found.union(finds)
-        if best.isEmpty():
-            return found
-        known = known.union(best.select(*known.columns))
+        found.append(best.join(remaining, "total_id"))
+        known = known.union(best.select(*_PAIR))
         gaps = checkpointed(_tame(left, "total_id"))
 
 

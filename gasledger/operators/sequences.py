@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gasledger.functions.columns import ColumnOrName, column, join_null_safe
-from gasledger.operators.skew import estimated_bytes
-from gasledger.workspace import written
+from gasledger.workspace import estimated_bytes, written
 
 MAX_GROUP_ROWS_SETTING = "spark.gasledger.maxGroupRows"
 MAX_GROUP_ROWS = 1_000_000

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gasledger.functions.columns import join_null_safe
+from gasledger.workspace import estimated_bytes
 
 HOT_SHARE = 0.001
 HOT_SPLITS = 512
@@ -18,11 +19,6 @@ SMALL_INPUT_BYTES = 256 * 2**20
 _FIELD_OVERHEAD_BYTES = 16
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of the rows, made without running anything."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _measured_bytes(rows: DataFrame) -> int:
     overhead = _FIELD_OVERHEAD_BYTES * len(rows.columns)
     size = f"coalesce(sum(octet_length(CAST(struct(*) AS STRING)) + {overhead}L), 0)"

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from gasledger.folders import Folder
 from gasledger.functions.days import Days, among_days
 from gasledger.operators import merges
-from gasledger.operators.skew import estimated_bytes
 from gasledger.store.specs import APPEND, CORE_TABLES, TableSpec, schema_of
 from gasledger.store.versions import Version, add_version, current_version
+from gasledger.workspace import estimated_bytes
 
 logger = logging.getLogger(__name__)
 

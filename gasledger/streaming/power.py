@@ -35,11 +35,10 @@ GAS_POWER_DAYS = TableSpec(
 def _restated_burn(
     store: Store, members: DataFrame, revisions: DataFrame, batch: BatchId
 ) -> DataFrame:
-    """Store the revisions of power items, and give the burn per day with their days recomputed."""
+    """Store the revisions, and give the burn per day with their days recomputed."""
     received = store.table(POWER_REVISIONS)
-    with cached(of_items(revisions, members)) as relevant:
-        days = days_of(relevant)
-        received.append_once(relevant, batch)
+    days = days_of(revisions)
+    received.append_once(revisions, batch)
     others = store.table(GAS_POWER_DAYS).read().where(~among_days("gas_day", days))
     restated = gas_burn(current_figures(received.stored(days)), members)
     return restated.union(others.select("gas_day", "gas_mcm").dropna())
@@ -54,7 +53,7 @@ def apply_batch(
     table has just one row per half hour and gas fuel.
     """
     burn, _ = side_by_side(
-        lambda: _restated_burn(store, power_members(members), revisions, batch),
+        lambda: _restated_burn(store, members, revisions, batch),
         lambda: write_readings(store, readings),
     )
     electricity = gas_fired_by_day(store.table(GENERATION_WITH_IDS).read())
@@ -69,12 +68,13 @@ def join_gas_and_power(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the combined days current, whichever side comes first and by however long."""
-    gas = dated(revisions).select(*POWER_REVISIONS.columns)
+    gas = of_items(dated(revisions).select(*POWER_REVISIONS.columns), power_members(members))
 
     def write(rows: DataFrame, batch: BatchId) -> None:
-        new_revisions = rows.where("row_id IS NOT NULL").select(*gas.columns)
-        new_readings = rows.where("reading_id IS NOT NULL").select(*readings.columns)
-        apply_batch(store, members, new_revisions, new_readings, batch)
+        with cached(rows):
+            new_revisions = rows.where("row_id IS NOT NULL").select(*gas.columns)
+            new_readings = rows.where("reading_id IS NOT NULL").select(*readings.columns)
+            apply_batch(store, members, new_revisions, new_readings, batch)
 
     both = gas.unionByName(gas_fired(readings), allowMissingColumns=True)
     return start(both, store, "join_gas_and_power", write, every)

@@ -17,6 +17,8 @@ from gasledger.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUNAWAY_ESTIMATE = 2**256
+
 
 @cache
 def _temporary_folder() -> tempfile.TemporaryDirectory:
@@ -45,8 +47,20 @@ def fresh_folder(spark: SparkSession, purpose: str) -> Folder:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of the rows, made without running anything."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage. Best for compact or iterated results."""
+    """Compute the rows now and cut their lineage. Best for compact or iterated results.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. In a loop that
+    number soon has millions of digits and stalls the planner, so now and then the rows are
+    written as a table, whose size is a real one.
+    """
+    if estimated_bytes(rows) > _RUNAWAY_ESTIMATE:
+        return written(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

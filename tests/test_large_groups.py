@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gasledger.inputs import Inputs
 from gasledger.operators import graphs, matching, sequences, skew
+from gasledger.workspace import checkpointed, estimated_bytes
 from tests.building import values
 
 
@@ -34,7 +35,7 @@ def test_details_that_only_seem_large_are_measured(spark, data_root, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "2000")
     catalogue = Inputs(spark, str(data_root / "sf0.1")).catalogue.select("pubob_id")
     few = catalogue.where("length(pubob_id) < 6")
-    assert skew.estimated_bytes(few) > 2000
+    assert estimated_bytes(few) > 2000
     assert skew.fits_broadcast(few)
     assert not skew.fits_broadcast(catalogue)
 
@@ -75,6 +76,14 @@ def test_a_sliced_scan_equals_a_plain_window(spark, configure, monkeypatch):
     assert max(sizes) < 100
 
 
+def test_size_estimates_stay_manageable_in_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(9):
+        rows = checkpointed(rows.join(rows, "id"))
+    assert values(rows) == [(0,), (1,), (2,)]
+    assert estimated_bytes(rows) <= 2**256
+
+
 def breadth_first(edges):
     found = {}
     for source in {a for a, _ in edges}:
