@@ -10,12 +10,23 @@ from gasledger.functions.columns import ColumnOrName, column
 # One cubic metre, the finest volume that is reported, is the sixth decimal place of an mcm.
 CUBIC_METRE_PLACES = 6
 
+_TRUSTED_PLACES = 9
+
 
 def finite(value: ColumnOrName) -> Column:
     """The value, or null if it is NaN or infinite. Spark sorts NaN above infinity."""
     return F.when(F.abs(value) < float("inf"), column(value))
 
 
-def rounded(rows: DataFrame, *names: str, places: int = CUBIC_METRE_PLACES) -> DataFrame:
-    """The rows with the named columns rounded in place."""
-    return rows.withColumns({name: F.round(name, places) for name in names})
+def display_round(total: ColumnOrName, places: int) -> Column:
+    """Round a sum the same way in every run.
+
+    Its last bits depend on the order of addition, and sums of published decimals often land on a
+    tie, so those bits are rounded off first.
+    """
+    return F.round(F.round(total, _TRUSTED_PLACES), places)
+
+
+def rounded(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows with the named columns rounded to the cubic metre."""
+    return rows.withColumns({name: F.round(name, CUBIC_METRE_PLACES) for name in names})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gasledger.functions.columns import exprs
 from gasledger.functions.labels import signed_volume
-from gasledger.functions.numbers import rounded
+from gasledger.functions.numbers import display_round
 from gasledger.operators.balance import with_stored_names
 
 # The official entry total is shown as the two site lists of these names plus what they leave.
@@ -23,6 +23,10 @@ HEADLINE_FIELDS = (*HEADLINE_VOLUMES, "status", "complete", "days_behind")
 _SUMMING_NOISE_MCM = 1e-9
 
 
+def _displayed(rows: DataFrame, *names: str, places: int = VOLUME_PLACES) -> DataFrame:
+    return rows.withColumns({name: display_round(name, places) for name in names})
+
+
 def entry_sites(site_lists: DataFrame) -> DataFrame:
     """The distinct items of the lists into which the entry total is split."""
     parts = site_lists.where(F.col("list_name").isin(*ENTRY_PARTS))
@@ -63,7 +67,7 @@ def ranked_breakdown(split: DataFrame) -> DataFrame:
         number.format("") + " AS volume_rank",
         number.format("side != 'supply', ") + " AS display_rank",
     )
-    return rounded(ranked, "volume_mcm", places=VOLUME_PLACES)
+    return _displayed(ranked, "volume_mcm")
 
 
 def headline_figures(balance: DataFrame) -> DataFrame:
@@ -73,7 +77,7 @@ def headline_figures(balance: DataFrame) -> DataFrame:
     """
     latest = "max(gas_day) OVER ()"
     latest_complete = "max(IF(complete, gas_day, NULL)) OVER ()"
-    return rounded(with_stored_names(balance), *HEADLINE_VOLUMES, places=VOLUME_PLACES).selectExpr(
+    return _displayed(with_stored_names(balance), *HEADLINE_VOLUMES).selectExpr(
         "gas_day",
         *HEADLINE_VOLUMES,
         "status",
@@ -100,9 +104,8 @@ def day_summary(balance: DataFrame) -> DataFrame:
 
 def report_index(balance: DataFrame) -> DataFrame:
     """One record with the days, the day to open first and the trend; none without a balance."""
-    point = f"struct(gas_day, round(balance_mcm, {TREND_PLACES}) AS balance_mcm, complete)"
-    calendar = balance.selectExpr(
-        f"sort_array(collect_list({point})) AS trend",
+    calendar = _displayed(balance, "balance_mcm", places=TREND_PLACES).selectExpr(
+        "sort_array(collect_list(struct(gas_day, balance_mcm, complete))) AS trend",
         "max(gas_day) AS latest_gas_day",
         "max(gas_day) FILTER (WHERE complete) AS latest_complete_day",
     )
@@ -123,11 +126,12 @@ def _largest_first(ties: str, shown: tuple[str, ...]) -> str:
 
 def day_records(balance: DataFrame, split: DataFrame) -> DataFrame:
     """One nested record per day of the balance: its headline figures and ranked components."""
-    components = _largest_first(
-        "component, side",
-        ("component", "side", f"round(volume_mcm, {VOLUME_PLACES}) AS volume_mcm"),
+    components = _largest_first("component, side", ("component", "side", "shown_mcm AS volume_mcm"))
+    breakdown = (
+        split.withColumn("shown_mcm", display_round("volume_mcm", VOLUME_PLACES))
+        .groupBy("gas_day")
+        .agg(F.expr(f"{components} AS breakdown"))
     )
-    breakdown = split.groupBy("gas_day").agg(F.expr(f"{components} AS breakdown"))
     return (
         headline_figures(balance)
         .join(breakdown, "gas_day", "left")

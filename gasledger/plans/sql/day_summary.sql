@@ -1,7 +1,8 @@
 -- uses: daily_balance
 WITH days AS (
-    SELECT gas_day, round(total_supply, 3) AS total_supply_mcm,
-           round(total_demand, 3) AS total_demand_mcm, round(balance_mcm, 3) AS balance_mcm,
+    SELECT gas_day, round(total_supply::DECIMAL(18, 9), 3)::DOUBLE AS total_supply_mcm,
+           round(total_demand::DECIMAL(18, 9), 3)::DOUBLE AS total_demand_mcm,
+           round(balance_mcm::DECIMAL(18, 9), 3)::DOUBLE AS balance_mcm,
            status, complete, (max(gas_day) OVER () - gas_day)::INT AS days_behind
     FROM daily_balance
 )

@@ -23,8 +23,9 @@ WITH parts AS (
     WHERE is_latest AND value_mcm <> 0
     GROUP BY ALL
 )
-SELECT gas_day, round(supply, 3) AS total_supply_mcm, round(demand, 3) AS total_demand_mcm,
-       round(supply - demand, 3) AS balance_mcm,
+SELECT gas_day, round(supply::DECIMAL(18, 9), 3)::DOUBLE AS total_supply_mcm,
+       round(demand::DECIMAL(18, 9), 3)::DOUBLE AS total_demand_mcm,
+       round((supply - demand)::DECIMAL(18, 9), 3)::DOUBLE AS balance_mcm,
        CASE WHEN supply - demand > 2 THEN 'surplus'
             WHEN supply - demand < -2 THEN 'deficit'
             ELSE 'balanced' END AS status,

@@ -6,7 +6,7 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
-from gasledger.functions import days, labels, parsing, units
+from gasledger.functions import days, labels, numbers, parsing, units
 from tests.building import instant
 
 
@@ -108,6 +108,11 @@ def test_descriptions_become_aliases(make):
     assert applied(make, "t STRING", cases, labels.slug("t")) == cases
 
 
+def test_a_sum_on_a_tie_is_displayed_alike_whatever_its_last_bits(make):
+    cases = {50.703499999999995: 50.704, 50.703500000000005: 50.704, 50.70349: 50.703}
+    assert applied(make, "v DOUBLE", cases, numbers.display_round("v", 3)) == cases
+
+
 def test_headline_volumes_are_signed_and_short(make):
     cases = {1204.45: "+1,204.5 mcm", -2.25: "-2.3 mcm", 30.0: "+30 mcm", -0.01: "-0 mcm"}
     assert applied(make, "v DOUBLE", cases, labels.signed_volume("v")) == cases
