@@ -28,6 +28,7 @@ _OPTIONS = {
     "--save": {"help": "a new folder to write the result to, as Parquet"},
     "path": {"help": "the file or folder to read"},
     "--out": {"required": True, "help": "the folder to publish the report in"},
+    "--report-days": {"type": int, "help": "report on this many of the latest days (default: all)"},
     "--run-day": {"type": date.fromisoformat, "help": "the last day to ask for (default: today)"},
     "--days": {"type": int, "default": fetching.LOOKBACK_DAYS, "help": "days to look back"},
     "--replay": {"help": "answer from the responses in this folder instead of the live feeds"},
@@ -37,6 +38,7 @@ _OPTIONS = {
 }
 _FETCH = ("--run-day", "--days", "--replay")
 _MODEL = ("--config", "--model")
+_REPORT = ("--out", "--report-days")
 
 
 def _config(store: Store, options: Namespace) -> Inputs:
@@ -120,8 +122,9 @@ def _persist(store: Store, options: Namespace) -> object:
 
 def _report(store: Store, options: Namespace) -> object:
     """Publish the persisted balance as JSON records."""
-    published = publish.publish_report(store, options.out, _config(store, options).site_lists)
-    return published.index.select("default_day", "latest_gas_day")
+    site_lists = _config(store, options).site_lists
+    report = publish.publish_report(store, options.out, site_lists, last_days=options.report_days)
+    return report.index.select("default_day", "latest_gas_day")
 
 
 def _run(store: Store, options: Namespace) -> object:
@@ -133,6 +136,7 @@ def _run(store: Store, options: Namespace) -> object:
         models=_config(store, options).models,
         site_lists=_config(store, options).site_lists,
         model=options.model,
+        report_days=options.report_days,
     )
     return headlines.orderBy("gas_day", ascending=False)
 
@@ -150,7 +154,7 @@ def _export(store: Store, options: Namespace) -> object:
 def _merge_files(store: Store, options: Namespace) -> object:
     """Rewrite a table into few files, and list the folders that it no longer needs."""
     table = store.table(TABLES[options.table])
-    table.rewrite()
+    table.merge_files()
     return "\n".join(table.superseded_folders())
 
 
@@ -165,8 +169,8 @@ _COMMANDS: dict[str, tuple[Callable[[Store, Namespace], object], Sequence[str]]]
     "query": (_query, ("name", "--save")),
     "balance": (_balance, _MODEL),
     "persist": (_persist, (*_MODEL, "--since")),
-    "report": (_report, ("--out", "--config")),
-    "run": (_run, ("--out", *_FETCH, *_MODEL)),
+    "report": (_report, (*_REPORT, "--config")),
+    "run": (_run, (*_REPORT, *_FETCH, *_MODEL)),
     "repair-units": (_repair_units, ()),
     "export": (_export, ("table",)),
     "merge-files": (_merge_files, ("table",)),

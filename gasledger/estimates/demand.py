@@ -11,6 +11,7 @@ from gasledger.estimates.lines import with_fitted_line
 from gasledger.functions.columns import exprs
 from gasledger.functions.numbers import finite
 from gasledger.operators.links import link_ends
+from gasledger.operators.skew import fan_out
 
 LINK = ("pubob_id", "weather_id")
 MIN_FIT_DAYS = 10
@@ -20,7 +21,7 @@ MIN_TRAINING_DAYS = 20
 def weather_days(current: DataFrame, links: DataFrame) -> DataFrame:
     """Per weather link and day with both values, the weather index ``x`` and the demand ``y``."""
     return (
-        current.join(link_ends(links, "weather"), "pubob_id")
+        fan_out(current, link_ends(links, "weather"))
         .groupBy(*exprs("from_id AS pubob_id", "to_id AS weather_id"), "gas_day")
         .agg(
             F.max(F.when(F.col("is_linked"), finite("value_raw"))).alias("x"),

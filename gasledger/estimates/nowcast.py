@@ -17,6 +17,7 @@ from gasledger.operators.balance import SIDE_SIGN, balance_status, component_cal
 from gasledger.operators.links import links_of
 from gasledger.operators.merges import keep_first
 from gasledger.operators.power import is_fully_metered
+from gasledger.operators.skew import join_daily
 
 COMPONENT = ("component", "side")
 MIN_EXAMPLES = 10
@@ -92,9 +93,8 @@ def estimate_missing(
     recent = f"""OVER (PARTITION BY {", ".join(COMPONENT)} ORDER BY unix_date(gas_day)
                        RANGE BETWEEN {RECENT_DAYS} PRECEDING AND 1 PRECEDING)"""
     signals = (
-        component_calendar(breakdown)
+        join_daily(component_calendar(breakdown), _day_signals(current, links, electricity), "left")
         .join(_site_signal(current, members, links), [*COMPONENT, "gas_day"], "left")
-        .join(F.broadcast(_day_signals(current, links, electricity)), "gas_day", "left")
         .selectExpr("*", f"sort_array(collect_list(volume_mcm) {recent}) AS lately")
         .selectExpr(
             "gas_day",
@@ -131,7 +131,7 @@ def with_nowcast_balance(estimates: DataFrame, breakdown: DataFrame) -> DataFram
         "gas_day", "balance_mcm AS published_balance_mcm", "status AS published_status"
     )
     signed = f"estimated_mcm * {SIDE_SIGN}"
-    filled = estimates.join(F.broadcast(published), "gas_day").selectExpr(
+    filled = join_daily(estimates, published).selectExpr(
         "*",
         f"published_balance_mcm + sum({signed}) OVER (PARTITION BY gas_day) AS nowcast_balance_mcm",
     )

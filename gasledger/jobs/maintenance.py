@@ -6,8 +6,9 @@ import logging
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
+from gasledger.functions.columns import exprs
 from gasledger.operators.revisions import with_mcm
 from gasledger.store import Store, specs
 
@@ -46,9 +47,15 @@ class RepairSummary:
 
 def repair_units(store: Store) -> RepairSummary:
     """Recompute ``value_mcm`` on every row of the log. Lineage times stay as they are."""
-    log = store.table(specs.GAS_LOG)
-    unconverted = "value_mcm IS NULL"
-    before = log.stored().where(unconverted).count()
-    summary = RepairSummary(before, log.rewrite(with_mcm).rows.where(unconverted).count())
+    nulls = Observation()
+    counts = exprs(
+        "count_if(earlier_mcm IS NULL) AS null_before", "count_if(value_mcm IS NULL) AS null_after"
+    )
+
+    def convert(log: DataFrame) -> DataFrame:
+        return with_mcm(log.withColumnRenamed("value_mcm", "earlier_mcm")).observe(nulls, *counts)
+
+    store.table(specs.GAS_LOG).rewrite(convert)
+    summary = RepairSummary(**nulls.get)
     logger.info("%s: %s rows repaired", summary, summary.repaired)
     return summary

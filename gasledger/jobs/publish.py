@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gasledger.folders import Folder
 from gasledger.operators import drilldown, report
+from gasledger.operators.merges import days_of
 from gasledger.operators.revisions import current_figures
+from gasledger.operators.skew import join_daily
 from gasledger.sources.exports import publish, write_json
 from gasledger.store import Store, specs
 from gasledger.workspace import cached, side_by_side
@@ -28,7 +29,7 @@ class PublishedReport:
 
     def site_counts(self) -> DataFrame:
         if self.sites is not None:
-            return self.sites.groupBy("gas_day").agg(F.expr("count(*) AS drilldown_sites"))
+            return self.sites.groupBy("gas_day").count().toDF("gas_day", "drilldown_sites")
         return self.days.selectExpr(
             "gas_day", "CAST(size(flatten(drilldown.sites)) AS BIGINT) AS drilldown_sites"
         )
@@ -42,19 +43,24 @@ def publish_report(
     log: DataFrame | None = None,
     catalogue: DataFrame | None = None,
     nest_sites: bool | None = None,
+    last_days: int | None = None,
 ) -> PublishedReport:
     """Write one record per day of the persisted balance to ``days``, and one to ``index``.
 
     The log and catalogue are the store's own unless given. A day's record nests its sites while
     there are few enough for one record; beyond that they go, ranked, to a flat ``sites`` dataset.
-    ``nest_sites`` forces either layout.
+    ``nest_sites`` forces either layout. ``last_days`` reports on that many of the latest days
+    instead of all, and reads only their part of the store's log.
     """
+    balances, days = store.table(specs.DAILY_BALANCE), None
+    if last_days is not None:
+        days = sorted(days_of(balances.read()), reverse=True)[:last_days]
     if log is None:
-        log = store.table(specs.GAS_LOG).stored()
+        log = store.table(specs.GAS_LOG).stored(days)
     if catalogue is None:
         catalogue = store.table(specs.CATALOGUE).read()
-    balance = store.table(specs.DAILY_BALANCE).read()
-    breakdown = store.table(specs.COMPONENT_BREAKDOWN).read()
+    balance = balances.read(days)
+    breakdown = store.table(specs.COMPONENT_BREAKDOWN).read(days)
     shown = drilldown.drilldown_items(site_lists, catalogue)
     if nest_sites is None:
         nest_sites = shown.count() <= MAX_NESTED_SITES
@@ -72,7 +78,7 @@ def publish_report(
             datasets["days"] = report.with_nested_sites(datasets["days"], sites)
         else:
             sites = drilldown.ranked_drilldown(current, site_lists, catalogue)
-            datasets["sites"] = sites.join(F.broadcast(balance), "gas_day", "left_semi")
+            datasets["sites"] = join_daily(sites, balance, "left_semi")
         datasets["index"] = report.report_index(balance)
         read_back = side_by_side(*(partial(publish_records, *entry) for entry in datasets.items()))
     return PublishedReport(**dict(zip(datasets, read_back)))

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gasledger.jobs.persist import export_balance, persist_balance
+from gasledger.jobs.persist import catch_up_balance, export_balance
 from gasledger.jobs.publish import publish_report
 from gasledger.jobs.refresh import refresh_gas_log, refresh_generation
 from gasledger.operators.models import DEFAULT_MODEL
@@ -24,12 +24,14 @@ def feeds_to_report(
     models: DataFrame,
     site_lists: DataFrame,
     model: str = DEFAULT_MODEL,
+    report_days: int | None = None,
     now: datetime | None = None,
 ) -> DataFrame:
     """Refresh both feeds, persist the balance, publish the report, and return its headlines.
 
     The stages hand over through stored tables only, and none changes anything when repeated, so
-    the way to resume after a stop is to run it again.
+    the way to resume after a stop is to run it again. With ``report_days``, which limits the
+    report to the latest days, no run after the first reads the whole log.
     """
     store.create_tables()
     catalogue = store.table(specs.CATALOGUE).read()
@@ -37,9 +39,10 @@ def feeds_to_report(
         lambda: refresh_generation(store, generation_responses),
         lambda: refresh_gas_log(store, gas_responses, catalogue),
     )
-    persist_balance(store, models, model, now=now)
+    catch_up_balance(store, models, model, now)
     _, report = side_by_side(
-        lambda: export_balance(store), lambda: publish_report(store, output, site_lists)
+        lambda: export_balance(store),
+        lambda: publish_report(store, output, site_lists, last_days=report_days),
     )
     headlines = headline_figures(store.table(specs.DAILY_BALANCE).read())
     return headlines.join(report.site_counts(), "gas_day", "left").fillna(0, ["drilldown_sites"])

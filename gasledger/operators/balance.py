@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gasledger.functions.columns import ColumnOrName, column, exprs
 from gasledger.functions.numbers import rounded
-from gasledger.operators.skew import join_summary
+from gasledger.operators.skew import fan_out, join_summary
 
 # A day whose balance lies within this band, ends included, counts as balanced (mcm).
 BALANCED_BAND = (-2.0, 2.0)
@@ -34,7 +34,7 @@ def balance_status(balance: ColumnOrName, band: tuple[float, float] = BALANCED_B
 def tier_sums(current: DataFrame, members: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per component and day, the sum of its official source and of its sites; null if silent."""
     return (
-        current.join(members.distinct(), "pubob_id")
+        fan_out(current, members.distinct())
         .withColumn("contribution", F.expr(_CONTRIBUTION))
         .groupBy(*by, "gas_day", "component", "side")
         .agg(

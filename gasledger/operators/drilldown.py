@@ -11,6 +11,7 @@ from gasledger.functions.numbers import rounded
 from gasledger.operators.catalogue import demand_regions, power_stations
 from gasledger.operators.revisions import current_figures
 from gasledger.operators.sequences import rows_before, scan_groups
+from gasledger.operators.skew import fan_out
 
 # The groups that are found in the catalogue, and the parts of aliases that labels leave out.
 STATION_GROUP = "Power generation"
@@ -78,7 +79,7 @@ def drilldown_coverage(breakdown: DataFrame, current: DataFrame, items: DataFram
     sites = items.selectExpr("group_name AS component", "pubob_id")
     listed = sites.groupBy("component").agg(F.expr("count(*) AS listed_sites"))
     reported = (
-        current.join(sites, "pubob_id")
+        fan_out(current, sites)
         .groupBy("gas_day", "component")
         .agg(*exprs("sum(value_mcm) AS sites_mcm", "count(value_mcm) AS reporting_sites"))
     )
@@ -115,7 +116,7 @@ def top_power_stations(log: DataFrame, catalogue: DataFrame, top: int = TOP_STAT
     return (
         burned.withColumn("station_rank", F.row_number().over(largest_first))
         .where(F.col("station_rank") <= top)
-        .join(F.broadcast(months), "month_start")
+        .join(months, "month_start")
         .join(stations, "pubob_id")
         .selectExpr(
             "month_start",

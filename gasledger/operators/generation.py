@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gasledger.functions.columns import exprs
 from gasledger.functions.days import HALF_HOUR, day_hours, day_start, gas_day, utc_date
 from gasledger.functions.numbers import finite
-from gasledger.operators.merges import keep_first, keep_last
+from gasledger.operators.merges import classify_changes, keep_first, keep_last
 from gasledger.operators.sequences import scan_slices, sum_before
 from gasledger.workspace import checkpointed
 
@@ -145,3 +145,26 @@ def stale_overwrites(readings: DataFrame) -> DataFrame:
             "newest.generation_mw AS newest_mw",
         )
     )
+
+
+def preview_upsert(arrivals: DataFrame, readings: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """What upserting the arrivals would do to each of their keys, given the readings so far.
+
+    An update is ``stale`` if it would put an earlier publication in place of a later one.
+    """
+    compared = ("generation_mw", "start_time", "publish_time")
+    incoming = arrivals.select(*READING_KEY, *arrival, *compared)
+    stored = readings.select(*READING_KEY, "reading_id", *compared)
+    return classify_changes(
+        keep_last(incoming, READING_KEY, arrival, deliveries=F.count("*")),
+        keep_last(stored, READING_KEY, ["reading_id"]),
+        READING_KEY,
+        compared,
+    ).selectExpr(
+        *READING_KEY,
+        "deliveries",
+        "change_kind",
+        "held.generation_mw AS stored_mw",
+        "generation_mw AS incoming_mw",
+        "coalesce(publish_time < held.publish_time, held.publish_time IS NOT NULL) AS stale",
+    )

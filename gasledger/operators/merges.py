@@ -67,8 +67,30 @@ def keep_last(
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of the batch whose key is not stored."""
-    return join_null_safe(batch, stored.select(*key), key, "left_anti")
+    """The rows of the batch whose key is not stored.
+
+    Packed in a struct, nulls compare equal and dropping repeated keys shares the join's shuffle.
+    """
+    packed = F.struct(*key)
+    held = stored.select(packed.alias("_held")).distinct()
+    return batch.join(held, packed == F.col("_held"), "left_anti")
+
+
+def classify_changes(
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], compared: Sequence[str]
+) -> DataFrame:
+    """Mark each row of a batch as an ``insert``, an ``update`` or ``unchanged``.
+
+    ``stored`` has each key once. Its ``compared`` columns are added as the struct ``held``.
+    """
+    values = F.struct(*compared)
+    kind = (
+        F.when(F.isnull("held"), "insert")
+        .when(F.col("held") == values, "unchanged")
+        .otherwise("update")
+    )
+    paired = join_null_safe(batch, stored.select(*key, values.alias("held")), key, "left")
+    return paired.withColumn("change_kind", kind)
 
 
 def upsert(

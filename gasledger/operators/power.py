@@ -13,6 +13,7 @@ from gasledger.functions.days import day_hours
 from gasledger.functions.units import GWH_PER_MCM
 from gasledger.operators.balance import component_breakdown
 from gasledger.operators.revisions import with_day_bounds
+from gasledger.operators.skew import join_daily
 
 POWER_COMPONENT = "Power generation"
 
@@ -35,13 +36,10 @@ def is_fully_metered() -> Column:
 
 def align_generation(figures: DataFrame, electricity: DataFrame) -> DataFrame:
     """Daily gas figures with their day's bounds and the gas-fired generation within them."""
-    per_day = F.broadcast(electricity.select("gas_day", "half_hours", "gas_fired_mwh"))
-    return (
-        with_day_bounds(figures.select("gas_day", "pubob_id", "value_mcm"))
-        .withColumn("day_hours", day_hours("gas_day"))
-        .join(per_day, "gas_day", "left")
-        .fillna(0, ["half_hours"])
-    )
+    bounded = with_day_bounds(figures.select("gas_day", "pubob_id", "value_mcm"))
+    bounded = bounded.withColumn("day_hours", day_hours("gas_day"))
+    per_day = electricity.select("gas_day", "half_hours", "gas_fired_mwh")
+    return join_daily(bounded, per_day, "left").fillna(0, ["half_hours"])
 
 
 def efficiency(burn: DataFrame, electricity: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gasledger.functions.columns import exprs
 from gasledger.functions.numbers import rounded
 from gasledger.operators.links import link_roles
+from gasledger.operators.skew import fan_out, join_daily
 
 # The site lists that hold the gas in the pipes at each end of a gas day.
 OPENING_LINEPACK = "Opening linepack"
@@ -28,7 +29,7 @@ def reconcile_totals(
     roles = link_roles(links, "member").withColumnRenamed("from_id", "total_id")
     sizes = roles.groupBy("total_id").agg(F.expr("count_if(role = 'member') AS members"))
     days = (
-        current.join(roles, "pubob_id")
+        fan_out(current, roles)
         .groupBy("total_id", "gas_day")
         .agg(
             *exprs(
@@ -90,7 +91,7 @@ def linepack_check(
         .otherwise("inconsistent")
     )
     return (
-        balance.join(F.broadcast(levels), "gas_day", "left")
+        join_daily(balance, levels, "left")
         .selectExpr("*", "round(balance_mcm - (closing_mcm - opening_mcm), 6) AS unexplained_mcm")
         .withColumn("verdict", verdict)
     )
@@ -99,7 +100,7 @@ def linepack_check(
 def storage_stock_check(current: DataFrame, links: DataFrame) -> DataFrame:
     """Each storage site's reported flows against the change in its stock since the day before."""
     days = (
-        current.join(link_roles(links, "inflow", "outflow"), "pubob_id")
+        fan_out(current, link_roles(links, "inflow", "outflow"))
         .groupBy(F.expr("from_id AS stock_id"), "gas_day")
         .agg(
             *exprs(

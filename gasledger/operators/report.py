@@ -9,6 +9,7 @@ from gasledger.functions.columns import exprs
 from gasledger.functions.labels import signed_volume
 from gasledger.functions.numbers import display_round
 from gasledger.operators.balance import with_stored_names
+from gasledger.operators.skew import join_daily
 
 # The official entry total is shown as the two site lists of these names plus what they leave.
 ENTRY_TOTAL = "Subterminal entry (UKCS + Norway)"
@@ -53,7 +54,7 @@ def split_entry_total(breakdown: DataFrame, current: DataFrame, site_lists: Data
         F.map_from_arrays(F.lit(list(volumes)), F.array(*volumes.values())),
     ).otherwise(F.create_map("component", "volume_mcm"))
     return (
-        breakdown.join(F.broadcast(per_day), "gas_day", "left")
+        join_daily(breakdown, per_day, "left")
         .select("gas_day", "side", F.explode(shown).alias("component", "volume_mcm"))
         .select("gas_day", "component", "side", "volume_mcm")
     )

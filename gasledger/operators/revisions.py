@@ -7,9 +7,10 @@ no value. Rows without a gas day belong to no figure.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from gasledger.functions.days import day_end, day_start, utc_date
 from gasledger.functions.numbers import finite
 from gasledger.functions.units import value_to_mcm
 from gasledger.operators.merges import keep_first, keep_last
-from gasledger.operators.sequences import following, scan_groups
-from gasledger.operators.skew import lookup
+from gasledger.operators.sequences import flag_last
+from gasledger.operators.skew import summarise_listed
 from gasledger.workspace import checkpointed
 
 FIGURE = ("gas_day", "pubob_id")
@@ -37,22 +38,24 @@ def dated(log: DataFrame) -> DataFrame:
     return log.where("gas_day IS NOT NULL")
 
 
-def of_items(rows: DataFrame, *item_lists: DataFrame) -> DataFrame:
-    """The rows of items that any of the lists names; all rows if there is no list."""
+def summarise_items(
+    log: DataFrame, item_lists: Sequence[DataFrame], summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Aggregate the dated rows of the items that any list names, or of all if there is no list."""
     if not item_lists:
-        return rows
+        return summarise(dated(log))
     items = reduce(DataFrame.union, (listed.select("pubob_id") for listed in item_lists))
-    return lookup(rows, items.distinct(), "pubob_id", "left_semi")
+    return summarise_listed(dated(log), items, "pubob_id", summarise)
 
 
 def current_figures(log: DataFrame, *item_lists: DataFrame) -> DataFrame:
     """Each figure's current row, with ``value_mcm`` converted from that row's own unit.
 
-    Naming the items of interest drops all other rows before the shuffle.
+    Naming the items of interest drops the other rows before the shuffle.
     """
     order = revision_order(log)
-    rows = of_items(dated(log).select(*FIGURE, *order, *VALUE), *item_lists)
-    return with_mcm(keep_last(rows, FIGURE, order))
+    newest = partial(keep_last, key=FIGURE, order=order)
+    return with_mcm(summarise_items(log.select(*FIGURE, *order, *VALUE), item_lists, newest))
 
 
 def current_volumes(log: DataFrame, *item_lists: DataFrame) -> DataFrame:
@@ -79,9 +82,8 @@ def compact(log: DataFrame) -> DataFrame:
 
 def mark_latest(log: DataFrame) -> DataFrame:
     """All rows, with ``is_latest`` true on the current row of each figure."""
-    scans = {"is_latest": following("gas_day")}
-    scanned = scan_groups(log.drop("is_latest"), FIGURE, revision_order(log), scans)
-    return scanned.withColumn("is_latest", F.expr("is_latest IS NULL AND gas_day IS NOT NULL"))
+    flagged = flag_last(log.drop("is_latest"), FIGURE, revision_order(log), "is_latest")
+    return flagged.withColumn("is_latest", F.expr("is_latest AND gas_day IS NOT NULL"))
 
 
 def with_mcm(log: DataFrame) -> DataFrame:
@@ -118,15 +120,25 @@ def figures_as_of(log: DataFrame, instant: datetime, with_later_figures: bool =
 def figures_by_age(log: DataFrame, ages: Sequence[int], *item_lists: DataFrame) -> DataFrame:
     """Each figure as it stood ``age_days`` after its gas day, and with a null age as it is now.
 
-    The log is read once. Only the newest row between two ages can matter, so only those rows are
-    repeated for the later ages.
+    One aggregate finds the newest row stored between each age and the next. The figure at an age
+    is then the newest of those up to it.
     """
-    order = revision_order(log)
+    ages = sorted(set(ages))
+    row = F.struct(*revision_order(log), *VALUE)
     waited = F.datediff(utc_date("ingested_at"), "gas_day")
-    known_at = F.filter(F.lit(sorted(set(ages))), lambda age: waited <= age)
-    rows = of_items(dated(log).select(*FIGURE, *order, *VALUE, "ingested_at"), *item_lists)
-    rows = rows.select(*FIGURE, *order, *VALUE, known_at.alias("ages"))
-    repeated = keep_last(rows, [*FIGURE, "ages"], order).selectExpr(
-        *FIGURE, *order, *VALUE, "explode(array_append(ages, CAST(NULL AS INT))) AS age_days"
+    passed = sum(((waited > age).cast("int") for age in ages), F.lit(0))
+    span = F.coalesce(passed, F.lit(len(ages)))
+    spans = [f"span_{number}" for number in range(len(ages) + 1)]
+
+    def newest_per_span(rows: DataFrame) -> DataFrame:
+        newest = (F.max(F.when(F.col("span") == number, row)) for number in range(len(spans)))
+        return rows.withColumn("span", span).groupBy(*FIGURE).agg(*newest).toDF(*FIGURE, *spans)
+
+    views = (
+        F.struct(F.lit(age).cast("int").alias("age_days"), known.alias("known"))
+        for age, known in zip([*ages, None], accumulate(map(F.col, spans), F.greatest))
+    )
+    aged = summarise_items(log, item_lists, newest_per_span).select(
+        *FIGURE, F.inline(F.array(*views))
     )
-    return with_mcm(keep_last(repeated, [*FIGURE, "age_days"], order))
+    return with_mcm(aged.where("known IS NOT NULL").select(*FIGURE, "age_days", "known.*"))

@@ -142,3 +142,22 @@ def scan_groups(
     ranges = prepare(rows.where(crowded)).repartitionByRange(*group, *order)
     slices = written(ranges.withColumn("_slice", F.spark_partition_id()))
     return scanned.unionByName(scan_slices(slices, group, "_slice", order, scans).drop("_slice"))
+
+
+def flag_last(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add a column that is true on each group's last row. ``order`` must be unique in a group.
+
+    A large group is neither shuffled nor sorted: its rows are compared with its greatest place.
+    """
+    crowded = _crowded(rows.select(*group))
+    ordinary = rows if crowded is None else rows.where(~crowded)
+    last_first = Window.partitionBy(*group).orderBy(*map(F.desc, order))
+    flagged = ordinary.withColumn(name, F.row_number().over(last_first) == 1)
+    if crowded is None:
+        return flagged
+
+    large, place = rows.where(crowded), F.struct(*order)
+    # Written out, the ends have a real size, from which Spark can tell whether to broadcast them.
+    ends = written(large.groupBy(*group).agg(F.max(place).alias(name)))
+    compared = join_null_safe(large, ends, group).withColumn(name, place == F.col(name))
+    return flagged.unionByName(compared)

@@ -13,6 +13,7 @@ from gasledger.functions.columns import exprs, with_costly_columns
 from gasledger.functions.numbers import finite, rounded
 from gasledger.functions.units import GWH_PER_MCM, MJ_PER_KWH, is_volume_unit
 from gasledger.operators.links import link_ends
+from gasledger.operators.skew import fan_out
 
 SPIKE_REACH_DAYS = 14
 SPIKE_NEIGHBOURS = 5
@@ -52,7 +53,7 @@ def monthly_rollup(current: DataFrame, catalogue: DataFrame) -> DataFrame:
 def signed_flows(current: DataFrame, site_lists: DataFrame) -> DataFrame:
     """Per site list and day, the flow in each direction and the net of the two."""
     directions = (
-        current.join(site_lists.select("list_name", "pubob_id").distinct(), "pubob_id")
+        fan_out(current, site_lists.select("list_name", "pubob_id").distinct())
         .groupBy("list_name", "gas_day")
         .agg(
             *exprs(
@@ -71,7 +72,7 @@ def calorific_conversion(current: DataFrame, links: DataFrame) -> DataFrame:
     This is an as-of join: a link's figures and measurements are merged in day order and the last
     measurement is carried forward.
     """
-    rows = current.join(link_ends(links, "calorific"), "pubob_id")
+    rows = fan_out(current, link_ends(links, "calorific"))
     measured = F.col("is_linked") & (finite("value_raw") > 0)
     so_far = "OVER (PARTITION BY from_id, to_id ORDER BY gas_day)"
     figures = (

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasledger.functions.columns import join_null_safe
 from gasledger.workspace import estimated_bytes
 
-HOT_SHARE = 0.001
+MAX_HOT_KEYS = 1000
 HOT_SPLITS = 512
 STREAM_SPLITS = 16
+USES_PER_SPLIT = 2000
 DOCUMENT_TASK_BYTES = 48 * 2**10
 SMALL_INPUT_BYTES = 256 * 2**20
 
 _FIELD_OVERHEAD_BYTES = 16
+_FILTER_WORD_BYTES = 16
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _seems_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
 def _measured_bytes(rows: DataFrame) -> int:
@@ -30,8 +40,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     Spark's estimate ignores filters, so rows that seem too many are measured before giving up.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit > 0 and (estimated_bytes(rows) <= limit or _measured_bytes(rows) <= limit)
+    limit = _broadcast_limit(rows)
+    return limit > 0 and (_seems_small(rows) or _measured_bytes(rows) <= limit)
+
+
+def _salted_join(
+    dealt: DataFrame, copied: DataFrame, key: str, how: str, splits: Column, salt_by: Sequence[str]
+) -> DataFrame:
+    """Deal each key's rows on one side out to ``splits`` tasks, and copy the other side to all."""
+    dealt = dealt.withColumn("_salt", F.pmod(F.hash(*salt_by), splits))
+    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def lookup(
@@ -43,11 +62,10 @@ def lookup(
 ) -> DataFrame:
     """Join facts, in which one ``key`` value may dominate, to details about that key.
 
-    Details of a checked size are broadcast. Beyond that size one pass finds the hot keys, of
-    which there are at most ``1 / HOT_SHARE``. Their facts are salted over many tasks, by the
-    columns ``salt_by`` or else by all, and only their details are copied. A stream cannot be
-    looked over in advance, so all its keys are salted a little. ``how`` must be an inner join or
-    a left join of any kind.
+    Details of a checked size are broadcast. Beyond that size one pass finds the hot keys. Their
+    facts are salted over many tasks, by the columns ``salt_by`` or else by all, and only their
+    details are copied. A stream cannot be looked over in advance, so all its keys are salted a
+    little. ``how`` must be an inner join or a left join of any kind.
     """
     if fits_broadcast(details):
         return facts.join(F.broadcast(details), key, how)
@@ -55,11 +73,65 @@ def lookup(
     if facts.isStreaming:
         splits = F.lit(STREAM_SPLITS)
     else:
-        hot = F.col(key).isin(facts.freqItems([key], HOT_SHARE).first()[0])
+        hot = F.col(key).isin(facts.freqItems([key], 1 / MAX_HOT_KEYS).first()[0])
         splits = F.when(hot, HOT_SPLITS).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*(salt_by or facts.columns)), splits))
-    copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    return _salted_join(facts, details, key, how, splits, salt_by or facts.columns)
+
+
+def fan_out(figures: DataFrame, uses: DataFrame, key: str = "pubob_id") -> DataFrame:
+    """Join daily figures to all that use their item: models, site lists or links.
+
+    Each use multiplies the item's days, so a much-used item swamps its task long before its input
+    looks skewed to Spark. Unless the uses are few enough for Spark to broadcast them, those of the
+    most used items are salted in proportion to their number.
+    """
+    if _seems_small(uses):
+        return figures.join(uses, key)
+    counts = uses.groupBy(key).count().where(F.col("count") > USES_PER_SPLIT).dropna()
+    most_used = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    hot = {item: count // USES_PER_SPLIT + 1 for item, count in most_used}
+    if not hot:
+        return figures.join(uses, key)
+
+    needed = F.map_from_arrays(F.lit([*hot]), F.lit([*hot.values()]))
+    splits = F.when(F.col(key).isin(*hot), needed[F.col(key)]).otherwise(1)
+    return _salted_join(uses, figures, key, "inner", splits, uses.columns)
+
+
+def probably_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is listed and a few others, found without shuffling the rows.
+
+    The list is folded into a blocked Bloom filter, in which each key sets three bits of one word.
+    It has as many words as fit the broadcast limit; a longer list only lets more other keys pass.
+    """
+    size = _broadcast_limit(rows) // _FILTER_WORD_BYTES
+    if size < 1:
+        return rows
+    word = F.pmod(F.xxhash64(key), F.lit(size))
+    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {at}) & 63)" for at in (0, 6, 12))
+    words = listed.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = (word == F.col("_word")) & F.expr(f"(_bits | {bits}) = _bits")
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
+def summarise_listed(
+    rows: DataFrame, listed: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Aggregate the rows whose ``key`` is listed. ``summarise`` must group by that key.
+
+    The rows themselves are never shuffled for the join. A list of a checked size is broadcast; a
+    longer one thins the rows out at the scan, and is applied exactly once they are aggregated.
+    """
+    listed = listed if _seems_small(listed) else listed.distinct()
+    if fits_broadcast(listed):
+        return summarise(rows.join(F.broadcast(listed), key, "left_semi"))
+    # An inner join, because Spark would move a semi join back below the aggregate.
+    return summarise(probably_listed(rows, listed, key)).join(listed.distinct(), key)
+
+
+def join_daily(rows: DataFrame, daily: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``gas_day`` to a table with one row per day, which the calendar keeps small."""
+    return rows.join(F.broadcast(daily), "gas_day", how)
 
 
 def join_summary(
@@ -73,7 +145,9 @@ def join_summary(
     return join_null_safe(rows, summary, key, how)
 
 
-def spread(rows: DataFrame, task_bytes: int = DOCUMENT_TASK_BYTES) -> DataFrame:
+def spread(
+    rows: DataFrame, task_bytes: int = DOCUMENT_TASK_BYTES, below_bytes: int = SMALL_INPUT_BYTES
+) -> DataFrame:
     """Deal a small input out to the cores, each getting at least ``task_bytes`` of it.
 
     Spark sizes tasks by compressed bytes, which leaves a few megabytes of documents, and all the
@@ -83,4 +157,4 @@ def spread(rows: DataFrame, task_bytes: int = DOCUMENT_TASK_BYTES) -> DataFrame:
         return rows
     size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // task_bytes)
-    return rows.repartition(tasks) if tasks > 1 and size < SMALL_INPUT_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and size < below_bytes else rows

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gasledger.functions.columns import exprs
+from gasledger.operators.skew import join_daily
 
 
 def rolling_trend(balance: DataFrame) -> DataFrame:
@@ -31,9 +32,8 @@ def rolling_trend(balance: DataFrame) -> DataFrame:
 
 def monthly_mix(breakdown: DataFrame, balance: DataFrame) -> DataFrame:
     """Each component's volume per month, with its share of its side and its peak day."""
-    complete_days = F.broadcast(balance.where("complete").select("gas_day"))
     months = (
-        breakdown.join(complete_days, "gas_day", "left_semi")
+        join_daily(breakdown, balance.where("complete"), "left_semi")
         .groupBy(F.expr("trunc(gas_day, 'month') AS month_start"), "side", "component")
         .agg(
             *exprs(

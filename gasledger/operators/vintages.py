@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from gasledger.functions.columns import exprs
 from gasledger.functions.days import utc_date
 from gasledger.functions.numbers import rounded
 from gasledger.operators.balance import SIDE_SIGN, component_breakdown, daily_balance, tier_sums
-from gasledger.operators.revisions import FIGURE, dated, figures_as_of, figures_by_age, of_items
+from gasledger.operators.revisions import FIGURE, figures_as_of, figures_by_age, summarise_items
+from gasledger.operators.skew import fan_out
 
 VINTAGE_AGES = (1, 2, 3, 7, 30)
 
@@ -46,8 +48,8 @@ def restatement_causes(log: DataFrame, members: DataFrame, instant: datetime) ->
     that a component ``appeared`` or ``vanished``, ``changed_source`` between its sites and its
     official total, or was just ``revised``.
     """
-    figures = figures_as_of(of_items(log, members), instant, with_later_figures=True)
-    views = figures.selectExpr(
+    then_and_now = partial(figures_as_of, instant=instant, with_later_figures=True)
+    views = summarise_items(log, [members], then_and_now).selectExpr(
         *FIGURE, "then_row_id", "stack(2, false, then_mcm, true, now_mcm) AS (is_now, value_mcm)"
     ).where("is_now OR then_row_id IS NOT NULL")
     volume = "coalesce(official_mcm, sites_mcm)"
@@ -89,13 +91,10 @@ def component_delays(log: DataFrame, members: DataFrame) -> DataFrame:
     ``days_last`` counts the days on which no other component came later, that is, on which this
     one held up a complete balance.
     """
-    stored = (
-        of_items(dated(log).select(*FIGURE, "ingested_at"), members)
-        .groupBy(*FIGURE)
-        .agg(F.expr("min(ingested_at) AS first_stored"))
-    )
+    first_stored = F.expr("min(ingested_at) AS first_stored")
+    stored = summarise_items(log, [members], lambda rows: rows.groupBy(*FIGURE).agg(first_stored))
     return (
-        stored.join(members, "pubob_id")
+        fan_out(stored, members)
         .groupBy("gas_day", "component", "side")
         .agg(F.min(F.datediff(utc_date("first_stored"), "gas_day")).alias("delay"))
         .selectExpr("*", "delay = max(delay) OVER (PARTITION BY gas_day) AS came_last")

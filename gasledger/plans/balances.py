@@ -8,9 +8,11 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gasledger.functions.days import among_days
 from gasledger.functions.numbers import rounded
 from gasledger.inputs import Inputs
 from gasledger.jobs import persist
+from gasledger.jobs.imports import import_log
 from gasledger.operators import balance, models, trends, vintages
 from gasledger.operators.merges import STAMPS, days_of
 from gasledger.operators.models import DEFAULT_MODEL, select_models, valid_models
@@ -155,3 +157,19 @@ def replace_touched_days(
     persist.restate_days(table, log, members, days_of(log.where(is_new)), BY_MODEL)
     rewritten = (F.col("updated_at") != last_run).alias("rewritten")
     return table.read().select(*specs.MODEL_BREAKDOWNS.columns, rewritten)
+
+
+def catch_up_balance(
+    spark: SparkSession, data_dir: str, last_run: datetime = datetime(2026, 3, 30, tzinfo=UTC)
+) -> DataFrame:
+    """The stored balance, caught up on the revisions logged since a past run.
+
+    ``restated`` marks the days that had to be read again, for having gained a revision.
+    """
+    inputs, store = Inputs(spark, data_dir), new_store(spark)
+    is_new = F.col("ingested_at") >= last_run
+    for arrived in (~is_new, is_new):
+        import_log(store, inputs.log.where(arrived))
+        days = persist.catch_up_balance(store, inputs.models)
+    stored = store.table(specs.DAILY_BALANCE).read().drop(*STAMPS)
+    return stored.withColumn("restated", among_days("gas_day", days))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gasledger.inputs import Inputs
 from gasledger.jobs import imports, refresh
-from gasledger.operators import log_quality
+from gasledger.operators import generation, log_quality
 from gasledger.operators.merges import days_of
 from gasledger.operators.revisions import REVISION_KEY
 from gasledger.plans import new_store
@@ -123,6 +123,13 @@ def refresh_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return gas_feed.dry_run(records_of(gas_feed.parse_responses(responses), "pubob_id"), inputs.log)
 
 
+def generation_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which gas-fired readings the landed responses would add, restate or set back."""
+    arrivals = generation.gas_fired(generation_feed_scan(spark, data_dir))
+    history = generation.gas_fired(Inputs(spark, data_dir).readings)
+    return generation.preview_upsert(arrivals, history, ARRIVAL)
+
+
 def refresh_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gas-fired readings after the landed responses are upserted into the history."""
     inputs, store = Inputs(spark, data_dir), new_store(spark)

@@ -16,12 +16,13 @@ from gasledger.folders import Folder
 from gasledger.functions.days import Days, among_days
 from gasledger.operators import merges
 from gasledger.store.specs import APPEND, CORE_TABLES, TableSpec, schema_of
-from gasledger.store.versions import Version, add_version, current_version
+from gasledger.store.versions import Version, add_version, current_version, read_version
 from gasledger.workspace import estimated_bytes
 
 logger = logging.getLogger(__name__)
 
 DAY_FOLDERS_FROM_BYTES = 8 * 2**30
+SMALL_WRITE_TASKS = 64
 
 _PERIOD = "stored_period"
 _MONTH_LETTERS = len("yyyy-MM")
@@ -66,8 +67,13 @@ class Table:
                 raise ValueError(f"{spec.name} is stored without its key column {name}")
         self._columns = {**declared, **held}
 
+    @property
+    def version(self) -> int:
+        """A number that every write raises; 0 while the table is absent."""
+        return self._version.number
+
     def exists(self) -> bool:
-        return self._version.number > 0
+        return self.version > 0
 
     def create(self) -> bool:
         """Create the table empty if it is absent, and say whether it was."""
@@ -89,6 +95,11 @@ class Table:
             rows = self.spec.compute(rows)
         return rows.select(*self.spec.all_columns)
 
+    def written_since(self, version: int) -> DataFrame:
+        """The stored rows that were written, or rewritten, after an earlier ``version``."""
+        earlier = read_version(self.folder, version).all_folders()
+        return self._scan(sorted(self._version.all_folders() - earlier))
+
     def keys(self) -> DataFrame:
         """The distinct natural keys; none if the table is absent."""
         return self.stored().select(*self.spec.key).distinct()
@@ -150,16 +161,23 @@ class Table:
         counts, written = self._save(rows, self._version.folders, written=F.count("*"))
         return WriteSummary("replace", **counts, rows=written)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> WriteSummary:
-        """Rewrite every stored row. With no change, this merges the files of many appends."""
-        return self.replace_all(change(self.stored()))
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> WriteSummary:
+        """Pass every stored row through ``change``, file by file and without a shuffle."""
+        rows, periods = self._prepared(change(self.stored()), None), self._version.folders
+        counts, written = self._save(rows, periods, grouped=True, written=F.count("*"))
+        return WriteSummary("replace", **counts, rows=written)
+
+    def merge_files(self) -> WriteSummary:
+        """Rewrite the many small files of earlier writes into few of an even size."""
+        by = [self.spec.day] if self.spec.day else []
+        return self.rewrite(lambda rows: rows.hint("rebalance", *by))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads, for a retention policy to expire.
 
         Ask between writes: the folder of a write that is still under way is not read yet either.
         """
-        live = {name for names in self._version.folders.values() for name in names}
+        live = self._version.all_folders()
         data = self.folder / "data"
         made = (name for write in data.names() for name in self._folders_of(write).values())
         return [(data / name).path for name in made if name not in live]
@@ -208,12 +226,19 @@ class Table:
         names |= {day.isoformat()[:_MONTH_LETTERS] for day in days if day}
         return names & self._version.folders.keys()
 
-    def _period_name(self, rows: DataFrame) -> Column:
-        """The folder of each row: its month, or its day if the write is large enough to fill it."""
+    def _laid_out(self, rows: DataFrame, grouped: bool) -> DataFrame:
+        """Name each row's folder: its month, or its day if the write is large enough to fill it.
+
+        Day folders need a shuffle, which splits large days and merges small ones, unless the rows
+        come ``grouped`` by day. A small write only needs few enough tasks.
+        """
         name = F.col(self.spec.day).cast("string")
         if self.spec.period == "month" and estimated_bytes(rows) < DAY_FOLDERS_FROM_BYTES:
             name = F.substring(name, 1, _MONTH_LETTERS)
-        return F.coalesce(name, F.lit(_UNDATED))
+            rows = rows.coalesce(SMALL_WRITE_TASKS)
+        elif not grouped:
+            rows = rows.hint("rebalance", self.spec.day)
+        return rows.withColumn(_PERIOD, F.coalesce(name, F.lit(_UNDATED)))
 
     def _of_periods(self, periods: Iterable[str]) -> DataFrame:
         folders = self._version.folders
@@ -236,19 +261,17 @@ class Table:
     def _write_files(
         self, rows: DataFrame, path: str, measures: dict[str, Column]
     ) -> dict[str, int]:
-        day, period = self.spec.day, self.spec.period
-        # Rebalancing by day splits large days and merges small ones, so that files come out evenly
-        # sized and a reader of a few days can skip the rest of the month by its statistics.
-        # Counting after that shuffle makes each task count once even if a stage is retried.
+        # Counting in the stage that writes makes each task count once even if a stage is retried.
         observation = Observation()
-        rows = rows.hint("rebalance", day) if period else rows
         rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-        rows = rows.select(*self._columns)
-        if period:
-            rows = rows.withColumn(_PERIOD, self._period_name(rows))
-            rows.sortWithinPartitions(_PERIOD, day).write.partitionBy(_PERIOD).parquet(path)
+        if self.spec.period:
+            # In day order, a reader of a few days can skip the rest of a month by its statistics.
+            ordered = rows.select(*self._columns, _PERIOD).sortWithinPartitions(
+                _PERIOD, self.spec.day
+            )
+            ordered.write.partitionBy(_PERIOD).parquet(path)
         else:
-            rows.write.parquet(path)
+            rows.select(*self._columns).write.parquet(path)
         return {name: count or 0 for name, count in observation.get.items()}
 
     def _save(
@@ -256,11 +279,13 @@ class Table:
         rows: DataFrame,
         replaced: Iterable[str] = (),
         batch: BatchId | None = None,
+        grouped: bool = False,
         **measures: Column,
     ) -> tuple[dict[str, int], DataFrame]:
         """Write the rows to a new folder that takes the place of the ``replaced`` periods."""
         write = uuid.uuid4().hex
         path = (self.folder / "data" / write).path
+        rows = self._laid_out(rows, grouped) if self.spec.period else rows
         counts = self._write_files(rows, path, {"all_rows": F.count("*"), **measures})
         added = self._folders_of(write) if counts.pop("all_rows") else {}
 

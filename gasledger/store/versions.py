@@ -31,11 +31,20 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
+    def all_folders(self) -> set[str]:
+        return {name for names in self.folders.values() for name in names}
+
 
 def _file_name(number: int) -> str:
     return f"{number:08d}.json"
 
 
+def read_version(table: Folder, number: int) -> Version:
+    if number == 0:
+        return Version()
+    return Version(**json.loads((table / "versions").read_text(_file_name(number))))
+
+
 def current_version(table: Folder) -> Version:
     """The newest version. Numbers have no gaps, so it is found without listing them all."""
     versions = table / "versions"
@@ -47,7 +56,7 @@ def current_version(table: Folder) -> Version:
     while not is_free(bound):
         bound *= 2
     newest = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
-    return Version(**json.loads(versions.read_text(_file_name(newest)))) if newest else Version()
+    return read_version(table, newest)
 
 
 def add_version(table: Folder, version: Version) -> None:

@@ -7,8 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gasledger.jobs.persist import restate_days
-from gasledger.operators.balance import daily_balance, with_stored_names
+from gasledger.jobs.persist import restate_balance
 from gasledger.operators.merges import days_of
 from gasledger.store import BatchId, Store, TableSpec, specs
 from gasledger.streaming.sinks import start
@@ -34,16 +33,10 @@ RECEIVED_REVISIONS = TableSpec(
 
 
 def apply_revisions(store: Store, members: DataFrame, rows: DataFrame, batch: BatchId) -> None:
-    """Store a batch, restate its days, and rebuild the balance from the stored breakdown.
-
-    A retry stores nothing twice but still restates the days. The whole balance is rebuilt because
-    a component's first appearance makes every other day incomplete.
-    """
+    """Store a batch and restate its days. A retry stores nothing twice but still restates them."""
     received = store.table(RECEIVED_REVISIONS)
-    breakdown = store.table(specs.COMPONENT_BREAKDOWN)
     days, _ = side_by_side(lambda: days_of(rows), lambda: received.append_once(rows, batch))
-    restate_days(breakdown, received.stored(days), members, days)
-    store.table(specs.DAILY_BALANCE).replace_all(with_stored_names(daily_balance(breakdown.read())))
+    restate_balance(store, received, members, days)
 
 
 def keep_balance(

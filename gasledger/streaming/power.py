@@ -15,7 +15,8 @@ from gasledger.functions.days import among_days
 from gasledger.operators.generation import gas_fired, gas_fired_by_day
 from gasledger.operators.merges import days_of
 from gasledger.operators.power import gas_burn, power_members
-from gasledger.operators.revisions import current_figures, dated, of_items
+from gasledger.operators.revisions import current_figures, dated
+from gasledger.operators.skew import probably_listed
 from gasledger.store import BatchId, Store, TableSpec, specs
 from gasledger.streaming.balance import RECEIVED_REVISIONS
 from gasledger.streaming.ingest import GENERATION_WITH_IDS, write_readings
@@ -68,7 +69,8 @@ def join_gas_and_power(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the combined days current, whichever side comes first and by however long."""
-    gas = of_items(dated(revisions).select(*POWER_REVISIONS.columns), power_members(members))
+    gas = dated(revisions).select(*POWER_REVISIONS.columns)
+    gas = probably_listed(gas, power_members(members), "pubob_id")
 
     def write(rows: DataFrame, batch: BatchId) -> None:
         with cached(rows):

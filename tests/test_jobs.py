@@ -121,6 +121,41 @@ def test_persisting_an_empty_log_removes_nothing(store, inputs, make):
     assert store.table(specs.COMPONENT_BREAKDOWN).read().count() == 2
 
 
+def test_catching_up_reads_only_changed_days_while_that_is_safe(store, make, stop_at):
+    gas = make.models(member("a", "A"), member("b", "B"))
+    other = make.models(member("a", "A", "demand"))
+
+    def run(models, *arrivals):
+        imports.import_log(store, make.log(*arrivals))
+        days = persist.catch_up_balance(store, models)
+        return days, values(store.table(specs.DAILY_BALANCE).read(), "balance_mcm", "complete")
+
+    assert run(gas, figure("A", 0, 1.0), figure("A", 40, 2.0)) == (None, [(1, True), (2, True)])
+    assert run(gas, figure("A", 0, 9.0)) == ([], [(1, True), (2, True)])
+    late = figure("B", 40, 3.0), {"gas_day": None}
+    assert run(gas, *late) == ([day(40)], [(1, False), (5, True)])
+
+    stop_at(specs.DAILY_BALANCE.name)
+    with pytest.raises(Stopped):
+        run(gas, figure("B", 0, 2.0))
+    assert run(gas) == (None, [(3, True), (5, True)])
+    assert run(other) == (None, [(-2, True), (-1, True)])
+    assert run(gas) == (None, [(3, True), (5, True)])
+
+
+def test_a_report_can_be_limited_to_the_latest_days(store, inputs, make, tmp_path):
+    imports.import_log(store, make.log(*(figure("S", n, n + 1.0) for n in (0, 40, 45))))
+    persist.catch_up_balance(store, inputs.models)
+    published = publish.publish_report(store, str(tmp_path / "out"), inputs.site_lists, last_days=2)
+    assert values(published.index, "days") == [([day(40), day(45)],)]
+    assert values(published.site_counts()) == [(day(40), 1), (day(45), 1)]
+
+
+def test_repairing_an_empty_log_counts_nothing(store):
+    store.create_tables()
+    assert maintenance.repair_units(store) == maintenance.RepairSummary(0, 0)
+
+
 def test_a_repair_fills_and_clears_values_and_can_be_repeated(store, make):
     store.table(specs.GAS_LOG).write(
         make.log(

@@ -31,6 +31,39 @@ def test_a_salted_lookup_spreads_a_hot_key(spark, configure):
     assert largest < 9000 / 5
 
 
+def test_a_much_used_item_fans_out_over_many_tasks(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(skew, "USES_PER_SPLIT", 10)
+    figures = spark.range(6000).selectExpr("string(id div 2) AS pubob_id", "id % 2 AS day")
+    uses = spark.range(3000).selectExpr(
+        "string(CASE WHEN id % 3 = 0 THEN 0 WHEN id > 50 THEN id END) AS pubob_id", "id AS model"
+    )
+    joined = skew.fan_out(figures, uses)
+    assert values(joined, "pubob_id", "day", "model") == values(figures.join(uses, "pubob_id"))
+    (largest,) = values(joined.groupBy(F.spark_partition_id()).count(), "count")[-1]
+    assert largest < 6000 / 5
+
+
+def test_the_filter_for_long_lists_keeps_all_listed_keys_and_few_others(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "4096")
+    rows = spark.range(20_000).selectExpr("id", "concat('I', id) AS k")
+    passed = skew.probably_listed(rows, rows.where("id % 20 = 0"), "k")
+    assert passed.where("id % 20 = 0").count() == 1000
+    assert passed.count() < 1500
+
+
+def test_a_long_list_is_applied_exactly_after_the_aggregate(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "16")
+    rows = spark.range(3000).selectExpr("nullif(id % 1000, 1) AS k")
+    listed = spark.range(1000).selectExpr("nullif(id % 500 * 2, 0) AS k")
+    counted = skew.summarise_listed(rows, listed, "k", lambda kept: kept.groupBy("k").count())
+    counted.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("SortMergeJoin") < plan.index("partial_count") < plan.index("LeftSemi")
+    assert values(counted) == [(k, 3) for k in range(2, 1000, 2)]
+
+
 def test_details_that_only_seem_large_are_measured(spark, data_root, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "2000")
     catalogue = Inputs(spark, str(data_root / "sf0.1")).catalogue.select("pubob_id")
@@ -76,6 +109,17 @@ def test_a_sliced_scan_equals_a_plain_window(spark, configure, monkeypatch):
     assert max(sizes) < 100
 
 
+@pytest.mark.parametrize("limit", ["100", "100000"])
+def test_the_last_row_is_flagged_in_groups_of_any_size(spark, configure, limit):
+    configure(sequences.MAX_GROUP_ROWS_SETTING, limit)
+    rows = spark.range(900).selectExpr(
+        "IF(id % 3 = 0, NULL, id % 50) AS g", "nullif(id % 7, 6) AS o", "id"
+    )
+    last = {group: (group, order, number) for group, order, number in values(rows)}
+    flagged = sequences.flag_last(rows, ["g"], ["o", "id"], "is_last")
+    assert values(flagged) == [(*row, last[row[0]] == row) for row in values(rows)]
+
+
 def test_size_estimates_stay_manageable_in_a_loop_of_joins(spark):
     rows = spark.range(3)
     for _ in range(9):

@@ -132,6 +132,26 @@ def test_a_stopped_write_changes_nothing_and_earlier_reads_stay_valid(store, mak
     assert len(store.table(NOTES).superseded_folders()) == 2
 
 
+def test_merging_files_keeps_every_row(store, make):
+    table = store.table(NOTES)
+    for n in range(3):
+        table.write(notes(make, (day(n), "a", n), (None, str(n), n)))
+    before = values(table.read())
+    assert table.merge_files().written == 6
+    assert values(table.read()) == before
+    assert len(table.stored().inputFiles()) == 2
+
+
+def test_rows_written_since_a_version_are_read_alone(store, make):
+    table = store.table(NOTES)
+    table.write(notes(make, (day(0), "a", 1)))
+    seen = table.version
+    assert table.written_since(seen).isEmpty()
+    table.write(notes(make, (day(0), "a", 9), (day(0), "b", 2)))
+    assert values(table.written_since(seen), "n") == [(2,)]
+    assert values(table.written_since(0), "n") == [(1,), (2,)]
+
+
 def test_the_newest_of_many_versions_is_found(store):
     for number in range(1, 19):
         versions.add_version(store.folder, versions.Version(number))
