@@ -20,7 +20,8 @@ from gasledger.workspace import estimated_bytes, written
 MAX_GROUP_ROWS_SETTING = "spark.gasledger.maxGroupRows"
 MAX_GROUP_ROWS = 1_000_000
 
-_SIZE_BUCKETS = 16_384
+_LEAST_BUCKETS = 16_384
+_BUCKETS_PER_TASK = 4
 _LEAST_ROW_BYTES = 8
 
 
@@ -106,13 +107,17 @@ def _crowded(sizes: DataFrame) -> Column | None:
     """A test that is true for every group too large for one task; ``None`` if there is none.
 
     Groups are counted by hash bucket, so next to nothing is shuffled and the answer is bounded.
+    There are several buckets per task, so a group that does not stand out cannot overload one.
     """
-    limit = int(sizes.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
+    settings = sizes.sparkSession.conf
+    limit = int(settings.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
     if estimated_bytes(sizes) <= limit * _LEAST_ROW_BYTES:
         return None
-    bucket = f"pmod(xxhash64({', '.join(sizes.columns)}), {_SIZE_BUCKETS})"
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    buckets = max(_LEAST_BUCKETS, _BUCKETS_PER_TASK * tasks)
+    bucket = f"pmod(xxhash64({', '.join(sizes.columns)}), {buckets})"
     large = dict(sizes.groupBy(F.expr(bucket)).count().where(F.col("count") > limit).collect())
-    even_share = sum(large.values()) / _SIZE_BUCKETS
+    even_share = sum(large.values()) / buckets
     crowded = [str(number) for number, size in large.items() if size > 2 * even_share]
     return F.expr(f"{bucket} IN ({', '.join(crowded)})") if crowded else None
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,19 +99,22 @@ def fan_out(figures: DataFrame, uses: DataFrame, key: str = "pubob_id") -> DataF
     return _salted_join(uses, figures, key, "inner", splits, uses.columns)
 
 
-def probably_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+def probably_listed(rows: DataFrame, listed: DataFrame, *key: str) -> DataFrame:
     """All rows whose ``key`` is listed and a few others, found without shuffling the rows.
 
     The list is folded into a blocked Bloom filter, in which each key sets three bits of one word.
     It has as many words as fit the broadcast limit; a longer list only lets more other keys pass.
+    Rows that are few anyway are all kept.
     """
     size = _broadcast_limit(rows) // _FILTER_WORD_BYTES
-    if size < 1:
+    if size < 1 or (not rows.isStreaming and _seems_small(rows)):
         return rows
-    word = F.pmod(F.xxhash64(key), F.lit(size))
-    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {at}) & 63)" for at in (0, 6, 12))
-    words = listed.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    passes = (word == F.col("_word")) & F.expr(f"(_bits | {bits}) = _bits")
+    word = F.pmod(F.xxhash64(*key), F.lit(size))
+    places = (F.shiftright(F.hash(*key), at).bitwiseAND(63) for at in (0, 6, 12))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), ones)
+    words = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseOR(F.col("_bits")) == F.col("_bits"))
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 

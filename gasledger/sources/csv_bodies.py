@@ -13,18 +13,23 @@ from pyspark.sql import functions as F
 
 from gasledger.functions.columns import ColumnOrName, with_costly_columns
 
-# The fields of `line`, quotes still on. Most lines have none and need only a plain split.
-_FIELDS = r"""
-    IF(contains(line, '"'),
-       regexp_extract_all(concat(',', line), ',((?:"[^"]*+")*+[^,]*+)', 1),
-       split(line, ','))"""
+_FIELD = r',((?:"[^"]*+")*+[^,]*+)'
 
 
-def _unquoted(field: str) -> str:
-    return rf"""
-        IF(startswith({field}, '"'),
-           replace(regexp_replace({field}, '(?s)^"(.*)"', '$1'), '""', '"'),
-           {field})"""
+def _lines(body: ColumnOrName) -> Column:
+    lines = F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.filter(lines, lambda line: F.trim(line) != "")
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.regexp_replace(field, '(?s)^"(.*)"', "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def _fields(line: Column) -> Column:
+    """The fields of one line. Most lines have no quotes and need only a plain split."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(line, ","))
 
 
 def with_csv_records(
@@ -35,21 +40,21 @@ def with_csv_records(
     ``fields`` maps each struct field to its header name. Blank lines are skipped, and a field
     that the header or the line lacks is null. Both new columns are null without a body.
     """
-    lines = F.filter(F.split(body, r"\r?\n"), lambda line: F.trim(line) != "")
-    places = ", ".join(f"array_position(header, '{name}')" for name in fields.values())
-    picked = ", ".join(
-        f"{_unquoted(f'get(cells, places[{at}])')} AS {name}" for at, name in enumerate(fields)
+    split = documents.withColumn("_lines", _lines(body)).withColumn(
+        "header", F.transform(_fields(F.get("_lines", 0)), lambda name: F.trim(name))
     )
-    split = (
-        documents.withColumn("_lines", lines)
-        .withColumn("_cells", F.expr(f"transform(_lines, line -> {_FIELDS})"))
-        .withColumn("header", F.expr(f"transform(get(_cells, 0), h -> trim({_unquoted('h')}))"))
+    places = F.transform(
+        F.lit([*fields.values()]), lambda name: (F.array_position("header", name) - 1).cast("int")
     )
-    located = with_costly_columns(
-        split, places=F.expr(f"transform(array({places}), place -> CAST(place - 1 AS INT))")
-    )
-    records = f"transform(slice(_cells, 2, array_size(_cells)), cells -> struct({picked}))"
-    return located.select(*documents.columns, "header", F.expr(records).alias("records"))
+
+    def picked(cells: Column) -> Column:
+        named = (F.get(cells, F.col("_places")[at]).alias(name) for at, name in enumerate(fields))
+        return F.struct(*named)
+
+    data_lines = F.slice("_lines", 2, F.array_size("_lines"))
+    records = F.transform(F.transform(data_lines, _fields), picked)
+    located = with_costly_columns(split, _places=places)
+    return located.select(*documents.columns, "header", records.alias("records"))
 
 
 def missing_headers(names: Iterable[str]) -> Column:

@@ -12,7 +12,7 @@ from gasledger.functions.parsing import parse_day_first, parse_number
 from gasledger.operators.catalogue import active_items
 from gasledger.operators.merges import days_of, keep_first, stamp
 from gasledger.operators.revisions import REVISION_KEY
-from gasledger.operators.skew import lookup, spread
+from gasledger.operators.skew import lookup, probably_listed, spread
 from gasledger.sources.csv_bodies import missing_headers, with_csv_records
 from gasledger.sources.responses import (
     ARRIVAL,
@@ -98,6 +98,7 @@ def dry_run(records: DataFrame, log: DataFrame) -> DataFrame:
     records = written(records.select(*REVISION_KEY, "value_raw", *ARRIVAL))
     touched = log.where(among_days("gas_day", days_of(records)))
     stored = touched.select(*REVISION_KEY, "value_raw", "row_id")
+    stored = probably_listed(stored, records, *REVISION_KEY)
     claims = stored.unionByName(records, allowMissingColumns=True)
     holders = keep_first(claims, REVISION_KEY, [*ARRIVAL, "row_id"]).selectExpr(
         *REVISION_KEY,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gasledger.folders import Folder
 from gasledger.functions.days import Days, among_days
 from gasledger.operators import merges
+from gasledger.operators.skew import probably_listed
 from gasledger.store.specs import APPEND, CORE_TABLES, TableSpec, schema_of
 from gasledger.store.versions import Version, add_version, current_version, read_version
 from gasledger.workspace import estimated_bytes
@@ -191,8 +192,8 @@ class Table:
             return WriteSummary(APPEND, **counts, rows=rows)
 
         incoming = dict(batch.groupBy(day or F.lit(None)).count().collect())
-        unseen = merges.unseen_rows(firsts, self.stored(incoming if day else None), key)
-        counts, rows = self._save(unseen, written=F.count("*"))
+        held = probably_listed(self.stored(incoming if day else None), batch, *key)
+        counts, rows = self._save(merges.unseen_rows(firsts, held, key), written=F.count("*"))
         skipped = sum(incoming.values()) - counts["written"]
         return WriteSummary(APPEND, **counts, duplicates_skipped=skipped, rows=rows)
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gasledger.operators.history import ALERT_SHARE, revision_alerts
 from gasledger.operators.merges import days_of, keep_last
 from gasledger.operators.revisions import FIGURE, dated, revision_order, with_mcm
+from gasledger.operators.skew import probably_listed
 from gasledger.store import BatchId, Store, TableSpec, specs
 from gasledger.streaming.sinks import start
 
@@ -54,7 +55,8 @@ def raise_alerts(store: Store, share: float, arrivals: DataFrame, batch: BatchId
     In that order a retry never judges a batch against figures that the batch itself has moved.
     """
     watched = store.table(WATCHED_FIGURES)
-    held = watched.stored(days_of(arrivals)).select(*arrivals.columns)
+    touched = watched.stored(days_of(arrivals)).select(*arrivals.columns)
+    held = probably_listed(touched, arrivals, *FIGURE)
     store.table(REVISION_ALERTS).append_once(revision_alerts(arrivals, held, share), batch)
     watched.append_once(keep_last(arrivals, FIGURE, revision_order(arrivals)), batch)
 

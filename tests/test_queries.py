@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
+from pathlib import Path
 
 import pytest
 
@@ -23,6 +25,11 @@ def awkward_dir(make, tmp_path_factory):
     return make.folder(tmp_path_factory.mktemp("awkward"), **awkward.tables())
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(named_queries())
+
+
 @pytest.mark.parametrize("query", STATED)
 def test_on_sample_tables(spark, data_root, query):
     data_dir = str(data_root / "sf0.001")

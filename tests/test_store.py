@@ -66,6 +66,17 @@ def test_upsert_replaces_the_row_but_not_its_first_write_time(store, make, perio
     ]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "16", "512"])
+def test_append_skips_the_same_rows_in_a_large_table(store, make, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    rows = [(None, None, 0), *((day(n % 3) if n % 5 else None, f"{n}", n) for n in range(1, 300))]
+    table = store.table(NOTES)
+    table.replace_all(notes(make, *rows[:200], *[rows[0]] * 100))
+    summary = table.write(notes(make, *rows[::2]))
+    assert summary == WriteSummary("append", 50, duplicates_skipped=100)
+    assert values(summary.rows, "n") == [(n,) for n in range(200, 300, 2)]
+
+
 def test_a_versioned_upsert_ignores_an_older_row_that_comes_later(store, make):
     table = store.table(replace(LATEST_NOTES, version=("n",)))
     table.write(notes(make, (day(0), "a", 2)), now=SECOND)
