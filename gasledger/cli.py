@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gasledger.folders import Folder
 from gasledger.inputs import Inputs
 from gasledger.jobs import imports, maintenance, persist, publish, refresh, scheduled
 from gasledger.operators.balance import component_breakdown, daily_balance
@@ -18,12 +19,25 @@ from gasledger.plans import named_queries
 from gasledger.session import build_session
 from gasledger.sources import archive, fetching
 from gasledger.store import Store, specs
+from gasledger.streaming import alerts, health, landing, power
 from gasledger.workspace import written
 
-TABLES = {spec.name: spec for spec in specs.CORE_TABLES}
+TABLES = {
+    spec.name: spec
+    for spec in (
+        *specs.CORE_TABLES,
+        specs.FAILED_GAS_RESPONSES,
+        specs.FAILED_GENERATION_RESPONSES,
+        alerts.REVISION_ALERTS,
+        health.FEED_HEALTH,
+        power.GAS_POWER_DAYS,
+    )
+}
 
 _OPTIONS = {
-    "table": {"choices": TABLES},
+    "table": {"choices": TABLES, "metavar": "table", "help": "one of: %(choices)s"},
+    "job": {"choices": landing.JOBS},
+    "--every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "--save": {"help": "a new folder to write the result to, as Parquet"},
     "path": {"help": "the file or folder to read"},
@@ -100,6 +114,19 @@ def _backfill(store: Store, options: Namespace) -> object:
     return refresh.backfill(store, _source(store.spark, options))
 
 
+def _stream(store: Store, options: Namespace) -> object:
+    """Run a streaming job on the Parquet files that land in a folder, resuming where it stopped."""
+    store.create_tables()
+    folder, config = Folder(store.spark, options.path), _config(store, options)
+    query = landing.follow(options.job, folder, store, config, options.model, options.every)
+    return query.awaitTermination()
+
+
+def _show(store: Store, options: Namespace) -> object:
+    """Show the rows of a table that were written last."""
+    return store.table(TABLES[options.table]).stored().orderBy("updated_at", ascending=False)
+
+
 def _query(store: Store, options: Namespace) -> object:
     """Run a ready-made query on the store, or on a folder of input tables."""
     result = named_queries()[options.name](store.spark, options.store)
@@ -166,6 +193,8 @@ _COMMANDS: dict[str, tuple[Callable[[Store, Namespace], object], Sequence[str]]]
     "import-archive": (_import_archive, ("path",)),
     "refresh": (_refresh, _FETCH),
     "backfill": (_backfill, ("--replay",)),
+    "stream": (_stream, ("job", "path", "--every", *_MODEL)),
+    "show": (_show, ("table",)),
     "query": (_query, ("name", "--save")),
     "balance": (_balance, _MODEL),
     "persist": (_persist, (*_MODEL, "--since")),

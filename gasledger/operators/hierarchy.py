@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gasledger.functions.columns import exprs
 from gasledger.operators.graphs import shortest_paths
-from gasledger.operators.skew import join_summary
+from gasledger.operators.skew import fan_out, join_summary
 
 
 def _member_edges(links: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def double_counts(models: DataFrame, links: DataFrame) -> DataFrame:
         .distinct()
     )
     inside = shortest_paths(_member_edges(links)).where("source != target")
-    covered = entries.join(inside, "source").select("model_name", "component", "side", "target")
+    covered = fan_out(inside, entries, "source").select("model_name", "component", "side", "target")
     return (
         covered.union(entries)
         .withColumnRenamed("target", "pubob_id")

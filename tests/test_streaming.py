@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gasledger import cli
 from gasledger.plans import sql, streams
 from gasledger.store import BatchId, specs
 from gasledger.streaming import balance, power
 from gasledger.streaming.replay import Replay, play
 from gasledger.streaming.sinks import start
 from tests import awkward
-from tests.building import day, figure, member, values
+from tests.building import day, figure, gas_body, member, values
 from tests.comparing import assert_matches_sql
 
 
@@ -87,3 +88,35 @@ def test_a_restated_start_time_moves_a_reading_to_another_day(store, make):
 
     assert after(0, gas, "2026-01-06 05:30") == [(day(0), 7.0, 2.0, 1)]
     assert after(1, make.log(), "2026-01-06 06:30") == [(day(1), 8.0, 2.0, 1)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("ingest", "gas_log"),
+        ("append", "gas_log"),
+        ("generation", "generation"),
+        ("balance", "daily_balance"),
+        ("alerts", "revision_alerts"),
+        ("health", "feed_health"),
+        ("power", "gas_power_days"),
+    ],
+)
+def test_the_command_line_follows_a_landing_folder(store, make, tmp_path, capsys, job, table):
+    def stored_after_a_run():
+        on = ("--store", store.folder.path)
+        cli.main(["stream", job, str(tmp_path / "landing"), "--config", config, *on])
+        cli.main(["show", table, *on])
+        return store.table(cli.TABLES[table]).read().count()
+
+    config = make.folder(tmp_path, balance_models=[member("Power generation", "A", "demand")])
+    store.table(specs.CATALOGUE).write(make.catalogue("A"))
+    assert stored_after_a_run() == 0
+    for name, rows in {
+        "gas_revisions": [figure("A", 0, 1.0), figure("A", 0, 2.0)],
+        "gas_responses": [{"body": gas_body("5/1/2026,,,1")}],
+        "generation_readings": [{"generation_mw": 1.0, "start_time": "2026-01-05 12:00"}],
+    }.items():
+        make.table(name, rows).write.parquet(str(tmp_path / "landing" / name / "first"))
+    assert stored_after_a_run() == stored_after_a_run() == 1
+    assert "|2026-" in capsys.readouterr().out
