@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gasledger.functions.columns import exprs
-from gasledger.functions.days import HALF_HOUR, day_hours, day_start, gas_day, utc_date
+from gasledger.functions.days import HALF_HOUR, day_hours, day_start, gas_day
 from gasledger.functions.numbers import finite
 from gasledger.operators.merges import classify_changes, keep_first, keep_last
-from gasledger.operators.sequences import scan_slices, sum_before
-from gasledger.workspace import checkpointed
+from gasledger.operators.sequences import scan_all, sum_before
 
 READING_KEY = ("settlement_date", "settlement_period", "fuel_type")
 
@@ -85,14 +84,9 @@ def write_summary(readings: DataFrame) -> DataFrame:
         .groupBy("fetched_at")
         .agg(*exprs("sum(count) AS written", "count(*) AS new_keys"))
     )
-    deliveries = checkpointed(
-        readings.groupBy("fetched_at")
-        .count()
-        .join(inserts, "fetched_at", "left")
-        .fillna(0)
-        .withColumn("day", utc_date("fetched_at"))
-    )
-    grown = scan_slices(deliveries, [], "day", ["fetched_at"], {"held": sum_before("new_keys")})
+    sizes = readings.groupBy("fetched_at").count()
+    deliveries = sizes.join(inserts, "fetched_at", "left").fillna(0)
+    grown = scan_all(deliveries, ["fetched_at"], {"held": sum_before("new_keys")}, sizes)
     return grown.selectExpr(
         "fetched_at", "written", "count - written AS updated", "held + new_keys AS stored_rows"
     )

@@ -77,7 +77,7 @@ def _scan_whole(
     return rows.withColumns({name: scan.look(scan.value, window) for name, scan in scans.items()})
 
 
-def scan_slices(
+def _scan_slices(
     rows: DataFrame,
     group: Sequence[str],
     slice_name: str,
@@ -146,7 +146,19 @@ def scan_groups(
     # Range bounds come from a sample, so the slices are fixed on disk before they are used twice.
     ranges = prepare(rows.where(crowded)).repartitionByRange(*group, *order)
     slices = written(ranges.withColumn("_slice", F.spark_partition_id()))
-    return scanned.unionByName(scan_slices(slices, group, "_slice", order, scans).drop("_slice"))
+    return scanned.unionByName(_scan_slices(slices, group, "_slice", order, scans).drop("_slice"))
+
+
+def scan_all(
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    scans: Mapping[str, Scan],
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """``scan_groups`` with all rows as one group."""
+    group = F.lit(0).alias("_all")
+    sizes = (rows if sizes is None else sizes).select(group)
+    return scan_groups(rows.select("*", group), ["_all"], order, scans, sizes).drop("_all")
 
 
 def flag_last(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

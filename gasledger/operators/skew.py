@@ -15,9 +15,9 @@ MAX_HOT_KEYS = 1000
 HOT_SPLITS = 512
 STREAM_SPLITS = 16
 USES_PER_SPLIT = 2000
-DOCUMENT_TASK_BYTES = 48 * 2**10
-SMALL_INPUT_BYTES = 256 * 2**20
 
+_KB = 2**10
+_MB = 2**20
 _FIELD_OVERHEAD_BYTES = 16
 _FILTER_WORD_BYTES = 16
 
@@ -149,16 +149,23 @@ def join_summary(
     return join_null_safe(rows, summary, key, how)
 
 
-def spread(
-    rows: DataFrame, task_bytes: int = DOCUMENT_TASK_BYTES, below_bytes: int = SMALL_INPUT_BYTES
-) -> DataFrame:
-    """Deal a small input out to the cores, each getting at least ``task_bytes`` of it.
-
-    Spark sizes tasks by compressed bytes, which leaves a few megabytes of documents, and all the
-    work of parsing them, to one task. Large inputs split well by themselves and are not shuffled.
-    """
+def _spread(rows: DataFrame, task_bytes: int, below_bytes: int) -> DataFrame:
     if rows.isStreaming:
         return rows
     size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // task_bytes)
     return rows.repartition(tasks) if tasks > 1 and size < below_bytes else rows
+
+
+def spread(documents: DataFrame) -> DataFrame:
+    """Deal a small input of documents out to the cores.
+
+    Spark sizes tasks by compressed bytes, which leaves a few megabytes of documents, and all the
+    work of parsing them, to one task. Large inputs split well by themselves and are not shuffled.
+    """
+    return _spread(documents, task_bytes=48 * _KB, below_bytes=256 * _MB)
+
+
+def spread_for_writing(rows: DataFrame) -> DataFrame:
+    """The same for plain rows, for which the shuffle pays off only while they are few."""
+    return _spread(rows, task_bytes=512 * _KB, below_bytes=32 * _MB)

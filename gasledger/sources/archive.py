@@ -15,7 +15,7 @@ from gasledger.functions.parsing import (
     parse_number,
 )
 from gasledger.operators.revisions import REVISION_KEY
-from gasledger.operators.sequences import rows_before, scan_groups
+from gasledger.operators.sequences import rows_before, scan_all
 from gasledger.operators.skew import spread
 from gasledger.sources.csv_bodies import missing_headers, with_csv_records
 
@@ -44,8 +44,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").selectExpr(
         "_metadata.file_path AS file_name", "value AS body"
     )
-    names = files.selectExpr("0 AS archive", "file_name")
-    numbered = scan_groups(names, ["archive"], ["file_name"], {"file_id": rows_before()})
+    numbered = scan_all(files.select("file_name"), ["file_name"], {"file_id": rows_before()})
     return files.join(numbered, "file_name").select("file_id", "file_name", "body")
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,6 +26,7 @@ logger = logging.getLogger(__name__)
 DAY_FOLDERS_FROM_BYTES = 8 * 2**30
 SMALL_WRITE_TASKS = 64
 
+_REPLACE = "replace"
 _PERIOD = "stored_period"
 _MONTH_LETTERS = len("yyyy-MM")
 _WHOLE_TABLE = "all"
@@ -33,13 +35,18 @@ _UNDATED = "undated"
 
 @dataclass(frozen=True)
 class WriteSummary:
-    """What became of the incoming rows. ``rows`` reads back the files that the write made."""
+    """What became of the incoming rows."""
 
     mode: str
     written: int = 0
     updated: int = 0
     duplicates_skipped: int = 0
-    rows: DataFrame | None = field(default=None, repr=False, compare=False)
+    read_back: Callable[[], DataFrame] | None = field(default=None, repr=False, compare=False)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The content of the files that the write made."""
+        return self.read_back()
 
 
 class BatchId(NamedTuple):
@@ -129,7 +136,7 @@ class Table:
         retry harmless.
         """
         if batch.number > self._version.batches.get(batch.stream, -1):
-            self._save(self._prepared(rows, None), batch=batch, written=F.count("*"))
+            self._save(APPEND, self._prepared(rows, None), batch=batch)
 
     def replace_days(
         self, fresh: DataFrame, days: Days | None = None, now: datetime | None = None
@@ -152,21 +159,18 @@ class Table:
         if periods - {str(one or _UNDATED) for one in days}:
             others = self._of_periods(periods).where(~among_days(day, days).eqNullSafe(True))
             rows = rows.unionByName(others, allowMissingColumns=True)
-        counts, written = self._save(rows, periods, written=F.count("_fresh"))
-        logger.info("%s: %s rows in replaced days", self.spec.name, counts["written"])
-        return WriteSummary("replace", **counts, rows=written)
+        summary = self._save(_REPLACE, rows, periods, written=F.count("_fresh"))
+        logger.info("%s: %s rows in replaced days", self.spec.name, summary.written)
+        return summary
 
     def replace_all(self, rows: DataFrame, now: datetime | None = None) -> WriteSummary:
         """Make the rows, exactly as they are, the table's whole content."""
-        rows = self._prepared(rows, now)
-        counts, written = self._save(rows, self._version.folders, written=F.count("*"))
-        return WriteSummary("replace", **counts, rows=written)
+        return self._save(_REPLACE, self._prepared(rows, now), self._version.folders)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> WriteSummary:
         """Pass every stored row through ``change``, file by file and without a shuffle."""
-        rows, periods = self._prepared(change(self.stored()), None), self._version.folders
-        counts, written = self._save(rows, periods, grouped=True, written=F.count("*"))
-        return WriteSummary("replace", **counts, rows=written)
+        rows = self._prepared(change(self.stored()), None)
+        return self._save(_REPLACE, rows, self._version.folders, grouped=True)
 
     def merge_files(self) -> WriteSummary:
         """Rewrite the many small files of earlier writes into few of an even size."""
@@ -187,28 +191,25 @@ class Table:
         key, day = self.spec.key, self.spec.day
         firsts = merges.keep_first(batch, key, arrival, _copies=F.count("*"))
         if not self._version.folders:
-            skipped = F.expr("sum(_copies - 1)")
-            counts, rows = self._save(firsts, written=F.count("*"), duplicates_skipped=skipped)
-            return WriteSummary(APPEND, **counts, rows=rows)
+            return self._save(APPEND, firsts, duplicates_skipped=F.expr("sum(_copies - 1)"))
 
         incoming = dict(batch.groupBy(day or F.lit(None)).count().collect())
         held = probably_listed(self.stored(incoming if day else None), batch, *key)
-        counts, rows = self._save(merges.unseen_rows(firsts, held, key), written=F.count("*"))
-        skipped = sum(incoming.values()) - counts["written"]
-        return WriteSummary(APPEND, **counts, duplicates_skipped=skipped, rows=rows)
+        summary = self._save(APPEND, merges.unseen_rows(firsts, held, key))
+        return replace(summary, duplicates_skipped=sum(incoming.values()) - summary.written)
 
     def _upsert(self, batch: DataFrame, arrival: Sequence[str]) -> WriteSummary:
         spec = self.spec
         periods = set(self._version.folders)
         if periods and spec.period:
             periods = self._periods(merges.days_of(batch, spec.day))
-        counts, rows = self._save(
+        return self._save(
+            spec.mode,
             merges.upsert(self._of_periods(periods), batch, spec.key, arrival, spec.version),
             periods,
             written=F.expr("sum(IF(_known, 0, _incoming))"),
             updated=F.expr("sum(IF(_known, _incoming, 0))"),
         )
-        return WriteSummary(spec.mode, **counts, rows=rows)
 
     def _prepared(
         self, rows: DataFrame, now: datetime | Column | None, keep: Sequence[str] = ()
@@ -277,24 +278,29 @@ class Table:
 
     def _save(
         self,
+        mode: str,
         rows: DataFrame,
         replaced: Iterable[str] = (),
         batch: BatchId | None = None,
         grouped: bool = False,
         **measures: Column,
-    ) -> tuple[dict[str, int], DataFrame]:
-        """Write the rows to a new folder that takes the place of the ``replaced`` periods."""
+    ) -> WriteSummary:
+        """Write the rows to a new folder that takes the place of the ``replaced`` periods.
+
+        ``measures`` are aggregates for the summary's counts; by default all rows count as written.
+        """
         write = uuid.uuid4().hex
         path = (self.folder / "data" / write).path
         rows = self._laid_out(rows, grouped) if self.spec.period else rows
-        counts = self._write_files(rows, path, {"all_rows": F.count("*"), **measures})
+        measures = {"all_rows": F.count("*"), "written": F.count("*"), **measures}
+        counts = self._write_files(rows, path, measures)
         added = self._folders_of(write) if counts.pop("all_rows") else {}
 
         replaced = set(replaced)
         folders = {at: names for at, names in self._version.folders.items() if at not in replaced}
         folders |= {at: [*folders.get(at, []), name] for at, name in added.items()}
         self._advance(folders, batch)
-        return counts, self._scan(added.values())
+        return WriteSummary(mode, **counts, read_back=partial(self._scan, added.values()))
 
     def _advance(self, folders: dict[str, list[str]], batch: BatchId | None = None) -> None:
         batches = self._version.batches | dict([batch] if batch else [])
