@@ -61,10 +61,6 @@ def _store_gas(store: Store, parsed: DataFrame, log: TableSpec) -> WriteSummary:
     return store.table(log).write(with_mcm(gas_feed.revisions(parsed)), ARRIVAL)
 
 
-def _parsed_gas(responses: DataFrame, catalogue: DataFrame) -> AbstractContextManager[DataFrame]:
-    return held_for_reuse(gas_feed.parse_responses(gas_feed.of_active_items(responses, catalogue)))
-
-
 def refresh_generation(store: Store, responses: DataFrame) -> WriteSummary:
     """Upsert the gas-fired readings of landed responses. The last to arrive wins."""
     with held_for_reuse(generation_feed.parse_responses(responses)) as parsed:
@@ -75,7 +71,7 @@ def refresh_gas_log(
     store: Store, responses: DataFrame, catalogue: DataFrame, log: TableSpec = specs.GAS_LOG
 ) -> WriteSummary:
     """Append the unseen revisions in the landed responses of active items."""
-    with _parsed_gas(responses, catalogue) as parsed:
+    with held_for_reuse(gas_feed.parse_responses(responses, catalogue)) as parsed:
         return _store_gas(store, parsed, log)
 
 
@@ -106,7 +102,7 @@ def _refresh_and_count_generation(store: Store, responses: DataFrame) -> DataFra
 
 def _refresh_and_count_gas(store: Store, responses: DataFrame) -> DataFrame:
     catalogue = store.table(specs.CATALOGUE).read()
-    with _parsed_gas(responses, catalogue) as parsed:
+    with held_for_reuse(gas_feed.parse_responses(responses, catalogue)) as parsed:
         added = _store_gas(store, parsed, specs.GAS_LOG).rows.groupBy("pubob_id").count()
         received = parsed.groupBy("pubob_id").agg(
             F.sum(record_count()).alias("records"),

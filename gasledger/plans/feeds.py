@@ -14,7 +14,7 @@ from gasledger.operators.merges import days_of
 from gasledger.operators.revisions import REVISION_KEY
 from gasledger.plans import new_store
 from gasledger.sources import fetching, gas_feed, generation_feed
-from gasledger.sources.responses import ARRIVAL, record_count, records_of
+from gasledger.sources.responses import ARRIVAL, records_of, verdicts
 from gasledger.store import TableSpec, specs
 from gasledger.workspace import checkpointed
 
@@ -73,19 +73,18 @@ def feed_fanout_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = inputs.gas_responses
     requests = fetching.gas_requests(inputs.catalogue, days_of(responses, "date_to"))
     landed = refresh.land_answers(new_store(spark), fetching.ReplaySource(responses), requests)
-    return gas_feed.parse_responses(landed.rows).select(
+    return verdicts(gas_feed.parse_responses(landed.rows)).select(
         F.expr("date_to AS run_day"),
         "pubob_id",
         "attempts",
         "response_id",
         F.expr("IF(attempts = 0, 'unanswered', outcome) AS outcome"),
-        record_count().alias("records"),
+        "records",
     )
 
 
-def _verdicts(parsed: DataFrame, failures: TableSpec, *names: str) -> DataFrame:
-    counted = parsed.withColumn("records", record_count())
-    with refresh.held_for_reuse(counted) as judged:
+def _validated(parsed: DataFrame, failures: TableSpec, *names: str) -> DataFrame:
+    with refresh.held_for_reuse(verdicts(parsed)) as judged:
         refresh.set_aside_failures(new_store(parsed.sparkSession), judged, failures)
         return checkpointed(judged.select(*names, "outcome", "records"))
 
@@ -93,13 +92,13 @@ def _verdicts(parsed: DataFrame, failures: TableSpec, *names: str) -> DataFrame:
 def gas_response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each gas response loads, is empty or fails, and why. Failures are set aside."""
     parsed = gas_feed.parse_responses(Inputs(spark, data_dir).gas_responses)
-    return _verdicts(parsed, specs.FAILED_GAS_RESPONSES, "response_id", "pubob_id")
+    return _validated(parsed, specs.FAILED_GAS_RESPONSES, "response_id", "pubob_id")
 
 
 def generation_response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each generation response loads, is empty or fails. Failures are set aside."""
     parsed = generation_feed.parse_responses(Inputs(spark, data_dir).generation_responses)
-    return _verdicts(parsed, specs.FAILED_GENERATION_RESPONSES, "response_id")
+    return _validated(parsed, specs.FAILED_GENERATION_RESPONSES, "response_id")
 
 
 def gas_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +118,8 @@ def generation_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landed records are new, which are repeats, and which carry a changed value."""
     inputs = Inputs(spark, data_dir)
-    responses = gas_feed.of_active_items(inputs.gas_responses, inputs.catalogue)
-    return gas_feed.dry_run(records_of(gas_feed.parse_responses(responses), "pubob_id"), inputs.log)
+    parsed = gas_feed.parse_responses(inputs.gas_responses, inputs.catalogue)
+    return gas_feed.dry_run(records_of(parsed, "pubob_id"), inputs.log)
 
 
 def generation_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,13 @@ from gasledger.functions.parsing import (
 from gasledger.operators.revisions import REVISION_KEY
 from gasledger.operators.sequences import rows_before, scan_all
 from gasledger.operators.skew import spread
-from gasledger.sources.csv_bodies import missing_headers, with_csv_records
+from gasledger.sources.csv_bodies import (
+    has_long_bodies,
+    in_pieces,
+    is_long,
+    missing_headers,
+    with_csv_records,
+)
 
 ARRIVAL = ("file_id", "line_no")
 
@@ -49,22 +55,27 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Each file's ``records`` as text, and the key columns that its header lacks."""
-    parsed = with_csv_records(spread(files), "body", {name: name for name in _PARSERS})
+    """The ``records`` of each file, or piece of a long one, and the key columns that it lacks."""
+    pieces = spread(files).withColumn("records_before", F.lit(0))
+    if has_long_bodies(files):
+        pieces = pieces.where(~is_long()).unionByName(in_pieces(files.where(is_long())))
+    parsed = with_csv_records(pieces, "body", {name: name for name in _PARSERS})
     checked = with_costly_columns(parsed, missing_columns=missing_headers(REVISION_KEY))
-    return checked.select("file_id", "file_name", "missing_columns", "records")
+    return checked.select("file_id", "file_name", "missing_columns", "records_before", "records")
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
     """The files whose rows cannot be told apart because a key column is missing."""
-    return parsed.where("size(missing_columns) > 0").drop("records")
+    rejected = parsed.where("size(missing_columns) > 0 AND records_before = 0")
+    return rejected.select("file_id", "file_name", "missing_columns")
 
 
 def revisions(parsed: DataFrame) -> DataFrame:
     """The typed rows of all other files. Fields that cannot be read are null."""
     lines = parsed.where("size(missing_columns) = 0").selectExpr(
-        "file_id", "posexplode_outer(records) AS (line_no, record)"
+        "file_id", "records_before", "posexplode_outer(records) AS (at, record)"
     )
+    lines = lines.withColumn("line_no", F.expr("records_before + at"))
     return lines.where("line_no IS NOT NULL").select(
         *ARRIVAL, *(parse(f"record.{name}").alias(name) for name, parse in _PARSERS.items())
     )

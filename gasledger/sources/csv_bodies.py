@@ -1,7 +1,8 @@
 """CSV documents held one per row, each with a header and column order of its own.
 
 Spark's CSV reader binds one layout to all files by position. Here each document's fields are
-found by its own header, within its row, so reading needs no shuffle and no Python.
+found by its own header, within its row, so reading needs no Python. Only a document that is too
+long for one task is shuffled, after it is cut into pieces.
 """
 
 from __future__ import annotations
@@ -12,6 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasledger.functions.columns import ColumnOrName, with_costly_columns
+from gasledger.workspace import estimated_bytes
+
+LONG_BODY_BYTES = 4 * 2**20
+PIECE_RECORDS = 10_000
 
 _FIELD = r',((?:"[^"]*+")*+[^,]*+)'
 
@@ -32,6 +37,35 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(line, ","))
 
 
+def is_long() -> Column:
+    return F.coalesce(F.octet_length("body"), F.lit(0)) > LONG_BODY_BYTES
+
+
+def has_long_bodies(documents: DataFrame) -> bool:
+    """Whether any ``body`` is worth cutting up. Streams and small inputs are not looked over."""
+    if documents.isStreaming or estimated_bytes(documents) <= LONG_BODY_BYTES:
+        return False
+    return not documents.where(is_long()).isEmpty()
+
+
+def in_pieces(documents: DataFrame) -> DataFrame:
+    """Cut each ``body`` into shorter ones under the same header, and deal them out to the cores.
+
+    ``records_before`` tells how many records of the document come before each piece.
+    """
+
+    def piece(before: Column) -> Column:
+        lines = F.concat(F.slice("_lines", 1, 1), F.slice("_lines", before + 2, PIECE_RECORDS))
+        return F.struct(before.alias("records_before"), F.array_join(lines, "\r\n").alias("body"))
+
+    starts = F.expr(f"sequence(0, greatest(array_size(_lines) - 2, 0), {PIECE_RECORDS})")
+    return (
+        documents.withColumn("_lines", _lines("body"))
+        .select(*documents.drop("body").columns, F.inline(F.transform(starts, piece)))
+        .repartition(documents.sparkSession.sparkContext.defaultParallelism)
+    )
+
+
 def with_csv_records(
     documents: DataFrame, body: ColumnOrName, fields: Mapping[str, str]
 ) -> DataFrame:

@@ -13,12 +13,20 @@ from gasledger.operators.catalogue import active_items
 from gasledger.operators.merges import days_of, keep_first, stamp
 from gasledger.operators.revisions import REVISION_KEY
 from gasledger.operators.skew import lookup, probably_listed, spread
-from gasledger.sources.csv_bodies import missing_headers, with_csv_records
+from gasledger.sources.csv_bodies import (
+    has_long_bodies,
+    in_pieces,
+    is_long,
+    missing_headers,
+    with_csv_records,
+)
 from gasledger.sources.responses import (
     ARRIVAL,
     FETCH_FAILED,
     LOADED,
     NO_DATA,
+    in_one_piece,
+    record_count,
     records_of,
     was_answered,
 )
@@ -51,13 +59,8 @@ def _typed(text: Column) -> Column:
     )
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add each response's ``outcome`` and typed ``records``.
-
-    A gas day or revision time that cannot be read would file a value under the wrong key, so
-    one such date fails the whole response. An unreadable value or generated time is just null.
-    """
-    texts = with_csv_records(spread(responses), F.when(was_answered(), F.col("body")), HEADINGS)
+def _parse(responses: DataFrame) -> DataFrame:
+    texts = with_csv_records(responses, F.when(was_answered(), F.col("body")), HEADINGS)
     outcome = (
         F.when(~was_answered(), FETCH_FAILED)
         .when(F.expr("coalesce(array_size(texts), 0) = 0"), NO_DATA)
@@ -75,13 +78,39 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ).select(*responses.columns, "outcome", "records")
 
 
-def of_active_items(responses: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The responses of the items that are pulled, each with its item's unit as ``unit_raw``.
+def _parse_long(responses: DataFrame) -> DataFrame:
+    """Parse piece by piece. One bad piece fails the response, which then keeps its whole body."""
+    pieces = written(_parse(in_pieces(responses)).drop("body"))
+    fault = F.max(F.when(F.col("outcome") != LOADED, F.col("outcome")))
+    wholes = written(
+        pieces.groupBy("response_id").agg(
+            fault.alias("fault"), F.sum(record_count()).alias("record_total")
+        )
+    )
+    loaded = pieces.join(wholes.where("fault IS NULL"), "response_id").drop("fault")
+    faults = wholes.where("fault IS NOT NULL").selectExpr(
+        "response_id", "fault AS outcome", "0 AS records_before", "0L AS record_total"
+    )
+    return loaded.unionByName(responses.join(faults, "response_id"), allowMissingColumns=True)
+
+
+def parse_responses(responses: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+    """Add each response's ``outcome`` and typed ``records``.
+
+    A gas day or revision time that cannot be read would file a value under the wrong key, so
+    one such date fails the whole response. An unreadable value or generated time is just null.
 
-    The unit is copied onto every row, so that a later change in the catalogue alters no history.
+    With a catalogue, only the responses of active items are kept. Each gets its item's unit as
+    ``unit_raw``, so that a later change in the catalogue alters no history.
     """
-    units = active_items(catalogue).selectExpr("pubob_id", "native_unit AS unit_raw")
-    return lookup(spread(responses), units, "pubob_id", salt_by=["response_id"])
+    chosen = spread(responses)
+    if catalogue is not None:
+        units = active_items(catalogue).selectExpr("pubob_id", "native_unit AS unit_raw")
+        chosen = lookup(chosen, units, "pubob_id", salt_by=["response_id"])
+    if not has_long_bodies(responses):
+        return in_one_piece(_parse(chosen))
+    short = in_one_piece(_parse(chosen.where(~is_long())))
+    return short.unionByName(_parse_long(chosen.where(is_long())))
 
 
 def revisions(parsed: DataFrame) -> DataFrame:

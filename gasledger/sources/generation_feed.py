@@ -9,7 +9,14 @@ from gasledger.functions.columns import with_costly_columns
 from gasledger.functions.parsing import parse_instant, parse_integer, parse_iso_date, parse_number
 from gasledger.operators.generation import with_gas_day
 from gasledger.operators.skew import spread
-from gasledger.sources.responses import FETCH_FAILED, LOADED, NO_DATA, records_of, was_answered
+from gasledger.sources.responses import (
+    FETCH_FAILED,
+    LOADED,
+    NO_DATA,
+    in_one_piece,
+    records_of,
+    was_answered,
+)
 
 # The feed's record. Numbers come with or without quotes, so every field is first read as text.
 RECORD = """STRUCT<settlementDate: STRING, settlementPeriod: STRING, fuelType: STRING,
@@ -73,9 +80,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .withColumn("typed", F.transform("texts", _typed))
         .withColumn("verdict", outcome)
     )
-    return with_costly_columns(
+    parsed = with_costly_columns(
         judged, outcome=F.col("verdict"), records=F.expr(f"IF(verdict = '{LOADED}', typed, NULL)")
-    ).select(*responses.columns, "outcome", "records")
+    )
+    return in_one_piece(parsed.select(*responses.columns, "outcome", "records"))
 
 
 def readings(parsed: DataFrame, *carried: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """What the two feeds have in common once their responses are parsed.
 
 A parsed response has an ``outcome`` and, only if that is ``loaded``, an array of ``records``.
+A long one that loads may take several rows, each with a run of its records: ``records_before``
+counts those ahead of the run, and ``record_total`` all of them.
 """
 
 from __future__ import annotations
@@ -28,7 +30,18 @@ def record_count() -> Column:
     return F.expr("CAST(coalesce(array_size(records), 0) AS BIGINT)")
 
 
+def in_one_piece(parsed: DataFrame) -> DataFrame:
+    """Mark rows that each hold all the records of their response."""
+    return parsed.withColumns({"records_before": F.lit(0), "record_total": record_count()})
+
+
+def verdicts(parsed: DataFrame) -> DataFrame:
+    """One row per response, with the number of its ``records`` in place of them."""
+    return parsed.where("records_before = 0").withColumn("records", F.col("record_total"))
+
+
 def records_of(parsed: DataFrame, *carried: str) -> DataFrame:
     """One row per loaded record, numbered from 1 within its response."""
-    numbered = parsed.selectExpr("response_id", *carried, "posexplode(records) AS (at, record)")
-    return numbered.selectExpr("response_id", "at + 1 AS record_no", *carried, "record.*")
+    return parsed.selectExpr("*", "posexplode(records) AS (at, record)").selectExpr(
+        "response_id", "records_before + at + 1 AS record_no", *carried, "record.*"
+    )

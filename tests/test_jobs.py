@@ -11,6 +11,7 @@ from gasledger import cli
 from gasledger.inputs import Inputs, read_input
 from gasledger.jobs import imports, maintenance, persist, publish, refresh, scheduled
 from gasledger.plans import balances, feeds
+from gasledger.sources import csv_bodies
 from gasledger.sources.fetching import ReplaySource
 from gasledger.sources.schemas import SCHEMAS
 from gasledger.store import Store, specs
@@ -67,6 +68,22 @@ def test_a_second_refresh_writes_nothing(store, inputs):
     assert values(failed, "outcome", "body") == [("bad_json", "[")]
 
 
+def test_a_bad_date_in_the_last_piece_fails_a_long_response_whole(store, make, monkeypatch):
+    monkeypatch.setattr(csv_bodies, "LONG_BODY_BYTES", 0)
+    monkeypatch.setattr(csv_bodies, "PIECE_RECORDS", 3)
+    lines = [f"{n}/1/2026,,,{n}" for n in range(1, 11)]
+    bodies = {"GOOD": gas_body(*lines), "BAD": gas_body(*lines, "32/1/2026,,,1"), "BLANK": " \n"}
+    rows = [{"pubob_id": item, "body": body} for item, body in bodies.items()]
+    responses = make.table("gas_responses", rows)
+    assert csv_bodies.has_long_bodies(responses)
+    assert csv_bodies.in_pieces(responses).count() == 4 + 4 + 1
+
+    added = refresh.refresh_gas_log(store, responses, make.catalogue(*bodies)).rows
+    assert values(added, "pubob_id", "value_raw") == [("GOOD", n) for n in range(1, 11)]
+    failed = store.table(specs.FAILED_GAS_RESPONSES).read()
+    assert values(failed, "outcome", "body") == [("bad_date", bodies["BAD"])]
+
+
 def test_a_run_that_is_stopped_at_every_stage_ends_like_one_that_is_not(
     spark, inputs, tmp_path, stop_at
 ):

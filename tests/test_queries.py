@@ -9,7 +9,8 @@ from pathlib import Path
 import pytest
 
 from gasledger.operators.sequences import MAX_GROUP_ROWS_SETTING
-from gasledger.plans import named_queries, sql
+from gasledger.plans import feeds, named_queries, sql, storage, streams
+from gasledger.sources import csv_bodies
 from tests import awkward
 from tests.comparing import assert_matches_sql
 
@@ -43,3 +44,20 @@ def test_on_awkward_tables_as_if_large(spark, awkward_dir, configure, query):
     configure(MAX_GROUP_ROWS_SETTING, "20")
     configure("spark.sql.session.timeZone", "Pacific/Auckland")
     assert_matches_sql(query(spark, awkward_dir), sql.statement(query.__name__), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        feeds.feed_fanout_replay,
+        feeds.gas_feed_scan,
+        feeds.gas_response_validation,
+        feeds.refresh_both_feeds,
+        storage.import_csv_archive,
+        streams.stream_feed_ingest,
+    ],
+)
+def test_on_awkward_tables_as_if_bodies_were_long(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(csv_bodies, "LONG_BODY_BYTES", 60)
+    monkeypatch.setattr(csv_bodies, "PIECE_RECORDS", 2)
+    assert_matches_sql(query(spark, awkward_dir), sql.statement(query.__name__), awkward_dir)
