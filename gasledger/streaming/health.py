@@ -13,7 +13,7 @@ from gasledger.functions.columns import exprs
 from gasledger.functions.days import utc_date
 from gasledger.operators.skew import lookup
 from gasledger.sources.gas_feed import parse_responses
-from gasledger.sources.responses import LOADED, NO_DATA, has_failed, record_count
+from gasledger.sources.responses import LOADED, NO_DATA, has_failed, verdicts
 from gasledger.store import BatchId, Store, TableSpec, specs
 from gasledger.streaming.sinks import start
 
@@ -39,11 +39,11 @@ STATE_PARTITIONS = 4
 
 def feed_health(responses: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Counts of loaded, empty and failed responses per day and category, streaming or not."""
-    verdicts = parse_responses(responses).select(
-        "response_id", "pubob_id", "fetched_at", "outcome", record_count().alias("records")
+    judged = verdicts(parse_responses(responses)).select(
+        "response_id", "pubob_id", "fetched_at", "outcome", "records"
     )
     return (
-        lookup(verdicts, catalogue.select("pubob_id", "category"), "pubob_id", "left")
+        lookup(judged, catalogue.select("pubob_id", "category"), "pubob_id", "left")
         .groupBy(utc_date("fetched_at").alias("fetch_day"), "category")
         .agg(
             *exprs(

@@ -7,8 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from gasledger import cli
 from gasledger.plans import sql, streams
+from gasledger.sources import csv_bodies
 from gasledger.store import BatchId, specs
-from gasledger.streaming import balance, power
+from gasledger.streaming import balance, health, power
 from gasledger.streaming.replay import Replay, play
 from gasledger.streaming.sinks import start
 from tests import awkward
@@ -61,6 +62,14 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, store):
     assert sum(batches.values(), []) == [(n,) for n in range(90)]
 
 
+def test_feed_health_counts_a_long_response_once(make, monkeypatch):
+    monkeypatch.setattr(csv_bodies, "LONG_BODY_BYTES", 0)
+    monkeypatch.setattr(csv_bodies, "PIECE_RECORDS", 2)
+    responses = make.table("gas_responses", [{"body": gas_body(*["5/1/2026,,,1"] * 5)}])
+    counts = health.feed_health(responses, make.catalogue("A"))
+    assert values(counts, "responses", "loaded", "records") == [(1, 1, 5)]
+
+
 def test_late_revisions_restate_stored_days(store, make):
     members = make.models(member("a", "TOTAL"), member("a", "SITE", tier=1), member("b", "B"))
 
