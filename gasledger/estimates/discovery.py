@@ -1,30 +1,32 @@
 """Finding the sites that an official total holds but no link names.
 
 The *gap* of a total is what its known members leave of it, day by day. A missing site is part of
-that gap, so the two rise and fall together, one for one. The search takes the site that explains
-most of the gap's variation, subtracts it, and goes on until no site passes the test.
-
-Gaps are not compared with every site. They meet only sites of a fitting size whose pattern of
-high and low days agrees with theirs on some random set of days (bit-sampling hashes, as in Indyk
-and Motwani, 1998). Those sets lengthen with the number of sites, so a gap meets about equally many
-unrelated sites however many there are. The price is recall, not precision: among very many sites,
-a gap that is shared evenly by several may stay unexplained, and is then reported as such.
+that gap, so the two rise and fall together, one for one, or against each other if the total
+subtracts the site. The search takes the site that explains most of the gap's variation, takes it
+out, and goes on until no site passes the test.
+
+A member that is silent on a day counts with its usual value, and adds its usual variance to the
+*doubt* about that day's gap. Doubtful days weigh less, so no day and no total is lost to silence.
+
+Every gap is compared with every site, in tiles of bounded size that are each a few matrix
+products. An answer therefore depends on no unrelated site.
 """
 
 from __future__ import annotations
 
-import math
-import random
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gasledger.functions.columns import exprs
 from gasledger.operators.links import links_of
 from gasledger.operators.merges import keep_first
-from gasledger.operators.skew import lookup
+from gasledger.operators.skew import fan_out
+from gasledger.shipping import ship_library
 from gasledger.workspace import checkpointed, side_by_side, written
 
 TOTAL_DESCRIPTION = r"(?i)\b(total|aggregate)\b"
@@ -34,22 +36,19 @@ NOISE_MCM = 0.0005
 MIN_DAYS = 20
 # How many standard errors a correlation must be from zero; chance does not reach it.
 MIN_SIGNIFICANCE = 6.0
-# A site cannot exceed a gap that holds it, except on this share of days with bad figures.
-MAX_EXCESS_SHARE = 0.15
 # A gap counts as explained once no more than this share of it is left.
 EXPLAINED_SHARE = 0.05
+# A figure is wild, such as one in the wrong unit, if it strays this much further than most do.
+WILD_FACTOR = 5
 
-_WINDOW_DAYS = 60
-_HASHES_PER_WINDOW = 64
-_LEAST_HASH_DAYS = 6
-_SITES_PER_BUCKET = 4
-_LEAST_AGREEMENT = 2.0
-_PAIR = ["total_id", "member_id"]
-_SPAN = f"floor(unix_date(gas_day) / {_WINDOW_DAYS}) AS span"
+TILE_GAPS = 512
+TILE_SITES = 2048
 
 # Unrelated series share the season and the weekend, so a day is only ever compared with the
 # working days, or the weekend days, of its own month.
-_ALIKE_DAYS = ("trunc(gas_day, 'month')", "weekday(gas_day) > 4")
+_ALIKE = "unix_date(trunc(gas_day, 'month')) * 2 + int(weekday(gas_day) > 4) AS alike"
+_FOUND = """total_id STRING, member_id STRING, sign INT, days BIGINT, mean_mcm DOUBLE,
+            variance_left DOUBLE"""
 
 
 def _totals(catalogue: DataFrame, members: DataFrame) -> DataFrame:
@@ -57,185 +56,210 @@ def _totals(catalogue: DataFrame, members: DataFrame) -> DataFrame:
     return named.union(members.select("pubob_id")).distinct()
 
 
-def _open_gaps(flows: DataFrame, totals: DataFrame, members: DataFrame) -> DataFrame:
-    """What the members leave of each total, on days when all that ever report have a value."""
-    heard = members.selectExpr("pubob_id AS total_id", "linked_id AS pubob_id", "-1 AS sign").join(
-        flows.select("pubob_id").distinct(), "pubob_id", "left_semi"
-    )
-    terms = heard.unionByName(totals.selectExpr("pubob_id AS total_id", "pubob_id", "1 AS sign"))
-    expected = terms.groupBy("total_id").agg(F.expr("count(*) AS terms"))
+def _with_usual(series: DataFrame) -> DataFrame:
+    """Add whether each figure is ``tame``, and the ``usual`` tame one on alike days."""
+    own, alike = "OVER (PARTITION BY pubob_id)", "OVER (PARTITION BY pubob_id, alike)"
     return (
-        flows.join(terms, "pubob_id")
-        .groupBy("total_id", "gas_day")
-        .agg(*exprs("sum(sign * mcm) AS mcm", "count(mcm) AS terms"))
-        .join(expected, ["total_id", "terms"])
-        .drop("terms")
+        series.selectExpr("*", _ALIKE)
+        .repartition("pubob_id")
+        .selectExpr("*", f"abs(mcm - percentile(mcm, 0.5) {alike}) AS strayed")
+        .selectExpr("*", f"nullif(percentile(strayed, 0.9) {own}, 0) AS most")
+        .selectExpr("*", f"coalesce(strayed <= {WILD_FACTOR} * most, true) AS tame")
+        .selectExpr("*", f"avg(IF(tame, mcm, NULL)) {alike} AS usual")
+        .drop("strayed", "most")
     )
 
 
-def _tame(series: DataFrame, key: str) -> DataFrame:
-    """Series of real flow with their mean ``size``, less negative days and wild high ones."""
-    own = f"OVER (PARTITION BY {key})"
-    alike = f"OVER (PARTITION BY {key}, {', '.join(_ALIKE_DAYS)})"
+def _less(gaps: DataFrame, parts: DataFrame, flows: DataFrame) -> DataFrame:
+    """Take the ``(total_id, pubob_id, sign)`` parts out of the gaps.
+
+    All parts are first taken as silent, and each figure then corrects that for its own day, so
+    that no row has to be made for a missing one.
+    """
+    habits = flows.select("pubob_id", "alike", "usual", "variance").distinct()
+    assumed = (
+        fan_out(habits, parts)
+        .groupBy(F.expr("total_id AS pubob_id"), "alike")
+        .agg(*exprs("sum(sign * usual) AS assumed", "sum(variance) AS added_doubt"))
+    )
+    reported = (
+        fan_out(flows, parts)
+        .groupBy(F.expr("total_id AS pubob_id"), "gas_day")
+        .agg(*exprs("sum(sign * (mcm - usual)) AS surprise", "sum(variance) AS lifted_doubt"))
+    )
     return (
-        series.selectExpr("*", f"percentile(mcm, array(0.5, 0.9)) {own} AS levels")
-        .where(f"levels[0] > -{NOISE_MCM} AND mcm BETWEEN -{NOISE_MCM} AND 3 * levels[1]")
-        .selectExpr(key, "gas_day", "mcm", f"avg(mcm) {own} AS size", f"count(*) {own} AS days")
-        .where(f"size > {NOISE_MCM} AND days >= {MIN_DAYS}")
-        .selectExpr(key, "gas_day", "mcm", "size", f"mcm > avg(mcm) {alike} AS high")
+        gaps.join(assumed, ["pubob_id", "alike"], "left")
+        .join(reported, ["pubob_id", "gas_day"], "left")
+        .fillna(0.0)
+        .selectExpr(
+            "pubob_id",
+            "gas_day",
+            "round(mcm - assumed - surprise, 9) AS mcm",
+            "greatest(round(doubt + added_doubt - lifted_doubt, 9), 0) AS doubt",
+        )
     )
 
 
-def _day_masks(site_count: int) -> list[int]:
-    days = max(_LEAST_HASH_DAYS, math.ceil(math.log2(1 + site_count / _SITES_PER_BUCKET)))
-    choice = random.Random(0)
-    return [
-        sum(1 << day for day in choice.sample(range(_WINDOW_DAYS), days))
-        for _ in range(_HASHES_PER_WINDOW)
-    ]
-
-
-def _patterns(series: DataFrame, key: str) -> DataFrame:
-    """Per series and ``span`` of days, one bit for each day it has and one for each high day."""
-    place = f"pmod(unix_date(gas_day), {_WINDOW_DAYS})"
-    return series.groupBy(key, *exprs(_SPAN, "floor(log(4, size)) AS size_class")).agg(
+def _packed(series: DataFrame, *also: str) -> DataFrame:
+    """One row per series, with what the comparison needs of its tame days."""
+    day = "struct(unix_date(gas_day) AS day, mcm - usual AS moved, doubt)"
+    return series.groupBy("pubob_id").agg(
         *exprs(
-            f"bit_or(shiftleft(CAST(high AS BIGINT), {place})) AS highs",
-            f"bit_or(shiftleft(1L, {place})) AS held",
+            f"collect_list(IF(tame, {day}, NULL)) AS days",
+            "size(collect_set(alike)) AS groups",
+            "avg(usual) AS level",
+            *also,
         )
     )
 
 
-def _hashes(patterns: DataFrame, masks: list[int]) -> DataFrame:
-    """Samples of the patterns, less the nearly flat ones that all idle sites would share."""
-    return (
-        patterns.selectExpr("*", f"explode(array({', '.join(f'{m}L' for m in masks)})) AS mask")
-        .selectExpr("*", "highs & mask AS sample")
-        .where("bit_count(sample) / bit_count(mask) BETWEEN 0.25 AND 0.75")
-        .drop("highs", "held")
-    )
+def _sized(gaps: DataFrame) -> DataFrame:
+    """The packed gaps with their ``size``: the mean of what doubt cannot account for.
 
+    The largest tenth of the days count only as much as the next, as any total has some bad ones.
+    """
+    certain = "greatest(abs(mcm) - 2 * sqrt(doubt), 0)"
+    packed = _packed(gaps, f"collect_list({certain}) sizes", f"percentile({certain}, 0.9) most")
+    size = "aggregate(sizes, 0D, (total, one) -> total + least(one, most)) / size(sizes)"
+    return packed.withColumn("size", F.expr(size)).drop("sizes", "most")
 
-def _candidates(gaps: DataFrame, sites: DataFrame, masks: list[int]) -> DataFrame:
-    """Pairs whose patterns collide in a sample, and agree over all days more than by chance."""
-    sizes = F.expr("explode(sequence(size_class - 2, size_class + 1))")
-    gap_bits = gaps.selectExpr("total_id", "span", "highs AS gap_highs", "held AS gap_held")
-    both_days = "bit_count(gap_held & held)"
-    differing = "bit_count(gap_held & held & (gap_highs ^ highs))"
-    return (
-        _hashes(gaps.withColumn("size_class", sizes), masks)
-        .join(_hashes(sites, masks), ["span", "mask", "sample", "size_class"])
-        .select(*_PAIR)
-        .distinct()
-        .join(gap_bits, "total_id")
-        .join(sites, ["member_id", "span"])
-        .groupBy(*_PAIR)
-        .agg(*exprs(f"sum({both_days}) AS days", f"sum({differing}) AS differing"))
-        .where(f"days - 2 * differing >= {_LEAST_AGREEMENT} * sqrt(days)")
-        .select(*_PAIR)
-    )
 
+def _by_day(series: pa.Table, calendar: np.ndarray) -> np.ndarray:
+    """Three matrices of series by day: 1 where it has a figure, how that moved, and its doubt."""
+    lists = series["days"].combine_chunks()
+    day, moved, doubt = (field.to_numpy() for field in lists.flatten().flatten())
+    matrices = np.zeros((3, len(series), len(calendar)))
+    rows, columns = lists.value_parent_indices().to_numpy(), np.searchsorted(calendar, day)
+    matrices[:, rows, columns] = np.ones(len(day)), moved, doubt
+    return matrices
 
-def _best_sites(gaps: DataFrame, sites: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Per gap, the candidate whose subtraction removes most variance, if that is no accident.
 
-    A gap travels to its candidates packed by span, so the pairs' single days are never shuffled.
+def _best_in_tile(tile: pa.Table) -> pa.Table:
+    """Per gap, the site whose removal leaves least of its variance, if that is no accident.
+
+    A site must also bring the gap's level nearer to zero, unless it halves the variance.
     """
-    packed = gaps.groupBy("total_id", F.expr(_SPAN)).agg(
-        F.expr("map_from_entries(collect_list(struct(gas_day, mcm))) AS gap_by_day")
+    tile = tile.sort_by("pubob_id")
+    gaps, sites = tile.filter(tile["taken"].is_valid()), tile.filter(tile["taken"].is_null())
+    if not len(gaps) or not len(sites):
+        return pa.table({})
+    calendar = np.unique(tile["days"].combine_chunks().flatten().field("day"))
+    (open_on, gap, doubt), (held, site, _) = _by_day(gaps, calendar), _by_day(sites, calendar)
+    spread = (gap**2).sum(axis=1, keepdims=True) / open_on.sum(axis=1, keepdims=True)
+    weight = open_on / (spread / 4 + doubt + NOISE_MCM**2)
+
+    days, before, shared = open_on @ held.T, (weight * gap**2) @ held.T, (weight * gap) @ site.T
+    after = before - 2 * np.abs(shared) + weight @ (site**2).T
+    left = np.divide(after, before, out=np.ones_like(after), where=before > 0).round(9).clip(0)
+    sign = np.where(shared < 0, -1, 1).astype(np.int32)
+    freedom = days - gaps["groups"].to_numpy()[:, None]
+    level = gaps["level"].to_numpy()[:, None]
+    passes = (days >= MIN_DAYS) & (freedom.clip(0) * (1 - left) > MIN_SIGNIFICANCE**2 * left)
+    passes &= (np.abs(level - sign * sites["level"].to_numpy()) < np.abs(level)) | (left <= 0.5)
+
+    places = {site_id: place for place, site_id in enumerate(sites["pubob_id"].to_pylist())}
+    for row, taken in enumerate(gaps["taken"].to_pylist()):
+        passes[row, [places[site_id] for site_id in taken if site_id in places]] = False
+    rows = np.flatnonzero(passes.any(axis=1))
+    best = np.where(passes, left, np.inf)[rows].argmin(axis=1)
+    return pa.table(
+        {
+            "total_id": gaps["pubob_id"].take(rows),
+            "member_id": sites["pubob_id"].take(best),
+            "sign": sign[rows, best],
+            "days": days[rows, best].astype(np.int64),
+            "mean_mcm": sites["level"].take(best),
+            "variance_left": left[rows, best],
+        }
     )
-    alike_days = (
-        candidates.join(packed, "total_id")
-        .join(sites.selectExpr("*", _SPAN), ["member_id", "span"])
-        .selectExpr("*", "try_element_at(gap_by_day, gas_day) AS gap")
-        .where("gap IS NOT NULL")
-        .groupBy(*_PAIR, *exprs(*_ALIKE_DAYS))
-        .agg(
-            *exprs(
-                "count(*) AS days",
-                "sum(mcm) AS flow",
-                f"count_if(mcm > gap + {NOISE_MCM}) AS excess_days",
-                "var_pop(gap) * count(*) AS before",
-                "var_pop(gap - mcm) * count(*) AS after",
-            )
-        )
+
+
+def _in_tiles(series: DataFrame, own: str, other: str, blocks: dict[str, int]) -> DataFrame:
+    return series.selectExpr(
+        "*",
+        f"pmod(hash(pubob_id), {blocks[own]}) AS {own}",
+        f"explode(sequence(0, {blocks[other] - 1})) AS {other}",
     )
-    scores = (
-        alike_days.groupBy(*_PAIR)
-        .agg(
-            *exprs(
-                "sum(days) AS days",
-                "sum(days - 1) AS freedom",
-                "sum(flow) / sum(days) AS mean_mcm",
-                "sum(excess_days) / sum(days) AS excess",
-                "round(try_divide(sum(after), sum(before)), 9) AS variance_left",
-            )
-        )
-        .where(f"days >= {MIN_DAYS} AND excess <= {MAX_EXCESS_SHARE}")
-        .where(f"freedom * (1 - variance_left) >= {MIN_SIGNIFICANCE**2} * variance_left")
-        .drop("freedom", "excess")
+
+
+def _best_sites(gaps: DataFrame, sites: DataFrame, site_count: int) -> DataFrame:
+    blocks = {"row": gaps.count() // TILE_GAPS + 1, "col": site_count // TILE_SITES + 1}
+    tiles = _in_tiles(gaps, "row", "col", blocks).unionByName(
+        _in_tiles(sites, "col", "row", blocks), allowMissingColumns=True
     )
-    return keep_first(scores, ["total_id"], ["variance_left", "member_id"])
+    found = tiles.groupBy("row", "col").applyInArrow(_best_in_tile, _FOUND)
+    return keep_first(found, ["total_id"], ["variance_left", "member_id"])
 
 
-def _search(gaps: DataFrame, sites: DataFrame, known: DataFrame) -> DataFrame:
+def _search(gaps: DataFrame, sized: DataFrame, sites: DataFrame, flows: DataFrame) -> DataFrame:
     """The sites found for each gap, with the ``step`` that found them and the gap then left."""
-    masks = _day_masks(sites.select(F.approx_count_distinct("member_id")).first()[0])
-    site_patterns = checkpointed(_patterns(sites, "member_id"))
-    found = []
+    site_count, found = sites.count(), []
+    sized = sized.withColumn("taken", F.array().cast("ARRAY<STRING>"))
     for step in count(1):
-        candidates = _candidates(_patterns(gaps, "total_id"), site_patterns, masks)
-        candidates = candidates.join(known, _PAIR, "left_anti")
-        best = checkpointed(_best_sites(gaps, sites, candidates)).withColumn("step", F.lit(step))
+        waiting = sized.where(f"size > {NOISE_MCM} AND size(days) >= {MIN_DAYS}")
+        best = checkpointed(_best_sites(waiting, sites, site_count)).withColumn("step", F.lit(step))
         if best.isEmpty():
             nothing = best.selectExpr("*", "double(NULL) AS remaining_mcm")
             return reduce(DataFrame.unionByName, found, nothing)
 
-        left = checkpointed(
-            lookup(sites, best.select(*_PAIR), "member_id")
-            .join(gaps.selectExpr("total_id", "gas_day", "mcm AS gap"), ["total_id", "gas_day"])
-            .selectExpr("total_id", "gas_day", "gap - mcm AS mcm")
-        )
-        remaining = left.groupBy("total_id").agg(F.expr("median(abs(mcm)) AS remaining_mcm"))
+        parts = best.selectExpr("total_id", "member_id AS pubob_id", "sign")
+        taken = waiting.join(best.selectExpr("total_id AS pubob_id", "member_id"), "pubob_id")
+        taken = taken.selectExpr("pubob_id", "array_append(taken, member_id) AS taken")
+        gaps = written(_with_usual(_less(gaps.join(taken, "pubob_id", "left_semi"), parts, flows)))
+        sized = written(_sized(gaps).join(taken, "pubob_id"))
+        remaining = sized.selectExpr("pubob_id AS total_id", "size AS remaining_mcm")
         found.append(best.join(remaining, "total_id"))
-        known = known.union(best.select(*_PAIR))
-        gaps = checkpointed(_tame(left, "total_id"))
 
 
 def discover_members(current: DataFrame, catalogue: DataFrame, links: DataFrame) -> DataFrame:
-    """One row per total with a gap and site found in it; a null site if none was found.
+    """One row per total and site found in its gap, or one with a null site if none was.
 
     A total is an item with members, or one described as a total or an aggregate. A site is any
-    other series of flow. ``gap_mcm`` is the total's typical daily gap before the search and
-    ``remaining_mcm`` the same after this row's ``step``.
+    other series that is not known to be a stock, price or capacity. ``sign`` is -1 for a site that
+    the total subtracts, or that is linked to it wrongly. ``gap_mcm`` is the typical size of the
+    daily gap before the search and ``remaining_mcm`` the same after this row's ``step``.
+
+    The total's ``outcome`` is ``no_figures``, ``no_gap``, ``too_few_days``, ``no_site_stands_out``,
+    ``partly_explained`` or ``explained``. A site stands out only if it causes a good share of the
+    gap's variation, about a fifth over half a year, so a gap of many equal sites needs more days.
     """
-    levels = catalogue.where("value_type != 'flow'")
-    flows = written(current.selectExpr("pubob_id", "gas_day", "value_mcm AS mcm"))
-    members = links_of(links, "member")
-    totals = _totals(catalogue, members).join(levels, "pubob_id", "left_anti")
-    others = flows.join(totals.union(levels.select("pubob_id")), "pubob_id", "left_anti")
+    ship_library(current.sparkSession)
+    figures = current.selectExpr("pubob_id", "gas_day", "value_mcm AS mcm", "0D AS doubt").dropna()
+    variance = "var_pop(IF(tame, mcm, NULL)) OVER (PARTITION BY pubob_id, alike) AS variance"
+    figures = written(_with_usual(figures).selectExpr("*", variance))
+    flows = figures.where("tame")
+    members = links_of(links, "member").where("pubob_id != linked_id")
+    totals = _totals(catalogue, members)
+    known = members.selectExpr("pubob_id AS total_id", "linked_id AS pubob_id", "1 AS sign")
+    not_sites = totals.union(catalogue.where("value_type != 'flow'").select("pubob_id"))
     gaps, sites = side_by_side(
-        lambda: checkpointed(_tame(_open_gaps(flows, totals, members), "total_id")),
-        lambda: written(_tame(others.withColumnRenamed("pubob_id", "member_id"), "member_id")),
+        lambda: written(_with_usual(_less(figures.join(totals, "pubob_id"), known, flows))),
+        lambda: written(_packed(flows.join(not_sites, "pubob_id", "left_anti"))),
     )
-    known = members.selectExpr("pubob_id AS total_id", "linked_id AS member_id")
-    found = _search(gaps, sites, known)
-    closed = f"min(remaining_mcm) OVER (PARTITION BY total_id) <= {EXPLAINED_SHARE} * gap_mcm"
+    sized = written(_sized(gaps))
+    sizes = sized.selectExpr("pubob_id", "size AS gap_mcm", "size(days) AS gap_days")
+    least_left = "min(remaining_mcm) OVER (PARTITION BY total_id)"
     return (
-        gaps.groupBy("total_id")
-        .agg(F.expr("max(size) AS gap_mcm"))
-        .join(found, "total_id", "left")
+        totals.join(sizes, "pubob_id", "left")
+        .withColumnRenamed("pubob_id", "total_id")
+        .join(_search(gaps, sized, sites, flows), "total_id", "left")
         .join(catalogue.selectExpr("pubob_id AS member_id", "key_name"), "member_id", "left")
         .selectExpr(
             "total_id",
+            f"""CASE WHEN gap_mcm IS NULL THEN 'no_figures'
+                     WHEN gap_mcm <= {NOISE_MCM} THEN 'no_gap'
+                     WHEN gap_days < {MIN_DAYS} THEN 'too_few_days'
+                     WHEN member_id IS NULL THEN 'no_site_stands_out'
+                     WHEN {least_left} > {EXPLAINED_SHARE} * gap_mcm THEN 'partly_explained'
+                     ELSE 'explained' END AS outcome""",
             "step",
             "member_id",
             "key_name",
+            "sign",
             "days",
             "round(mean_mcm, 6) AS mean_mcm",
             "round(1 - variance_left, 6) AS variance_explained",
             "round(gap_mcm, 6) AS gap_mcm",
             "round(remaining_mcm, 6) AS remaining_mcm",
-            f"coalesce({closed}, false) AS gap_explained",
         )
     )

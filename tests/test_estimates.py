@@ -130,11 +130,52 @@ def test_discovery_finds_planted_sites_among_lookalikes(make):
     catalogue = make.catalogue({"pubob_id": "BARE", "description": "Offtake, Area Total"})
 
     found = discovery.discover_members(make.current(sites | totals), catalogue, links)
-    assert values(found, "total_id", "member_id", "gap_explained") == [
-        ("BARE", "S03", True),
-        ("BARE", "S04", True),
-        ("BARE", "S05", True),
-        ("GAP", "S01", True),
-        ("GAP", "S02", True),
-        ("HOPELESS", None, False),
+    assert values(found, "total_id", "member_id", "outcome") == [
+        ("BARE", "S03", "explained"),
+        ("BARE", "S04", "explained"),
+        ("BARE", "S05", "explained"),
+        ("GAP", "S01", "explained"),
+        ("GAP", "S02", "explained"),
+        ("HOPELESS", None, "no_site_stands_out"),
+        ("WHOLE", None, "no_gap"),
     ]
+
+
+def test_discovery_loses_no_total_and_ignores_unrelated_sites(make, monkeypatch):
+    noise = np.random.default_rng(3)
+    flows = 4 + noise.uniform(-1, 1, (1000, 170))
+    flows[301] *= -1
+    totals = {
+        "LARGE": flows[:301].sum(axis=0),
+        "LARGE_WHOLE": flows[:300].sum(axis=0),
+        "NEGATIVE": flows[0] + flows[301],
+        "NET": flows[1] - flows[302],
+        "OVERLINKED": flows[2],
+        "MANY_SMALL": flows[310:410].sum(axis=0),
+        "BRIEF": (flows[4] + flows[303])[:10],
+    }
+    published = [[None if noise.random() < 0.01 else v for v in flow] for flow in flows]
+    parts = {"LARGE": range(300), "LARGE_WHOLE": range(300), "NEGATIVE": [0], "NET": [1]}
+    parts |= {"OVERLINKED": [2, 3], "MANY_SMALL": [310], "BRIEF": [4], "UNPUBLISHED": [5]}
+    links = [(total, "member", f"S{n}") for total, own in parts.items() for n in own]
+    links = make.table("series_links", links)
+
+    def found(site_count):
+        current = make.current({f"S{n}": published[n] for n in range(site_count)} | totals)
+        rows = discovery.discover_members(current, make.catalogue(), links)
+        return values(rows, "total_id", "member_id", "sign", "outcome", "variance_explained")
+
+    among_few = found(410)
+    assert [row[:4] for row in among_few] == [
+        ("BRIEF", None, None, "too_few_days"),
+        ("LARGE", "S300", 1, "explained"),
+        ("LARGE_WHOLE", None, None, "no_gap"),
+        ("MANY_SMALL", None, None, "no_site_stands_out"),
+        ("NEGATIVE", "S301", 1, "explained"),
+        ("NET", "S302", -1, "explained"),
+        ("OVERLINKED", "S3", -1, "explained"),
+        ("UNPUBLISHED", None, None, "no_figures"),
+    ]
+    monkeypatch.setattr(discovery, "TILE_GAPS", 2)
+    monkeypatch.setattr(discovery, "TILE_SITES", 300)
+    assert found(1000) == among_few
