@@ -1,36 +1,58 @@
-"""Reachability over edges ``(source, target)``, in a number of passes that is logarithmic in
-the length of the longest path. Every pass is checkpointed."""
+"""Reachability over edges ``(source, target)``. Every pass is checkpointed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasledger.operators.skew import join_summary
+from gasledger.operators.skew import fan_out, join_summary
 from gasledger.workspace import checkpointed
 
 
+def _extended(frontier: DataFrame, onward: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs not yet ``known`` that a path of the frontier and then an onward one connect.
+
+    The paths into a hub are dealt out to many tasks, since each is multiplied by all that leave it.
+    """
+    arriving = frontier.selectExpr("source", "target AS via", "depth AS so_far")
+    return checkpointed(
+        fan_out(onward.withColumnRenamed("source", "via"), arriving, "via")
+        .groupBy("source", "target")
+        .agg(F.expr("min(so_far + depth) AS depth"))
+        .join(known, ["source", "target"], "left_anti")
+    )
+
+
+def _steps(edges: DataFrame) -> DataFrame:
+    return checkpointed(edges.selectExpr("source", "target", "1 AS depth").distinct())
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every ``(source, target)`` that one or more edges connect, with the least ``depth``.
 
     Once all paths of up to ``n`` edges are known, each shortest path of up to ``2n`` is one of
     exactly ``n`` followed by a known one. Extending only those doubles the reach per pass without
-    deriving any path at every one of its split points.
+    deriving any path at every one of its split points. A pass stores only the paths that it adds.
     """
-    paths = checkpointed(edges.selectExpr("source", "target", "1 AS depth").distinct())
+    paths = newest = _steps(edges)
     reach = 1
-    while not (frontier := paths.where(f"depth = {reach}")).isEmpty():
-        longer = (
-            frontier.selectExpr("source", "target AS via")
-            .join(paths.withColumnRenamed("source", "via"), "via")
-            .selectExpr("source", "target", f"depth + {reach} AS depth")
-        )
-        least = paths.union(longer).groupBy("source", "target").agg(F.expr("min(depth) AS depth"))
-        paths = checkpointed(least)
+    while not (frontier := newest.where(f"depth = {reach}")).isEmpty():
+        newest = _extended(frontier, paths, paths)
+        paths = paths.union(newest)
         reach *= 2
     return paths
 
 
+def paths_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The shortest paths from each ``source`` of ``starts`` alone, one edge further per pass."""
+    steps = _steps(edges)
+    paths = newest = checkpointed(steps.join(starts.select("source").distinct(), "source"))
+    while not newest.isEmpty():
+        newest = _extended(newest, steps, paths)
+        paths = paths.union(newest)
+    return paths
+
+
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("source").agg(F.expr("least(source, min(target)) AS anchor"))
     return join_summary(edges, least, ["source"])

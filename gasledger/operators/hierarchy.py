@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gasledger.functions.columns import exprs
-from gasledger.operators.graphs import shortest_paths
+from gasledger.operators.graphs import paths_from, shortest_paths
 from gasledger.operators.skew import fan_out, join_summary
 
 
@@ -30,7 +30,7 @@ def double_counts(models: DataFrame, links: DataFrame) -> DataFrame:
         .selectExpr("model_name", "component", "side", "pubob_id AS source")
         .distinct()
     )
-    inside = shortest_paths(_member_edges(links)).where("source != target")
+    inside = paths_from(entries, _member_edges(links)).where("source != target")
     covered = fan_out(inside, entries, "source").select("model_name", "component", "side", "target")
     return (
         covered.union(entries)
