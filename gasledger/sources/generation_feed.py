@@ -22,11 +22,8 @@ from gasledger.sources.responses import (
 RECORD = """STRUCT<settlementDate: STRING, settlementPeriod: STRING, fuelType: STRING,
                    generation: STRING, startTime: STRING, publishTime: STRING>"""
 
-# Spark stops reading after the first JSON value and overlooks whatever follows it. The body is
-# therefore put in an array ahead of a marker, which is reached only if the body is whole.
-_FRAMED = r"""
-    CASE WHEN body RLIKE '\\A\\s*\\[' THEN concat('[{"data":', body, '},{"_end":true}]')
-         WHEN body RLIKE '\\A\\s*\\{' THEN concat('[', body, ',{"_end":true}]') END"""
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_AS_OBJECT = r"""IF(body RLIKE '\\A\\s*\\[', concat('{"data":', body, '}'), body)"""
 
 _HAS_BAD_RECORD = """
     array_contains(zip_with(texts, typed, (text, record) ->
@@ -34,13 +31,20 @@ _HAS_BAD_RECORD = """
         OR record.start_time IS NULL AND text.startTime IS NOT NULL), true)"""
 
 
-def _frame(data_type: str) -> Column:
-    schema = f"ARRAY<STRUCT<data: {data_type}, _end: BOOLEAN>>"
-    return F.from_json("framed", schema, {"allowSingleQuotes": "false"})
+def _is_whole() -> Column:
+    """Whether the body is one complete JSON object or array.
+
+    Spark stops reading after the first JSON value and overlooks whatever follows it. The body is
+    therefore put in an array ahead of its own hash, which it cannot contain. Only if it is whole
+    does that hash come second.
+    """
+    seal = F.sha2("body", 256)
+    sealed = F.from_json(F.format_string('[%s,"%s"]', "body", seal), "ARRAY<STRING>", _STRICT)
+    return F.col("body").rlike(r"\A\s*[\[{]") & (F.get(sealed, 1) == seal)
 
 
-def _is_whole(frame: Column) -> Column:
-    return F.slice(frame["_end"], 2, 2).eqNullSafe(F.lit([True]))
+def _data(element_type: str) -> Column:
+    return F.from_json("document", f"data ARRAY<{element_type}>", _STRICT)["data"]
 
 
 def _typed(text: Column) -> Column:
@@ -58,12 +62,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome`` and typed ``records``.
 
     One record without a usable period or with an unreadable start fails the whole response.
-    A body is parsed a second time only to tell why it gave no records.
     """
-    frame = F.col("frame")
     without_records = (
-        F.when(~_is_whole(_frame("STRING")), "bad_json")
-        .when(F.array_size(F.get(_frame("ARRAY<STRING>"), 0)["data"]) > 0, "bad_record")
+        F.when(F.isnull("document"), "bad_json")
+        .when(F.array_size(_data("STRING")) > 0, "bad_record")
         .otherwise(NO_DATA)
     )
     outcome = (
@@ -74,9 +76,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
     judged = (
         spread(responses)
-        .withColumn("framed", F.when(was_answered(), F.expr(_FRAMED)))
-        .withColumn("frame", _frame(f"ARRAY<{RECORD}>"))
-        .withColumn("texts", F.when(_is_whole(frame), F.get(frame, 0)["data"]))
+        .withColumn("document", F.when(was_answered() & _is_whole(), F.expr(_AS_OBJECT)))
+        .withColumn("texts", _data(RECORD))
         .withColumn("typed", F.transform("texts", _typed))
         .withColumn("verdict", outcome)
     )
