@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gasledger.functions.columns import exprs, with_costly_columns
 from gasledger.operators.graphs import connected_components
-from gasledger.operators.skew import join_summary
+from gasledger.operators.skew import fan_out, join_summary
 from gasledger.workspace import checkpointed
 
 MATCH_PLACES = 5
@@ -228,21 +228,22 @@ def matching_groups(current: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame
     )
 
 
-def copies_in_models(groups: DataFrame, models: DataFrame) -> DataFrame:
-    """The members of models that have copies, and how many of those copies the same model uses.
+def copies_in_models(current: DataFrame, groups: DataFrame, models: DataFrame) -> DataFrame:
+    """The official members of models that have copies, and how many of those the same model uses.
 
-    A model that uses more than one as an official source ``counts_twice`` whenever they overlap.
-    One that uses a single copy has the others to fall back on, or to follow if it is retired.
+    A member ``counts_twice`` if on some day both it and another copy in its model carry gas, which
+    a retired series and its successor never do.
     """
     official = models.where("tier = 0").select("model_name", "pubob_id").distinct()
     used = official.join(groups, "pubob_id")
-    family = ["model_name", "group_id"]
+    family, entry = ["model_name", "group_id"], ["model_name", "pubob_id"]
     sizes = used.groupBy(*family).agg(F.expr("count(*) AS copies_used"))
-    return join_summary(used, sizes, family).selectExpr(
-        "model_name",
-        "pubob_id",
-        "group_id",
-        "group_size",
-        "copies_used",
-        "copies_used > 1 AS counts_twice",
+    used = checkpointed(join_summary(used, sizes, family))
+
+    flowing = current.where("value_mcm != 0").select("pubob_id", "gas_day")
+    days = fan_out(flowing, used.where("copies_used > 1").select(*family, "pubob_id"))
+    shared_days = days.groupBy(*family, "gas_day").count().where("count > 1")
+    doubled = join_summary(days, shared_days, [*family, "gas_day"]).groupBy(*entry).count()
+    return used.join(doubled, entry, "left").selectExpr(
+        *entry, "group_id", "group_size", "copies_used", "count IS NOT NULL AS counts_twice"
     )

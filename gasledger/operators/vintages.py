@@ -14,7 +14,8 @@ from gasledger.functions.days import utc_date
 from gasledger.functions.numbers import rounded
 from gasledger.operators.balance import SIDE_SIGN, component_breakdown, daily_balance, tier_sums
 from gasledger.operators.revisions import FIGURE, figures_as_of, figures_by_age, summarise_items
-from gasledger.operators.skew import fan_out
+from gasledger.operators.skew import fan_out, join_daily
+from gasledger.workspace import checkpointed
 
 VINTAGE_AGES = (1, 2, 3, 7, 30)
 
@@ -88,23 +89,30 @@ def restatement_causes(log: DataFrame, members: DataFrame, instant: datetime) ->
 def component_delays(log: DataFrame, members: DataFrame) -> DataFrame:
     """How many days after a gas day each component's first figure is stored.
 
-    ``days_last`` counts the days on which no other component came later, that is, on which this
-    one held up a complete balance.
+    ``days_missing`` counts the days on which others came but this one has not, which keeps them
+    incomplete. ``days_last`` counts the days on which all came and none came later than this one.
     """
     first_stored = F.expr("min(ingested_at) AS first_stored")
     stored = summarise_items(log, [members], lambda rows: rows.groupBy(*FIGURE).agg(first_stored))
-    return (
+    delays = checkpointed(
         fan_out(stored, members)
         .groupBy("gas_day", "component", "side")
         .agg(F.min(F.datediff(utc_date("first_stored"), "gas_day")).alias("delay"))
-        .selectExpr("*", "delay = max(delay) OVER (PARTITION BY gas_day) AS came_last")
+    )
+    days = delays.groupBy("gas_day").agg(*exprs("count(*) AS arrived", "max(delay) AS longest"))
+    expected, all_days = delays.selectExpr(
+        "count(DISTINCT struct(component, side))", "count(DISTINCT gas_day)"
+    ).first()
+    return (
+        join_daily(delays, days)
         .groupBy("component", "side")
         .agg(
             *exprs(
                 "count(*) AS days",
+                f"{all_days} - count(*) AS days_missing",
                 "median(delay) AS usual_delay_days",
                 "max(delay) AS longest_delay_days",
-                "count_if(came_last) AS days_last",
+                f"count_if(arrived = {expected} AND delay = longest) AS days_last",
             )
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gasledger.estimates.discovery import discover_members
 from gasledger.inputs import Inputs
 from gasledger.operators import catalogue, hierarchy, matching
-from gasledger.operators.revisions import current_figures
+from gasledger.operators.revisions import current_figures, current_volumes
 
 
 def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,9 @@ def matching_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copied_series_in_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of models whose gas is also published under other ids, and models that use both."""
-    groups = matching_series_groups(spark, data_dir)
-    return matching.copies_in_models(groups, Inputs(spark, data_dir).models)
+    inputs = Inputs(spark, data_dir)
+    current = current_volumes(inputs.log)
+    return matching.copies_in_models(current, matching.matching_groups(current), inputs.models)
 
 
 def total_member_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
