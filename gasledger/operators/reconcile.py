@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gasledger.functions.columns import exprs
-from gasledger.functions.numbers import rounded
+from gasledger.functions.numbers import finite, rounded
+from gasledger.functions.units import gwh_to_mcm, kwh_to_mcm
 from gasledger.operators.links import link_roles
-from gasledger.operators.skew import fan_out, join_daily
+from gasledger.operators.skew import fan_out, join_daily, join_summary
 
 # The site lists that hold the gas in the pipes at each end of a gas day.
 OPENING_LINEPACK = "Opening linepack"
@@ -17,6 +18,7 @@ CLOSING_LINEPACK = "Closing linepack"
 LINEPACK_TOLERANCE_MCM = 5.0
 TOTAL_TOLERANCE_MCM = 0.00005
 TOTAL_TOLERANCE_SHARE = 0.01
+UNIT_TOLERANCE_SHARE = 0.1
 
 
 def reconcile_totals(
@@ -60,6 +62,42 @@ def reconcile_totals(
     return rounded(judged, "total_mcm", "members_mcm", "difference_mcm")
 
 
+def verify_member_units(
+    current: DataFrame, links: DataFrame, tolerance_share: float = UNIT_TOLERANCE_SHARE
+) -> DataFrame:
+    """Per member of a total, the unit in which its values match what the other members leave.
+
+    Days count if the total has a volume and the member a value other than 0. A unit is inferred
+    if it fits on over half of them, whatever unit the rows are stored with.
+    """
+    roles = link_roles(links.where("pubob_id != linked_id"), "member")
+    figures = fan_out(current.select("gas_day", "pubob_id", "value_raw", "value_mcm"), roles)
+    day = ["from_id", "gas_day"]
+    unexplained = """max(value_mcm) FILTER (WHERE role = 'self')
+                     - coalesce(sum(value_mcm) FILTER (WHERE role = 'member'), 0) AS unexplained"""
+    totals = figures.groupBy(*day).agg(F.expr(unexplained)).dropna()
+    members = figures.where((F.col("role") == "member") & (finite("value_raw") != 0))
+
+    remainder = F.expr("unexplained + coalesce(value_mcm, 0)")
+    volumes = {
+        "kwh": kwh_to_mcm("value_raw"),
+        "gwh": gwh_to_mcm("value_raw"),
+        "mcm": F.col("value_raw"),
+        "stored_unit": F.col("value_mcm"),
+    }
+    fitting_days = (
+        F.count_if(F.abs(mcm - remainder) <= tolerance_share * F.abs(mcm)).alias(f"{unit}_days")
+        for unit, mcm in volumes.items()
+    )
+    majorities = (f"WHEN 2 * {unit}_days > tested_days THEN '{unit}'" for unit in [*volumes][:3])
+    return (
+        join_summary(members, totals, day)
+        .groupBy(*exprs("from_id AS total_id", "pubob_id AS member_id"))
+        .agg(F.count("*").alias("tested_days"), *fitting_days)
+        .withColumn("inferred_unit", F.expr(f"CASE {' '.join(majorities)} END"))
+    )
+
+
 def linepack_sites(site_lists: DataFrame) -> DataFrame:
     chosen = site_lists.where(F.col("list_name").isin(OPENING_LINEPACK, CLOSING_LINEPACK))
     return chosen.select("list_name", "pubob_id").distinct()

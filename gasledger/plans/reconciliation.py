@@ -13,6 +13,7 @@ from gasledger.operators.links import linked_items
 from gasledger.operators.models import DEFAULT_MODEL, select_models
 from gasledger.operators.revisions import current_figures, current_volumes
 from gasledger.plans.balances import BY_MODEL, LEGACY_MODEL
+from gasledger.workspace import checkpointed
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,16 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile_totals(current, links)
 
 
+def verify_member_units(
+    spark: SparkSession, data_dir: str, tolerance_share: float = reconcile.UNIT_TOLERANCE_SHARE
+) -> DataFrame:
+    """The unit in which each member of a total is really published, judged by its share."""
+    inputs = Inputs(spark, data_dir)
+    links = inputs.links
+    current = checkpointed(current_figures(inputs.log, linked_items(links, "member")))
+    return reconcile.verify_member_units(current, links, tolerance_share)
+
+
 def linepack_check(
     spark: SparkSession,
     data_dir: str,
