@@ -5,18 +5,22 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gasledger import staging
 from gasledger.folders import Folder
 from gasledger.inputs import Inputs
-from gasledger.jobs import imports, maintenance, persist, publish, refresh, scheduled
+from gasledger.jobs import imports, maintenance, persist, publish, refresh, scheduled, snapshots
+from gasledger.jobs.backfill import backfill
 from gasledger.operators.balance import component_breakdown, daily_balance
 from gasledger.operators.models import DEFAULT_MODEL, select_models
 from gasledger.operators.revisions import current_figures
 from gasledger.plans import named_queries
 from gasledger.session import build_session
+from gasledger.settings import Settings
 from gasledger.sources import archive, fetching
 from gasledger.store import Store, specs
 from gasledger.streaming import alerts, health, landing, power
@@ -28,6 +32,7 @@ TABLES = {
         *specs.CORE_TABLES,
         specs.FAILED_GAS_RESPONSES,
         specs.FAILED_GENERATION_RESPONSES,
+        specs.REJECTED_MODELS,
         alerts.REVISION_ALERTS,
         health.FEED_HEALTH,
         power.GAS_POWER_DAYS,
@@ -49,10 +54,22 @@ _OPTIONS = {
     "--config": {"help": "a folder with balance_models and site_lists (default: the store)"},
     "--model": {"default": DEFAULT_MODEL, "help": "the balance model to use"},
     "--since": {"type": date.fromisoformat, "help": "leave earlier gas days as they are"},
+    "--fetch-tasks": {"type": int, "default": fetching.FETCH_TASKS, "help": "tasks that fetch"},
+    "--flat-sites": {"action": "store_true", "help": "publish sites as a dataset of their own"},
+    "--snapshot": {"help": "the folder of the CSV tables (default: exports in the store)"},
+    "--gwh-per-mcm": {"type": float, "help": "the conversion factor (default: %(default)s)"},
+    "--surplus-above": {"type": float, "help": "the surplus limit in mcm (default: %(default)s)"},
+    "--deficit-below": {"type": float, "help": "the deficit limit in mcm (default: %(default)s)"},
 }
-_FETCH = ("--run-day", "--days", "--replay")
-_MODEL = ("--config", "--model")
-_REPORT = ("--out", "--report-days")
+_SOURCE = ("--replay", "--fetch-tasks")
+_FETCH = ("--run-day", "--days", *_SOURCE)
+_FACTOR = "--gwh-per-mcm"
+_MODEL = ("--config", "--model", _FACTOR, "--surplus-above", "--deficit-below")
+_REPORT = ("--out", "--report-days", "--flat-sites")
+
+
+def _settings(options: Namespace) -> Settings:
+    return Settings(options.gwh_per_mcm, options.surplus_above, options.deficit_below)
 
 
 def _config(store: Store, options: Namespace) -> Inputs:
@@ -63,7 +80,7 @@ def _source(spark: SparkSession, options: Namespace) -> fetching.Source:
     if options.replay:
         landed = Inputs(spark, options.replay)
         return fetching.ReplaySource(landed.gas_responses, landed.generation_responses)
-    return fetching.HttpSource()
+    return fetching.HttpSource(tasks=options.fetch_tasks)
 
 
 def _fetch(store: Store, options: Namespace) -> dict[str, DataFrame]:
@@ -84,7 +101,8 @@ def _create_tables(store: Store, options: Namespace) -> object:
 def _import_history(store: Store, options: Namespace) -> object:
     """Load gas_catalogue, gas_revisions and generation_readings from a folder of Parquet tables."""
     inputs = Inputs(store.spark, options.path)
-    return imports.import_history(store, inputs.catalogue, inputs.log, inputs.readings)
+    tables = inputs.catalogue, inputs.log, inputs.readings
+    return imports.import_history(store, *tables, _settings(options))
 
 
 def _import_items(store: Store, options: Namespace) -> object:
@@ -100,26 +118,31 @@ def _import_csv(store: Store, options: Namespace) -> object:
 
 def _import_archive(store: Store, options: Namespace) -> object:
     """Load a folder of old CSV copies of the log, whatever their layouts."""
-    return imports.import_archive(store, archive.read_files(store.spark, options.path))
+    files = archive.read_files(store.spark, options.path)
+    return imports.import_archive(store, files, _settings(options))
 
 
 def _refresh(store: Store, options: Namespace) -> object:
     """Pull both feeds and store what is new."""
-    report = refresh.refresh(store, **_fetch(store, options))
+    report = refresh.refresh(store, **_fetch(store, options), settings=_settings(options))
     return report.orderBy("scope", "outcome", "pubob_id")
 
 
 def _backfill(store: Store, options: Namespace) -> object:
     """Pull the days that the log lacks."""
-    return refresh.backfill(store, _source(store.spark, options))
+    source = fetching.HttpSource(tasks=options.fetch_tasks)
+    if options.replay:
+        source = fetching.HistorySource(Inputs(store.spark, options.replay).backfill_responses)
+    return backfill(store, source, _settings(options))
 
 
 def _stream(store: Store, options: Namespace) -> object:
     """Run a streaming job on the Parquet files that land in a folder, resuming where it stopped."""
     store.create_tables()
     folder, config = Folder(store.spark, options.path), _config(store, options)
-    query = landing.follow(options.job, folder, store, config, options.model, options.every)
-    return query.awaitTermination()
+    return landing.follow(
+        options.job, folder, store, config, options.model, options.every, _settings(options)
+    ).awaitTermination()
 
 
 def _show(store: Store, options: Namespace) -> object:
@@ -136,21 +159,30 @@ def _query(store: Store, options: Namespace) -> object:
 def _balance(store: Store, options: Namespace) -> object:
     """Show the daily balance without storing it."""
     members = select_models(_config(store, options).models, options.model)
-    current = current_figures(store.table(specs.GAS_LOG).stored(), members)
-    return daily_balance(component_breakdown(current, members)).orderBy("gas_day", ascending=False)
+    log, settings = store.table(specs.GAS_LOG).stored(), _settings(options)
+    current = current_figures(log, members, gwh_per_mcm=settings.gwh_per_mcm)
+    balance = daily_balance(component_breakdown(current, members), band=settings.band)
+    return balance.orderBy("gas_day", ascending=False)
 
 
 def _persist(store: Store, options: Namespace) -> object:
     """Store the balance and its breakdown, and publish both as CSV."""
-    models = _config(store, options).models
-    persist.persist_balance(store, models, options.model, since=options.since)
-    return "\n".join(persist.export_balance(store))
+    models, settings = _config(store, options).models, _settings(options)
+    persist.set_aside_rejected_models(store, models)
+    persist.persist_balance(store, models, options.model, since=options.since, settings=settings)
+    return "\n".join(snapshots.publish_snapshot(store, tables=snapshots.BALANCE_TABLES))
 
 
 def _report(store: Store, options: Namespace) -> object:
     """Publish the persisted balance as JSON records."""
-    site_lists = _config(store, options).site_lists
-    report = publish.publish_report(store, options.out, site_lists, last_days=options.report_days)
+    report = publish.publish_report(
+        store,
+        options.out,
+        _config(store, options).site_lists,
+        flat_sites=options.flat_sites,
+        last_days=options.report_days,
+        settings=_settings(options),
+    )
     return report.index.select("default_day", "latest_gas_day")
 
 
@@ -164,44 +196,66 @@ def _run(store: Store, options: Namespace) -> object:
         site_lists=_config(store, options).site_lists,
         model=options.model,
         report_days=options.report_days,
+        flat_sites=options.flat_sites,
+        settings=_settings(options),
     )
     return headlines.orderBy("gas_day", ascending=False)
 
 
 def _repair_units(store: Store, options: Namespace) -> object:
     """Recompute the converted value of every row of the log."""
-    return maintenance.repair_units(store)
+    return maintenance.repair_units(store, _settings(options))
+
+
+def _restate(store: Store, options: Namespace) -> object:
+    """Move the log, the breakdown and the balance to another conversion factor or status limits."""
+    models = _config(store, options).models
+    return maintenance.restate(store, models, _settings(options), options.model)
 
 
 def _export(store: Store, options: Namespace) -> object:
     """Publish a table as headed CSV."""
-    return persist.export_table(store, TABLES[options.table])
+    return snapshots.publish_snapshot(store, options.snapshot, [TABLES[options.table]])[0]
+
+
+def _snapshot(store: Store, options: Namespace) -> object:
+    """Publish all five core tables as headed CSV."""
+    return "\n".join(snapshots.publish_snapshot(store, options.snapshot))
+
+
+def _restore(store: Store, options: Namespace) -> object:
+    """Replace the five core tables by those of a CSV snapshot, and show their control totals."""
+    snapshots.restore_snapshot(store, options.path)
+    return snapshots.control_totals(store).orderBy("gas_day", "table_name", ascending=False)
 
 
 def _merge_files(store: Store, options: Namespace) -> object:
-    """Rewrite a table into few files, and list the folders that it no longer needs."""
+    """Rewrite a table into few files, and name the folder of those that it no longer needs."""
     table = store.table(TABLES[options.table])
     table.merge_files()
-    return "\n".join(table.superseded_folders())
+    return staging.retired(table.folder).path
 
 
 _COMMANDS: dict[str, tuple[Callable[[Store, Namespace], object], Sequence[str]]] = {
     "create-tables": (_create_tables, ()),
-    "import-history": (_import_history, ("path",)),
+    "import-history": (_import_history, ("path", _FACTOR)),
     "import-items": (_import_items, ("path",)),
     "import-csv": (_import_csv, ("table", "path")),
-    "import-archive": (_import_archive, ("path",)),
-    "refresh": (_refresh, _FETCH),
-    "backfill": (_backfill, ("--replay",)),
+    "import-archive": (_import_archive, ("path", _FACTOR)),
+    "refresh": (_refresh, (*_FETCH, _FACTOR)),
+    "backfill": (_backfill, (*_SOURCE, _FACTOR)),
     "stream": (_stream, ("job", "path", "--every", *_MODEL)),
     "show": (_show, ("table",)),
     "query": (_query, ("name", "--save")),
     "balance": (_balance, _MODEL),
     "persist": (_persist, (*_MODEL, "--since")),
-    "report": (_report, (*_REPORT, "--config")),
+    "report": (_report, (*_REPORT, "--config", _FACTOR)),
     "run": (_run, (*_REPORT, *_FETCH, *_MODEL)),
-    "repair-units": (_repair_units, ()),
-    "export": (_export, ("table",)),
+    "repair-units": (_repair_units, (_FACTOR,)),
+    "restate": (_restate, _MODEL),
+    "export": (_export, ("table", "--snapshot")),
+    "snapshot": (_snapshot, ("--snapshot",)),
+    "restore": (_restore, ("path",)),
     "merge-files": (_merge_files, ("table",)),
 }
 
@@ -215,7 +269,7 @@ def _parser() -> ArgumentParser:
         command.add_argument("--show", type=int, default=40, help="how many rows to print")
         for option in option_names:
             command.add_argument(option, **_OPTIONS[option])
-        command.set_defaults(action=action)
+        command.set_defaults(action=action, **asdict(Settings()))
     return parser
 
 

@@ -19,6 +19,14 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rpartition("/")[0])
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -34,22 +42,22 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
-    def names(self) -> list[str]:
-        """The visible entries in ascending order; none if the folder is absent."""
+    def _entries(self) -> dict:
         if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
-
-    def read_text(self, name: str) -> str:
-        stream = self._files.open((self / name)._location)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+            return {}
+        found = {one.getPath().getName(): one for one in self._files.listStatus(self._location)}
+        return {name: found[name] for name in sorted(found) if not name.startswith(("_", "."))}
 
-    def add_text(self, name: str, text: str) -> None:
-        self.add_bytes(name, text.encode())
+    def names(self) -> list[str]:
+        """The visible entries in ascending order; none if the folder is absent."""
+        return list(self._entries())
+
+    def files(self) -> list[str]:
+        """The relative paths of the visible files at any depth."""
+        paths = []
+        for name, entry in self._entries().items():
+            paths += [name] if entry.isFile() else [f"{name}/{at}" for at in (self / name).files()]
+        return paths
 
     def add_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all."""

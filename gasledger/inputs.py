@@ -65,6 +65,7 @@ class Inputs:
     sheet = _table("catalogue_sheet")
     value_type_rules = _table("value_type_rules")
     gas_responses = _table("gas_responses")
+    backfill_responses = _table("backfill_responses")
     readings = _table("generation_readings")
     generation_responses = _table("generation_responses")
     archive = _table("archive_files")

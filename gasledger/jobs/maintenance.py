@@ -1,4 +1,4 @@
-"""Setting up a store and repairing its log."""
+"""Setting up a store, repairing its log and changing its settings."""
 
 from __future__ import annotations
 
@@ -9,7 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 
 from gasledger.functions.columns import exprs
+from gasledger.jobs.persist import persist_balance
+from gasledger.operators.models import DEFAULT_MODEL
 from gasledger.operators.revisions import with_mcm
+from gasledger.settings import Settings
 from gasledger.store import Store, specs
 
 logger = logging.getLogger(__name__)
@@ -45,7 +48,7 @@ class RepairSummary:
         return self.null_before - self.null_after
 
 
-def repair_units(store: Store) -> RepairSummary:
+def repair_units(store: Store, settings: Settings = Settings()) -> RepairSummary:
     """Recompute ``value_mcm`` on every row of the log. Lineage times stay as they are."""
     nulls = Observation()
     counts = exprs(
@@ -53,9 +56,23 @@ def repair_units(store: Store) -> RepairSummary:
     )
 
     def convert(log: DataFrame) -> DataFrame:
-        return with_mcm(log.withColumnRenamed("value_mcm", "earlier_mcm")).observe(nulls, *counts)
+        earlier = log.withColumnRenamed("value_mcm", "earlier_mcm")
+        return with_mcm(earlier, settings.gwh_per_mcm).observe(nulls, *counts)
 
     store.table(specs.GAS_LOG).rewrite(convert)
     summary = RepairSummary(**nulls.get)
     logger.info("%s: %s rows repaired", summary, summary.repaired)
     return summary
+
+
+def restate(
+    store: Store, models: DataFrame, settings: Settings, model: str = DEFAULT_MODEL
+) -> RepairSummary:
+    """Make the log, the breakdown and the balance agree with other settings.
+
+    All three are derived from raw values and units, which never change, so a second run gives the
+    same and completes one that was stopped.
+    """
+    summary = repair_units(store, settings)
+    persist_balance(store, models, model, settings=settings)
+    return summary

@@ -1,4 +1,4 @@
-"""Publishing the report as JSON records."""
+"""Publishing the report as JSON records, each dataset at a path that never changes."""
 
 from __future__ import annotations
 
@@ -12,16 +12,15 @@ from gasledger.operators import drilldown, report
 from gasledger.operators.merges import days_of
 from gasledger.operators.revisions import current_figures
 from gasledger.operators.skew import join_daily
+from gasledger.settings import Settings
 from gasledger.sources.exports import publish, write_json
 from gasledger.store import Store, specs
 from gasledger.workspace import cached, side_by_side
 
-MAX_NESTED_SITES = 100_000
-
 
 @dataclass(frozen=True)
 class PublishedReport:
-    """The published datasets as read back. ``sites`` exists only if they are not nested."""
+    """The published datasets as read back. ``sites`` exists only if they were asked for flat."""
 
     days: DataFrame
     index: DataFrame
@@ -42,15 +41,16 @@ def publish_report(
     *,
     log: DataFrame | None = None,
     catalogue: DataFrame | None = None,
-    nest_sites: bool | None = None,
+    flat_sites: bool = False,
     last_days: int | None = None,
+    settings: Settings = Settings(),
 ) -> PublishedReport:
     """Write one record per day of the persisted balance to ``days``, and one to ``index``.
 
-    The log and catalogue are the store's own unless given. A day's record nests its sites while
-    there are few enough for one record; beyond that they go, ranked, to a flat ``sites`` dataset.
-    ``nest_sites`` forces either layout. ``last_days`` reports on that many of the latest days
-    instead of all, and reads only their part of the store's log.
+    The log and catalogue are the store's own unless given. A day's record nests all its sites.
+    Where they are too many for one record, ask for ``flat_sites``: they then go, ranked, to a
+    ``sites`` dataset instead. ``last_days`` reports on that many of the latest days instead of
+    all, and reads only their part of the store's log.
     """
     balances, days = store.table(specs.DAILY_BALANCE), None
     if last_days is not None:
@@ -61,24 +61,22 @@ def publish_report(
         catalogue = store.table(specs.CATALOGUE).read()
     balance = balances.read(days)
     breakdown = store.table(specs.COMPONENT_BREAKDOWN).read(days)
-    shown = drilldown.drilldown_items(site_lists, catalogue)
-    if nest_sites is None:
-        nest_sites = shown.count() <= MAX_NESTED_SITES
+    items = drilldown.drilldown_items(site_lists, catalogue), report.entry_sites(site_lists)
 
     def publish_records(name: str, records: DataFrame) -> DataFrame:
         path = publish(records, Folder(store.spark, output) / name, write_json)
         return store.spark.read.schema(records.schema).json(path)
 
-    figures = current_figures(log, shown, report.entry_sites(site_lists))
+    figures = current_figures(log, *items, gwh_per_mcm=settings.gwh_per_mcm)
     with cached(figures.select("gas_day", "pubob_id", "value_mcm")) as current:
         split = report.split_entry_total(breakdown, current, site_lists)
         datasets = {"days": report.day_records(balance, split)}
-        if nest_sites:
-            sites = drilldown.site_volumes(current, site_lists, catalogue)
-            datasets["days"] = report.with_nested_sites(datasets["days"], sites)
-        else:
+        if flat_sites:
             sites = drilldown.ranked_drilldown(current, site_lists, catalogue)
             datasets["sites"] = join_daily(sites, balance, "left_semi")
+        else:
+            sites = drilldown.site_volumes(current, site_lists, catalogue)
+            datasets["days"] = report.with_nested_sites(datasets["days"], sites)
         datasets["index"] = report.report_index(balance)
         read_back = side_by_side(*(partial(publish_records, *entry) for entry in datasets.items()))
     return PublishedReport(**dict(zip(datasets, read_back)))

@@ -12,11 +12,11 @@ from gasledger.functions.columns import exprs
 from gasledger.functions.days import Days
 from gasledger.operators.catalogue import active_items
 from gasledger.operators.generation import READING_KEY, first_deliveries, gas_fired
-from gasledger.operators.log_quality import missing_day_runs
-from gasledger.operators.merges import days_of, unseen_rows
+from gasledger.operators.merges import unseen_rows
 from gasledger.operators.revisions import with_mcm
+from gasledger.settings import Settings
 from gasledger.sources import gas_feed, generation_feed
-from gasledger.sources.fetching import Source, gas_requests_for
+from gasledger.sources.fetching import Source, ready_to_send
 from gasledger.sources.responses import ARRIVAL, LOADED, has_failed, record_count
 from gasledger.store import Store, TableSpec, WriteSummary, specs
 from gasledger.workspace import cached, checkpointed, side_by_side, written
@@ -28,7 +28,8 @@ COUNTS = ("written", "already_known", "failed_responses")
 
 def land_answers(store: Store, source: Source, requests: DataFrame) -> WriteSummary:
     """Send the requests once and keep the raw answers, failures included."""
-    return store.table(specs.LANDED_RESPONSES).write(written(source.answer(requests)))
+    answers = written(source.answer(ready_to_send(requests)))
+    return store.table(specs.LANDED_RESPONSES).write(answers)
 
 
 def landed_answers(store: Store, feed: str, last_days: Days | None = None) -> DataFrame:
@@ -56,9 +57,10 @@ def _store_generation(store: Store, parsed: DataFrame) -> WriteSummary:
     return store.table(specs.GENERATION).write(readings, ARRIVAL, F.col("fetched_at"))
 
 
-def _store_gas(store: Store, parsed: DataFrame, log: TableSpec) -> WriteSummary:
+def _store_gas(store: Store, parsed: DataFrame, settings: Settings) -> WriteSummary:
     set_aside_failures(store, parsed, specs.FAILED_GAS_RESPONSES)
-    return store.table(log).write(with_mcm(gas_feed.revisions(parsed)), ARRIVAL)
+    revisions = with_mcm(gas_feed.revisions(parsed), settings.gwh_per_mcm)
+    return store.table(specs.GAS_LOG).write(revisions, ARRIVAL)
 
 
 def refresh_generation(store: Store, responses: DataFrame) -> WriteSummary:
@@ -68,42 +70,34 @@ def refresh_generation(store: Store, responses: DataFrame) -> WriteSummary:
 
 
 def refresh_gas_log(
-    store: Store, responses: DataFrame, catalogue: DataFrame, log: TableSpec = specs.GAS_LOG
+    store: Store, responses: DataFrame, catalogue: DataFrame, settings: Settings = Settings()
 ) -> WriteSummary:
     """Append the unseen revisions in the landed responses of active items."""
     with held_for_reuse(gas_feed.parse_responses(responses, catalogue)) as parsed:
-        return _store_gas(store, parsed, log)
-
-
-def backfill(store: Store, source: Source) -> WriteSummary:
-    """Request the days that the log lacks for each active daily item, and append the answers."""
-    catalogue = store.table(specs.CATALOGUE).read()
-    gaps = checkpointed(missing_day_runs(store.table(specs.GAS_LOG).stored(), catalogue))
-    land_answers(store, source, gas_requests_for(gaps))
-    return refresh_gas_log(store, landed_answers(store, "gas", days_of(gaps, "date_to")), catalogue)
+        return _store_gas(store, parsed, settings)
 
 
 def _refresh_and_count_generation(store: Store, responses: DataFrame) -> DataFrame:
     before = store.table(specs.GENERATION).stored()
     with held_for_reuse(generation_feed.parse_responses(responses)) as parsed:
-        summary = _store_generation(store, parsed)
         # A key is new only in the first response that has it, as if each were written in turn.
         debuts = first_deliveries(gas_fired(generation_feed.readings(parsed)), "response_id")
         counted = unseen_rows(debuts, before, READING_KEY).selectExpr("count", "false AS failed")
-        return checkpointed(
+        counts = checkpointed(
             counted.union(parsed.select(F.lit(0), has_failed())).selectExpr(
                 "'generation' AS scope",
                 "coalesce(sum(count), 0) AS written",
-                f"{summary.written + summary.updated} - coalesce(sum(count), 0) AS already_known",
                 "count_if(failed) AS failed_responses",
             )
         )
+        summary = _store_generation(store, parsed)
+    return counts.withColumn("already_known", summary.written + summary.updated - F.col("written"))
 
 
-def _refresh_and_count_gas(store: Store, responses: DataFrame) -> DataFrame:
+def _refresh_and_count_gas(store: Store, responses: DataFrame, settings: Settings) -> DataFrame:
     catalogue = store.table(specs.CATALOGUE).read()
     with held_for_reuse(gas_feed.parse_responses(responses, catalogue)) as parsed:
-        added = _store_gas(store, parsed, specs.GAS_LOG).rows.groupBy("pubob_id").count()
+        added = _store_gas(store, parsed, settings).rows.groupBy("pubob_id").count()
         received = parsed.groupBy("pubob_id").agg(
             F.sum(record_count()).alias("records"),
             F.count_if(has_failed()).alias("failed_responses"),
@@ -128,7 +122,12 @@ def _refresh_and_count_gas(store: Store, responses: DataFrame) -> DataFrame:
         )
 
 
-def refresh(store: Store, gas_responses: DataFrame, generation_responses: DataFrame) -> DataFrame:
+def refresh(
+    store: Store,
+    gas_responses: DataFrame,
+    generation_responses: DataFrame,
+    settings: Settings = Settings(),
+) -> DataFrame:
     """Load both feeds and report what this run wrote.
 
     The report has one row per active item, their sum (``gas_total``), and one for ``generation``.
@@ -136,7 +135,7 @@ def refresh(store: Store, gas_responses: DataFrame, generation_responses: DataFr
     store.create_tables()
     generation, items = side_by_side(
         lambda: _refresh_and_count_generation(store, generation_responses),
-        lambda: _refresh_and_count_gas(store, gas_responses),
+        lambda: _refresh_and_count_gas(store, gas_responses, settings),
     )
     sums = (f"coalesce(sum({name}), 0) AS {name}" for name in COUNTS)
     totals = items.agg(*exprs("'gas_total' AS scope", *sums)).unionByName(generation)

@@ -6,11 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gasledger.jobs.persist import catch_up_balance, export_balance
+from gasledger.jobs.persist import catch_up_balance
 from gasledger.jobs.publish import publish_report
 from gasledger.jobs.refresh import refresh_gas_log, refresh_generation
+from gasledger.jobs.snapshots import BALANCE_TABLES, publish_snapshot
 from gasledger.operators.models import DEFAULT_MODEL
 from gasledger.operators.report import headline_figures
+from gasledger.settings import Settings
 from gasledger.store import Store, specs
 from gasledger.workspace import side_by_side
 
@@ -25,24 +27,33 @@ def feeds_to_report(
     site_lists: DataFrame,
     model: str = DEFAULT_MODEL,
     report_days: int | None = None,
+    flat_sites: bool = False,
     now: datetime | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Refresh both feeds, persist the balance, publish the report, and return its headlines.
 
     The stages hand over through stored tables only, and none changes anything when repeated, so
     the way to resume after a stop is to run it again. With ``report_days``, which limits the
-    report to the latest days, no run after the first reads the whole log.
+    report to the latest days, later runs read only the day column of the rest of the log.
     """
     store.create_tables()
     catalogue = store.table(specs.CATALOGUE).read()
     side_by_side(
         lambda: refresh_generation(store, generation_responses),
-        lambda: refresh_gas_log(store, gas_responses, catalogue),
+        lambda: refresh_gas_log(store, gas_responses, catalogue, settings),
     )
-    catch_up_balance(store, models, model, now)
+    catch_up_balance(store, models, model, now, settings)
     _, report = side_by_side(
-        lambda: export_balance(store),
-        lambda: publish_report(store, output, site_lists, last_days=report_days),
+        lambda: publish_snapshot(store, tables=BALANCE_TABLES),
+        lambda: publish_report(
+            store,
+            output,
+            site_lists,
+            flat_sites=flat_sites,
+            last_days=report_days,
+            settings=settings,
+        ),
     )
     headlines = headline_figures(store.table(specs.DAILY_BALANCE).read())
     return headlines.join(report.site_counts(), "gas_day", "left").fillna(0, ["drilldown_sites"])

@@ -9,14 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gasledger.functions.columns import join_null_safe
+from gasledger.functions.columns import exprs, join_null_safe
 
 STAMPS = ("ingested_at", "updated_at")
 
+_GROWING = ("bigint", "timestamp_ntz")
+
 
 def conform(rows: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Exactly the declared columns, typed and in order, then ``keep``. Absent ones are null."""
@@ -38,6 +41,28 @@ def days_of(rows: DataFrame, name: str = "gas_day") -> list[date | None]:
     return [day for (day,) in rows.select(name).distinct().collect()]
 
 
+class Extent(NamedTuple):
+    """A batch's size, its days, and a filter that Parquet can test and all its keys pass."""
+
+    rows: int
+    days: list[date | None] | None
+    covers: Column
+
+
+def extent(batch: DataFrame, key: Sequence[str], day: str | None) -> Extent:
+    """Look a batch over once. Ids and times mostly grow, so their least spares most stored rows."""
+    kinds = {name: kind for name, kind in batch.dtypes if name in key and kind in _GROWING}
+    lowest = (f"min(struct(`{name}`)).`{name}`" for name in kinds)
+    found = batch.groupBy(day or F.lit(None)).agg(F.count("*"), *exprs(*lowest)).collect()
+    covers = F.lit(bool(found))
+    for at, (name, kind) in enumerate(kinds.items(), 2):
+        least = [row[at] for row in found]
+        if least and None not in least:
+            covers &= F.col(name) >= F.lit(str(min(least))).cast(kind)
+    days = [row[0] for row in found] if day else None
+    return Extent(sum(row[1] for row in found), days, covers)
+
+
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str, also: Mapping[str, Column]
 ) -> DataFrame:

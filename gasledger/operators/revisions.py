@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gasledger.functions.days import day_end, day_start, utc_date
 from gasledger.functions.numbers import finite
-from gasledger.functions.units import value_to_mcm
+from gasledger.functions.units import GWH_PER_MCM, value_to_mcm
 from gasledger.operators.merges import keep_first, keep_last
 from gasledger.operators.sequences import flag_last
 from gasledger.operators.skew import summarise_listed
@@ -48,14 +48,17 @@ def summarise_items(
     return summarise_listed(dated(log), items, "pubob_id", summarise)
 
 
-def current_figures(log: DataFrame, *item_lists: DataFrame) -> DataFrame:
+def current_figures(
+    log: DataFrame, *item_lists: DataFrame, gwh_per_mcm: float = GWH_PER_MCM
+) -> DataFrame:
     """Each figure's current row, with ``value_mcm`` converted from that row's own unit.
 
     Naming the items of interest drops the other rows before the shuffle.
     """
     order = revision_order(log)
     newest = partial(keep_last, key=FIGURE, order=order)
-    return with_mcm(summarise_items(log.select(*FIGURE, *order, *VALUE), item_lists, newest))
+    figures = summarise_items(log.select(*FIGURE, *order, *VALUE), item_lists, newest)
+    return with_mcm(figures, gwh_per_mcm)
 
 
 def current_volumes(log: DataFrame, *item_lists: DataFrame) -> DataFrame:
@@ -86,9 +89,9 @@ def mark_latest(log: DataFrame) -> DataFrame:
     return flagged.withColumn("is_latest", F.expr("is_latest AND gas_day IS NOT NULL"))
 
 
-def with_mcm(log: DataFrame) -> DataFrame:
+def with_mcm(log: DataFrame, gwh_per_mcm: float = GWH_PER_MCM) -> DataFrame:
     """Set ``value_mcm`` on every row from its own raw value and unit."""
-    return log.withColumn("value_mcm", value_to_mcm())
+    return log.withColumn("value_mcm", value_to_mcm(gwh_per_mcm=gwh_per_mcm))
 
 
 def with_day_bounds(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +12,11 @@ from gasledger.workspace import estimated_bytes
 
 MAX_HOT_KEYS = 1000
 HOT_SPLITS = 512
-STREAM_SPLITS = 16
 USES_PER_SPLIT = 2000
 
 _KB = 2**10
 _MB = 2**20
 _FIELD_OVERHEAD_BYTES = 16
-_FILTER_WORD_BYTES = 16
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
@@ -65,17 +62,13 @@ def lookup(
 
     Details of a checked size are broadcast. Beyond that size one pass finds the hot keys. Their
     facts are salted over many tasks, by the columns ``salt_by`` or else by all, and only their
-    details are copied. A stream cannot be looked over in advance, so all its keys are salted a
-    little. ``how`` must be an inner join or a left join of any kind.
+    details are copied. ``how`` must be an inner join or a left join of any kind.
     """
     if fits_broadcast(details):
         return facts.join(F.broadcast(details), key, how)
 
-    if facts.isStreaming:
-        splits = F.lit(STREAM_SPLITS)
-    else:
-        hot = F.col(key).isin(facts.freqItems([key], 1 / MAX_HOT_KEYS).first()[0])
-        splits = F.when(hot, HOT_SPLITS).otherwise(1)
+    hot = F.col(key).isin(facts.freqItems([key], 1 / MAX_HOT_KEYS).first()[0])
+    splits = F.when(hot, HOT_SPLITS).otherwise(1)
     return _salted_join(facts, details, key, how, splits, salt_by or facts.columns)
 
 
@@ -99,23 +92,10 @@ def fan_out(figures: DataFrame, uses: DataFrame, key: str = "pubob_id") -> DataF
     return _salted_join(uses, figures, key, "inner", splits, uses.columns)
 
 
-def probably_listed(rows: DataFrame, listed: DataFrame, *key: str) -> DataFrame:
-    """All rows whose ``key`` is listed and a few others, found without shuffling the rows.
-
-    The list is folded into a blocked Bloom filter, in which each key sets three bits of one word.
-    It has as many words as fit the broadcast limit; a longer list only lets more other keys pass.
-    Rows that are few anyway are all kept.
-    """
-    size = _broadcast_limit(rows) // _FILTER_WORD_BYTES
-    if size < 1 or (not rows.isStreaming and _seems_small(rows)):
-        return rows
-    word = F.pmod(F.xxhash64(*key), F.lit(size))
-    places = (F.shiftright(F.hash(*key), at).bitwiseAND(63) for at in (0, 6, 12))
-    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    bits = reduce(lambda some, more: some.bitwiseOR(more), ones)
-    words = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseOR(F.col("_bits")) == F.col("_bits"))
-    return rows.join(F.broadcast(words), passes, "left_semi")
+def thinned(rows: DataFrame, listed: DataFrame, *key: str) -> DataFrame:
+    """At least the rows whose ``key`` is listed: just those if the list can be broadcast."""
+    listed = listed.select(*key) if _seems_small(listed) else listed.select(*key).distinct()
+    return rows.join(F.broadcast(listed), [*key], "left_semi") if fits_broadcast(listed) else rows
 
 
 def summarise_listed(
@@ -124,13 +104,13 @@ def summarise_listed(
     """Aggregate the rows whose ``key`` is listed. ``summarise`` must group by that key.
 
     The rows themselves are never shuffled for the join. A list of a checked size is broadcast; a
-    longer one thins the rows out at the scan, and is applied exactly once they are aggregated.
+    longer one is applied once they are aggregated.
     """
     listed = listed if _seems_small(listed) else listed.distinct()
     if fits_broadcast(listed):
         return summarise(rows.join(F.broadcast(listed), key, "left_semi"))
     # An inner join, because Spark would move a semi join back below the aggregate.
-    return summarise(probably_listed(rows, listed, key)).join(listed.distinct(), key)
+    return summarise(rows).join(listed.distinct(), key)
 
 
 def join_daily(rows: DataFrame, daily: DataFrame, how: str = "inner") -> DataFrame:
@@ -150,8 +130,6 @@ def join_summary(
 
 
 def _spread(rows: DataFrame, task_bytes: int, below_bytes: int) -> DataFrame:
-    if rows.isStreaming:
-        return rows
     size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // task_bytes)
     return rows.repartition(tasks) if tasks > 1 and size < below_bytes else rows

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +10,18 @@ from pyspark.sql import functions as F
 from gasledger.functions.days import among_days
 from gasledger.functions.numbers import rounded
 from gasledger.inputs import Inputs
-from gasledger.jobs import persist
+from gasledger.jobs import persist, snapshots
 from gasledger.jobs.imports import import_log
 from gasledger.operators import balance, models, trends, vintages
 from gasledger.operators.merges import STAMPS, days_of
 from gasledger.operators.models import DEFAULT_MODEL, select_models, valid_models
 from gasledger.operators.revisions import current_figures
 from gasledger.plans import new_store
-from gasledger.store import specs
-from gasledger.workspace import checkpointed, fresh_folder
-
-logger = logging.getLogger(__name__)
+from gasledger.store import Store, specs
+from gasledger.workspace import checkpointed
 
 LEGACY_MODEL = "legacy"
 BY_MODEL = ("model_name",)
-MAX_LOGGED_MODELS = 100
 
 
 def component_breakdown(
@@ -81,22 +77,16 @@ def component_delays(spark: SparkSession, data_dir: str, model: str = DEFAULT_MO
     return vintages.component_delays(inputs.log, select_models(inputs.models, model))
 
 
-def _report_rejected(rejected: DataFrame) -> None:
-    """Name the rejected models in the log or, if they are many, in a table."""
-    first = rejected.take(MAX_LOGGED_MODELS + 1)
-    if len(first) > MAX_LOGGED_MODELS:
-        path = fresh_folder(rejected.sparkSession, "rejected-models").path
-        rejected.write.parquet(path)
-        logger.warning("the models left out for an unknown mode are listed in %s", path)
-        return
-    for name, mode in first:
-        logger.warning("model %r is left out for its unknown mode %r", name, mode)
-
+def custom_model_balances(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """The daily balance of every valid model.
 
-def custom_model_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily balance of every valid model. Each rejected model is reported."""
+    The others are listed in the table ``rejected_models`` of the given store, or of a new one.
+    """
     inputs = Inputs(spark, data_dir)
-    _report_rejected(models.rejected_models(inputs.models))
+    store = Store(spark, store_dir) if store_dir else new_store(spark)
+    persist.set_aside_rejected_models(store, inputs.models)
     members = valid_models(inputs.models)
     breakdown = balance.component_breakdown(current_figures(inputs.log, members), members, BY_MODEL)
     rows = balance.daily_balance(breakdown, BY_MODEL)
@@ -140,7 +130,7 @@ def persist_balance(
     all_models, log = inputs.models, inputs.log
     persist.persist_balance(store, all_models, old, log=log, now=old_run)
     persist.persist_balance(store, all_models, new, log=log, now=new_run, since=switch_day)
-    persist.export_balance(store)
+    snapshots.publish_snapshot(store, tables=snapshots.BALANCE_TABLES)
     breakdown = store.table(specs.COMPONENT_BREAKDOWN).read().drop(*STAMPS)
     return breakdown.join(store.table(specs.DAILY_BALANCE).read(), "gas_day")
 

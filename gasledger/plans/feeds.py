@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from gasledger.inputs import Inputs
 from gasledger.jobs import imports, refresh
+from gasledger.jobs.backfill import backfill
 from gasledger.operators import generation, log_quality
-from gasledger.operators.merges import days_of
-from gasledger.operators.revisions import REVISION_KEY
+from gasledger.operators.merges import STAMPS, days_of
+from gasledger.operators.revisions import REVISION_KEY, VALUE, mark_latest
 from gasledger.plans import new_store
 from gasledger.sources import fetching, gas_feed, generation_feed
 from gasledger.sources.responses import ARRIVAL, records_of, verdicts
 from gasledger.store import TableSpec, specs
-from gasledger.workspace import checkpointed
+from gasledger.workspace import checkpointed, side_by_side
 
 RUN_DAY = date(2026, 4, 14)
 LIVE_FEEDS_SETTING = "spark.gasledger.liveFeeds"
@@ -39,6 +40,19 @@ def backfill_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_quality.missing_day_runs(inputs.log, inputs.catalogue)
 
 
+def backfill_gas_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revisions that a backfill adds to the stored log, answered from stored responses."""
+    inputs, store = Inputs(spark, data_dir), new_store(spark)
+    side_by_side(
+        lambda: store.table(specs.GAS_LOG).replace_all(inputs.log),
+        lambda: store.table(specs.CATALOGUE).replace_all(inputs.catalogue),
+    )
+    added = backfill(store, fetching.HistorySource(inputs.backfill_responses)).rows
+    return mark_latest(added).select(
+        *REVISION_KEY, *VALUE, "value_mcm", "quality_indicator", "is_latest", *STAMPS, "response_id"
+    )
+
+
 def lookback_miss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many revisions each look-back setting would miss."""
     inputs = Inputs(spark, data_dir)
@@ -50,15 +64,17 @@ def live_feed_fetch(
     data_dir: str,
     run_day: date | None = None,
     lookback_days: int = fetching.LOOKBACK_DAYS,
+    live: fetching.HttpSource = fetching.HttpSource(),
 ) -> DataFrame:
     """Send one refresh's requests to both feeds and return the raw answers as landed.
 
-    The public services are only called if ``spark.gasledger.liveFeeds`` is true. Otherwise the
-    same requests are answered from the responses in ``data_dir``; ``source`` says which it was.
+    They go to ``live``, which sets the addresses and the number of tasks, only if
+    ``spark.gasledger.liveFeeds`` is true. Otherwise the same requests are answered from the
+    responses in ``data_dir``; ``source`` says which it was.
     """
     inputs = Inputs(spark, data_dir)
     if spark.conf.get(LIVE_FEEDS_SETTING, "false").lower() == "true":
-        name, usual_day, source = "http", date.today(), fetching.HttpSource()
+        name, usual_day, source = "http", date.today(), live
     else:
         name, usual_day = "replay", RUN_DAY
         source = fetching.ReplaySource(inputs.gas_responses, inputs.generation_responses)

@@ -8,7 +8,7 @@ from gasledger.inputs import Inputs
 from gasledger.jobs import scheduled
 from gasledger.jobs.imports import import_history
 from gasledger.jobs.persist import persist_balance
-from gasledger.jobs.publish import publish_report
+from gasledger.jobs.publish import PublishedReport, publish_report
 from gasledger.operators import drilldown, report
 from gasledger.operators.balance import component_breakdown
 from gasledger.operators.models import DEFAULT_MODEL, select_models
@@ -69,19 +69,27 @@ def top_power_stations(
     return drilldown.top_power_stations(inputs.log, inputs.catalogue, top)
 
 
-def report_payload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Persist the balance, publish the report, and return its nested record for each day."""
-    inputs, store = Inputs(spark, data_dir), new_store(spark)
+def _published(inputs: Inputs, output: str | None, flat_sites: bool) -> PublishedReport:
+    store = new_store(inputs.spark)
     persist_balance(store, inputs.models, log=inputs.log)
-    published = publish_report(
+    return publish_report(
         store,
-        output or fresh_folder(spark, "report").path,
+        output or fresh_folder(inputs.spark, "report").path,
         inputs.site_lists,
         log=inputs.log,
         catalogue=inputs.catalogue,
-        nest_sites=True,
+        flat_sites=flat_sites,
     )
-    return published.days
+
+
+def report_payload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Persist the balance, publish the report, and return its nested record for each day."""
+    return _published(Inputs(spark, data_dir), output, flat_sites=False).days
+
+
+def report_sites(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the report with one ranked record per day and site, and return those records."""
+    return _published(Inputs(spark, data_dir), output, flat_sites=True).sites
 
 
 def feeds_to_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

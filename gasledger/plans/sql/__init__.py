@@ -10,17 +10,18 @@ import re
 from importlib.resources import files
 
 
-def _collect(name: str, found: dict[str, str]) -> dict[str, str]:
+def _collect(name: str, text: str | None, found: dict[str, str]) -> dict[str, str]:
     if name not in found:
-        text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+        text = text or files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
         for line in re.findall(r"^-- uses:(.*)$", text, re.MULTILINE):
             for used in re.findall(r"\w+", line):
-                _collect(used, found)
+                _collect(used, None, found)
         found[name] = text
     return found
 
 
-def statement(name: str) -> str:
-    """The named file as one statement, with everything it uses as common table expressions."""
-    tables = ",\n".join(f"{table} AS (\n{text})" for table, text in _collect(name, {}).items())
+def statement(name: str, text: str | None = None) -> str:
+    """The named file, or a text like one, with everything it uses as common table expressions."""
+    parts = _collect(name, text, {})
+    tables = ",\n".join(f"{table} AS (\n{part})" for table, part in parts.items())
     return f"WITH {tables}\nSELECT * FROM {name}"

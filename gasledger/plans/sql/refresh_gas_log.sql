@@ -1,10 +1,10 @@
--- uses: first_copies, stream_feed_ingest
+-- uses: first_copies, first_feed_revisions
 WITH offered AS (
     SELECT gas_day, pubob_id, applicable_at, generated_time, value_raw, unit_raw,
            mcm AS value_mcm, quality_indicator, ingested_at, updated_at, 1 AS turn
     FROM first_copies
     UNION ALL
-    SELECT * EXCLUDE (response_id), ingested_at, 2 FROM stream_feed_ingest
+    SELECT * EXCLUDE (response_id), ingested_at, 2 FROM first_feed_revisions
 ), kept AS (
     FROM offered
     QUALIFY turn = min(turn) OVER (PARTITION BY gas_day, pubob_id, applicable_at, generated_time)

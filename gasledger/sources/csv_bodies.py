@@ -42,8 +42,8 @@ def is_long() -> Column:
 
 
 def has_long_bodies(documents: DataFrame) -> bool:
-    """Whether any ``body`` is worth cutting up. Streams and small inputs are not looked over."""
-    if documents.isStreaming or estimated_bytes(documents) <= LONG_BODY_BYTES:
+    """Whether any ``body`` is worth cutting up. Small inputs are not looked over."""
+    if estimated_bytes(documents) <= LONG_BODY_BYTES:
         return False
     return not documents.where(is_long()).isEmpty()
 

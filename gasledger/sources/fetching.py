@@ -18,8 +18,10 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from gasledger.functions.columns import join_null_safe
 from gasledger.functions.days import utc_date
@@ -27,6 +29,7 @@ from gasledger.operators.catalogue import active_items
 from gasledger.operators.merges import keep_last
 
 LOOKBACK_DAYS = 3
+FETCH_TASKS = 4
 
 # The public endpoints, their query strings, and how many seconds each may take to answer.
 ENDPOINTS = {
@@ -39,6 +42,7 @@ TIME_LIMITS = {"generation": 30, "gas": 45}
 
 REQUEST_KEY = ("feed", "pubob_id", "date_to")
 _REQUEST = ("feed", "pubob_id", "date_from", "date_to")
+_COVERS_REQUEST = ("date_from AS covers_from", "date_to AS covers_to")
 _ANSWER = {
     "response_id": pa.int64(),
     "fetched_at": pa.timestamp("us", "UTC"),
@@ -88,12 +92,27 @@ def request_plan(
     return gas.unionByName(generation, allowMissingColumns=True)
 
 
+def ready_to_send(requests: DataFrame) -> DataFrame:
+    """The requests as every source takes them, with their ``query`` string and ``time_limit``."""
+    dates = F.url_encode("range_from"), F.url_encode("range_to")
+    gas = F.format_string(GAS_QUERY, *dates, "latest_flag", F.url_encode("pubob_id"))
+    is_gas = F.col("feed") == "gas"
+    return requests.select(
+        *_REQUEST,
+        F.when(is_gas, gas).otherwise(F.format_string(GENERATION_QUERY, *dates)).alias("query"),
+        F.when(is_gas, TIME_LIMITS["gas"]).otherwise(TIME_LIMITS["generation"]).alias("time_limit"),
+    )
+
+
 class Source(Protocol):
     """Anything that answers requests."""
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """One row per request: its feed, item and dates, ``attempts``, and the response's
-        ``response_id``, ``fetched_at``, ``http_status``, ``error_text`` and ``body``."""
+        """Each request that is ``ready_to_send``, with each of its responses or alone.
+
+        The added columns are ``attempts``, the days answered as ``covers_from`` and ``covers_to``,
+        and ``response_id``, ``fetched_at``, ``http_status``, ``error_text`` and ``body``.
+        """
 
 
 @dataclass(frozen=True)
@@ -113,8 +132,26 @@ class ReplaySource:
             )
             landed = landed.unionByName(polls, allowMissingColumns=True)
         last = keep_last(landed, REQUEST_KEY, ["response_id"], attempts=F.count("*"))
-        answered = join_null_safe(requests.select(*_REQUEST), last, REQUEST_KEY, "left")
-        return answered.fillna(0, ["attempts"])
+        answered = join_null_safe(requests, last, REQUEST_KEY, "left")
+        return answered.fillna(0, ["attempts"]).selectExpr("*", *_COVERS_REQUEST)
+
+
+@dataclass(frozen=True)
+class HistorySource:
+    """Answers a gas request with all stored responses of its item that cover any of its days."""
+
+    responses: DataFrame
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        stored = self.responses.selectExpr("pubob_id AS item", *_COVERS_REQUEST, *_ANSWER)
+        overlap = F.expr("item = pubob_id AND covers_from <= date_to AND date_from <= covers_to")
+        return requests.join(stored, overlap, "left").selectExpr(
+            *requests.columns,
+            *_ANSWER,
+            "bigint(response_id IS NOT NULL) AS attempts",
+            "greatest(covers_from, date_from) AS covers_from",
+            "least(covers_to, date_to) AS covers_to",
+        )
 
 
 def http_get(url: str, time_limit: float) -> Reply:
@@ -136,25 +173,17 @@ class HttpSource:
     """
 
     endpoints: Mapping[str, str] = field(default_factory=ENDPOINTS.copy)
-    tasks: int = 4
+    tasks: int = FETCH_TASKS
     threads: int = 4
     get: Callable[[str, float], Reply] = http_get
 
-    def _url(self) -> Column:
-        dates = F.url_encode("range_from"), F.url_encode("range_to")
-        gas = F.format_string(GAS_QUERY, *dates, "latest_flag", F.url_encode("pubob_id"))
-        generation = F.format_string(GENERATION_QUERY, *dates)
-        return F.when(
-            F.col("feed") == "gas", F.concat(F.lit(f"{self.endpoints['gas']}?"), gas)
-        ).otherwise(F.concat(F.lit(f"{self.endpoints['generation']}?"), generation))
-
     def answer(self, requests: DataFrame) -> DataFrame:
-        get, tasks, threads = self.get, self.tasks, self.threads
+        endpoints, get, tasks, threads = self.endpoints, self.get, self.tasks, self.threads
         # Ids count up from the run's start in microseconds, so those of a later run are greater.
         first_id = time.time_ns() // 1000
 
         def ask(request: dict) -> tuple:
-            reply = get(request["url"], TIME_LIMITS[request["feed"]])
+            reply = get(f"{endpoints[request['feed']]}?{request['query']}", request["time_limit"])
             return (time.time_ns() // 1000, *reply)
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,12 +200,6 @@ class HttpSource:
                             sent = sent.append_column(name, pa.array(values, kind))
                         yield sent
 
-        schema = """feed STRING, pubob_id STRING, date_from DATE, date_to DATE, url STRING,
-                    response_id BIGINT, fetched_at TIMESTAMP, http_status INT,
-                    error_text STRING, body STRING"""
-        return (
-            requests.select(*_REQUEST, self._url().alias("url"))
-            .repartition(tasks)
-            .mapInArrow(fetch, schema)
-            .selectExpr(*_REQUEST, *_ANSWER, "1L AS attempts")
-        )
+        schema = StructType([*requests.schema, *from_arrow_schema(pa.schema(_ANSWER))])
+        answers = requests.repartition(tasks).mapInArrow(fetch, schema)
+        return answers.selectExpr("*", "1L AS attempts", *_COVERS_REQUEST)

@@ -10,9 +10,9 @@ from gasledger.functions.days import among_days
 from gasledger.functions.numbers import finite
 from gasledger.functions.parsing import parse_day_first, parse_number
 from gasledger.operators.catalogue import active_items
-from gasledger.operators.merges import days_of, keep_first, stamp
+from gasledger.operators.merges import extent, keep_first, stamp
 from gasledger.operators.revisions import REVISION_KEY
-from gasledger.operators.skew import lookup, probably_listed, spread
+from gasledger.operators.skew import lookup, spread
 from gasledger.sources.csv_bodies import (
     has_long_bodies,
     in_pieces,
@@ -113,9 +113,9 @@ def parse_responses(responses: DataFrame, catalogue: DataFrame | None = None) ->
     return short.unionByName(_parse_long(chosen.where(is_long())))
 
 
-def revisions(parsed: DataFrame) -> DataFrame:
+def revisions(parsed: DataFrame, *carried: str) -> DataFrame:
     """The records of parsed responses of active items, stamped with the time of their fetch."""
-    records = records_of(parsed, "pubob_id", "unit_raw", "fetched_at")
+    records = records_of(parsed, "pubob_id", "unit_raw", "fetched_at", *carried)
     return stamp(records, F.col("fetched_at")).drop("fetched_at")
 
 
@@ -125,9 +125,9 @@ def dry_run(records: DataFrame, log: DataFrame) -> DataFrame:
     A revision is held by its first row in the log or, failing that, by its first record.
     """
     records = written(records.select(*REVISION_KEY, "value_raw", *ARRIVAL))
-    touched = log.where(among_days("gas_day", days_of(records)))
+    incoming = extent(records, REVISION_KEY, "gas_day")
+    touched = log.where(among_days("gas_day", incoming.days) & incoming.covers)
     stored = touched.select(*REVISION_KEY, "value_raw", "row_id")
-    stored = probably_listed(stored, records, *REVISION_KEY)
     claims = stored.unionByName(records, allowMissingColumns=True)
     holders = keep_first(claims, REVISION_KEY, [*ARRIVAL, "row_id"]).selectExpr(
         *REVISION_KEY,

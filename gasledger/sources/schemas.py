@@ -30,3 +30,4 @@ SCHEMAS = {
     "site_lists": "list_name STRING, pubob_id STRING, site_label STRING, in_drilldown BOOLEAN",
     "series_links": "pubob_id STRING, link_kind STRING, linked_id STRING",
 }
+SCHEMAS["backfill_responses"] = SCHEMAS["gas_responses"]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -25,8 +25,10 @@ class TableSpec:
         key: The columns that identify a row. Nulls in them are equal.
         mode: ``append`` keeps the first row of a key for good; ``upsert`` replaces it.
         day: A date column of the key. Writes read and rewrite only the periods they touch.
-        period: The longest span of one folder, ``day`` or ``month``. Months only spare small
-            writes many tiny files; a large write gets a folder per day either way.
+        period: The span of one partition, ``day`` or ``month``. Large tables whose days get
+            replaced need days. Months spare the others many small files.
+        provenance: Stored columns that tell where a row came from, null if it came another way.
+            They are not among those that are read and published.
         version: For upserts, columns whose greatest value wins whenever it arrives.
         computed: Declared columns that are not stored.
         compute: Adds those columns to the stored rows on reading.
@@ -38,6 +40,7 @@ class TableSpec:
     mode: str
     day: str | None = None
     period: str | None = None
+    provenance: Mapping[str, str] = field(default_factory=dict)
     version: tuple[str, ...] = ()
     computed: tuple[str, ...] = ()
     compute: Callable[[DataFrame], DataFrame] | None = None
@@ -58,11 +61,8 @@ class TableSpec:
 
     @property
     def stored_columns(self) -> dict[str, str]:
-        return {name: kind for name, kind in self.all_columns.items() if name not in self.computed}
-
-    def with_columns(self, **columns: str) -> TableSpec:
-        """The same table with further columns, which are null on rows stored without them."""
-        return replace(self, columns={**self.columns, **columns})
+        columns = {**self.all_columns, **self.provenance}
+        return {name: kind for name, kind in columns.items() if name not in self.computed}
 
 
 def schema_of(columns: Mapping[str, str]) -> str:
@@ -101,6 +101,7 @@ GENERATION = TableSpec(
     mode=UPSERT,
     day="settlement_date",
     period="month",
+    provenance={"reading_id": "BIGINT"},
 )
 
 # The newest revision is found on reading. A stored flag would make every late revision rewrite
@@ -124,6 +125,7 @@ GAS_LOG = TableSpec(
     mode=APPEND,
     day="gas_day",
     period="month",
+    provenance={"row_id": "BIGINT", "response_id": "BIGINT", "file_id": "BIGINT"},
     computed=("is_latest", "gas_day_start_utc", "gas_day_end_utc"),
     compute=lambda rows: with_day_bounds(mark_latest(rows)),
 )
@@ -162,6 +164,27 @@ MODEL_BREAKDOWNS = TableSpec(
     period="day",
 )
 
+# What each day of the stored breakdown was computed from, and whether that gave it any rows.
+BALANCED_DAYS = TableSpec(
+    "balanced_days",
+    {
+        "gas_day": "DATE",
+        "log_rows": "BIGINT",
+        "basis": "STRING",
+        "digest": "BIGINT",
+        "produced": "BOOLEAN",
+    },
+    key=("gas_day",),
+    mode=UPSERT,
+)
+
+REJECTED_MODELS = TableSpec(
+    "rejected_models",
+    {"model_name": "STRING", "agg_mode": "STRING"},
+    key=("model_name", "agg_mode"),
+    mode=UPSERT,
+)
+
 LANDED_RESPONSES = TableSpec(
     "landed_responses",
     {
@@ -169,6 +192,10 @@ LANDED_RESPONSES = TableSpec(
         "pubob_id": "STRING",
         "date_from": "DATE",
         "date_to": "DATE",
+        "query": "STRING",
+        "time_limit": "INT",
+        "covers_from": "DATE",
+        "covers_to": "DATE",
         "attempts": "BIGINT",
         "response_id": "BIGINT",
         "fetched_at": "TIMESTAMP",
@@ -176,7 +203,7 @@ LANDED_RESPONSES = TableSpec(
         "error_text": "STRING",
         "body": "STRING",
     },
-    key=("date_to", "feed", "pubob_id", "response_id"),
+    key=("date_to", "date_from", "feed", "pubob_id", "response_id"),
     mode=APPEND,
     day="date_to",
     period="month",

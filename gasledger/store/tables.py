@@ -1,35 +1,32 @@
-"""Reading, appending, upserting and replacing the rows of declared tables."""
+"""Reading, appending, upserting and replacing the rows of declared tables.
+
+A table is an ordinary folder of Parquet files, partitioned by ``stored_period`` if it declares a
+period, which any Parquet reader can open.
+"""
 
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gasledger import staging
 from gasledger.folders import Folder
 from gasledger.functions.days import Days, among_days
 from gasledger.operators import merges
-from gasledger.operators.skew import probably_listed
+from gasledger.staging import Change
 from gasledger.store.specs import APPEND, CORE_TABLES, TableSpec, schema_of
-from gasledger.store.versions import Version, add_version, current_version, read_version
-from gasledger.workspace import estimated_bytes
 
 logger = logging.getLogger(__name__)
 
-DAY_FOLDERS_FROM_BYTES = 8 * 2**30
-SMALL_WRITE_TASKS = 64
-
 _REPLACE = "replace"
 _PERIOD = "stored_period"
-_MONTH_LETTERS = len("yyyy-MM")
-_WHOLE_TABLE = "all"
+_PERIOD_LETTERS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 _UNDATED = "undated"
 
 
@@ -49,52 +46,32 @@ class WriteSummary:
         return self.read_back()
 
 
-class BatchId(NamedTuple):
-    """Names one batch of a stream. A stream numbers its batches in ascending order."""
-
-    stream: str
-    number: int
-
-
 class Table:
-    """A declared table as it stood when it was opened or last written through this object.
+    """A declared table, for one job at a time.
 
-    Every write is all or nothing, and a DataFrame that was read before it stays valid after it.
-    A table takes one writer at a time.
+    Every write is all or nothing: opening a table completes one that was stopped while its files
+    were being moved in. A DataFrame stays valid through appends, but must be read anew after any
+    other write.
     """
 
     def __init__(self, folder: Folder, spec: TableSpec) -> None:
         self.folder = folder
         self.spec = spec
-        self._version = current_version(folder)
-        declared, held = spec.stored_columns, self._version.columns
-        for name, kind in declared.items():
-            if held.get(name, kind).upper() != kind.upper():
-                raise ValueError(f"{spec.name}.{name} is stored as {held[name]}, not {kind}")
-            if held and name in spec.key and name not in held:
-                raise ValueError(f"{spec.name} is stored without its key column {name}")
-        self._columns = {**declared, **held}
-
-    @property
-    def version(self) -> int:
-        """A number that every write raises; 0 while the table is absent."""
-        return self._version.number
+        staging.finish(folder)
 
     def exists(self) -> bool:
-        return self.version > 0
+        return self.folder.exists()
 
     def create(self) -> bool:
         """Create the table empty if it is absent, and say whether it was."""
         absent = not self.exists()
-        if absent:
-            self._advance({})
+        self.folder.create()
         return absent
 
     def stored(self, days: Days | None = None) -> DataFrame:
         """The rows as they lie on disk, of all days or of the given ones."""
-        if days is None:
-            return self._of_periods(self._version.folders)
-        return self._of_periods(self._periods(days)).where(among_days(self.spec.day, days))
+        rows = self._scan(self._paths(days))
+        return rows if days is None else rows.where(among_days(self.spec.day, days))
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows with their declared columns, the computed ones included."""
@@ -103,11 +80,6 @@ class Table:
             rows = self.spec.compute(rows)
         return rows.select(*self.spec.all_columns)
 
-    def written_since(self, version: int) -> DataFrame:
-        """The stored rows that were written, or rewritten, after an earlier ``version``."""
-        earlier = read_version(self.folder, version).all_folders()
-        return self._scan(sorted(self._version.all_folders() - earlier))
-
     def keys(self) -> DataFrame:
         """The distinct natural keys; none if the table is absent."""
         return self.stored().select(*self.spec.key).distinct()
@@ -123,21 +95,13 @@ class Table:
         ``arrival`` names the columns that order the batch's rows. Lineage times are ``now`` if
         given, else the batch's own if it has them, else the present.
         """
+        self._check_declaration()
         batch = self._prepared(batch, now, arrival)
         merge = self._append if self.spec.mode == APPEND else self._upsert
         summary = merge(batch, arrival)
         logger.info("%s: %s", self.spec.name, summary)
         return summary
 
-    def append_once(self, rows: DataFrame, batch: BatchId) -> None:
-        """Append a stream's batch as it is, unless that batch is already stored.
-
-        No keys are compared, so for rows that are unique anyway this is the cheap way to make a
-        retry harmless.
-        """
-        if batch.number > self._version.batches.get(batch.stream, -1):
-            self._save(APPEND, self._prepared(rows, None), batch=batch)
-
     def replace_days(
         self, fresh: DataFrame, days: Days | None = None, now: datetime | None = None
     ) -> WriteSummary:
@@ -148,69 +112,64 @@ class Table:
         day = self.spec.day
         if day is None:
             raise ValueError(f"{self.spec.name} has no day column")
-        fresh = self._prepared(fresh, now)
+        rows = self._prepared(fresh, now).withColumn("_fresh", F.lit(True))
         if days is not None:
-            fresh = fresh.where(among_days(day, days))
+            rows = rows.where(among_days(day, days))
         else:
-            days = merges.days_of(fresh, day) if self._version.folders else []
+            days = merges.days_of(rows, day) if self._paths() else []
 
-        periods = self._periods(days)
-        rows = fresh.withColumn("_fresh", F.lit(True))
-        if periods - {str(one or _UNDATED) for one in days}:
-            others = self._of_periods(periods).where(~among_days(day, days).eqNullSafe(True))
+        if self.spec.period != "day":
+            others = self._scan(self._paths(days)).where(~among_days(day, days).eqNullSafe(True))
             rows = rows.unionByName(others, allowMissingColumns=True)
-        summary = self._save(_REPLACE, rows, periods, written=F.count("_fresh"))
+        summary = self._save(_REPLACE, rows, days, written=F.count("_fresh"))
         logger.info("%s: %s rows in replaced days", self.spec.name, summary.written)
         return summary
 
     def replace_all(self, rows: DataFrame, now: datetime | None = None) -> WriteSummary:
         """Make the rows, exactly as they are, the table's whole content."""
-        return self._save(_REPLACE, self._prepared(rows, now), self._version.folders)
+        return self._save(_REPLACE, self._prepared(rows, now))
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> WriteSummary:
-        """Pass every stored row through ``change``, file by file and without a shuffle."""
-        rows = self._prepared(change(self.stored()), None)
-        return self._save(_REPLACE, rows, self._version.folders, grouped=True)
+        """Pass every stored row through ``change``."""
+        self._check_declaration()
+        return self.replace_all(change(self.stored()))
 
     def merge_files(self) -> WriteSummary:
         """Rewrite the many small files of earlier writes into few of an even size."""
         by = [self.spec.day] if self.spec.day else []
         return self.rewrite(lambda rows: rows.hint("rebalance", *by))
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer reads, for a retention policy to expire.
-
-        Ask between writes: the folder of a write that is still under way is not read yet either.
-        """
-        live = self._version.all_folders()
-        data = self.folder / "data"
-        made = (name for write in data.names() for name in self._folders_of(write).values())
-        return [(data / name).path for name in made if name not in live]
-
     def _append(self, batch: DataFrame, arrival: Sequence[str]) -> WriteSummary:
         key, day = self.spec.key, self.spec.day
         firsts = merges.keep_first(batch, key, arrival, _copies=F.count("*"))
-        if not self._version.folders:
+        if not self._paths():
             return self._save(APPEND, firsts, duplicates_skipped=F.expr("sum(_copies - 1)"))
 
-        incoming = dict(batch.groupBy(day or F.lit(None)).count().collect())
-        held = probably_listed(self.stored(incoming if day else None), batch, *key)
+        incoming = merges.extent(batch, key, day)
+        held = self.stored(incoming.days).where(incoming.covers)
         summary = self._save(APPEND, merges.unseen_rows(firsts, held, key))
-        return replace(summary, duplicates_skipped=sum(incoming.values()) - summary.written)
+        return replace(summary, duplicates_skipped=incoming.rows - summary.written)
 
     def _upsert(self, batch: DataFrame, arrival: Sequence[str]) -> WriteSummary:
         spec = self.spec
-        periods = set(self._version.folders)
-        if periods and spec.period:
-            periods = self._periods(merges.days_of(batch, spec.day))
+        days = merges.days_of(batch, spec.day) if spec.period and self._paths() else None
         return self._save(
             spec.mode,
-            merges.upsert(self._of_periods(periods), batch, spec.key, arrival, spec.version),
-            periods,
+            merges.upsert(self._scan(self._paths(days)), batch, spec.key, arrival, spec.version),
+            days,
             written=F.expr("sum(IF(_known, 0, _incoming))"),
             updated=F.expr("sum(IF(_known, _incoming, 0))"),
         )
 
+    def _check_declaration(self) -> None:
+        """Refuse a write that would misread the stored keys or lose a stored column."""
+        for path in self._paths()[-1:]:
+            held = dict(self.folder.spark.read.parquet(path).dtypes)
+            for name, kind in held.items() - set(self._scan([]).dtypes):
+                raise ValueError(f"{self.spec.name}.{name} is stored as {kind.upper()}, undeclared")
+            for name in set(self.spec.key) - held.keys():
+                raise ValueError(f"{self.spec.name} is stored without its key column {name}")
+
     def _prepared(
         self, rows: DataFrame, now: datetime | Column | None, keep: Sequence[str] = ()
     ) -> DataFrame:
@@ -218,95 +177,60 @@ class Table:
             rows = merges.stamp(rows, now)
         elif not set(merges.STAMPS) <= set(rows.columns):
             rows = merges.stamp(rows, datetime.now(UTC))
-        return merges.conform(rows, self._columns, keep)
+        return merges.conform(rows, self.spec.stored_columns, keep)
 
-    def _periods(self, days: Days) -> set[str]:
-        """The stored periods that may hold any of the days."""
-        if self.spec.period is None:
-            return set(self._version.folders) if days else set()
-        names = {str(day or _UNDATED) for day in days}
-        names |= {day.isoformat()[:_MONTH_LETTERS] for day in days if day}
-        return names & self._version.folders.keys()
+    def _partitions(self, days: Days) -> set[str]:
+        letters = _PERIOD_LETTERS[self.spec.period]
+        return {f"{_PERIOD}={day.isoformat()[:letters] if day else _UNDATED}" for day in days}
 
-    def _laid_out(self, rows: DataFrame, grouped: bool) -> DataFrame:
-        """Name each row's folder: its month, or its day if the write is large enough to fill it.
+    def _paths(self, days: Days | None = None) -> list[str]:
+        """The existing folders that may hold rows of the days, or of any day."""
+        names = self.folder.names()
+        if self.spec.period is None:
+            return [self.folder.path] if names else []
+        wanted = set(names) if days is None else self._partitions(days)
+        return [(self.folder / name).path for name in names if name in wanted]
 
-        Day folders need a shuffle, which splits large days and merges small ones, unless the rows
-        come ``grouped`` by day. A small write only needs few enough tasks.
-        """
-        name = F.col(self.spec.day).cast("string")
-        if self.spec.period == "month" and estimated_bytes(rows) < DAY_FOLDERS_FROM_BYTES:
-            name = F.substring(name, 1, _MONTH_LETTERS)
-            rows = rows.coalesce(SMALL_WRITE_TASKS)
-        elif not grouped:
-            rows = rows.hint("rebalance", self.spec.day)
-        return rows.withColumn(_PERIOD, F.coalesce(name, F.lit(_UNDATED)))
-
-    def _of_periods(self, periods: Iterable[str]) -> DataFrame:
-        folders = self._version.folders
-        return self._scan([name for period in sorted(periods) for name in folders[period]])
-
-    def _scan(self, names: Iterable[str]) -> DataFrame:
-        spark = self.folder.spark
-        paths = [(self.folder / "data" / name).path for name in names]
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        spark, columns = self.folder.spark, self.spec.stored_columns
         if not paths:
-            return merges.conform(spark.range(0).select().where("false"), self._columns)
-        return spark.read.schema(schema_of(self._columns)).parquet(*paths)
-
-    def _folders_of(self, write: str) -> dict[str, str]:
-        """The folders that one write made, by period."""
-        if self.spec.period is None:
-            return {_WHOLE_TABLE: write}
-        names = (self.folder / "data" / write).names()
-        return {name.removeprefix(f"{_PERIOD}="): f"{write}/{name}" for name in names}
+            return merges.conform(spark.range(0).select().where("false"), columns)
+        return spark.read.schema(schema_of(columns)).parquet(*paths)
 
     def _write_files(
         self, rows: DataFrame, path: str, measures: dict[str, Column]
     ) -> dict[str, int]:
+        """Day partitions need a shuffle, which splits large days and merges small ones."""
+        day, period = self.spec.day, self.spec.period
+        rows = rows.hint("rebalance", day) if period == "day" else rows
         # Counting in the stage that writes makes each task count once even if a stage is retried.
         observation = Observation()
         rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-        if self.spec.period:
+        rows = rows.select(*self.spec.stored_columns)
+        if period:
+            name = F.substring(F.col(day).cast("string"), 1, _PERIOD_LETTERS[period])
+            rows = rows.withColumn(_PERIOD, F.coalesce(name, F.lit(_UNDATED)))
             # In day order, a reader of a few days can skip the rest of a month by its statistics.
-            ordered = rows.select(*self._columns, _PERIOD).sortWithinPartitions(
-                _PERIOD, self.spec.day
-            )
-            ordered.write.partitionBy(_PERIOD).parquet(path)
+            rows.sortWithinPartitions(_PERIOD, day).write.partitionBy(_PERIOD).parquet(path)
         else:
-            rows.select(*self._columns).write.parquet(path)
+            rows.write.parquet(path)
         return {name: count or 0 for name, count in observation.get.items()}
 
     def _save(
-        self,
-        mode: str,
-        rows: DataFrame,
-        replaced: Iterable[str] = (),
-        batch: BatchId | None = None,
-        grouped: bool = False,
-        **measures: Column,
+        self, mode: str, rows: DataFrame, days: Days | None = None, **measures: Column
     ) -> WriteSummary:
-        """Write the rows to a new folder that takes the place of the ``replaced`` periods.
+        """Add the rows, or put them in place of the partitions of ``days`` or of the whole table.
 
         ``measures`` are aggregates for the summary's counts; by default all rows count as written.
         """
-        write = uuid.uuid4().hex
-        path = (self.folder / "data" / write).path
-        rows = self._laid_out(rows, grouped) if self.spec.period else rows
-        measures = {"all_rows": F.count("*"), "written": F.count("*"), **measures}
-        counts = self._write_files(rows, path, measures)
-        added = self._folders_of(write) if counts.pop("all_rows") else {}
-
-        replaced = set(replaced)
-        folders = {at: names for at, names in self._version.folders.items() if at not in replaced}
-        folders |= {at: [*folders.get(at, []), name] for at, name in added.items()}
-        self._advance(folders, batch)
-        return WriteSummary(mode, **counts, read_back=partial(self._scan, added.values()))
-
-    def _advance(self, folders: dict[str, list[str]], batch: BatchId | None = None) -> None:
-        batches = self._version.batches | dict([batch] if batch else [])
-        version = Version(self._version.number + 1, self._columns, folders, batches)
-        add_version(self.folder, version)
-        self._version = version
+        in_parts = days is not None and self.spec.period is not None
+        replacing = Change.REPLACE_PARTS if in_parts else Change.REPLACE_ALL
+        with staging.staged(self.folder, Change.ADD if mode == APPEND else replacing) as draft:
+            counts = self._write_files(rows, draft.path, {"written": F.count("*"), **measures})
+            files = [(self.folder / name).path for name in draft.files()]
+            for name in self._partitions(days) if in_parts else ():
+                (draft / name).create()
+        return WriteSummary(mode, **counts, read_back=partial(self._scan, files))
 
 
 class Store:

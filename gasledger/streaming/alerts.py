@@ -5,14 +5,17 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gasledger.operators.history import ALERT_SHARE, revision_alerts
 from gasledger.operators.merges import days_of, keep_last
 from gasledger.operators.revisions import FIGURE, dated, revision_order, with_mcm
-from gasledger.operators.skew import probably_listed
-from gasledger.store import BatchId, Store, TableSpec, specs
+from gasledger.operators.skew import thinned
+from gasledger.settings import Settings
+from gasledger.store import Store, TableSpec, specs
 from gasledger.streaming.sinks import start
+from gasledger.workspace import checkpointed
 
 # Each batch's newest row per figure. The newest of a figure's rows here is its current one, so
 # the table only ever needs appending to.
@@ -30,6 +33,7 @@ WATCHED_FIGURES = TableSpec(
     mode=specs.APPEND,
     day="gas_day",
     period="month",
+    provenance={"batch": "STRING"},
 )
 
 REVISION_ALERTS = TableSpec(
@@ -49,21 +53,23 @@ REVISION_ALERTS = TableSpec(
 )
 
 
-def raise_alerts(store: Store, share: float, arrivals: DataFrame, batch: BatchId) -> None:
-    """Store the alerts of one batch, and then its figures.
-
-    In that order a retry never judges a batch against figures that the batch itself has moved.
-    """
+def raise_alerts(store: Store, share: float, arrivals: DataFrame, batch: str) -> None:
+    """Store one batch's alerts and figures. A retry overlooks the figures that it stored itself."""
     watched = store.table(WATCHED_FIGURES)
-    touched = watched.stored(days_of(arrivals)).select(*arrivals.columns)
-    held = probably_listed(touched, arrivals, *FIGURE)
-    store.table(REVISION_ALERTS).append_once(revision_alerts(arrivals, held, share), batch)
-    watched.append_once(keep_last(arrivals, FIGURE, revision_order(arrivals)), batch)
+    earlier = watched.stored(days_of(arrivals)).where(F.col("batch") != batch)
+    held = thinned(earlier.select(*arrivals.columns), arrivals, *FIGURE)
+    store.table(REVISION_ALERTS).write(checkpointed(revision_alerts(arrivals, held, share)))
+    newest = keep_last(arrivals, FIGURE, revision_order(arrivals))
+    watched.write(checkpointed(newest).withColumn("batch", F.lit(batch)))
 
 
 def watch_revisions(
-    revisions: DataFrame, store: Store, share: float = ALERT_SHARE, every: str | None = None
+    revisions: DataFrame,
+    store: Store,
+    share: float = ALERT_SHARE,
+    every: str | None = None,
+    settings: Settings = Settings(),
 ) -> StreamingQuery:
     """Store an alert whenever a revision moves a figure's current value by more than ``share``."""
-    arrivals = with_mcm(dated(revisions)).select(*WATCHED_FIGURES.columns)
+    arrivals = with_mcm(dated(revisions), settings.gwh_per_mcm).select(*WATCHED_FIGURES.columns)
     return start(arrivals, store, "watch_revisions", partial(raise_alerts, store, share), every)

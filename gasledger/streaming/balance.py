@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gasledger.jobs.persist import restate_balance
 from gasledger.operators.merges import days_of
-from gasledger.store import BatchId, Store, TableSpec, specs
+from gasledger.operators.skew import thinned
+from gasledger.settings import Settings
+from gasledger.store import Store, TableSpec, specs
 from gasledger.streaming.sinks import start
 from gasledger.workspace import side_by_side
 
@@ -32,16 +32,30 @@ RECEIVED_REVISIONS = TableSpec(
 )
 
 
-def apply_revisions(store: Store, members: DataFrame, rows: DataFrame, batch: BatchId) -> None:
-    """Store a batch and restate its days. A retry stores nothing twice but still restates them."""
+def apply_revisions(
+    store: Store, members: DataFrame, rows: DataFrame, settings: Settings = Settings()
+) -> None:
+    """Store a batch and restate the days on which it has members' revisions.
+
+    A retry stores nothing twice but still restates them.
+    """
     received = store.table(RECEIVED_REVISIONS)
-    days, _ = side_by_side(lambda: days_of(rows), lambda: received.append_once(rows, batch))
-    restate_balance(store, received, members, days)
+    days, _ = side_by_side(
+        lambda: days_of(thinned(rows, members, "pubob_id")), lambda: received.write(rows)
+    )
+    restate_balance(store, received, members, days, settings)
 
 
 def keep_balance(
-    revisions: DataFrame, store: Store, members: DataFrame, every: str | None = None
+    revisions: DataFrame,
+    store: Store,
+    members: DataFrame,
+    every: str | None = None,
+    settings: Settings = Settings(),
 ) -> StreamingQuery:
     """Keep the stored breakdown and balance of one model in step with a stream of revisions."""
-    needed = revisions.select(*RECEIVED_REVISIONS.columns)
-    return start(needed, store, "keep_balance", partial(apply_revisions, store, members), every)
+
+    def write(rows: DataFrame, _: str) -> None:
+        apply_revisions(store, members, rows, settings)
+
+    return start(revisions.select(*RECEIVED_REVISIONS.columns), store, "keep_balance", write, every)

@@ -2,82 +2,77 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gasledger.functions.columns import exprs
 from gasledger.functions.days import utc_date
+from gasledger.operators.merges import days_of
 from gasledger.operators.skew import lookup
 from gasledger.sources.gas_feed import parse_responses
 from gasledger.sources.responses import LOADED, NO_DATA, has_failed, verdicts
-from gasledger.store import BatchId, Store, TableSpec, specs
+from gasledger.store import Store, TableSpec, specs
 from gasledger.streaming.sinks import start
+from gasledger.workspace import checkpointed
+
+_GROUP = {"fetch_day": "DATE", "category": "STRING"}
+_COUNTS = ("responses", "loaded", "no_data", "failed", "records")
 
 FEED_HEALTH = TableSpec(
     "feed_health",
-    {
-        "fetch_day": "DATE",
-        "category": "STRING",
-        "responses": "BIGINT",
-        "loaded": "BIGINT",
-        "no_data": "BIGINT",
-        "failed": "BIGINT",
-        "records": "BIGINT",
-        "last_loaded_at": "TIMESTAMP",
-    },
-    key=("fetch_day", "category"),
+    {**_GROUP, **dict.fromkeys(_COUNTS, "BIGINT"), "last_loaded_at": "TIMESTAMP"},
+    key=(*_GROUP,),
     mode=specs.UPSERT,
 )
 
-# The state is one row per day and category, summed within each task before it is shuffled.
-STATE_PARTITIONS = 4
+# What each batch adds. A batch that is run again finds its own rows here and adds nothing.
+BATCH_HEALTH = TableSpec(
+    "batch_health",
+    {"batch": "STRING", **FEED_HEALTH.columns},
+    key=("batch", *_GROUP),
+    mode=specs.APPEND,
+    day="fetch_day",
+    period="month",
+)
+
+
+def _summed(counts: DataFrame, *by: str) -> DataFrame:
+    sums = (f"sum({name}) AS {name}" for name in _COUNTS)
+    return counts.groupBy(*by).agg(*exprs(*sums, "max(last_loaded_at) AS last_loaded_at"))
 
 
 def feed_health(responses: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Counts of loaded, empty and failed responses per day and category, streaming or not."""
+    """Counts of loaded, empty and failed responses per day and category."""
+    categories = catalogue.select("pubob_id", "category")
     judged = verdicts(parse_responses(responses)).select(
-        "response_id", "pubob_id", "fetched_at", "outcome", "records"
-    )
-    return (
-        lookup(judged, catalogue.select("pubob_id", "category"), "pubob_id", "left")
-        .groupBy(utc_date("fetched_at").alias("fetch_day"), "category")
-        .agg(
-            *exprs(
-                "count(*) AS responses",
-                f"count_if(outcome = '{LOADED}') AS loaded",
-                f"count_if(outcome = '{NO_DATA}') AS no_data",
-                "sum(records) AS records",
-                f"max(fetched_at) FILTER (WHERE outcome = '{LOADED}') AS last_loaded_at",
-            ),
-            F.count_if(has_failed()).alias("failed"),
-        )
+        "response_id",
+        "pubob_id",
+        utc_date("fetched_at").alias("fetch_day"),
+        *exprs(
+            "1 AS responses",
+            f"int(outcome = '{LOADED}') AS loaded",
+            f"int(outcome = '{NO_DATA}') AS no_data",
+            "records",
+            f"IF(outcome = '{LOADED}', fetched_at, NULL) AS last_loaded_at",
+        ),
+        has_failed().cast("int").alias("failed"),
     )
+    return _summed(lookup(judged, categories, "pubob_id", "left", ["response_id"]), *_GROUP)
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so the change need not outlast it."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(count))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+def count_batch(store: Store, catalogue: DataFrame, responses: DataFrame, batch: str) -> None:
+    """Store a batch's own counts, and then the new totals of its days."""
+    counts = checkpointed(feed_health(responses, catalogue))
+    batches = store.table(BATCH_HEALTH)
+    batches.write(counts.withColumn("batch", F.lit(batch)))
+    store.table(FEED_HEALTH).write(_summed(batches.stored(days_of(counts, "fetch_day")), *_GROUP))
 
 
 def watch_feed(
     responses: DataFrame, store: Store, catalogue: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the counts in a table. Batches carry totals, not increments, so a retry adds nothing."""
-
-    def write(changed: DataFrame, _: BatchId) -> None:
-        store.table(FEED_HEALTH).write(changed)
-
-    counts = feed_health(responses, catalogue)
-    with _state_partitions(responses.sparkSession, STATE_PARTITIONS):
-        return start(counts, store, "watch_feed", write, every, "update")
+    """Keep the counts in a table."""
+    return start(responses, store, "watch_feed", partial(count_batch, store, catalogue), every)

@@ -8,45 +8,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gasledger.jobs.imports import import_log
 from gasledger.jobs.refresh import refresh_gas_log
 from gasledger.operators.generation import gas_fired, with_gas_day
-from gasledger.operators.revisions import with_mcm
-from gasledger.store import BatchId, Store, WriteSummary, specs
+from gasledger.settings import Settings
+from gasledger.store import Store, WriteSummary, specs
 from gasledger.streaming.sinks import start
 
-# The store's own tables, with the id by which each stream knows where a row came from.
-LOG_WITH_ROW_IDS = specs.GAS_LOG.with_columns(row_id="BIGINT")
-LOG_WITH_RESPONSE_IDS = specs.GAS_LOG.with_columns(response_id="BIGINT")
-GENERATION_WITH_IDS = replace(
-    specs.GENERATION.with_columns(reading_id="BIGINT"), version=("reading_id",)
-)
+# The store's own table, in which the reading with the greatest id wins and not the last to come.
+GENERATION_BY_ID = replace(specs.GENERATION, version=("reading_id",))
 
 
 def append_revisions(
-    revisions: DataFrame, store: Store, every: str | None = None
+    revisions: DataFrame, store: Store, every: str | None = None, settings: Settings = Settings()
 ) -> StreamingQuery:
     """Store the first copy of each typed revision, however late a repeat comes."""
 
-    def write(batch: DataFrame, _: BatchId) -> None:
-        store.table(LOG_WITH_ROW_IDS).write(with_mcm(batch), ["row_id"])
+    def write(batch: DataFrame, _: str) -> None:
+        import_log(store, batch, settings)
 
     return start(revisions, store, "append_revisions", write, every)
 
 
 def ingest_responses(
-    responses: DataFrame, store: Store, catalogue: DataFrame, every: str | None = None
+    responses: DataFrame,
+    store: Store,
+    catalogue: DataFrame,
+    every: str | None = None,
+    settings: Settings = Settings(),
 ) -> StreamingQuery:
     """Run the gas refresh on responses as they land."""
 
-    def write(batch: DataFrame, _: BatchId) -> None:
-        refresh_gas_log(store, batch, catalogue, LOG_WITH_RESPONSE_IDS)
+    def write(batch: DataFrame, _: str) -> None:
+        refresh_gas_log(store, batch, catalogue, settings)
 
     return start(responses, store, "ingest_responses", write, every)
 
 
 def write_readings(store: Store, batch: DataFrame) -> WriteSummary:
     """Upsert readings so that the greatest ``reading_id`` wins, in whatever order they come."""
-    return store.table(GENERATION_WITH_IDS).write(with_gas_day(batch), now=F.col("fetched_at"))
+    return store.table(GENERATION_BY_ID).write(with_gas_day(batch), now=F.col("fetched_at"))
 
 
 def upsert_readings(readings: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

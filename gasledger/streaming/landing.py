@@ -15,10 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from gasledger.folders import Folder
 from gasledger.inputs import Inputs
 from gasledger.operators.models import DEFAULT_MODEL, select_models
+from gasledger.settings import Settings
 from gasledger.sources.schemas import SCHEMAS
 from gasledger.store import Store, specs
 from gasledger.streaming import alerts, balance, health, ingest, power
 
+MAX_BATCH_BYTES = 2**36
+
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -28,24 +31,32 @@ class StreamingJob:
     follows: tuple[str, ...]
     needs_catalogue: bool = False
     needs_model: bool = False
+    needs_settings: bool = True
 
 
 JOBS = {
     "ingest": StreamingJob(ingest.ingest_responses, ("gas_responses",), needs_catalogue=True),
     "append": StreamingJob(ingest.append_revisions, ("gas_revisions",)),
-    "generation": StreamingJob(ingest.upsert_readings, ("generation_readings",)),
+    "generation": StreamingJob(
+        ingest.upsert_readings, ("generation_readings",), needs_settings=False
+    ),
     "balance": StreamingJob(balance.keep_balance, ("gas_revisions",), needs_model=True),
     "alerts": StreamingJob(alerts.watch_revisions, ("gas_revisions",)),
-    "health": StreamingJob(health.watch_feed, ("gas_responses",), needs_catalogue=True),
+    "health": StreamingJob(
+        health.watch_feed, ("gas_responses",), needs_catalogue=True, needs_settings=False
+    ),
     "power": StreamingJob(
         power.join_gas_and_power, ("gas_revisions", "generation_readings"), needs_model=True
     ),
 }
 
 
-def landed_stream(landing: Folder, table: str) -> DataFrame:
-    """One input table as a stream with its declared types. Its folder may still be absent."""
-    reader = landing.spark.readStream.schema(SCHEMAS[table])
+def landed_stream(landing: Folder, table: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """One input table as a typed stream, which takes a backlog in several batches.
+
+    Its folder may still be absent.
+    """
+    reader = landing.spark.readStream.schema(SCHEMAS[table]).options(maxBytesPerTrigger=batch_bytes)
     return reader.parquet((landing / table).create().path, recursiveFileLookup=True)
 
 
@@ -56,6 +67,7 @@ def follow(
     config: Inputs,
     model: str = DEFAULT_MODEL,
     every: str | None = None,
+    settings: Settings = Settings(),
 ) -> StreamingQuery:
     """Start or resume the named job. It keeps the catalogue and the model that it starts with."""
     job, fixed = JOBS[name], {}
@@ -63,5 +75,7 @@ def follow(
         fixed["catalogue"] = store.table(specs.CATALOGUE).read()
     if job.needs_model:
         fixed["members"] = select_models(config.models, model)
+    if job.needs_settings:
+        fixed["settings"] = settings
     streams = (landed_stream(landing, table) for table in job.follows)
     return job.start(*streams, store=store, every=every, **fixed)

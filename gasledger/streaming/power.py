@@ -16,10 +16,11 @@ from gasledger.operators.generation import gas_fired, gas_fired_by_day
 from gasledger.operators.merges import days_of
 from gasledger.operators.power import gas_burn, power_members
 from gasledger.operators.revisions import current_figures, dated
-from gasledger.operators.skew import probably_listed
-from gasledger.store import BatchId, Store, TableSpec, specs
+from gasledger.operators.skew import thinned
+from gasledger.settings import Settings
+from gasledger.store import Store, TableSpec, specs
 from gasledger.streaming.balance import RECEIVED_REVISIONS
-from gasledger.streaming.ingest import GENERATION_WITH_IDS, write_readings
+from gasledger.streaming.ingest import write_readings
 from gasledger.streaming.sinks import start
 from gasledger.workspace import cached, side_by_side
 
@@ -34,19 +35,23 @@ GAS_POWER_DAYS = TableSpec(
 
 
 def _restated_burn(
-    store: Store, members: DataFrame, revisions: DataFrame, batch: BatchId
+    store: Store, members: DataFrame, revisions: DataFrame, settings: Settings
 ) -> DataFrame:
     """Store the revisions, and give the burn per day with their days recomputed."""
     received = store.table(POWER_REVISIONS)
     days = days_of(revisions)
-    received.append_once(revisions, batch)
+    received.write(revisions)
     others = store.table(GAS_POWER_DAYS).read().where(~among_days("gas_day", days))
-    restated = gas_burn(current_figures(received.stored(days)), members)
-    return restated.union(others.select("gas_day", "gas_mcm").dropna())
+    current = current_figures(received.stored(days), gwh_per_mcm=settings.gwh_per_mcm)
+    return gas_burn(current, members).union(others.select("gas_day", "gas_mcm").dropna())
 
 
 def apply_batch(
-    store: Store, members: DataFrame, revisions: DataFrame, readings: DataFrame, batch: BatchId
+    store: Store,
+    members: DataFrame,
+    revisions: DataFrame,
+    readings: DataFrame,
+    settings: Settings = Settings(),
 ) -> None:
     """Take in what either stream delivered and store the combined days.
 
@@ -54,10 +59,10 @@ def apply_batch(
     table has just one row per half hour and gas fuel.
     """
     burn, _ = side_by_side(
-        lambda: _restated_burn(store, members, revisions, batch),
+        lambda: _restated_burn(store, members, revisions, settings),
         lambda: write_readings(store, readings),
     )
-    electricity = gas_fired_by_day(store.table(GENERATION_WITH_IDS).read())
+    electricity = gas_fired_by_day(store.table(specs.GENERATION).read())
     store.table(GAS_POWER_DAYS).replace_all(burn.join(electricity, "gas_day", "full"))
 
 
@@ -67,16 +72,17 @@ def join_gas_and_power(
     store: Store,
     members: DataFrame,
     every: str | None = None,
+    settings: Settings = Settings(),
 ) -> StreamingQuery:
     """Keep the combined days current, whichever side comes first and by however long."""
     gas = dated(revisions).select(*POWER_REVISIONS.columns)
-    gas = probably_listed(gas, power_members(members), "pubob_id")
+    gas = thinned(gas, power_members(members), "pubob_id")
 
-    def write(rows: DataFrame, batch: BatchId) -> None:
+    def write(rows: DataFrame, _: str) -> None:
         with cached(rows):
             new_revisions = rows.where("row_id IS NOT NULL").select(*gas.columns)
             new_readings = rows.where("reading_id IS NOT NULL").select(*readings.columns)
-            apply_batch(store, members, new_revisions, new_readings, batch)
+            apply_batch(store, members, new_revisions, new_readings, settings)
 
     both = gas.unionByName(gas_fired(readings), allowMissingColumns=True)
     return start(both, store, "join_gas_and_power", write, every)

@@ -7,33 +7,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gasledger.store import BatchId, Store
+from gasledger.store import Store
 
 
 def start(
     stream: DataFrame,
     store: Store,
     name: str,
-    write: Callable[[DataFrame, BatchId], object],
+    write: Callable[[DataFrame, str], object],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Pass each batch to ``write``, resuming from the checkpoint ``name`` in the store.
 
-    ``every`` is an interval such as ``"5 minutes"``. Without it the stream works off what has
-    landed and stops.
+    A batch comes with a label that only a retry of it shares. ``every`` is an interval such as
+    ``"5 minutes"``. Without it the stream works off what has landed and stops.
     """
 
     def write_batch(rows: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint, so it changes exactly when the numbering restarts.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(rows, BatchId(f"{name}/{query_id}", number))
+        write(rows, f"{query_id}/{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", (store.folder / "checkpoints" / name).path)
-        .foreachBatch(write_batch)
         .trigger(**trigger)
         .start()
     )

@@ -41,6 +41,7 @@ _USUAL = {
     "site_lists": {"in_drilldown": True},
     "series_links": {"link_kind": "member"},
 }
+_USUAL["backfill_responses"] = _USUAL["gas_responses"]
 
 
 class Stopped(Exception):

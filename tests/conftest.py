@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from gasledger.folders import Folder
 from gasledger.session import build_session
-from gasledger.store import Store, tables
+from gasledger.store import Store
 from tests.building import Stopped, Tables
 
 
@@ -36,6 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -67,17 +70,18 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 
 @pytest.fixture
-def stop_at(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
-    """Make the next write of rows to a table stop once, after its files and before its version."""
-    add_version = tables.add_version
-    doomed = set()
-
-    def add_or_stop(folder, version) -> None:
-        name = Path(folder.path).name
-        if name in doomed and version.folders:
-            doomed.remove(name)
-            raise Stopped(name)
-        add_version(folder, version)
-
-    monkeypatch.setattr(tables, "add_version", add_or_stop)
-    return doomed.add
+def stop_at(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
+    """Make the next write to a table stop once: when its files are written, or some moves later."""
+    move_to = Folder.move_to
+    moves_left = {}
+
+    def move_or_stop(source: Folder, target: Folder) -> None:
+        for name in moves_left.keys() & Path(target.path).parts:
+            moves_left[name] -= 1
+            if moves_left[name] < 0:
+                del moves_left[name]
+                raise Stopped(name)
+        move_to(source, target)
+
+    monkeypatch.setattr(Folder, "move_to", move_or_stop)
+    return lambda name, after_moves=0: moves_left.update({name: after_moves})

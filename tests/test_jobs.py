@@ -10,9 +10,11 @@ from pyspark.errors import AnalysisException
 from gasledger import cli
 from gasledger.inputs import Inputs, read_input
 from gasledger.jobs import imports, maintenance, persist, publish, refresh, scheduled
+from gasledger.jobs.backfill import backfill
 from gasledger.plans import balances, feeds
+from gasledger.settings import Settings
 from gasledger.sources import csv_bodies
-from gasledger.sources.fetching import ReplaySource
+from gasledger.sources.fetching import HistorySource
 from gasledger.sources.schemas import SCHEMAS
 from gasledger.store import Store, specs
 from tests.building import Stopped, day, figure, gas_body, generation_body, instant, member, values
@@ -44,8 +46,7 @@ def inputs(spark, make, tmp_path_factory):
 
 
 def json_records(folder):
-    newest = max(folder.iterdir())
-    lines = (line for path in newest.glob("*.json") for line in path.read_text().splitlines())
+    lines = (line for path in folder.glob("*.json") for line in path.read_text().splitlines())
     return sorted(map(json.loads, lines), key=str)
 
 
@@ -120,12 +121,10 @@ def test_a_run_that_is_stopped_at_every_stage_ends_like_one_that_is_not(
     ]
 
 
-def test_too_many_sites_for_one_record_are_published_flat(store, inputs, tmp_path, monkeypatch):
-    monkeypatch.setattr(publish, "MAX_NESTED_SITES", 0)
-    persist.persist_balance(store, inputs.models, log=inputs.log)
-    published = publish.publish_report(
-        store, str(tmp_path / "out"), inputs.site_lists, log=inputs.log, catalogue=inputs.catalogue
-    )
+def test_sites_are_published_flat_on_request(store, inputs, tmp_path):
+    imports.import_log(store, inputs.log)
+    persist.persist_balance(store, inputs.models)
+    published = publish.publish_report(store, str(tmp_path), inputs.site_lists, flat_sites=True)
     assert published.days.columns == ["gas_day", "balance", "breakdown"]
     assert values(published.sites) == [(day(0), "LNG", "S", "Site", 9.0, 1)]
     assert values(published.site_counts()) == [(day(0), 1)]
@@ -147,7 +146,8 @@ def test_catching_up_reads_only_changed_days_while_that_is_safe(store, make, sto
         days = persist.catch_up_balance(store, models)
         return days, values(store.table(specs.DAILY_BALANCE).read(), "balance_mcm", "complete")
 
-    assert run(gas, figure("A", 0, 1.0), figure("A", 40, 2.0)) == (None, [(1, True), (2, True)])
+    both = [day(0), day(40)]
+    assert run(gas, figure("A", 0, 1.0), figure("A", 40, 2.0)) == (both, [(1, True), (2, True)])
     assert run(gas, figure("A", 0, 9.0)) == ([], [(1, True), (2, True)])
     late = figure("B", 40, 3.0), {"gas_day": None}
     assert run(gas, *late) == ([day(40)], [(1, False), (5, True)])
@@ -155,9 +155,68 @@ def test_catching_up_reads_only_changed_days_while_that_is_safe(store, make, sto
     stop_at(specs.DAILY_BALANCE.name)
     with pytest.raises(Stopped):
         run(gas, figure("B", 0, 2.0))
-    assert run(gas) == (None, [(3, True), (5, True)])
-    assert run(other) == (None, [(-2, True), (-1, True)])
-    assert run(gas) == (None, [(3, True), (5, True)])
+    assert run(gas) == ([day(0)], [(3, True), (5, True)])
+    assert run(other) == (both, [(-2, True), (-1, True)])
+    assert run(gas) == (both, [(3, True), (5, True)])
+    persist.persist_balance(store, other, since=day(40))
+    assert run(gas) == ([day(40)], [(3, True), (5, True)])
+
+
+def test_a_repeated_run_after_a_model_change_stores_the_same_balance(store, make, tmp_path):
+    log = make.log(figure("A", 0, 1.0), figure("A", 1, 2.0), figure("B", 1, 4.0))
+    imports.import_log(store, log)
+
+    def run(*items):
+        scheduled.feeds_to_report(
+            store,
+            str(tmp_path / "report"),
+            gas_responses=make.table("gas_responses", []),
+            generation_responses=make.table("generation_responses", []),
+            models=make.models(*(member(item.lower(), item) for item in items)),
+            site_lists=make.table("site_lists", []),
+        )
+        return values(store.table(specs.DAILY_BALANCE).read(), "balance_mcm", "complete")
+
+    assert run("A", "B") == [(1, False), (6, True)]
+    assert run("B") == run("B") == [(1, False), (4, True)]
+
+
+def test_other_settings_reach_the_log_the_balance_and_the_report(store, make, tmp_path, stop_at):
+    config = make.folder(
+        tmp_path,
+        balance_models=[member("LNG", "A")],
+        site_lists=[("LNG", "A", "Site", True)],
+        gas_responses=[{"body": gas_body("6/1/2026,,,60")}],
+    )
+    options = ["--store", store.folder.path, "--config", config]
+    settings = ["--gwh-per-mcm", "10", "--surplus-above", "5", "--deficit-below", "-3"]
+
+    def stored():
+        balance = store.table(specs.DAILY_BALANCE).read()
+        joined = store.table(specs.GAS_LOG).read().join(balance, "gas_day")
+        return values(joined, "value_raw", "value_mcm", "balance_mcm", "status")
+
+    store.table(specs.CATALOGUE).write(make.catalogue({"pubob_id": "A", "native_unit": "GWh"}))
+    imports.import_log(store, make.log(figure("A", 0, 44.64e6, unit_raw="kWh")))
+    cli.main(["persist", *options])
+    assert stored() == [(44.64e6, 4.0, 4.0, "surplus")]
+
+    stop_at(specs.DAILY_BALANCE.name)
+    with pytest.raises(Stopped):
+        cli.main(["restate", *options, *settings])
+    cli.main(["restate", *options, *settings])
+    assert stored() == [(44.64e6, 4.464, 4.464, "balanced")]
+
+    replay = ["--replay", config, "--run-day", "2026-04-14", "--out", str(tmp_path / "report")]
+    cli.main(["run", *options, *settings, *replay])
+    assert stored() == [(60.0, 6.0, 6.0, "surplus"), (44.64e6, 4.464, 4.464, "balanced")]
+    assert json_records(tmp_path / "report/days")[1]["drilldown"][0]["sites"][0]["volume_mcm"] == 6
+
+
+@pytest.mark.parametrize("fault", [{"gwh_per_mcm": 0}, {"deficit_below": 3}])
+def test_impossible_settings_are_rejected(fault):
+    with pytest.raises(ValueError):
+        Settings(**fault)
 
 
 def test_a_report_can_be_limited_to_the_latest_days(store, inputs, make, tmp_path):
@@ -202,13 +261,37 @@ def test_a_log_written_by_another_tool_imports_typed(store, tmp_path):
     ]
 
 
-def test_a_backfill_asks_for_the_gaps_and_fills_them(store, make):
-    store.table(specs.CATALOGUE).write(make.catalogue({"pubob_id": "A", "frequency": "Daily"}))
-    imports.import_log(store, make.log(figure("A", 0, 1.0), figure("A", 3, 4.0)))
-    answer = {"date_to": day(2), "body": gas_body("6/1/2026,,,2", "7/1/2026,,,3")}
-    assert refresh.backfill(store, ReplaySource(make.table("gas_responses", [answer]))).written == 2
-    assert values(refresh.landed_answers(store, "gas"), "date_from") == [(day(1),)]
-    assert feeds.backfill_request_plan(store.spark, store.folder.path).isEmpty()
+def test_a_backfill_fills_the_gaps_and_nothing_else(store, make, tmp_path, stop_at, caplog):
+    def answer(first, last, *lines):
+        return {"date_from": day(first), "date_to": day(last), "body": gas_body(*lines)}
+
+    data_dir = make.folder(
+        tmp_path,
+        gas_catalogue=[{"pubob_id": item, "frequency": "Daily"} for item in ("A", "UNANSWERED")],
+        gas_revisions=[figure("A", n, 1.0) for n in (0, 3, 5)],
+        backfill_responses=[
+            answer(1, 2, "6/1/2026,,,9", "32/1/2026,,,9"),
+            answer(2, 4, "6/1/2026,,,9", "7/1/2026,,,2", "8/1/2026,1/2/2026,,9", "9/1/2026,,,4"),
+            answer(0, 2, "7/1/2026,,,9", "7/1/2026,1/2/2026,,3", ",,,9"),
+        ],
+    )
+    columns = ("gas_day", "value_mcm", "response_id")
+    added = [(day(2), 2.0, 2, False), (day(2), 3.0, 3, True), (day(4), 4.0, 2, True)]
+    assert values(feeds.backfill_gas_log(store.spark, data_dir), *columns, "is_latest") == added
+
+    inputs = Inputs(store.spark, data_dir)
+    source = HistorySource(inputs.backfill_responses)
+    imports.import_history(store, inputs.catalogue, inputs.log, inputs.readings)
+    stop_at(specs.GAS_LOG.name)
+    with pytest.raises(Stopped):
+        backfill(store, source)
+    assert values(backfill(store, source).rows, *columns) == [row[:3] for row in added]
+    assert "1 requests of the backfill were not answered" in caplog.text
+    landed = values(refresh.landed_answers(store, "gas"), "date_from", "time_limit", "query")
+    assert [row[:2] for row in landed] == [(day(1), 45)] * 3 + [(day(4), 45)]
+    assert all("latestFlag=N" in query for *_, query in landed)
+    assert values(store.table(specs.FAILED_GAS_RESPONSES).read(), "response_id") == [(1,)]
+    assert backfill(store, source).written == 0
 
 
 def test_a_store_offers_its_tables_as_inputs(store, make):
@@ -216,18 +299,16 @@ def test_a_store_offers_its_tables_as_inputs(store, make):
         read_input(store.spark, store.folder.path, "balance_models")
     store.create_tables()
     others = {"catalogue_sheet", "value_type_rules", "archive_files", "series_links"}
-    for name in SCHEMAS.keys() - others:
+    for name in SCHEMAS.keys() - others - {"backfill_responses"}:
         offered = read_input(store.spark, store.folder.path, name)
         assert offered.dtypes == make.table(name, []).dtypes
 
 
-def test_rejected_models_are_reported(spark, inputs, caplog, monkeypatch):
+def test_rejected_models_are_listed_and_counted(spark, store, inputs, caplog):
     with caplog.at_level(logging.WARNING, "gasledger"):
-        balances.custom_model_balances(spark, inputs.folder)
-        assert "'broken'" in caplog.text
-        monkeypatch.setattr(balances, "MAX_LOGGED_MODELS", 0)
-        balances.custom_model_balances(spark, inputs.folder)
-    assert values(spark.read.parquet(caplog.text.split()[-1])) == [("broken", "mean")]
+        balances.custom_model_balances(spark, inputs.folder, store.folder.path)
+    assert "1 unknown modes" in caplog.text
+    assert values(store.table(specs.REJECTED_MODELS).keys()) == [("broken", "mean")]
 
 
 def test_the_command_line_from_an_empty_folder_to_a_report(store, inputs, tmp_path, capsys):
@@ -258,5 +339,7 @@ def test_the_command_line_from_an_empty_folder_to_a_report(store, inputs, tmp_pa
     exported = command("export", "gas_log").strip()
     assert "written=4" in command("import-csv", "gas_log", exported, on=copy)
     assert "written=0" in command("import-archive", exported, on=copy)
+    command("snapshot", "--snapshot", str(tmp_path / "snapshot"))
+    assert "daily_balance" in command("restore", str(tmp_path / "snapshot"), on=copy)
     command("merge-files", "gas_log", on=copy)
     assert values(copy.table(specs.GAS_LOG).read()) == values(store.table(specs.GAS_LOG).read())

@@ -45,12 +45,12 @@ def test_a_much_used_item_fans_out_over_many_tasks(spark, configure, monkeypatch
     assert largest < 6000 / 5
 
 
-def test_the_filter_for_long_lists_keeps_all_listed_keys_and_few_others(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "4096")
+@pytest.mark.parametrize(("broadcast_limit", "kept"), [("1m", 1000), ("16", 20_000)])
+def test_rows_are_thinned_only_by_a_list_that_fits(spark, configure, broadcast_limit, kept):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     rows = spark.range(20_000).selectExpr("id", "concat('I', id) AS k")
-    passed = skew.probably_listed(rows, rows.where("id % 20 = 0"), "k")
-    assert passed.where("id % 20 = 0").count() == 1000
-    assert passed.count() < 1500
+    passed = skew.thinned(rows, rows.where("id % 20 = 0"), "k")
+    assert (passed.where("id % 20 = 0").count(), passed.count()) == (1000, kept)
 
 
 def test_a_long_list_is_applied_exactly_after_the_aggregate(spark, configure, capsys):
@@ -60,7 +60,7 @@ def test_a_long_list_is_applied_exactly_after_the_aggregate(spark, configure, ca
     counted = skew.summarise_listed(rows, listed, "k", lambda kept: kept.groupBy("k").count())
     counted.explain()
     plan = capsys.readouterr().out
-    assert plan.index("SortMergeJoin") < plan.index("partial_count") < plan.index("LeftSemi")
+    assert plan.index("SortMergeJoin") < plan.index("partial_count")
     assert values(counted) == [(k, 3) for k in range(2, 1000, 2)]
 
 
@@ -151,6 +151,26 @@ def test_shortest_paths_equal_a_breadth_first_search(make, edges):
     assert values(paths) == sorted((*pair, depth) for pair, depth in breadth_first(edges).items())
 
 
+def test_paths_from_some_items_expand_no_others(make, edges):
+    starts = [*range(100, 110), 100, 300, 999]
+    table = make.rows("source INT, target INT", edges)
+    paths = graphs.paths_from(make.rows("source INT", zip(starts)), table)
+    everywhere = breadth_first(edges).items()
+    assert values(paths) == sorted((a, b, depth) for (a, b), depth in everywhere if a in starts)
+
+
+def test_the_paths_through_a_hub_are_made_by_many_tasks(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(skew, "USES_PER_SPLIT", 5)
+    joins = []
+    monkeypatch.setattr(graphs, "fan_out", lambda *a: joins.append(skew.fan_out(*a)) or joins[-1])
+    spokes = spark.range(1, 201).selectExpr("stack(2, -id, 0L, 0L, id) AS (source, target)")
+    assert graphs.shortest_paths(spokes).where("depth = 2").count() == 200 * 200
+    (largest,) = values(joins[0].groupBy(F.spark_partition_id()).count(), "count")[-1]
+    assert largest < 200 * 200 / 3
+
+
 def test_components_equal_a_breadth_first_search(make, edges):
     least = {}
     for node, other in breadth_first([*edges, *(edge[::-1] for edge in edges)]):

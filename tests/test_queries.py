@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from gasledger.operators.sequences import MAX_GROUP_ROWS_SETTING
-from gasledger.plans import feeds, named_queries, sql, storage, streams
+from gasledger.plans import feeds, named_queries, sql, storage
 from gasledger.sources import csv_bodies
 from tests import awkward
 from tests.comparing import assert_matches_sql
@@ -54,7 +54,6 @@ def test_on_awkward_tables_as_if_large(spark, awkward_dir, configure, query):
         feeds.gas_response_validation,
         feeds.refresh_both_feeds,
         storage.import_csv_archive,
-        streams.stream_feed_ingest,
     ],
 )
 def test_on_awkward_tables_as_if_bodies_were_long(spark, awkward_dir, monkeypatch, query):

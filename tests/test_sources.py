@@ -5,18 +5,23 @@ from __future__ import annotations
 import csv
 import io
 import random
+from collections import Counter
 from datetime import date
+from functools import partial
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark import TaskContext
 
+from gasledger import cli
 from gasledger.folders import Folder
 from gasledger.jobs import refresh
 from gasledger.plans import feeds
 from gasledger.sources import exports, fetching, gas_feed, generation_feed
 from gasledger.sources.csv_bodies import with_csv_records
 from gasledger.sources.responses import record_count
+from gasledger.store import specs
 from tests.building import GAS_HEADER, gas_body, generation_body, values
 
 RUN_DAY = date(2026, 4, 14)
@@ -61,6 +66,10 @@ def test_each_generation_response_gets_the_first_outcome_that_applies(make):
         (200, f'{{"data": {generation_body({})}}}'): ("loaded", 1),
         (429, "[]"): ("fetch_failed", 0),
         (200, generation_body({}) + "[]"): ("bad_json", 0),
+        (200, generation_body({}) + ',"meta":{}'): ("bad_json", 0),
+        (200, f'[],"data":{generation_body({})}'): ("bad_json", 0),
+        (200, f'{{"data":{generation_body({})}}},{{"_end":true}}] junk'): ("bad_json", 0),
+        (200, generation_body({"generation": float("nan")})): ("bad_json", 0),
         (200, '"text"'): ("bad_json", 0),
         (200, '{"data": null}'): ("no_data", 0),
         (200, generation_body({}, {"fuelType": "WIND", "startTime": ""})): ("bad_record", 0),
@@ -148,12 +157,51 @@ def test_the_feeds_are_replayed_unless_live_access_is_switched_on(spark, make, t
     ]
 
 
-def test_readers_get_the_newest_edition_that_is_whole(spark, make, tmp_path):
-    folder = Folder(spark, str(tmp_path))
+def test_the_live_branch_needs_only_the_catalogue(spark, make, tmp_path, configure):
+    configure(feeds.LIVE_FEEDS_SETTING, "true")
+    items = [f"I{n}" for n in range(40)]
+    make.catalogue(*items).coalesce(1).write.parquet(str(tmp_path / "gas_catalogue.parquet"))
+
+    def echo(url, time_limit):
+        return 200, None, f"{TaskContext.get().partitionId()} {time_limit} {url}"
+
+    live = fetching.HttpSource(tasks=7, get=echo)
+    landed = feeds.live_feed_fetch(spark, str(tmp_path), RUN_DAY, lookback_days=5, live=live)
+    answers = [(feed, *body.split()) for feed, body in values(landed, "feed", "body")]
+    assert Counter((feed, limit) for feed, _, limit, _ in answers) == {
+        ("gas", "45"): 40,
+        ("generation", "30"): 1,
+    }
+    assert len({task for _, task, _, _ in answers}) == 7
+    assert all("From=2026-04-09" in url and "To=2026-04-14" in url for *_, url in answers)
+
+
+def test_the_command_line_refreshes_through_the_live_source(store, make, monkeypatch):
+    bodies = {45: gas_body("5/1/2026,,,7"), 30: generation_body({})}
+    stand_in = partial(fetching.HttpSource, get=lambda url, limit: (200, None, bodies[limit]))
+    monkeypatch.setattr(fetching, "HttpSource", stand_in)
+    store.table(specs.CATALOGUE).write(make.catalogue("A"))
+    cli.main(["refresh", "--store", store.folder.path, "--fetch-tasks", "2"])
+    assert values(store.table(specs.GAS_LOG).read(), "value_mcm") == [(7.0,)]
+    assert values(store.table(specs.GENERATION).read(), "generation_mw") == [(100.0,)]
+
+
+def test_a_publication_replaces_the_last_at_the_same_path(spark, make, tmp_path):
+    folder = Folder(spark, str(tmp_path / "numbers"))
     for n in (1, 2):
         exports.publish(make.rows("n INT", [(n,)]), folder, exports.write_csv)
-    (tmp_path / "00000003").mkdir()
-    assert values(exports.read_csv(spark, exports.latest_edition(folder), "n INT")) == [(2,)]
+    assert values(exports.read_csv(spark, folder.path, "n INT")) == [(2,)]
+
+
+@pytest.mark.parametrize(("note", "is_split"), [('a "b", c', True), ("two\nlines", False)])
+def test_one_large_file_is_split_where_that_is_safe(spark, tmp_path, configure, note, is_split):
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    rows = [(n, note if n == 1500 else "plain") for n in range(3000)]
+    with open(tmp_path / "large.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("n", "note"), *rows])
+    read = exports.read_csv(spark, file.name, "n INT, note STRING")
+    assert values(read) == rows
+    assert (read.rdd.getNumPartitions() > 1) == is_split
 
 
 def test_exported_files_have_a_header_and_iso_times(make, tmp_path):

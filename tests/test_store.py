@@ -4,7 +4,8 @@ from dataclasses import replace
 
 import pytest
 
-from gasledger.store import BatchId, TableSpec, WriteSummary, specs, tables, versions
+from gasledger.operators import merges
+from gasledger.store import TableSpec, WriteSummary, specs
 from tests.building import Stopped, day, instant, values
 
 NOTES = TableSpec(
@@ -111,36 +112,37 @@ def test_a_write_neither_reads_nor_rewrites_other_periods(store, make, tmp_path)
     assert values(table.read([day(40)]), "n") == [(3,)]
 
 
-@pytest.mark.parametrize("mode", ["append", "upsert"])
-def test_large_writes_get_day_folders_that_mix_with_month_folders(store, make, monkeypatch, mode):
-    table = store.table(replace(NOTES, mode=mode))
-    table.write(notes(make, (day(0), "a", 1), (day(1), "a", 1)))
-    with monkeypatch.context() as large:
-        large.setattr(tables, "DAY_FOLDERS_FROM_BYTES", 0)
-        table.write(notes(make, (day(1), "a", 1), (day(2), "a", 1), (day(3), "a", 1)))
-    table.write(notes(make, (day(0), "a", 1), (day(2), "a", 1), (day(4), "a", 1)))
-    table.replace_days(notes(make, (day(2), "b", 1)))
-
-    assert values(table.read(), "day", "name") == [(day(n), name) for n, name in enumerate("aabaa")]
-    assert any(f"={day(3)}/" in path for path in table.stored().inputFiles())
-    assert not any(f"={day(3)}/" in path for path in table.stored([day(2)]).inputFiles())
-
-
-def test_a_stopped_write_changes_nothing_and_earlier_reads_stay_valid(store, make, stop_at):
-    store.table(NOTES).write(notes(make, (day(0), "a", 1)))
-    earlier = store.table(NOTES).read()
+@pytest.mark.parametrize(
+    ("period", "partitions"),
+    [("month", ["2026-01", "2026-01"]), ("day", ["2026-01-05", "2026-01-06"])],
+)
+def test_any_parquet_reader_finds_the_rows_in_the_declared_layout(store, make, period, partitions):
+    table = store.table(replace(LATEST_NOTES, period=period))
+    table.write(notes(make, (day(0), "a", 1), (day(1), "a", 0)))
+    table.write(notes(make, (day(1), "a", 2), (None, "a", 3)))
+    plain = store.spark.read.parquet(table.folder.path)
+    assert values(plain, "n", "stored_period") == list(enumerate([*partitions, "undated"], 1))
 
-    def double():
-        store.table(NOTES).rewrite(lambda rows: rows.withColumn("n", rows.n * 2))
 
-    stop_at(NOTES.name)
+@pytest.mark.parametrize("after_moves", [0, 1, 2])
+@pytest.mark.parametrize(
+    ("change", "changed"), [("append", [1, 2, 3, 4]), ("upsert", [2, 4]), ("rewrite", [2, 4])]
+)
+def test_a_write_that_stops_anywhere_is_all_or_nothing(
+    store, make, stop_at, change, changed, after_moves
+):
+    table = store.table(NOTES if change == "append" else LATEST_NOTES)
+    table.write(notes(make, (day(0), "a", 1), (day(40), "a", 2)))
+    writes = {
+        "append": lambda: table.write(notes(make, (day(0), "b", 3), (day(40), "b", 4))),
+        "upsert": lambda: table.write(notes(make, (day(0), "a", 2), (day(40), "a", 4))),
+        "rewrite": lambda: table.rewrite(lambda rows: rows.withColumn("n", rows.n * 2)),
+    }
+    stop_at(NOTES.name, after_moves)
     with pytest.raises(Stopped):
-        double()
-    assert values(store.table(NOTES).read(), "n") == [(1,)]
-    double()
-    assert values(store.table(NOTES).read(), "n") == [(2,)]
-    assert values(earlier, "n") == [(1,)]
-    assert len(store.table(NOTES).superseded_folders()) == 2
+        writes[change]()
+    found = [n for (n,) in values(store.table(NOTES).read(), "n")]
+    assert found == (changed if after_moves else [1, 2])
 
 
 def test_merging_files_keeps_every_row(store, make):
@@ -153,49 +155,31 @@ def test_merging_files_keeps_every_row(store, make):
     assert len(table.stored().inputFiles()) == 2
 
 
-def test_rows_written_since_a_version_are_read_alone(store, make):
-    table = store.table(NOTES)
-    table.write(notes(make, (day(0), "a", 1)))
-    seen = table.version
-    assert table.written_since(seen).isEmpty()
-    table.write(notes(make, (day(0), "a", 9), (day(0), "b", 2)))
-    assert values(table.written_since(seen), "n") == [(2,)]
-    assert values(table.written_since(0), "n") == [(1,), (2,)]
+def test_a_batch_rules_out_stored_keys_below_its_own(make):
+    def passing(*batch):
+        schema = "day DATE, id BIGINT, at TIMESTAMP_NTZ"
+        stored = [(day(0), 1, None), (day(0), 2, "2026-02-01"), (day(0), 3, "2026-03-01")]
+        covers = merges.extent(make.rows(schema, batch), ["day", "id", "at"], "day").covers
+        return [n for (n,) in values(make.rows(schema, stored).where(covers), "id")]
 
+    assert passing((day(0), 3, "2026-01-01"), (day(1), 2, "2026-02-01")) == [2, 3]
+    assert passing((day(0), 0, "2026-02-01 00:00:00.000001")) == [3]
+    assert passing((day(0), None, "2026-04-01"), (day(0), 9, None)) == [1, 2, 3]
+    assert passing() == []
 
-def test_the_newest_of_many_versions_is_found(store):
-    for number in range(1, 19):
-        versions.add_version(store.folder, versions.Version(number))
-        assert versions.current_version(store.folder).number == number
 
-
-def test_a_second_writer_is_refused(store, make):
-    one, other = store.table(NOTES), store.table(NOTES)
-    one.write(notes(make, (day(0), "a", 1)))
-    with pytest.raises(FileExistsError):
-        other.write(notes(make, (day(0), "a", 2)))
-    assert values(store.table(NOTES).read(), "n") == [(1,)]
-
-
-def test_each_batch_of_a_stream_is_appended_once(store, make):
-    for n, batch in enumerate([("s", 0), ("s", 0), ("s", 1), ("other", 0)]):
-        store.table(NOTES).append_once(notes(make, (day(n), "a", n)), BatchId(*batch))
-    assert values(store.table(NOTES).read(), "n") == [(0,), (2,), (3,)]
-
-
-def test_columns_added_by_one_writer_survive_another(store, make):
-    wider = LATEST_NOTES.with_columns(turn="INT")
-    store.table(wider).write(notes(make, (day(0), "a", 1)))
-    store.table(LATEST_NOTES).write(notes(make, (day(0), "b", 2)).drop("turn"))
-    assert values(store.table(wider).read(), "name", "turn") == [("a", 0), ("b", None)]
-
-
-def test_a_declaration_must_fit_the_stored_table(store):
-    store.table(NOTES).create()
-    with pytest.raises(ValueError, match="stored as INT"):
-        store.table(NOTES.with_columns(n="STRING"))
-    with pytest.raises(ValueError, match="key column"):
-        store.table(replace(NOTES.with_columns(site="STRING"), key=("day", "site")))
+@pytest.mark.parametrize(
+    ("fault", "message"),
+    [
+        ({"columns": NOTES.columns | {"n": "STRING"}}, "stored as INT"),
+        ({"columns": {"day": "DATE", "name": "STRING"}}, "stored as INT"),
+        ({"columns": NOTES.columns | {"site": "STRING"}, "key": ("day", "site")}, "key column"),
+    ],
+)
+def test_a_declaration_must_fit_the_stored_table(store, make, fault, message):
+    store.table(NOTES).write(notes(make, (day(0), "a", 1)))
+    with pytest.raises(ValueError, match=message):
+        store.table(replace(LATEST_NOTES, **fault)).write(notes(make))
 
 
 @pytest.mark.parametrize(

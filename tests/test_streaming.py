@@ -1,80 +1,55 @@
-"""Each streaming job is killed in the middle of a batch, restarted, and held to its SQL."""
-
 from __future__ import annotations
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gasledger import cli
-from gasledger.plans import sql, streams
-from gasledger.sources import csv_bodies
-from gasledger.store import BatchId, specs
-from gasledger.streaming import balance, health, power
-from gasledger.streaming.replay import Replay, play
-from gasledger.streaming.sinks import start
-from tests import awkward
+from gasledger.folders import Folder
+from gasledger.sources import csv_bodies, gas_feed
+from gasledger.store import specs
+from gasledger.streaming import alerts, balance, health, landing, power
 from tests.building import day, figure, gas_body, member, values
-from tests.comparing import assert_matches_sql
 
 
-@pytest.mark.parametrize(
-    ("query", "last_table_of_a_batch"),
-    [
-        (streams.stream_append_dedup, "gas_log"),
-        (streams.stream_feed_ingest, "gas_log"),
-        (streams.stream_generation_upsert, "generation"),
-        (streams.stream_balance, "daily_balance"),
-        (streams.stream_revision_alerts, "watched_figures"),
-        (streams.stream_feed_health, "feed_health"),
-        (streams.stream_gas_power_join, "gas_power_days"),
-    ],
-)
-def test_a_stop_within_a_batch_loses_and_repeats_nothing(
-    spark, make, tmp_path, monkeypatch, stop_at, query, last_table_of_a_batch
+def test_feed_health_splits_long_bodies_and_joins_at_full_width(
+    store, make, tmp_path, monkeypatch, configure
 ):
-    def play_with_a_stop(job, *replays):
-        sources = [replay.stream for replay in replays]
-        assert all([replay.land_next() for replay in replays])
-        job(*sources).awaitTermination()
-        assert all([replay.land_next() for replay in replays])
-        stop_at(last_table_of_a_batch)
-        with pytest.raises(StreamingQueryException, match="Stopped"):
-            job(*sources).awaitTermination()
-        job(*sources).awaitTermination()
-
-    monkeypatch.setattr(streams, "play", play_with_a_stop)
-    data_dir = make.folder(tmp_path, **awkward.tables())
-    result = query(spark, data_dir, deliveries=2)
-    assert_matches_sql(result, sql.statement(query.__name__), data_dir)
-
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(csv_bodies, "LONG_BODY_BYTES", 0)
+    monkeypatch.setattr(csv_bodies, "PIECE_RECORDS", 2)
+    pieces, join_tasks = [], []
 
-def test_a_replay_delivers_every_row_once_and_in_order(spark, store):
-    batches = {}
+    def observe(module, name, measure):
+        step = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *given: measure(made := step(*given)) or made)
 
-    def note(rows, batch):
-        batches[batch] = values(rows)
+    observe(gas_feed, "in_pieces", lambda rows: pieces.append(rows.count()))
+    observe(health, "lookup", lambda rows: join_tasks.append(rows.rdd.getNumPartitions()))
+    for number in (1, 2):
+        response = {"response_id": number, "body": gas_body(*["5/1/2026,,,1"] * 5)}
+        make.table("gas_responses", [response]).write.parquet(f"{tmp_path}/gas_responses/{number}")
+    backlog = landing.landed_stream(Folder(store.spark, str(tmp_path)), "gas_responses", 1)
+    health.watch_feed(backlog, store, make.catalogue("A")).awaitTermination()
 
-    replay = Replay(spark.range(90).repartition(3), "id", deliveries=3)
-    play(lambda stream: start(stream, store, "notes", note), replay)
-    assert [batch.number for batch in batches] == [0, 1, 2]
-    (stream_name,) = {batch.stream for batch in batches}
-    assert not stream_name.endswith("None")
-    assert sum(batches.values(), []) == [(n,) for n in range(90)]
+    assert (pieces, join_tasks) == ([3, 3], [8, 8])
+    counts = store.table(health.FEED_HEALTH).read()
+    assert values(counts, "responses", "loaded", "records") == [(2, 2, 10)]
 
 
-def test_feed_health_counts_a_long_response_once(make, monkeypatch):
-    monkeypatch.setattr(csv_bodies, "LONG_BODY_BYTES", 0)
-    monkeypatch.setattr(csv_bodies, "PIECE_RECORDS", 2)
-    responses = make.table("gas_responses", [{"body": gas_body(*["5/1/2026,,,1"] * 5)}])
-    counts = health.feed_health(responses, make.catalogue("A"))
-    assert values(counts, "responses", "loaded", "records") == [(1, 1, 5)]
+def test_a_batch_that_is_run_again_raises_no_further_alert(store, make):
+    arrivals = make.log(*(figure("A", 0, None, value_mcm=mcm) for mcm in (1.0, 2.0, 2.01)))
+    for _ in range(2):
+        alerts.raise_alerts(store, 0.05, arrivals.select(*alerts.WATCHED_FIGURES.columns), "only")
+        assert values(store.table(alerts.REVISION_ALERTS).read(), "row_id") == [(2,)]
 
 
 def test_late_revisions_restate_stored_days(store, make):
     members = make.models(member("a", "TOTAL"), member("a", "SITE", tier=1), member("b", "B"))
 
     def after(number, *rows):
-        balance.apply_revisions(store, members, make.log(*rows), BatchId("test", number))
+        numbered = (row | {"row_id": 10 * number + at} for at, row in enumerate(rows))
+        balance.apply_revisions(store, members, make.log(*numbered))
         return values(store.table(specs.DAILY_BALANCE).read(), "gas_day", "balance_mcm", "complete")
 
     assert after(0, figure("SITE", 0, 7.0)) == [(day(0), 7.0, True)]
@@ -92,7 +67,7 @@ def test_a_restated_start_time_moves_a_reading_to_another_day(store, make):
     def after(number, revisions, start_time):
         reading = {"reading_id": number, "generation_mw": 4000.0, "start_time": start_time}
         readings = make.table("generation_readings", [reading])
-        power.apply_batch(store, members, revisions, readings, BatchId("test", number))
+        power.apply_batch(store, members, revisions, readings)
         return values(power.combined_days(store))
 
     assert after(0, gas, "2026-01-06 05:30") == [(day(0), 7.0, 2.0, 1)]
@@ -111,7 +86,9 @@ def test_a_restated_start_time_moves_a_reading_to_another_day(store, make):
         ("power", "gas_power_days"),
     ],
 )
-def test_the_command_line_follows_a_landing_folder(store, make, tmp_path, capsys, job, table):
+def test_the_command_line_follows_a_landing_folder_through_a_stop(
+    store, make, tmp_path, capsys, stop_at, job, table
+):
     def stored_after_a_run():
         on = ("--store", store.folder.path)
         cli.main(["stream", job, str(tmp_path / "landing"), "--config", config, *on])
@@ -127,5 +104,8 @@ def test_the_command_line_follows_a_landing_folder(store, make, tmp_path, capsys
         "generation_readings": [{"generation_mw": 1.0, "start_time": "2026-01-05 12:00"}],
     }.items():
         make.table(name, rows).write.parquet(str(tmp_path / "landing" / name / "first"))
+    stop_at(table)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        stored_after_a_run()
     assert stored_after_a_run() == stored_after_a_run() == 1
     assert "|2026-" in capsys.readouterr().out
