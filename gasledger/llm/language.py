@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasledger.llm.frames import free_name
-from gasledger.llm.workers import ship_library, utf8_values
+from gasledger.llm.workers import utf8_values
+from gasledger.shipping import ship_library
 from gasledger.workspace import written
 
 UNDETERMINED = "und"

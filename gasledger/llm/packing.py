@@ -20,7 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gasledger.llm.genetic import Island
 from gasledger.llm.ordering import with_total_before
 from gasledger.llm.tokenizing import SharedTokenizer, ids_crc32
-from gasledger.llm.workers import list_array, ship_library
+from gasledger.llm.workers import list_array
+from gasledger.shipping import ship_library
 from gasledger.workspace import written
 
 _PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32")

@@ -25,9 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasledger.llm.frames import chosen_documents, document_key, long_array
-from gasledger.llm.workers import ship_library, utf8_values
+from gasledger.llm.workers import utf8_values
 from gasledger.operators.graphs import connected_components
 from gasledger.operators.skew import join_summary
+from gasledger.shipping import ship_library
 from gasledger.workspace import written
 
 _BITS = 64

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gasledger.llm.tokenizing import SharedTokenizer, ids_crc32
-from gasledger.llm.workers import list_array, ship_library
+from gasledger.llm.workers import list_array
+from gasledger.shipping import ship_library
 
 _DOCUMENTS = "doc_id BIGINT, part INT, start_in_part BIGINT, n_tokens BIGINT, token_ids ARRAY<INT>"
 _PARTS = "part INT, first_doc_id BIGINT, last_doc_id BIGINT, n_tokens BIGINT, start BIGINT"

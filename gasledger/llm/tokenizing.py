@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gasledger.llm.workers import ship_library, utf8_values
+from gasledger.llm.workers import utf8_values
+from gasledger.shipping import ship_library
 
 MAX_REMEMBERED_WORDS = 690_000
 

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gasledger.llm.workers import list_array, ship_library
+from gasledger.llm.workers import list_array
+from gasledger.shipping import ship_library
 from gasledger.workspace import written
 
 

@@ -1,45 +1,11 @@
-"""Support for the operators that run Python inside Spark tasks."""
+"""Arrow helpers for the operators that run Python inside Spark tasks."""
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Iterator
-from importlib.resources import files
-from importlib.resources.abc import Traversable
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
-
-from gasledger.workspace import fresh_folder
-
-_PACKAGE = __name__.partition(".")[0]
-_supplied_contexts: WeakSet = WeakSet()
-
-
-def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _modules(entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{path}/{entry.name}", entry.read_bytes()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let present and future executors import this library, even where it is not installed."""
-    context = spark.sparkContext
-    if context in _supplied_contexts:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _modules(files(_PACKAGE), _PACKAGE):
-            archive.writestr(name, source)
-    folder, name = fresh_folder(spark, "code"), f"{_PACKAGE}-modules.zip"
-    folder.add_bytes(name, content.getvalue())
-    context.addPyFile((folder / name).path)
-    _supplied_contexts.add(context)
 
 
 def utf8_values(texts: pa.Array) -> Iterator[bytes]:
