@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Iterator
 from importlib.resources import files
@@ -11,7 +12,7 @@ from weakref import WeakSet
 
 from pyspark.sql import SparkSession
 
-from gasledger.workspace import fresh_folder
+from gasledger.workspace import shared_folder
 
 _PACKAGE = __name__.partition(".")[0]
 _supplied_contexts: WeakSet = WeakSet()
@@ -34,7 +35,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _modules(files(_PACKAGE), _PACKAGE):
             archive.writestr(name, source)
-    folder, name = fresh_folder(spark, "code"), f"{_PACKAGE}-modules.zip"
+    folder, name = shared_folder(spark), f"{_PACKAGE}-{uuid.uuid4().hex}.zip"
     folder.add_bytes(name, content.getvalue())
     context.addPyFile((folder / name).path)
     _supplied_contexts.add(context)
