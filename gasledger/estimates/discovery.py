@@ -137,7 +137,8 @@ def _by_day(series: pa.Table, calendar: np.ndarray) -> np.ndarray:
 def _best_in_tile(tile: pa.Table) -> pa.Table:
     """Per gap, the site whose removal leaves least of its variance, if that is no accident.
 
-    A site must also bring the gap's level nearer to zero, unless it halves the variance.
+    A site that does not halve the variance may only resemble a missing one. It must then be part of
+    the gap, and bring its level nearer to zero.
     """
     tile = tile.sort_by("pubob_id")
     gaps, sites = tile.filter(tile["taken"].is_valid()), tile.filter(tile["taken"].is_null())
@@ -155,7 +156,8 @@ def _best_in_tile(tile: pa.Table) -> pa.Table:
     freedom = days - gaps["groups"].to_numpy()[:, None]
     level = gaps["level"].to_numpy()[:, None]
     passes = (days >= MIN_DAYS) & (freedom.clip(0) * (1 - left) > MIN_SIGNIFICANCE**2 * left)
-    passes &= (np.abs(level - sign * sites["level"].to_numpy()) < np.abs(level)) | (left <= 0.5)
+    is_part = (sign > 0) & (np.abs(level - sites["level"].to_numpy()) < np.abs(level))
+    passes &= is_part | (left <= 0.5)
 
     places = {site_id: place for place, site_id in enumerate(sites["pubob_id"].to_pylist())}
     for row, taken in enumerate(gaps["taken"].to_pylist()):
@@ -222,6 +224,8 @@ def discover_members(current: DataFrame, catalogue: DataFrame, links: DataFrame)
     The total's ``outcome`` is ``no_figures``, ``no_gap``, ``too_few_days``, ``no_site_stands_out``,
     ``partly_explained`` or ``explained``. A site stands out only if it causes a good share of the
     gap's variation, about a fifth over half a year, so a gap of many equal sites needs more days.
+    Only a gap that closes confirms its sites: one that follows the same weather can stand in for
+    any of the total's ``mute_members``, which have no volume on any day.
     """
     ship_library(current.sparkSession)
     figures = current.selectExpr("pubob_id", "gas_day", "value_mcm AS mcm", "0D AS doubt").dropna()
@@ -238,10 +242,12 @@ def discover_members(current: DataFrame, catalogue: DataFrame, links: DataFrame)
     )
     sized = written(_sized(gaps))
     sizes = sized.selectExpr("pubob_id", "size AS gap_mcm", "size(days) AS gap_days")
+    mute = known.join(figures.select("pubob_id").distinct(), "pubob_id", "left_anti")
     least_left = "min(remaining_mcm) OVER (PARTITION BY total_id)"
     return (
         totals.join(sizes, "pubob_id", "left")
         .withColumnRenamed("pubob_id", "total_id")
+        .join(mute.groupBy("total_id").count(), "total_id", "left")
         .join(_search(gaps, sized, sites, flows), "total_id", "left")
         .join(catalogue.selectExpr("pubob_id AS member_id", "key_name"), "member_id", "left")
         .selectExpr(
@@ -252,6 +258,7 @@ def discover_members(current: DataFrame, catalogue: DataFrame, links: DataFrame)
                      WHEN member_id IS NULL THEN 'no_site_stands_out'
                      WHEN {least_left} > {EXPLAINED_SHARE} * gap_mcm THEN 'partly_explained'
                      ELSE 'explained' END AS outcome""",
+            "coalesce(count, 0) AS mute_members",
             "step",
             "member_id",
             "key_name",
