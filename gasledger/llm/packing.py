@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +56,7 @@ def cut_pieces(
 ) -> DataFrame:
     """Each document's ids in pieces of ``capacity``, of which only the last may be shorter."""
 
-    def cut(rows: pa.RecordBatch) -> pa.RecordBatch:
-        documents = list(tokenizer.encode(rows["text"]))
+    def cut(doc_ids: pa.Array, documents: list[np.ndarray]) -> pa.RecordBatch:
         places = [
             (no, start)
             for no, ids in enumerate(documents)
@@ -65,7 +65,7 @@ def cut_pieces(
         pieces = [documents[no][start : start + capacity] for no, start in places]
         owners, starts = np.array(places, np.int64).T
         columns = {
-            "doc_id": rows["doc_id"].take(owners),
+            "doc_id": doc_ids.take(owners),
             "piece": (starts // capacity).astype(np.int32),
             "start": starts,
             "length": [len(ids) for ids in pieces],
@@ -77,8 +77,9 @@ def cut_pieces(
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            encoded = tokenizer.encode(batch["text"])
             for first in range(0, len(batch), _ROWS_PER_BATCH):
-                yield cut(batch.slice(first, _ROWS_PER_BATCH))
+                yield cut(batch["doc_id"][first:], list(islice(encoded, _ROWS_PER_BATCH)))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(cut_all, _PIECES + (", token_ids ARRAY<INT>" if keep_ids else ""))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import Literal
 
 import numpy as np
@@ -74,9 +75,10 @@ def write_tokens(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens_before = 0
         for batch in batches:
+            encoded = tokenizer.encode(batch["text"])
             for first in range(0, len(batch), _ROWS_PER_BATCH):
                 rows = batch.slice(first, _ROWS_PER_BATCH)
-                ids = list(tokenizer.encode(rows["text"]))
+                ids = list(islice(encoded, len(rows)))
                 lengths = np.array([len(own) for own in ids], np.int64)
                 yield pa.record_batch(
                     {

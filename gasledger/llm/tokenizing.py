@@ -7,19 +7,22 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from gasledger.llm.workers import utf8_values
 from gasledger.shipping import ship_library
 
-MAX_REMEMBERED_WORDS = 690_000
+MAX_REMEMBERED_WORDS = 2**20
+TEXT_BYTES_AT_ONCE = 2**24
 
 # With these steps before its model, no token of a tokenizer depends on anything beyond the white
 # space around it, and a run of letters is encoded apart from the punctuation that follows.
@@ -38,7 +41,10 @@ _WORDWISE_PRETOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,;:!?]*)")
+_PUNCTUATION = '!"#$%&()*+,./:;=?@'
+_PLAIN_WORD = f"^[{_LATIN_LETTERS}]+[{_PUNCTUATION}]*$"
+_WORDS_PER_CALL = 128
+_NO_IDS = pa.scalar(b"", pa.large_binary())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,55 +56,95 @@ def _is_wordwise(definition: dict) -> bool:
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRETOKENIZERS
+        and bool(definition["model"].get("end_of_word_suffix"))
         and not definition["model"].get("dropout")
         and all(re.fullmatch(r"<\S+>", added["content"]) for added in definition["added_tokens"])
     )
 
 
 class _TextEncoder:
-    """Encodes each text in one call, which is right for any tokenizer."""
+    """Encodes each text in one call, which is right for any tokenizer.
+
+    All encoders here give one binary value per text, which packs its ids as 32-bit integers.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
 
-    def encode(self, text: bytes) -> bytes:
-        encoding = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return array("i", encoding.ids).tobytes()
+    def encode(self, texts: pa.Array) -> pa.Array:
+        decoded = (text.decode(errors="replace") for text in utf8_values(texts))
+        found = (self.tokenizer.encode(text, add_special_tokens=False) for text in decoded)
+        return pa.array([array("i", own.ids).tobytes() for own in found], _NO_IDS.type)
 
 
-class _WordEncoder(dict):
-    """Encodes each word once and remembers its ids, which is several times faster."""
+class _LetterEncoder:
+    """Encodes words of Latin letters, which need only respelling before the tokenizer's model."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.general = _TextEncoder(tokenizer)
-        self.model = tokenizer.model
         normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer
-        self.model_spelling = {
-            ord(letter): split.pre_tokenize_str(normalize(letter))[0][0]
-            for letter in _LATIN_LETTERS
-        }
-
-    def __missing__(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if plain is None:
-            ids = self.general.encode(word)
-        elif plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
-        else:
-            tokens = self.model.tokenize(plain[1].translate(self.model_spelling))
-            ids = array("i", [token.id for token in tokens]).tobytes()
-        if len(self) >= MAX_REMEMBERED_WORDS:
-            self._forget_newer_half()
-        self[word] = ids
-        return ids
-
-    def _forget_newer_half(self) -> None:
-        """Frequent words are met early, so the older half is the one worth keeping."""
-        for _ in range(len(self) // 2):
-            self.popitem()
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        self.spelling = [
+            split.pre_tokenize_str(normalize(sign))[0][0] if sign.isalpha() else sign
+            for sign in map(chr, range(256))
+        ]
+        self.tokenizer = Tokenizer(tokenizer.model)
+        self.tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[no for token, no in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        ids, cuts = array("i"), [*range(0, len(words), _WORDS_PER_CALL), len(words)]
+        for line in pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ").to_pylist():
+            ids.fromlist(self.tokenizer.encode_batch_fast([line.translate(self.spelling)])[0].ids)
+        bounds = np.flatnonzero(np.append(True, self.ends_word[np.asarray(ids)])) * ids.itemsize
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(_NO_IDS.type, len(words), buffers)
+
+
+class _Memory:
+    """Encodes only the words that it has not met lately."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
+        self.encode_new = encode
+        self.words, self.ids = pa.array([""]), pa.array([_NO_IDS])
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        if len(self.words) > MAX_REMEMBERED_WORDS:
+            # Frequent words are met early, so the older half is the one worth keeping.
+            kept = slice(MAX_REMEMBERED_WORDS // 2)
+            self.words, self.ids = self.words[kept], self.ids[kept]
+        coded = words.dictionary_encode()
+        asked_for = pc.index_in(self.words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[asked_for.drop_null()] = pc.indices_nonzero(asked_for.is_valid())
+
+        new_words = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new_words))
+        self.ids = pa.concat_arrays([self.ids, self.encode_new(new_words)])
+        self.words = pa.concat_arrays([self.words, new_words])
+        return self.ids.take(places[coded.indices])
+
+
+class _WordEncoder:
+    """Encodes the distinct words of many texts once, which is several times faster."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.letters = _Memory(_LetterEncoder(tokenizer).encode)
+        self.others = _Memory(_TextEncoder(tokenizer).encode)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A plain word is its letters and then its punctuation. Any other is encoded as it is."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        plain = pc.if_else(is_plain, words, "")
+        heads = self.letters.encode(pc.ascii_lower(pc.ascii_rtrim(plain, _PUNCTUATION)))
+        rest = self.others.encode(pc.if_else(is_plain, pc.utf8_ltrim(plain, _LATIN_LETTERS), words))
+        return pc.binary_join_element_wise(heads, rest, _NO_IDS)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
+        coded = words.flatten().dictionary_encode()
+        ids = self._encode_words(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), _NO_IDS)
 
 
 @lru_cache(maxsize=1)
@@ -120,8 +166,10 @@ class SharedTokenizer:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each whole text, without special tokens, then the end id. Null is empty."""
         encoder = _encoder(self._definition.value)
-        for text in utf8_values(texts):
-            yield np.frombuffer(encoder.encode(text) + self._end, np.int32)
+        portions = np.cumsum(pc.binary_length(texts).fill_null(0)) // TEXT_BYTES_AT_ONCE
+        for first, end in pairwise([0, *np.flatnonzero(np.diff(portions)) + 1, len(texts)]):
+            for ids in encoder.encode(texts[first:end]):
+                yield np.frombuffer(ids.as_py() + self._end, np.int32)
 
 
 def ids_crc32(ids: np.ndarray) -> int:
