@@ -9,7 +9,9 @@ from tests.building import values
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, prose, with_clashing_columns
 
 LABELLED = [
-    (100 * at + n, prose(lang, 150, n), lang) for at, lang in enumerate(SYLLABLES) for n in range(20)
+    (100 * at + n, prose(lang, 150, n), lang)
+    for at, lang in enumerate(SYLLABLES)
+    for n in range(20)
 ]
 
 

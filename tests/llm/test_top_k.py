@@ -23,7 +23,8 @@ def test_ties_and_copies_across_blocks_equal_brute_force(make, magnitude):
     vectors[::3] = vectors[1]
     rows = list(enumerate(vectors.tolist(), -20))
     table = make.rows(VECTORS, rows)
-    found = top_k.exact_top_k(table.where("vec_id % 7 = 0"), table, 5, block_rows=40, tile_queries=9)
+    asking = table.where("vec_id % 7 = 0")
+    found = top_k.exact_top_k(asking, table, 5, block_rows=40, tile_queries=9)
     assert values(found) == best_matches(
         rows, lambda no: no % 7 == 0, 5, lambda x: np.floor(256 * x).astype(np.int64)
     )

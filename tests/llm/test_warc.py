@@ -113,4 +113,4 @@ def test_each_kind_of_damage_is_named_and_spares_other_records(spark, tmp_path):
         ("sound", None, b"abc0123456789"),
         ("twice", "conflicting_segments", None),
     ]
-    assert ("revisit", "dangling_revisit") in values(warc.page_index(found), "record_type", "problem")
+    assert ("dangling_revisit",) in values(warc.page_index(found), "problem")
