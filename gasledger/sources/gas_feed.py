@@ -26,7 +26,7 @@ from gasledger.sources.responses import (
     LOADED,
     NO_DATA,
     in_one_piece,
-    record_count,
+    judged_as_wholes,
     records_of,
     was_answered,
 )
@@ -78,22 +78,6 @@ def _parse(responses: DataFrame) -> DataFrame:
     ).select(*responses.columns, "outcome", "records")
 
 
-def _parse_long(responses: DataFrame) -> DataFrame:
-    """Parse piece by piece. One bad piece fails the response, which then keeps its whole body."""
-    pieces = written(_parse(in_pieces(responses)).drop("body"))
-    fault = F.max(F.when(F.col("outcome") != LOADED, F.col("outcome")))
-    wholes = written(
-        pieces.groupBy("response_id").agg(
-            fault.alias("fault"), F.sum(record_count()).alias("record_total")
-        )
-    )
-    loaded = pieces.join(wholes.where("fault IS NULL"), "response_id").drop("fault")
-    faults = wholes.where("fault IS NOT NULL").selectExpr(
-        "response_id", "fault AS outcome", "0 AS records_before", "0L AS record_total"
-    )
-    return loaded.unionByName(responses.join(faults, "response_id"), allowMissingColumns=True)
-
-
 def parse_responses(responses: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Add each response's ``outcome`` and typed ``records``.
 
@@ -109,8 +93,8 @@ def parse_responses(responses: DataFrame, catalogue: DataFrame | None = None) ->
         chosen = lookup(chosen, units, "pubob_id", salt_by=["response_id"])
     if not has_long_bodies(responses):
         return in_one_piece(_parse(chosen))
-    short = in_one_piece(_parse(chosen.where(~is_long())))
-    return short.unionByName(_parse_long(chosen.where(is_long())))
+    short, long = in_one_piece(_parse(chosen.where(~is_long()))), chosen.where(is_long())
+    return short.unionByName(judged_as_wholes(_parse(in_pieces(long)), long))
 
 
 def revisions(parsed: DataFrame, *carried: str) -> DataFrame:

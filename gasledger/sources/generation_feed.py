@@ -9,11 +9,13 @@ from gasledger.functions.columns import with_costly_columns
 from gasledger.functions.parsing import parse_instant, parse_integer, parse_iso_date, parse_number
 from gasledger.operators.generation import with_gas_day
 from gasledger.operators.skew import spread
+from gasledger.sources import csv_bodies
 from gasledger.sources.responses import (
     FETCH_FAILED,
     LOADED,
     NO_DATA,
     in_one_piece,
+    judged_as_wholes,
     records_of,
     was_answered,
 )
@@ -58,33 +60,53 @@ def _typed(text: Column) -> Column:
     )
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add each response's ``outcome`` and typed ``records``.
-
-    One record without a usable period or with an unreadable start fails the whole response.
-    """
-    without_records = (
-        F.when(F.isnull("document"), "bad_json")
+def _with_texts(responses: DataFrame) -> DataFrame:
+    """Add the records as ``texts``, and the outcome ``if_empty`` of a response that has none."""
+    if_empty = (
+        F.when(~was_answered(), FETCH_FAILED)
+        .when(F.isnull("document"), "bad_json")
+        .when(F.array_size("texts") > 0, None)
         .when(F.array_size(_data("STRING")) > 0, "bad_record")
         .otherwise(NO_DATA)
     )
-    outcome = (
-        F.when(~was_answered(), FETCH_FAILED)
-        .when(F.expr("coalesce(array_size(texts), 0) = 0"), without_records)
-        .when(F.expr(_HAS_BAD_RECORD), "bad_record")
-        .otherwise(LOADED)
-    )
-    judged = (
-        spread(responses)
-        .withColumn("document", F.when(was_answered() & _is_whole(), F.expr(_AS_OBJECT)))
+    return (
+        responses.withColumn("document", F.when(was_answered() & _is_whole(), F.expr(_AS_OBJECT)))
         .withColumn("texts", _data(RECORD))
-        .withColumn("typed", F.transform("texts", _typed))
-        .withColumn("verdict", outcome)
+        .withColumn("if_empty", if_empty)
+        .drop("document")
     )
-    parsed = with_costly_columns(
-        judged, outcome=F.col("verdict"), records=F.expr(f"IF(verdict = '{LOADED}', typed, NULL)")
+
+
+def _in_pieces(rows: DataFrame) -> DataFrame:
+    """Deal runs of each response's texts out to the cores, since typing them is the costly part."""
+    size = csv_bodies.PIECE_RECORDS
+    pieces = f"""inline(transform(
+        sequence(0, greatest(array_size(texts) - 1, 0), {size}),
+        at -> struct(at AS records_before, slice(texts, at + 1, {size}) AS texts)))"""
+    return rows.selectExpr(*rows.drop("body", "texts").columns, pieces).repartition(
+        rows.sparkSession.sparkContext.defaultParallelism
     )
-    return in_one_piece(parsed.select(*responses.columns, "outcome", "records"))
+
+
+def _judged(rows: DataFrame) -> DataFrame:
+    verdict = F.coalesce("if_empty", F.when(F.expr(_HAS_BAD_RECORD), "bad_record"), F.lit(LOADED))
+    judged = rows.withColumn("typed", F.transform("texts", _typed)).withColumn("verdict", verdict)
+    return with_costly_columns(
+        judged, outcome=F.col("verdict"), records=F.expr(f"IF(verdict = '{LOADED}', typed, NULL)")
+    ).drop("texts", "if_empty", "typed", "verdict")
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Add each response's ``outcome`` and typed ``records``.
+
+    One record without a usable period or with an unreadable start fails the whole response.
+    """
+    dealt = spread(responses)
+    if not csv_bodies.has_long_bodies(responses):
+        return in_one_piece(_judged(_with_texts(dealt)))
+    long = dealt.where(csv_bodies.is_long())
+    short = in_one_piece(_judged(_with_texts(dealt.where(~csv_bodies.is_long()))))
+    return short.unionByName(judged_as_wholes(_judged(_in_pieces(_with_texts(long))), long))
 
 
 def readings(parsed: DataFrame, *carried: str) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gasledger.workspace import written
+
 LOADED = "loaded"
 NO_DATA = "no_data"
 FETCH_FAILED = "fetch_failed"
@@ -35,6 +37,22 @@ def in_one_piece(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns({"records_before": F.lit(0), "record_total": record_count()})
 
 
+def judged_as_wholes(pieces: DataFrame, responses: DataFrame) -> DataFrame:
+    """Parsed pieces of long responses. One bad piece fails its response, which keeps its body."""
+    pieces = written(pieces.drop("body"))
+    fault = F.max(F.when(F.col("outcome") != LOADED, F.col("outcome")))
+    wholes = written(
+        pieces.groupBy("response_id").agg(
+            fault.alias("fault"), F.sum(record_count()).alias("record_total")
+        )
+    )
+    loaded = pieces.join(wholes.where("fault IS NULL"), "response_id").drop("fault")
+    faults = wholes.where("fault IS NOT NULL").selectExpr(
+        "response_id", "fault AS outcome", "0 AS records_before", "0L AS record_total"
+    )
+    return loaded.unionByName(responses.join(faults, "response_id"), allowMissingColumns=True)
+
+
 def verdicts(parsed: DataFrame) -> DataFrame:
     """One row per response, with the number of its ``records`` in place of them."""
     return parsed.where("records_before = 0").withColumn("records", F.col("record_total"))

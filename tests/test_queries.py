@@ -52,6 +52,8 @@ def test_on_awkward_tables_as_if_large(spark, awkward_dir, configure, query):
         feeds.feed_fanout_replay,
         feeds.gas_feed_scan,
         feeds.gas_response_validation,
+        feeds.generation_feed_scan,
+        feeds.generation_response_validation,
         feeds.refresh_both_feeds,
         storage.import_csv_archive,
     ],
