@@ -224,8 +224,10 @@ class Table:
         ``measures`` are aggregates for the summary's counts; by default all rows count as written.
         """
         in_parts = days is not None and self.spec.period is not None
-        replacing = Change.REPLACE_PARTS if in_parts else Change.REPLACE_ALL
-        with staging.staged(self.folder, Change.ADD if mode == APPEND else replacing) as draft:
+        change = Change.REPLACE_PARTS if in_parts else Change.REPLACE_ALL
+        if mode == APPEND and self._paths():
+            change = Change.ADD
+        with staging.staged(self.folder, change) as draft:
             counts = self._write_files(rows, draft.path, {"written": F.count("*"), **measures})
             files = [(self.folder / name).path for name in draft.files()]
             for name in self._partitions(days) if in_parts else ():
