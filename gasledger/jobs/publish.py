@@ -5,9 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gasledger.folders import Folder
+from gasledger.functions.days import among_days
+from gasledger.jobs.changes import basis_of, rows_per_day
 from gasledger.operators import drilldown, report
 from gasledger.operators.merges import days_of
 from gasledger.operators.revisions import current_figures
@@ -34,12 +38,34 @@ class PublishedReport:
         )
 
 
+def shown_items(site_lists: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The items whose figures the report needs, with repeats."""
+    sites = drilldown.drilldown_items(site_lists, catalogue)
+    return sites.union(report.entry_sites(site_lists)).select("pubob_id")
+
+
+def catch_up_figures(store: Store, items: DataFrame, settings: Settings) -> DataFrame:
+    """The items' current figures, kept in the store so that only changed days are read again."""
+    log, kept = store.table(specs.GAS_LOG), store.table(specs.SHOWN_FIGURES)
+    basis, sizes, held = side_by_side(
+        lambda: basis_of(items, settings.gwh_per_mcm),
+        lambda: rows_per_day(log.stored()),
+        lambda: set(kept.stored().select("gas_day", "log_rows", "basis").distinct().collect()),
+    )
+    if changed := {day: rows for day, rows in sizes.items() if (day, rows, basis) not in held}:
+        notes = pa.table({"gas_day": [*changed], "log_rows": [*changed.values()]})
+        notes = store.spark.createDataFrame(notes).withColumn("basis", F.lit(basis))
+        fresh = current_figures(log.stored(changed), items, gwh_per_mcm=settings.gwh_per_mcm)
+        kept.replace_days(join_daily(fresh, notes), changed)
+    return kept.stored()
+
+
 def publish_report(
     store: Store,
     output: str,
     site_lists: DataFrame,
     *,
-    log: DataFrame | None = None,
+    figures: DataFrame | None = None,
     catalogue: DataFrame | None = None,
     flat_sites: bool = False,
     last_days: int | None = None,
@@ -47,27 +73,27 @@ def publish_report(
 ) -> PublishedReport:
     """Write one record per day of the persisted balance to ``days``, and one to ``index``.
 
-    The log and catalogue are the store's own unless given. A day's record nests all its sites.
-    Where they are too many for one record, ask for ``flat_sites``: they then go, ranked, to a
-    ``sites`` dataset instead. ``last_days`` reports on that many of the latest days instead of
-    all, and reads only their part of the store's log.
+    The catalogue and the current ``figures`` of the ``shown_items`` are the store's own unless
+    given. A day's record nests all its sites. Where they are too many for one record, ask for
+    ``flat_sites``: they then go, ranked, to a ``sites`` dataset instead. ``last_days`` reports on
+    that many of the latest days instead of all.
     """
     balances, days = store.table(specs.DAILY_BALANCE), None
     if last_days is not None:
         days = sorted(days_of(balances.read()), reverse=True)[:last_days]
-    if log is None:
-        log = store.table(specs.GAS_LOG).stored(days)
     if catalogue is None:
         catalogue = store.table(specs.CATALOGUE).read()
     balance = balances.read(days)
     breakdown = store.table(specs.COMPONENT_BREAKDOWN).read(days)
-    items = drilldown.drilldown_items(site_lists, catalogue), report.entry_sites(site_lists)
+    if figures is None:
+        figures = catch_up_figures(store, shown_items(site_lists, catalogue), settings)
+    if days is not None:
+        figures = figures.where(among_days("gas_day", days))
 
     def publish_records(name: str, records: DataFrame) -> DataFrame:
         path = publish(records, Folder(store.spark, output) / name, write_json)
         return store.spark.read.schema(records.schema).json(path)
 
-    figures = current_figures(log, *items, gwh_per_mcm=settings.gwh_per_mcm)
     with cached(figures.select("gas_day", "pubob_id", "value_mcm")) as current:
         split = report.split_entry_total(breakdown, current, site_lists)
         datasets = {"days": report.day_records(balance, split)}

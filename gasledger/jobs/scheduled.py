@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from gasledger.jobs.persist import catch_up_balance
-from gasledger.jobs.publish import publish_report
+from gasledger.jobs.publish import catch_up_figures, publish_report, shown_items
 from gasledger.jobs.refresh import refresh_gas_log, refresh_generation
 from gasledger.jobs.snapshots import BALANCE_TABLES, publish_snapshot
 from gasledger.operators.models import DEFAULT_MODEL
@@ -34,8 +34,8 @@ def feeds_to_report(
     """Refresh both feeds, persist the balance, publish the report, and return its headlines.
 
     The stages hand over through stored tables only, and none changes anything when repeated, so
-    the way to resume after a stop is to run it again. With ``report_days``, which limits the
-    report to the latest days, later runs read only the day column of the rest of the log.
+    the way to resume after a stop is to run it again. Of days that gained no revision, later runs
+    only count the log's rows. ``report_days`` limits the report to the latest days.
     """
     store.create_tables()
     catalogue = store.table(specs.CATALOGUE).read()
@@ -43,13 +43,17 @@ def feeds_to_report(
         lambda: refresh_generation(store, generation_responses),
         lambda: refresh_gas_log(store, gas_responses, catalogue, settings),
     )
-    catch_up_balance(store, models, model, now, settings)
+    _, figures = side_by_side(
+        lambda: catch_up_balance(store, models, model, now, settings),
+        lambda: catch_up_figures(store, shown_items(site_lists, catalogue), settings),
+    )
     _, report = side_by_side(
         lambda: publish_snapshot(store, tables=BALANCE_TABLES),
         lambda: publish_report(
             store,
             output,
             site_lists,
+            figures=figures,
             flat_sites=flat_sites,
             last_days=report_days,
             settings=settings,

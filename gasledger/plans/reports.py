@@ -8,7 +8,7 @@ from gasledger.inputs import Inputs
 from gasledger.jobs import scheduled
 from gasledger.jobs.imports import import_history
 from gasledger.jobs.persist import persist_balance
-from gasledger.jobs.publish import PublishedReport, publish_report
+from gasledger.jobs.publish import PublishedReport, publish_report, shown_items
 from gasledger.operators import drilldown, report
 from gasledger.operators.balance import component_breakdown
 from gasledger.operators.models import DEFAULT_MODEL, select_models
@@ -76,7 +76,7 @@ def _published(inputs: Inputs, output: str | None, flat_sites: bool) -> Publishe
         store,
         output or fresh_folder(inputs.spark, "report").path,
         inputs.site_lists,
-        log=inputs.log,
+        figures=current_figures(inputs.log, shown_items(inputs.site_lists, inputs.catalogue)),
         catalogue=inputs.catalogue,
         flat_sites=flat_sites,
     )

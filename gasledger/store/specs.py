@@ -178,6 +178,22 @@ BALANCED_DAYS = TableSpec(
     mode=UPSERT,
 )
 
+# The current figures of the report's sites, and what each day's were computed from.
+SHOWN_FIGURES = TableSpec(
+    "shown_figures",
+    {
+        "gas_day": "DATE",
+        "pubob_id": "STRING",
+        "value_mcm": "DOUBLE",
+        "log_rows": "BIGINT",
+        "basis": "STRING",
+    },
+    key=("gas_day", "pubob_id"),
+    mode=UPSERT,
+    day="gas_day",
+    period="month",
+)
+
 REJECTED_MODELS = TableSpec(
     "rejected_models",
     {"model_name": "STRING", "agg_mode": "STRING"},

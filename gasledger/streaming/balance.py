@@ -37,13 +37,16 @@ def apply_revisions(
 ) -> None:
     """Store a batch and restate the days on which it has members' revisions.
 
-    A retry stores nothing twice but still restates them.
+    Neither waits for the other. A retry stores nothing twice but still restates the days.
     """
-    received = store.table(RECEIVED_REVISIONS)
-    days, _ = side_by_side(
-        lambda: days_of(thinned(rows, members, "pubob_id")), lambda: received.write(rows)
-    )
-    restate_balance(store, received, members, days, settings)
+    received, columns = store.table(RECEIVED_REVISIONS), RECEIVED_REVISIONS.columns
+    so_far = received.stored().select(*columns).union(rows.select(*columns))
+
+    def restate() -> None:
+        days = days_of(thinned(rows, members, "pubob_id"))
+        restate_balance(store, so_far, members, days, settings)
+
+    side_by_side(lambda: received.write(rows), restate)
 
 
 def keep_balance(

@@ -227,6 +227,20 @@ def test_a_report_can_be_limited_to_the_latest_days(store, inputs, make, tmp_pat
     assert values(published.site_counts()) == [(day(40), 1), (day(45), 1)]
 
 
+def test_a_later_report_works_out_only_the_changed_days(store, inputs, make, tmp_path):
+    def after(*arrivals):
+        imports.import_log(store, make.log(*arrivals))
+        persist.catch_up_balance(store, inputs.models)
+        report = publish.publish_report(store, str(tmp_path), inputs.site_lists, flat_sites=True)
+        times = values(store.table(specs.SHOWN_FIGURES).read(), "gas_day", "updated_at")
+        return values(report.sites, "volume_mcm"), times
+
+    _, before = after(figure("S", 0, 1.0), figure("S", 1, 2.0))
+    volumes, times = after(figure("S", 1, 3.0, applicable_at="2026-03-01"))
+    assert volumes == [(1.0,), (3.0,)]
+    assert [old == new for old, new in zip(before, times)] == [True, False]
+
+
 def test_repairing_an_empty_log_counts_nothing(store):
     store.create_tables()
     assert maintenance.repair_units(store) == maintenance.RepairSummary(0, 0)
