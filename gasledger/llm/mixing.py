@@ -130,6 +130,7 @@ def mix_sources(
         "key", "source", "size", "target", "queue_start", "explode(sequence(0, passes - 1)) pass_no"
     )
     shuffled = ["queue_start", "pass_no", F.xxhash64(F.lit(seed), "pass_no", "key"), "key"]
+    # A queue closes once it has met its target, so none makes up for another's last document.
     timed = (
         with_total_before(waiting, shuffled, "size", "ahead")
         .where("ahead - queue_start < target")

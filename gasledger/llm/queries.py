@@ -87,7 +87,7 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
 
     Shards are balanced by bytes and promise nothing about adding one, so ``grown_shard`` is null.
     """
-    sharded = sharding.shard_by_bytes(read_table(spark, data_dir, "documents"), shards)
+    sharded = sharding.shard_by_bytes(spark.read.parquet(f"{data_dir}/documents.parquet"), shards)
     return sharded.selectExpr(
         "doc_id",
         "size",
