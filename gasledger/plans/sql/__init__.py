@@ -1,7 +1,8 @@
 """What the queries compute, stated in plain SQL for DuckDB over views of the input tables.
 
 The statements favour the obvious over the fast, and the tests compare each query with its own.
-A file names the other files that it builds on in a ``-- uses:`` line.
+A file names the other files that it builds on in a ``-- uses:`` line, and can have them read
+one table in place of another with a ``-- reads: <table> as <other>`` line.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from importlib.resources import files
 def _collect(name: str, text: str | None, found: dict[str, str]) -> dict[str, str]:
     if name not in found:
         text = text or files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+        for table, other in re.findall(r"^-- reads: (\w+) as (\w+)$", text, re.MULTILINE):
+            found[other] = f"FROM {table}"
         for line in re.findall(r"^-- uses:(.*)$", text, re.MULTILINE):
             for used in re.findall(r"\w+", line):
                 _collect(used, None, found)

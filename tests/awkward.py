@@ -136,6 +136,18 @@ def _gas_responses() -> list[dict]:
     return [row | {"fetched_at": f"2026-04-{20 - n % 7} 23:30"} for n, row in enumerate(rows)]
 
 
+def _backfill_responses() -> list[dict]:
+    """Overlapping answers around 4 March, which the whole log lacks."""
+    lines = [f"{n}/3/2026,,,{n}" for n in range(1, 9)] + ["4/3/2026,5/3/2026,,x,A", ",,,1"]
+    windows = [(DAYS[9], DAYS[9]), (DAYS[7], DAYS[11]), (DAYS[0], DAYS[8]), (DAYS[9], DAYS[30])]
+    bodies = [gas_body(*lines, "31/2/2026,,,1"), gas_body(*lines), None, gas_body("4/3/2026,,,7")]
+    return [
+        {"pubob_id": item, "date_from": first, "date_to": last, "body": body}
+        for item in ("I0", "I1", "I2", "SILENT", "NOWHERE")
+        for (first, last), body in zip(windows, bodies)
+    ]
+
+
 def _generation_responses() -> list[dict]:
     known = {"settlementDate": "2026-03-26", "settlementPeriod": "3", "generation": "n/a"}
     loaded = generation_body({}, {"generation": "-1.5"}, known, {"fuelType": "WIND"})
@@ -247,6 +259,7 @@ def tables() -> dict[str, list]:
         "catalogue_sheet": _sheet(),
         "value_type_rules": [(2, "STORAGE", "stock"), (1, "Price", "price")],
         "gas_responses": _gas_responses(),
+        "backfill_responses": _backfill_responses(),
         "generation_readings": _readings(pick),
         "generation_responses": _generation_responses(),
         "archive_files": _archive(),

@@ -49,6 +49,7 @@ def test_on_awkward_tables_as_if_large(spark, awkward_dir, configure, query):
 @pytest.mark.parametrize(
     "query",
     [
+        feeds.backfill_gas_log,
         feeds.feed_fanout_replay,
         feeds.gas_feed_scan,
         feeds.gas_response_validation,
