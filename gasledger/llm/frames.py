@@ -43,5 +43,7 @@ def chosen_documents(docs: DataFrame, choices: DataFrame, *content: str) -> Data
     """
     key = free_name(docs, "_key")
     choices = choices.withColumnRenamed("key", key)
-    keyed = docs.withColumn(key, document_key(*content)).drop(*choices.drop(key).columns)
+    # Were the keys' types to differ even in nullability, the join would need a shuffle of its own.
+    own_key = document_key(*content).cast(choices.schema[key].dataType)
+    keyed = docs.withColumn(key, own_key).drop(*choices.drop(key).columns)
     return keyed.dropDuplicates([key]).join(choices, key).drop(key)
