@@ -22,7 +22,7 @@ from gasledger.llm.workers import utf8_values
 from gasledger.shipping import ship_library
 
 MAX_REMEMBERED_WORDS = 2**20
-TEXT_BYTES_AT_ONCE = 2**24
+TEXT_BYTES_AT_ONCE = 2**22
 
 # With these steps before its model, no token of a tokenizer depends on anything beyond the white
 # space around it, and a run of letters is encoded apart from the punctuation that follows.
@@ -170,6 +170,8 @@ class SharedTokenizer:
         for first, end in pairwise([0, *np.flatnonzero(np.diff(portions)) + 1, len(texts)]):
             for ids in encoder.encode(texts[first:end]):
                 yield np.frombuffer(ids.as_py() + self._end, np.int32)
+        # The worker outlives its task, and should not keep the scratch memory meanwhile.
+        pa.default_memory_pool().release_unused()
 
 
 def ids_crc32(ids: np.ndarray) -> int:
