@@ -44,6 +44,7 @@ def test_notices_and_paragraphs_are_found_but_changed_wordings_are_not(make):
         "News\nCopyright 2021 Example. All rights reserved.": ([RIGHTS_RESERVED], "passage"),
         "Not released under the MIT License.": ([], "none"),
         TEXTS["BSD-2-Clause"].replace("are\npermitted", "are not permitted"): ([], "none"),
+        "🙂 - " * 100_000: ([], "none"),
         **dict.fromkeys(ODD_TEXTS, ([], "none")),
     }
     assert scan(make, cases) == list(cases.values())

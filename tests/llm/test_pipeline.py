@@ -42,6 +42,12 @@ def test_the_sample_corpus_ends_as_pieces_of_distinct_documents(spark, data_root
     assert len({groups[no] for no in kept}) == len(kept) > len(groups) / 2
 
 
+def test_columns_that_are_null_throughout_pass_every_stage(spark, make):
+    docs = make.rows(DOCUMENTS, [(None,) * 5] * 2)
+    counts = [stage(spark, docs, "unused").count() for _, stage in corpus_pipeline.STAGES]
+    assert counts == [0, 1, 0, 2]
+
+
 def test_an_empty_table_passes_through(spark, make, tmp_path):
     make.rows(DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
