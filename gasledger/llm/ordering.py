@@ -21,8 +21,8 @@ def with_total_before(
     """Add ``name``: the sum of the integer ``amount`` over all rows that come earlier in ``order``.
 
     The rows are range-partitioned and each range is summed up by its own task. The ranges are
-    then written, so that a lost executor cannot move a row to another one, and the driver adds
-    up one number per range. Spark samples ``rows`` to find the ranges, so they should be cheap to
+    then written, so that a lost executor cannot move a row to another one, and one total per
+    range is collected. Spark samples ``rows`` to find the ranges, so they should be cheap to
     compute twice. A null amount counts as 0, and rows that tie follow each other in any order.
     """
     step, part = free_name(rows, "_step"), free_name(rows, "_range")

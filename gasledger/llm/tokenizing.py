@@ -156,7 +156,7 @@ def _encoder(definition: str) -> _TextEncoder | _WordEncoder:
 
 
 class SharedTokenizer:
-    """A tokenizer file of the driver's, sent once to each executor and loaded once per worker."""
+    """A local tokenizer file, sent once to each executor and loaded once per worker."""
 
     def __init__(self, spark: SparkSession, path: str, end_id: int) -> None:
         ship_library(spark)
