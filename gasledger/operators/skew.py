@@ -62,13 +62,14 @@ def lookup(
 
     Details of a checked size are broadcast. Beyond that size one pass finds the hot keys. Their
     facts are salted over many tasks, by the columns ``salt_by`` or else by all, and only their
-    details are copied. ``how`` must be an inner join or a left join of any kind.
+    details are copied. Null matches nothing and always counts as hot. ``how`` must be an inner
+    join or a left join of any kind.
     """
     if fits_broadcast(details):
         return facts.join(F.broadcast(details), key, how)
 
     hot = F.col(key).isin(facts.freqItems([key], 1 / MAX_HOT_KEYS).first()[0])
-    splits = F.when(hot, HOT_SPLITS).otherwise(1)
+    splits = F.when(hot | F.isnull(key), HOT_SPLITS).otherwise(1)
     return _salted_join(facts, details, key, how, splits, salt_by or facts.columns)
 
 

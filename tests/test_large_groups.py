@@ -22,11 +22,12 @@ def test_a_salted_lookup_equals_a_plain_join(spark, configure, how):
     assert values(skew.lookup(facts, details, "k", how)) == values(facts.join(details, "k", how))
 
 
-def test_a_salted_lookup_spreads_a_hot_key(spark, configure):
+@pytest.mark.parametrize(("hot", "how"), [("0", "inner"), ("NULL", "left")])
+def test_a_salted_lookup_spreads_a_hot_key(spark, configure, hot, how):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.enabled", "false")
-    facts = spark.range(9000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS k")
-    joined = skew.lookup(facts, spark.range(9000).toDF("k"), "k")
+    facts = spark.range(9000).selectExpr("id", f"IF(id % 3 = 0, {hot}, id) AS k")
+    joined = skew.lookup(facts, spark.range(9000).toDF("k"), "k", how)
     (largest,) = values(joined.groupBy(F.spark_partition_id()).count(), "count")[-1]
     assert largest < 9000 / 5
 
