@@ -27,6 +27,7 @@ from gasledger.functions.columns import join_null_safe
 from gasledger.functions.days import utc_date
 from gasledger.operators.catalogue import active_items
 from gasledger.operators.merges import keep_last
+from gasledger.shipping import ship_library
 
 LOOKBACK_DAYS = 3
 FETCH_TASKS = 4
@@ -178,6 +179,7 @@ class HttpSource:
     get: Callable[[str, float], Reply] = http_get
 
     def answer(self, requests: DataFrame) -> DataFrame:
+        ship_library(requests.sparkSession)
         endpoints, get, tasks, threads = self.endpoints, self.get, self.tasks, self.threads
         # Ids count up from the run's start in microseconds, so those of a later run are greater.
         first_id = time.time_ns() // 1000
