@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from gasledger.llm.frames import chosen_documents, document_key, long_array
 from gasledger.llm.workers import utf8_values
 from gasledger.operators.graphs import connected_components
-from gasledger.operators.skew import join_summary
+from gasledger.operators.skew import lookup
 from gasledger.shipping import ship_library
 from gasledger.workspace import written
 
@@ -110,7 +110,7 @@ def _finer_grids(grid: int, settings: SimHash) -> list[int]:
 
 def _gathered(placed: DataFrame, *tile: Column) -> DataFrame:
     members = F.collect_list(F.struct("fingerprint", "point")).alias("members")
-    gathered = placed.groupBy("grid", "cell", *tile).agg(members)
+    gathered = placed.groupBy("cell", *tile).agg(members)
     return gathered.select("members").where("size(members) > 1")
 
 
@@ -127,13 +127,13 @@ def _tiles(points: DataFrame, settings: SimHash) -> Iterator[DataFrame]:
         walls = long_array(np.array(grids, np.uint64).view(np.int64))[F.col("grid")]
         placed = waiting.withColumn(
             "grid", F.explode(F.expr(f"sequence(grid * {fanout}, (grid + 1) * {fanout} - 1)"))
-        ).withColumn("cell", F.col("point").bitwiseAND(walls))
+        ).withColumn("cell", F.xxhash64("grid", F.col("point").bitwiseAND(walls)))
         blocks = F.ceil(F.count("*") / settings.cell_points).alias("blocks")
-        crowded = written(placed.groupBy("grid", "cell").agg(blocks).where("blocks > 1"))
+        crowded = written(placed.groupBy("cell").agg(blocks).where("blocks > 1"))
         if crowded.isEmpty():
             yield _gathered(placed)
             return
-        placed = written(placed.join(crowded, ["grid", "cell"], "left"))
+        placed = written(lookup(placed, crowded, "cell", "left"))
         yield _gathered(placed.where("blocks IS NULL"))
         waiting = placed.where("blocks IS NOT NULL")
         if fanout == 1 or len(grids) * fanout > _MAX_GRIDS:
@@ -190,13 +190,17 @@ def fingerprint_components(values: DataFrame, settings: SimHash = SimHash()) ->
     return connected_components(links).toDF("fingerprint", "root")
 
 
-def _leaders(hashed: DataFrame, settings: SimHash) -> tuple[DataFrame, DataFrame]:
-    """Each distinct ``fingerprint`` with its ``root``, and each root with its first document."""
+def _rooted(hashed: DataFrame, settings: SimHash) -> DataFrame:
+    """Each distinct ``fingerprint`` with its first document as ``leader``, and its ``root``."""
     first = F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")).alias("leader")
     distinct = written(hashed.groupBy("fingerprint").agg(first))
     rooted = distinct.join(fingerprint_components(distinct, settings), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    return rooted.drop("leader"), rooted.groupBy("root").agg(F.min("leader").alias("leader"))
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _leaders(rooted: DataFrame) -> DataFrame:
+    """Each ``root`` with the ``key`` of its group's first document."""
+    return rooted.groupBy("root").agg(F.min("leader")["key"].alias("key"))
 
 
 def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
@@ -210,13 +214,15 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     Repeated rows stay, a null ``doc_id`` counts as the greatest, and other columns are ignored.
     """
     hashed = written(fingerprints(docs, settings.shingle_words))
-    rooted, leaders = _leaders(hashed, settings)
-    named = join_summary(rooted, leaders, ["root"])
-    components = written(named.selectExpr("fingerprint", "leader.key.doc_id AS component_id"))
-    return hashed.join(components, "fingerprint").select("key.doc_id", *components.columns)
+    rooted = written(_rooted(hashed, settings))
+    names = _leaders(rooted).selectExpr("root", "key.doc_id AS component_id")
+    components = written(lookup(rooted.drop("leader"), names, "root").drop("root"))
+    return lookup(hashed.select("key.doc_id", "fingerprint"), components, "fingerprint").select(
+        "doc_id", *components.columns
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """One row, with all its columns, of each of the ``near_duplicate_groups``: the smallest id."""
-    _, leaders = _leaders(fingerprints(docs, settings.shingle_words), settings)
-    return chosen_documents(docs, leaders.select("leader.key"), "text")
+    leaders = _leaders(_rooted(fingerprints(docs, settings.shingle_words), settings))
+    return chosen_documents(docs, leaders.select("key"), "text")

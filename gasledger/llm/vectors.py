@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasledger.llm.workers import list_array
+from gasledger.operators.skew import lookup
 from gasledger.shipping import ship_library
 from gasledger.workspace import written
 
@@ -92,7 +93,7 @@ def search_tiles(
     copies = F.ceil(F.count("*") / tile_queries).alias("copies")
     demand = written(visits.groupBy("block").agg(copies))
     columns = ("block", "vec_id", "embedding")
-    queries = visits.join(demand, "block").selectExpr(
+    queries = lookup(visits, demand, "block", salt_by=["vec_id"]).selectExpr(
         *columns, "true AS asks", "pmod(xxhash64(vec_id, block), copies) AS copy"
     )
     candidates = blocks.join(demand, "block").selectExpr(

@@ -248,24 +248,23 @@ def page_index(records: DataFrame) -> DataFrame:
     ``record_type``, ``refers_to`` (the page that a revisit repeats) and ``problem``. A revisit of
     a record that is absent or unsound is a ``dangling_revisit``. Repeated records count once.
     """
-    measured = written(
-        records.where("record_type IN ('response', 'revisit')").selectExpr(
-            "record_id",
-            "refers_to_record",
-            "page_id",
-            "bigint(octet_length(payload)) AS payload_bytes",
-            "sha2(payload, 256) AS payload_digest",
-            "record_type",
-            "problem",
-        )
-    ).distinct()
+    measured = records.where("record_type IN ('response', 'revisit')").selectExpr(
+        "record_id",
+        "refers_to_record",
+        "page_id",
+        "bigint(octet_length(payload)) AS payload_bytes",
+        "sha2(payload, 256) AS payload_digest",
+        "record_type",
+        "problem",
+    )
+    measured = written(measured.distinct())
     responses = measured.where("record_type = 'response'")
     originals = responses.where("problem IS NULL").selectExpr(
         "record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes", "payload_digest"
     )
     revisits = measured.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
     columns = ("page_id", "payload_bytes", "payload_digest", "record_type")
-    resolved = revisits.join(originals, "refers_to_record", "left").selectExpr(
+    resolved = lookup(revisits, originals, "refers_to_record", "left", ["record_id"]).selectExpr(
         *columns, "refers_to", "IF(payload_digest IS NULL, 'dangling_revisit', NULL) AS problem"
     )
     return resolved.union(responses.selectExpr(*columns, "NULL", "problem"))

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gasledger.llm import recipe
@@ -39,3 +40,16 @@ def plan_of(capsys) -> Callable[[DataFrame], str]:
         return capsys.readouterr().out
 
     return explained
+
+
+@pytest.fixture
+def busiest_share(configure) -> Callable[[DataFrame], float]:
+    """The largest share of a result in one task, without broadcasts or Spark's own skew help."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+
+    def measured(rows: DataFrame) -> float:
+        counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+        return max(counts) / sum(counts)
+
+    return measured

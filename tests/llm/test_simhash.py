@@ -85,3 +85,10 @@ def test_odd_rows_have_their_defined_groups(make):
 
 def test_no_documents_make_no_groups(make):
     assert simhash.near_duplicate_groups(make.rows(DOCUMENTS, [])).isEmpty()
+
+
+def test_a_much_copied_text_is_spread_over_tasks(spark, busiest_share):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "string(IF(id % 3 = 0, 0, id)) AS text")
+    groups = simhash.near_duplicate_groups(docs)
+    assert groups.where("component_id = 0").count() == 3000
+    assert busiest_share(groups) < 1 / 5

@@ -73,6 +73,14 @@ def test_missing_and_repeated_ids_have_their_defined_rows(spark, make, tmp_path)
     ]
 
 
+def test_the_revisits_of_one_page_are_spread_over_tasks(spark, tmp_path, busiest_share):
+    pages = spark.range(3001).selectExpr("id AS page_id", "'' AS url", "repeat('x', 100) AS html")
+    warc.write_archives(pages, str(tmp_path / "out"), CAPTURED)
+    index = warc.page_index(warc.read_archives(spark, str(tmp_path / "out")))
+    assert index.where("refers_to = 0").count() == 3000
+    assert busiest_share(index) < 1 / 5
+
+
 def test_no_pages_make_an_empty_archive(spark, make, tmp_path):
     warc.write_archives(make.rows(PAGES, []), str(tmp_path / "out"), CAPTURED)
     assert warc.page_index(warc.read_archives(spark, str(tmp_path / "out"))).isEmpty()
