@@ -8,7 +8,9 @@ window around its own key on each curve, and the findings of all curves are merg
 How wide a window must be depends on the data, so it is measured: a bounded sample of the queries
 is answered by brute force, and the window is the narrowest that holds the wanted share of their
 true neighbours. Clustered vectors need narrow windows. Vectors that are spread evenly over many
-dimensions need wide ones, and then cost as much as an exact search.
+dimensions need wide ones, which on a few curves cost more than an exact search. More curves need
+fewer comparisons in all, but each is another copy of the candidates, so the same sample also tells
+how many curves the queries repay.
 """
 
 from __future__ import annotations
@@ -42,13 +44,21 @@ log = logging.getLogger(__name__)
 
 _NEIGHBOURS = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE"
 _ROUNDING = 1e-12
+# What names a query or candidate: a hash of its vector, which of the two it is, and its id.
+_ENTRY = ["content", "indexed", "vec_id"]
 
 
 @dataclass(frozen=True)
 class CurveSearch:
-    """The curves, the recall to aim for, the bounds of both samples, and the size of a tile."""
+    """The curves, the recall to aim for, the bounds of both samples, and the size of a tile.
 
-    curves: int = 6
+    ``copy_cost`` is the price of putting one candidate on one more curve, counted in comparisons.
+    Every curve shuffles the candidates once, so ``max_curves`` bounds the disk that is needed.
+    """
+
+    min_curves: int = 6
+    max_curves: int = 96
+    copy_cost: int = 1000
     axes: int = 10
     target_recall: float = 0.96
     sample_vectors: int = 4096
@@ -57,12 +67,17 @@ class CurveSearch:
     tile_queries: int = 1024
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.min_curves <= self.max_curves:
+            raise ValueError("min_curves must be from 1 to max_curves")
+
 
 @dataclass(frozen=True)
 class Neighbours:
-    """The rows found, the candidates read on each side of a query, and the sample's recall."""
+    """The rows found, the curves, the candidates read to each side, and the sample's recall."""
 
     rows: DataFrame
+    curves: int
     window: int
     sample_recall: float
 
@@ -93,33 +108,16 @@ def _on_sphere(matrix: np.ndarray, radius: float | np.ndarray) -> np.ndarray:
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
 
 
+def _on_equator(queries: np.ndarray) -> np.ndarray:
+    """Only a query's direction matters, so it gets the sphere's full radius."""
+    return _on_sphere(queries, np.linalg.norm(queries, axis=1, keepdims=True))
+
+
 def _sample(vectors: DataFrame, count: int, dimensions: int, seed: int) -> Vectors:
     drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id", "embedding")).limit(count)
     return as_vectors(drawn.toArrow(), dimensions)
 
 
-def _lay_out(
-    queries: DataFrame, candidates: DataFrame, curves: list[Curve], dimensions: int, radius: float
-) -> DataFrame:
-    """Every vector on every ``curve``, with ``place``: the candidates before it on all curves."""
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = as_vectors(batch, dimensions).matrix
-            # Only a query's direction matters, so it is put on the sphere's equator.
-            indexed = batch["indexed"].to_numpy(zero_copy_only=False)
-            radii = np.where(indexed, radius, np.linalg.norm(matrix, axis=1))
-            points = _on_sphere(matrix, radii[:, None])
-            for no, curve in enumerate(curves):
-                located = batch.append_column("curve", pa.array(np.full(len(batch), no, np.int64)))
-                yield located.append_column("key", pa.array(curve.keys(points)))
-
-    entries = candidates.withColumn("indexed", F.lit(True)).union(queries.select("*", F.lit(False)))
-    schema = entries.selectExpr("*", "0L AS curve", "0L AS key").schema
-    order = ["curve", "key", F.xxhash64("embedding"), "indexed", "vec_id"]
-    return with_total_before(entries.mapInArrow(locate, schema), order, "indexed", "place")
-
-
 def _true_neighbours(sample: Vectors, candidates: DataFrame, k: int, page_rows: int) -> DataFrame:
     shared = candidates.sparkSession.sparkContext.broadcast(sample)
 
@@ -129,7 +127,72 @@ def _true_neighbours(sample: Vectors, candidates: DataFrame, k: int, page_rows:
                 page = as_vectors(batch.slice(first, page_rows), shared.value.matrix.shape[1])
                 yield from _rerank(shared.value, page, k).as_lists().to_batches()
 
-    return merge_hits(candidates.mapInArrow(compare, hit_lists("DOUBLE")), k)
+    return written(merge_hits(candidates.mapInArrow(compare, hit_lists("DOUBLE")), k))
+
+
+def _true_pairs(
+    truth: DataFrame, sample: Vectors, candidates: DataFrame, radius: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The points of the sampled queries and, row by row, those of their true neighbours."""
+    pairs = candidates.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id")
+    pairs = pairs.agg(F.min("embedding").alias("embedding")).toArrow()
+    ids, first_rows = np.unique(sample.ids, return_index=True)
+    asking = sample.matrix[first_rows[np.searchsorted(ids, pairs["query_id"])]]
+    return _on_equator(asking), _on_sphere(as_vectors(pairs, asking.shape[1]).matrix, radius)
+
+
+def _covering(distances: np.ndarray, share: float) -> float:
+    """The least distance within which that share of them lies; 0 if there are none."""
+    return np.sort(distances)[: math.ceil(share * len(distances))].max(initial=0)
+
+
+def _choose_curves(
+    points: np.ndarray, pairs: tuple[np.ndarray, np.ndarray], queries: int, search: CurveSearch
+) -> list[Curve]:
+    """Double the curves for as long as the narrower windows save more than the copies cost.
+
+    The sampled ``points`` that lie between the two of a pair stand for that share of all.
+    """
+    random = np.random.default_rng(search.seed)
+    chosen, least_cost, apart = [], math.inf, np.ones(len(pairs[0]))
+    while (count := 2 * len(chosen) or search.min_curves) <= search.max_curves:
+        added = [Curve.fit(points, search.axes, random) for _ in range(len(chosen), count)]
+        for curve in added:
+            order = np.sort(curve.keys(points))
+            ours, theirs = (np.searchsorted(order, curve.keys(side)) for side in pairs)
+            apart = np.minimum(apart, np.abs(ours - theirs) / len(order))
+        share_read = min(2 * _covering(apart, search.target_recall), 1)
+        cost = count * (search.copy_cost + queries * share_read)
+        if cost >= least_cost:
+            break
+        chosen, least_cost = chosen + added, cost
+    return chosen
+
+
+def _lay_out(entries: DataFrame, curves: list[Curve], dimensions: int, radius: float) -> DataFrame:
+    """Every entry on every ``curve``, with ``place``: the candidates before it on all curves.
+
+    Only the entries' names go through the sort, and not their vectors.
+    """
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix, names = as_vectors(batch, dimensions).matrix, batch.select(_ENTRY)
+            indexed = batch["indexed"].to_numpy(zero_copy_only=False)[:, None]
+            points = np.where(indexed, _on_sphere(matrix, radius), _on_equator(matrix))
+            for no, curve in enumerate(curves):
+                located = names.append_column("curve", pa.array(np.full(len(batch), no, np.int64)))
+                yield located.append_column("key", pa.array(curve.keys(points)))
+
+    schema = entries.selectExpr(*_ENTRY, "0L AS curve", "0L AS key").schema
+    located = entries.mapInArrow(locate, schema)
+    return with_total_before(located, ["curve", "key", *_ENTRY], "indexed", "place")
+
+
+def _with_places(entries: DataFrame, laid_out: DataFrame) -> DataFrame:
+    """Each entry's vector at each ``curve`` and ``place``. It is copied only after the join."""
+    places = laid_out.groupBy(_ENTRY).agg(F.collect_list(F.struct("curve", "place")).alias("at"))
+    return written(entries.join(places, _ENTRY)).select(*entries.columns, F.inline("at"))
 
 
 def _needed_windows(truth: DataFrame, sample: Vectors, laid_out: DataFrame) -> np.ndarray:
@@ -145,7 +208,7 @@ def _needed_windows(truth: DataFrame, sample: Vectors, laid_out: DataFrame) -> n
         .groupBy("query_id", "vec_id")
         .agg(F.expr("min(greatest(middle - place, place - middle + 1)) AS needed"))
     )
-    return np.sort(distances.toArrow()["needed"].to_numpy())
+    return distances.toArrow()["needed"].to_numpy()
 
 
 def nearest_neighbours(
@@ -174,21 +237,24 @@ def nearest_neighbours(
     length = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x))"
     rows, radius = candidates.selectExpr("count(*)", f"max({length})").first()
     if not rows:
-        return Neighbours(spark.createDataFrame([], _NEIGHBOURS), 0, 1.0)
+        return Neighbours(spark.createDataFrame([], _NEIGHBOURS), 0, 0, 1.0)
     dimensions = candidates.union(queries).selectExpr("max(size(embedding))").first()[0]
 
+    sample = _sample(queries, search.sample_queries, dimensions, search.seed)
+    truth = _true_neighbours(sample, candidates, k, search.page_rows)
     fitting = _sample(candidates, search.sample_vectors, dimensions, search.seed)
-    points, random = _on_sphere(fitting.matrix, radius), np.random.default_rng(search.seed)
-    curves = [Curve.fit(points, search.axes, random) for _ in range(search.curves)]
-    laid_out = _lay_out(queries, candidates, curves, dimensions, radius)
+    pairs = _true_pairs(truth, sample, candidates, radius)
+    curves = _choose_curves(_on_sphere(fitting.matrix, radius), pairs, queries.count(), search)
+
+    entries = candidates.withColumn("indexed", F.lit(True)).union(queries.select("*", F.lit(False)))
+    entries = entries.withColumn("content", F.xxhash64("embedding"))
+    laid_out = _lay_out(entries, curves, dimensions, radius)
     laid_out = laid_out.withColumn("place", F.col("place") - F.col("curve") * rows)
 
-    sample = _sample(queries, search.sample_queries, dimensions, search.seed)
-    truth = _true_neighbours(sample, candidates, k, search.page_rows)
     needed = _needed_windows(truth, sample, laid_out)
-    window = int(needed[: math.ceil(search.target_recall * len(needed))].max(initial=k + 1))
+    window = max(int(_covering(needed, search.target_recall)), k + 1)
     recall = float(np.mean(needed <= window)) if len(needed) else 1.0
-    log.info("windows of %d in %d vectors give a sample recall of %.3f", window, rows, recall)
+    log.info("%d curves, window %d of %d, sample recall %.3f", len(curves), window, rows, recall)
 
     # Windows are widened to whole pages, so that all visitors of a page share one matrix product.
     pages = -(-rows // search.page_rows)
@@ -196,9 +262,10 @@ def nearest_neighbours(
     def block(place: str) -> str:
         return f"curve * {pages} + least(greatest({place}, 0), {rows - 1}) DIV {search.page_rows}"
 
-    blocks = laid_out.where("indexed").withColumn("block", F.expr(block("place")))
+    placed = _with_places(entries, laid_out)
+    blocks = placed.where("indexed").withColumn("block", F.expr(block("place")))
     reach = f"sequence({block(f'place - {window}')}, {block(f'place + {window - 1}')})"
-    visits = laid_out.where("NOT indexed").withColumn("block", F.explode(F.expr(reach)))
+    visits = placed.where("NOT indexed").withColumn("block", F.explode(F.expr(reach)))
     rerank = partial(_rerank, k=k)
     found = search_tiles(blocks, visits, rerank, dimensions, "DOUBLE", search.tile_queries)
-    return Neighbours(merge_hits(found, k), window, recall)
+    return Neighbours(merge_hits(found, k), len(curves), window, recall)

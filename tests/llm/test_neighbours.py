@@ -50,6 +50,18 @@ def test_recall_holds_for_queries_outside_the_sample(make, lengths):
         assert found.window < 100
 
 
+def test_many_queries_get_more_curves_and_fewer_comparisons(make):
+    vectors = np.random.default_rng(5).normal(size=(4000, 16))
+    rows = list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
+    table = make.rows(VECTORS, rows)
+    search = CurveSearch(max_curves=24, copy_cost=10, page_rows=64)
+    few = nearest_neighbours(table.where("vec_id % 100 = 0"), table, 5, search)
+    many = nearest_neighbours(table.where("vec_id % 2 = 0"), table, 5, search)
+    assert (few.curves, many.curves) == (search.min_curves, search.max_curves)
+    assert many.curves * many.window < 0.7 * few.curves * few.window
+    assert recall(values(many.rows), best_matches(rows, lambda no: no % 2 == 0, 5)) >= 0.95
+
+
 def test_copies_of_one_vector_tie_to_the_smaller_ids(make):
     vectors = np.random.default_rng(4).normal(size=(300, 8))
     vectors[::3] = 10 * vectors[0]
