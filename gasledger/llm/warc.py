@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import string
 import zlib
 from collections.abc import Iterable, Iterator
@@ -170,18 +169,18 @@ def _scan(files: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[dict]:
 
 
 def _with_payload(record: dict) -> dict:
-    """Replace a whole record's block by its payload, which must have any SHA-256 it states."""
+    """Replace a whole record's block by its payload, which must have any digest it states."""
     if record.get("problem") or record["record_type"] == "revisit":
         return record | {"data": None}
-    payload = record["data"]
+    payload = as_sent = record["data"]
     if (record["content_type"] or "").lower().startswith("application/http"):
         try:
-            payload = warc_format.http_payload(payload)
+            payload, as_sent = warc_format.http_body(payload)
         except DamagedArchive:
             return record | {"problem": "bad_framing", "data": None}
-    algorithm, _, stated = (record["stated_digest"] or "").lower().partition(":")
-    is_checkable = algorithm == "sha256" and len(stated) == 64
-    if is_checkable and stated != hashlib.sha256(payload).hexdigest():
+    # Some crawlers take the digest before they remove the chunked framing.
+    stated = record["stated_digest"]
+    if all(warc_format.contradicts_digest(content, stated) for content in (payload, as_sent)):
         return record | {"problem": "wrong_digest", "data": None}
     return record | {"data": payload}
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import io
 import re
 import uuid
@@ -13,6 +15,7 @@ from typing import BinaryIO
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:[^\r\n]*\bchunked[ \t]*\r?$", re.I | re.M)
 _GZIP_MAGIC = b"\x1f\x8b"
+_DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
 class DamagedArchive(ValueError):
@@ -33,18 +36,18 @@ def http_response(payload: bytes, chunk_bytes: int) -> bytes:
     ) % b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in chunks)
 
 
-def http_payload(message: bytes) -> bytes:
-    """The body of an HTTP message, less any chunked framing, chunk extensions and trailers."""
+def http_body(message: bytes) -> tuple[bytes, bytes]:
+    """An HTTP message's body less any chunked framing and trailers, and that body as sent."""
     head, blank_line, body = message.partition(b"\r\n\r\n")
     if not blank_line:
         raise DamagedArchive("the HTTP headers do not end")
     if not _CHUNKED.search(head):
-        return body
+        return body, body
     chunks, at = [], 0
     while line := _CHUNK_SIZE.match(body, at):
         end = line.end() + int(line[1], 16)
         if end == line.end():
-            return b"".join(chunks)
+            return b"".join(chunks), body
         if body[end : end + 2] != b"\r\n":
             break
         chunks.append(body[line.end() : end])
@@ -52,6 +55,20 @@ def http_payload(message: bytes) -> bytes:
     raise DamagedArchive("the chunks do not have their stated sizes")
 
 
+def contradicts_digest(content: bytes, stated: str | None) -> bool:
+    """Whether ``algorithm:value``, in hexadecimal or Base32, is the digest of other bytes.
+
+    A digest that is absent, or of another algorithm or notation, contradicts nothing.
+    """
+    label, _, value = (stated or "").lower().rstrip("=").partition(":")
+    algorithm = label.replace("-", "")
+    if algorithm not in _DIGEST_ALGORITHMS:
+        return False
+    digest = hashlib.new(algorithm, content, usedforsecurity=False).digest()
+    notations = (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    return any(len(own) == len(value) and own != value for own in notations)
+
+
 def record(fields: Mapping[str, object], block: bytes = b"") -> bytes:
     """One record. Fields without a value are left out."""
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import zlib
@@ -122,3 +123,27 @@ def test_each_kind_of_damage_is_named_and_spares_other_records(spark, tmp_path):
         ("twice", "conflicting_segments", None),
     ]
     assert ("dangling_revisit",) in values(warc.page_index(found), "problem")
+
+
+def test_digests_are_checked_in_the_notations_of_other_crawlers(spark, tmp_path):
+    def in_base32(content):
+        return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
+
+    body = b"3\r\nabc\r\n0\r\n\r\n"
+    stated = {
+        "as sent": in_base32(body),
+        "decoded": in_base32(b"abc"),
+        "hex": f"SHA-512:{hashlib.sha512(b'abc').hexdigest().upper()}",
+        "unknown": "crc:0",
+        "wrong": in_base32(b"abd"),
+        "wrong hex": f"md5:{hashlib.md5(b'abd').hexdigest()}",
+    }
+    records = [
+        segment
+        for name, digest in stated.items()
+        for segment in response(name, CHUNKED + body, **{"WARC-Payload-Digest": digest})
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    assert values(warc.read_archives(spark, str(tmp_path)), "record_id", "problem") == [
+        (name, "wrong_digest" if name.startswith("wrong") else None) for name in stated
+    ]
