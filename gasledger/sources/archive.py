@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gasledger.functions.columns import with_costly_columns
@@ -18,12 +18,14 @@ from gasledger.operators.revisions import REVISION_KEY
 from gasledger.operators.sequences import rows_before, scan_all
 from gasledger.operators.skew import spread
 from gasledger.sources.csv_bodies import (
+    PIECE_RECORDS,
     has_long_bodies,
     in_pieces,
     is_long,
     missing_headers,
     with_csv_records,
 )
+from gasledger.workspace import written
 
 ARRIVAL = ("file_id", "line_no")
 
@@ -45,20 +47,54 @@ _PARSERS = {
 }
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files of a folder, one per row, numbered in the order of their paths."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").selectExpr(
-        "_metadata.file_path AS file_name", "value AS body"
+def read_files(spark: SparkSession, folder: str, piece_lines: int = PIECE_RECORDS) -> DataFrame:
+    """The CSV files of a folder in pieces, each a ``body`` under its own file's header.
+
+    A large file is read by many tasks. Files are numbered in the order of their paths.
+    ``records_before`` orders a file's pieces from 0, and counts each earlier piece as full.
+    """
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS at",
+        "value AS line",
+    )
+    piece = F.expr(f"struct(split, at DIV {piece_lines}) AS piece")
+    in_order = F.sort_array(F.collect_list(F.struct("at", "line")))["line"]
+    opening = F.expr(r"min_by(line, at) FILTER (WHERE line NOT RLIKE '^ *\r?$') AS opening")
+    pieces = written(lines.groupBy("file_name", piece).agg(in_order.alias("lines"), opening))
+
+    so_far = Window.partitionBy("file_name").orderBy("piece")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    throughout = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    header = F.first("opening", ignorenulls=True)
+    lacks_header = F.isnull("opening") | header.over(earlier).isNotNull()
+    outline = pieces.select(
+        "file_name",
+        "piece",
+        (F.count("*").over(earlier) * piece_lines).alias("records_before"),
+        F.when(lacks_header, header.over(throughout)).alias("header"),
+    )
+    names = pieces.select("file_name").distinct()
+    outline = outline.join(scan_all(names, ["file_name"], {"file_id": rows_before()}), "file_name")
+    return pieces.join(outline, ["file_name", "piece"]).selectExpr(
+        "file_id", "file_name", "records_before", r"concat_ws('\n', header, lines, '') AS body"
     )
-    numbered = scan_all(files.select("file_name"), ["file_name"], {"file_id": rows_before()})
-    return files.join(numbered, "file_name").select("file_id", "file_name", "body")
+
+
+def _cut_where_long(files: DataFrame) -> DataFrame:
+    whole = spread(files).withColumn("records_before", F.lit(0))
+    if not has_long_bodies(files):
+        return whole
+    return whole.where(~is_long()).unionByName(in_pieces(files.where(is_long())))
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """The ``records`` of each file, or piece of a long one, and the key columns that it lacks."""
-    pieces = spread(files).withColumn("records_before", F.lit(0))
-    if has_long_bodies(files):
-        pieces = pieces.where(~is_long()).unionByName(in_pieces(files.where(is_long())))
+    """The ``records`` of each file, or piece of a long one, and the key columns that it lacks.
+
+    The rows given are whole files, or the pieces of ``read_files``.
+    """
+    pieces = files if "records_before" in files.columns else _cut_where_long(files)
     parsed = with_csv_records(pieces, "body", {name: name for name in _PARSERS})
     checked = with_costly_columns(parsed, missing_columns=missing_headers(REVISION_KEY))
     return checked.select("file_id", "file_name", "missing_columns", "records_before", "records")

@@ -18,7 +18,7 @@ from gasledger import cli
 from gasledger.folders import Folder
 from gasledger.jobs import refresh
 from gasledger.plans import feeds
-from gasledger.sources import exports, fetching, gas_feed, generation_feed
+from gasledger.sources import archive, exports, fetching, gas_feed, generation_feed
 from gasledger.sources.csv_bodies import with_csv_records
 from gasledger.sources.responses import record_count
 from gasledger.store import specs
@@ -186,6 +186,21 @@ def test_the_command_line_refreshes_through_the_live_source(store, make, monkeyp
     assert values(store.table(specs.GENERATION).read(), "generation_mw") == [(100.0,)]
 
 
+def test_archive_files_keep_their_headers_and_order_across_splits(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "500")
+    header = "gas_day,applicable_at,generated_time,value_raw,pubob_id"
+    lines = [*[" "] * 9, header, *(f"2026-01-05,,,{no},A" for no in range(200))]
+    (tmp_path / "a.csv").write_text("\r\n".join(lines))
+    (tmp_path / "b.csv").write_text("pubob_id,gas_day,applicable_at,generated_time\n\nB\n")
+    (tmp_path / "c.csv").write_text("gas_day,pubob_id,generated_time\n" + "2026-01-05,C,\n" * 99)
+
+    parsed = archive.parse_files(archive.read_files(spark, str(tmp_path), piece_lines=7))
+    found = values(archive.revisions(parsed), *archive.ARRIVAL, "pubob_id", "value_raw")
+    assert [row[2:] for row in found] == [*(("A", no) for no in range(200)), ("B", None)]
+    assert len({row[:2] for row in found}) == len(found)
+    assert values(archive.rejected_files(parsed), "file_id") == [(2,)]
+
+
 def test_a_publication_replaces_the_last_at_the_same_path(spark, make, tmp_path):
     folder = Folder(spark, str(tmp_path / "numbers"))
     for n in (1, 2):
