@@ -24,7 +24,7 @@ from gasledger.settings import Settings
 from gasledger.sources import archive, fetching
 from gasledger.store import Store, specs
 from gasledger.streaming import alerts, health, landing, power
-from gasledger.workspace import written
+from gasledger.workspace import releasing_tables, written
 
 TABLES = {
     spec.name: spec
@@ -278,8 +278,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gasledger").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    result = options.action(Store(spark, options.store), options)
-    if isinstance(result, DataFrame):
-        result.show(options.show, truncate=False)
-    elif result is not None:
-        print(result)
+    with releasing_tables():
+        result = options.action(Store(spark, options.store), options)
+        if isinstance(result, DataFrame):
+            result.show(options.show, truncate=False)
+        elif result is not None:
+            print(result)

@@ -69,6 +69,10 @@ class Folder:
             stream.close()
         draft.move_to(self / name)
 
+    def remove(self) -> None:
+        """Delete the folder with all that it holds. Only for folders that this run has made."""
+        self._files.delete(self._location, True)
+
     def move_to(self, target: Folder) -> None:
         """Rename to a path that is still free."""
         if target.exists():

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gasledger.store import Store
+from gasledger.workspace import releasing_tables
 
 
 def start(
@@ -20,13 +21,15 @@ def start(
     """Pass each batch to ``write``, resuming from the checkpoint ``name`` in the store.
 
     A batch comes with a label that only a retry of it shares. ``every`` is an interval such as
-    ``"5 minutes"``. Without it the stream works off what has landed and stops.
+    ``"5 minutes"``. Without it the stream works off what has landed and stops. A batch's
+    intermediate tables go when it ends, so a stream can run for any length of time.
     """
 
     def write_batch(rows: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint, so it changes exactly when the numbering restarts.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(rows, f"{query_id}/{number}")
+        with releasing_tables():
+            write(rows, f"{query_id}/{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

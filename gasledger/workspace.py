@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 
@@ -18,6 +19,7 @@ from gasledger.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUNAWAY_ESTIMATE = 2**256
+_to_release: ContextVar[list[Folder]] = ContextVar("to_release")
 
 
 @cache
@@ -68,11 +70,31 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def written(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write the rows as a new Parquet table, by default in the shared folder, and read it."""
     spark = rows.sparkSession
-    path = path or fresh_folder(spark, "table").path
+    if not path:
+        own = fresh_folder(spark, "table")
+        _to_release.get([]).append(own)
+        path = own.path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_tables() -> Iterator[None]:
+    """At its end, remove the intermediate tables that the block has ``written``.
+
+    The block must therefore store or use up its results. Tables that were written to a given path
+    stay, and so do those of other threads, except the steps of ``side_by_side``.
+    """
+    made: list[Folder] = []
+    outer = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(outer)
+        for table in made:
+            table.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. Their lineage stays, so lost blocks are recomputed."""
@@ -87,5 +109,6 @@ def side_by_side(*steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's idle cores serve another."""
     spark = SparkSession.active()
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -80,6 +81,22 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_only_the_intermediate_tables_of_a_block_are_released(spark, tmp_path):
+    def tables():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("table-*"))
+
+    earlier, before = workspace.written(spark.range(1)), tables()
+    with workspace.releasing_tables():
+        (step,) = workspace.side_by_side(lambda: workspace.written(earlier))
+        with pytest.raises(KeyError), workspace.releasing_tables():
+            workspace.written(step)
+            raise KeyError
+        assert len(tables() - before) == 1
+        kept = workspace.written(step, str(tmp_path / "kept"))
+    assert tables() == before
+    assert kept.count() == earlier.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
