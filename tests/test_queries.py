@@ -9,10 +9,11 @@ from pathlib import Path
 import pytest
 
 from gasledger.operators.sequences import MAX_GROUP_ROWS_SETTING
-from gasledger.plans import feeds, named_queries, sql, storage
+from gasledger.plans import feeds, items, named_queries, reports, sql, storage
 from gasledger.sources import csv_bodies
 from tests import awkward
 from tests.comparing import assert_matches_sql
+from tests.failures import losing_shuffles
 
 STATED = [
     pytest.param(query, id=name)
@@ -63,3 +64,18 @@ def test_on_awkward_tables_as_if_bodies_were_long(spark, awkward_dir, monkeypatc
     monkeypatch.setattr(csv_bodies, "LONG_BODY_BYTES", 60)
     monkeypatch.setattr(csv_bodies, "PIECE_RECORDS", 2)
     assert_matches_sql(query(spark, awkward_dir), sql.statement(query.__name__), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        feeds.refresh_both_feeds,
+        items.total_hierarchy_closure,
+        reports.feeds_to_report,
+        storage.mark_latest,
+    ],
+)
+def test_on_awkward_tables_while_shuffle_output_is_lost(spark, awkward_dir, configure, query):
+    configure(MAX_GROUP_ROWS_SETTING, "20")
+    with losing_shuffles(spark):
+        assert_matches_sql(query(spark, awkward_dir), sql.statement(query.__name__), awkward_dir)
