@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gasledger.llm import recipe, simhash
 from gasledger.llm.frames import read_table
-from gasledger.workspace import fresh_folder
+from gasledger.workspace import fresh_folder, releasing_tables
 
 
 def _boxed(docs: DataFrame, *needed: str) -> DataFrame:
@@ -64,6 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet((folder / f"{name}.parquet").path)
+        with releasing_tables():
+            stage(spark, docs, sf_dir).write.parquet((folder / f"{name}.parquet").path)
         docs = read_table(spark, folder.path, name)
     return docs
