@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gasledger.folders import Folder
 from gasledger.llm import warc_format
+from gasledger.llm.byte_streams import file_pieces, opened_files
 from gasledger.llm.warc_format import DamagedArchive
 from gasledger.operators.skew import lookup
 from gasledger.shipping import ship_library
@@ -23,6 +24,7 @@ from gasledger.workspace import written
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_ADDRESS = "about:blank"
+_SUFFIXES = (".warc", ".gz")
 _BATCH_BYTES = 2**22
 _BATCH_ROWS = 4096
 _MAX_RECORD_BYTES = 2**24 - 1
@@ -153,19 +155,24 @@ def write_archives(
         (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
 
 
-def _scan(files: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[dict]:
-    """Either the segments in the files, or their other records and a row for each damaged file."""
+def _scan(pieces: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[dict]:
+    """Either the segments to reassemble, or the other records and a row for each damaged file.
+
+    Segments without an origin are among the others, or they would all gather in one group.
+    """
     columns = _FIELDS | _SEGMENT_FIELDS if segmented else _FIELDS
-    for file in _rows(files, at_once=1):
+    for path, file in opened_files(pieces):
         try:
-            for fields, block in warc_format.read_records(file["content"]):
-                if ("warc-segment-number" in fields) == segmented:
+            for fields, block in warc_format.read_records(file):
+                origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
+                is_segment = "warc-segment-number" in fields
+                if bool(is_segment and origin) == segmented:
                     row = {name: fields.get(field) for name, field in columns.items()}
-                    origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
-                    yield row | {"record_id": origin, "file": file["path"], "data": block}
+                    row["problem"] = "unnamed_segment" if is_segment and not origin else None
+                    yield row | {"record_id": origin, "file": path, "data": block}
         except DamagedArchive:
             if not segmented:
-                yield {"file": file["path"], "problem": "damaged_file", "data": None}
+                yield {"file": path, "problem": "damaged_file", "data": None}
 
 
 def _with_payload(record: dict) -> dict:
@@ -212,14 +219,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     The columns are ``record_id``, ``file``, ``record_type``, ``page_id``, ``url``,
     ``captured_at``, ``content_type``, ``stated_digest``, ``refers_to_record``, ``problem`` and
     ``payload``. Segments may lie in any files in any order, and may be repeated. Only they are
-    shuffled, at the price of scanning the files twice. A file is read by one task, up to 2 GB.
+    shuffled, at the price of scanning the files twice. A file named ``*.warc`` or ``*.gz`` streams
+    through its task and may have any size; one of another name is held whole, up to 2 GB.
 
     A revisit has no payload, and neither has a record with a ``problem``: ``missing_segment``,
-    ``conflicting_segments``, ``wrong_total_length``, ``bad_framing`` or ``wrong_digest``. A file
-    that breaks off gives the records before the break and one ``damaged_file`` row.
+    ``unnamed_segment``, ``conflicting_segments``, ``wrong_total_length``, ``bad_framing`` or
+    ``wrong_digest``. A file that breaks off gives the records before the break and one
+    ``damaged_file`` row.
     """
     ship_library(spark)
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = file_pieces(spark, path, _SUFFIXES)
 
     def whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batches(map(_with_payload, _scan(batches, segmented=False)), _RECORDS)

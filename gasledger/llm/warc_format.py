@@ -14,7 +14,9 @@ from typing import BinaryIO
 
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:[^\r\n]*\bchunked[ \t]*\r?$", re.I | re.M)
+_LENGTH = re.compile("[0-9]{1,19}")
 _GZIP_MAGIC = b"\x1f\x8b"
+_READ_BYTES = 2**20
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
@@ -108,11 +110,22 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def read_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def _read_block(stream: BinaryIO, stated_length: str) -> bytes:
+    """Read in steps, so that a false length reserves no memory."""
+    if not _LENGTH.fullmatch(stated_length):
+        raise DamagedArchive("a record does not state its length")
+    steps, missing = [], int(stated_length)
+    while missing:
+        steps.append(stream.read(min(missing, _READ_BYTES)))
+        if not steps[-1]:
+            raise DamagedArchive("a record does not have its stated length")
+        missing -= len(steps[-1])
+    return b"".join(steps)
+
+
+def read_records(file: io.BufferedReader) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields, by lower-case name, and the block of each record in a plain or gzipped file."""
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+    stream = gzip.GzipFile(fileobj=file) if file.peek().startswith(_GZIP_MAGIC) else file
     try:
         while line := stream.readline():
             if line.isspace():
@@ -120,9 +133,6 @@ def read_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             if not line.startswith(b"WARC/"):
                 raise DamagedArchive("a record does not begin with its version")
             fields = _read_fields(stream)
-            length = fields.get("content-length", "")
-            if not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
-                raise DamagedArchive("a record does not have its stated length")
-            yield fields, block
-    except (EOFError, OverflowError, gzip.BadGzipFile, zlib.error) as error:
+            yield fields, _read_block(stream, fields.get("content-length", ""))
+    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
         raise DamagedArchive(str(error)) from error

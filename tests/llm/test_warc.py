@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import zlib
 
 import pytest
@@ -30,6 +31,10 @@ def response(name, block, segment_bytes=30, **more):
     return list(warc_format.segments(fields | more, block, segment_bytes))
 
 
+def count_records(content):
+    return len(list(warc_format.read_records(io.BufferedReader(io.BytesIO(content)))))
+
+
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
 def test_pages_and_their_copies_match_plain_sql(
     spark, make, sample_dir, tmp_path, configure, broadcast_limit
@@ -58,8 +63,8 @@ def test_payloads_survive_being_cut_across_records_and_files(spark, make, tmp_pa
     ]
     largest = max(path.glob("*.warc.gz"), key=lambda file: file.stat().st_size).read_bytes()
     first_member = zlib.decompressobj(wbits=31).decompress(largest)
-    assert len(list(warc_format.read_records(first_member))) == 1
-    assert len(list(warc_format.read_records(gzip.decompress(largest)))) == 500
+    assert count_records(first_member) == 1
+    assert count_records(gzip.decompress(largest)) == 500
 
 
 def test_missing_and_repeated_ids_have_their_defined_rows(spark, make, tmp_path):
@@ -125,6 +130,20 @@ def test_each_kind_of_damage_is_named_and_spares_other_records(spark, tmp_path):
     assert ("dangling_revisit",) in values(warc.page_index(found), "problem")
 
 
+def test_segments_without_an_origin_are_not_joined_to_each_other(spark, tmp_path):
+    fields = [{"WARC-Segment-Number": no, "WARC-Segment-Total-Length": 2} for no in (1, 2)]
+    (tmp_path / "a.warc").write_bytes(b"".join(warc_format.record(own, b"x") for own in fields))
+    found = warc.read_archives(spark, str(tmp_path))
+    assert values(found, "problem", "payload") == [("unnamed_segment", None)] * 2
+
+
+@pytest.mark.parametrize("length", ["", "-1", "4", "9" * 15, "9" * 5000], ids=len)
+def test_a_false_length_is_damage_and_reserves_no_memory(length):
+    content = f"WARC/1.1\r\nContent-Length: {length}\r\n\r\nabc".encode()
+    with pytest.raises(warc_format.DamagedArchive):
+        count_records(gzip.compress(content))
+
+
 def test_digests_are_checked_in_the_notations_of_other_crawlers(spark, tmp_path):
     def in_base32(content):
         return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
