@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,23 @@ def long_array(values: Iterable[int]) -> Column:
     return F.expr(f"CAST(array({', '.join(f'{value}L' for value in values)}) AS ARRAY<BIGINT>)")
 
 
+def long_table(spark: SparkSession, values: Sequence[int]) -> Column:
+    """The same array as the value of a one-row table, so that it is no part of the plan."""
+    table = pa.table({"values": pa.array([values], pa.list_(pa.int64()))})
+    return spark.createDataFrame(table).scalar()
+
+
+def with_range(rows: DataFrame, key: str, starts: Sequence[int], name: str) -> DataFrame:
+    """Add the place of the last of the ascending ``starts`` that is not above the key, else 0."""
+    table = long_table(rows.sparkSession, starts)
+    rows = rows.withColumn(name, F.lit(0))
+    for power in reversed(range((len(starts) - 1).bit_length())):
+        further = F.col(name) + 2**power
+        reached = F.get(table, further) <= F.col(key)
+        rows = rows.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
+    return rows
+
+
 def document_key(*content: str) -> Column:
     """What tells documents apart even where ``doc_id`` is null or repeated. It is never null."""
     return F.struct(F.col("doc_id"), fingerprint(content).alias("content"))

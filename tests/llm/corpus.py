@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -46,6 +48,16 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in _CLASHING.split()})
 
 
+def paragraphs(text: str | None) -> Counter[str]:
+    lines = (line.strip(" \t\x0b\x0c") for line in re.split("[\r\n]", text or ""))
+    return Counter(filter(None, lines))
+
+
+def paragraph_likeness(one: str | None, other: str | None) -> float:
+    ours, theirs = paragraphs(one), paragraphs(other)
+    return (ours & theirs).total() / (ours | theirs).total() if ours or theirs else 1.0
+
+
 def best_matches(
     rows: Iterable[tuple], asking: Callable[[int], bool], k: int, prepare: Callable = lambda x: x
 ) -> list[tuple]:
