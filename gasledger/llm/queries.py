@@ -11,12 +11,24 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasledger.llm import licences, neighbours, recipe, sharding, simhash, token_files, top_k, warc
+from gasledger.llm import (
+    conversations,
+    fingerprints,
+    lexical,
+    licences,
+    neighbours,
+    recipe,
+    sharding,
+    simhash,
+    token_files,
+    top_k,
+    warc,
+)
 from gasledger.llm.frames import read_table
 from gasledger.llm.tokenizing import tokenizer_file
 from gasledger.workspace import fresh_folder
 
-# What two of the queries compute, in plain SQL for DuckDB.
+# What three of the queries compute, in plain SQL for DuckDB.
 TOP_INNER_PRODUCTS_SQL = """
 WITH vectors AS (
     SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS whole
@@ -46,6 +58,42 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_dig
        refers_to, NULL::VARCHAR AS problem
 FROM compared
 """
+RANKED_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT false AS asks, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT true, item_id, text FROM benchmark
+), counted AS (
+    SELECT asks, id, term, count(*) AS tf
+    FROM (SELECT asks, id, unnest(regexp_extract_all(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+          FROM texts)
+    GROUP BY ALL
+), held AS (
+    SELECT id AS doc_id, term, tf,
+           count(*) OVER (PARTITION BY term) AS df,
+           sum(tf) OVER (PARTITION BY id) AS own_terms,
+           (SELECT count(DISTINCT id) FROM counted WHERE NOT asks) AS documents,
+           (SELECT sum(tf) FROM counted WHERE NOT asks) AS all_terms
+    FROM counted
+    WHERE NOT asks
+), scored AS (
+    SELECT asked.id AS item_id, doc_id,
+           sum(floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * held.tf
+                  // (1000 * held.tf + 20 * (50 + 50 * own_terms * documents // all_terms)))
+           )::BIGINT AS score
+    FROM counted AS asked JOIN held USING (term)
+    WHERE asks
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= 50
+"""
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +177,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     groups = simhash.near_duplicate_groups(docs, recipe.NEAR_DUPLICATES)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, to be kept and later compared with that of a new version."""
+    return fingerprints.fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that mend them."""
+    turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
+    return conversations.repair_conversations(turns).report()
+
+
+def ranked_documents(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The documents that match each benchmark item best, as a first step in finding leaks."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical.ranked_search(docs, items, k)
