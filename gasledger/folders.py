@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+@cache
+def _java(jvm, name: str, member: str | None = None):
+    found = getattr(jvm, name)
+    return getattr(found, member) if member else found
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder addressed by a Hadoop path, such as ``/data/gas`` or ``s3a://bucket/gas``."""
@@ -27,9 +35,14 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its scheme."""
+        return self._files.makeQualified(self._location).toUri().toString()
+
     @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return _java(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self):
@@ -38,36 +51,61 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def lies_within(self, other: Folder) -> bool:
+        return f"{self.uri}/".startswith(f"{other.uri}/")
+
     def create(self) -> Folder:
         self._files.mkdirs(self._location)
         return self
 
-    def _entries(self) -> dict:
-        if not self.exists():
-            return {}
-        found = {one.getPath().getName(): one for one in self._files.listStatus(self._location)}
-        return {name: found[name] for name in sorted(found) if not name.startswith(("_", "."))}
-
     def names(self) -> list[str]:
-        """The visible entries in ascending order; none if the folder is absent."""
-        return list(self._entries())
-
-    def files(self) -> list[str]:
-        """The relative paths of the visible files at any depth."""
-        paths = []
-        for name, entry in self._entries().items():
-            paths += [name] if entry.isFile() else [f"{name}/{at}" for at in (self / name).files()]
-        return paths
+        """The visible entries in ascending order; none if the folder is absent or just moving."""
+        try:
+            entries = self._files.listStatus(self._location) if self.exists() else None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
+                raise
+            entries = None
+        if entries is None:
+            return []
+        # Joined in the JVM, a listing crosses over in one call and not in several per entry.
+        jvm = self.spark._jvm
+        paths = _java(jvm, "org.apache.hadoop.fs.FileUtil", "stat2Paths")(entries)
+        joined = _java(jvm, "scala.Predef", "genericWrapArray")(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
+
+    def files(self) -> Iterator[str]:
+        """The relative paths of the visible files, here and in partitions named ``key=value``."""
+        for name in self.names():
+            if "=" in name:
+                yield from (f"{name}/{inner}" for inner in (self / name).files())
+            else:
+                yield name
+
+    def text(self) -> str | None:
+        """The content of the small file at this path; ``None`` if there is none."""
+        if not self.exists():
+            return None
+        stream = self._files.open(self._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
-    def add_bytes(self, name: str, content: bytes) -> None:
-        """Make a new file appear whole or not at all."""
-        draft = self / f"_{uuid.uuid4().hex}"
-        stream = self._files.create(draft._location, False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a new file, and the folder if need be."""
+        stream = self._files.create((self / name)._location, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        draft.move_to(self / name)
+
+    def add_bytes(self, name: str, content: bytes) -> None:
+        """Make a new file appear whole or not at all."""
+        draft = f"_{uuid.uuid4().hex}"
+        self.write_bytes(draft, content)
+        (self / draft).move_to(self / name)
 
     def remove(self) -> None:
         """Delete the folder with all that it holds. Only for folders that this run has made."""
@@ -75,7 +113,7 @@ class Folder:
 
     def move_to(self, target: Folder) -> None:
         """Rename to a path that is still free."""
-        if target.exists():
+        if self._files.exists(target._location):
             raise FileExistsError(target.path)
         if not self._files.rename(self._location, target._location):
             raise OSError(f"cannot rename {self.path} to {target.path}")

@@ -24,13 +24,14 @@ _RESPONSE = ("response_id", "pubob_id", "fetched_at", "http_status", "error_text
 _IN_A_GAP = "exists(spans, span -> gas_day BETWEEN span.covers_from AND span.covers_to)"
 
 
-def backfill(store: Store, source: Source, settings: Settings = Settings()) -> WriteSummary:
+def backfill(store: Store, source: Source, settings: Settings | None = None) -> WriteSummary:
     """Request each run of days that the log lacks for an active daily item, and append the answers.
 
     Only records of a day that was both asked for and covered by their response are kept, so days
     that the log already has never change. Failed responses are set aside, and requests without an
     answer stay among the landed ones with no attempt. Neither holds up the others.
     """
+    settings = store.settle(settings)
     log, catalogue = store.table(specs.GAS_LOG), store.table(specs.CATALOGUE).read()
     gaps = checkpointed(missing_day_runs(log.stored(), catalogue))
     land_answers(store, source, gas_requests_for(gaps))

@@ -1,22 +1,59 @@
 """Telling which gas days a stored result must be computed for again.
 
-The log only grows, so a day has changed exactly if it has more rows than when it was last read.
+A file of the log never changes, so each is read once, and what it holds of each day is noted in the
+store. A day's state is put together from the notes of the files that the log has now. It depends on
+the rows alone: merging files or repairing units leaves it as it is, and any new, lost or altered
+revision changes it.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasledger.functions.columns import fingerprint
-from gasledger.operators.revisions import dated
-
-
-def rows_per_day(log: DataFrame) -> dict[date, int]:
-    """Reads the day column alone. The calendar bounds the answer."""
-    return dict(dated(log).groupBy("gas_day").count().collect())
+from gasledger.operators.revisions import REVISION_KEY, VALUE, dated
+from gasledger.store import Store, specs
+
+
+class DayState(NamedTuple):
+    log_rows: int
+    log_digest: int
+
+
+def log_days(store: Store) -> dict[date, DayState]:
+    """The state of each gas day in the log. Only files that are new since the last call are read.
+
+    The calendar bounds the answer, and the files' names are no more than Spark lists for any scan.
+    """
+    log, notes = store.table(specs.GAS_LOG), store.table(specs.LOG_FILES)
+    store.recover(specs.LOG_FILES)
+    present = log.files()
+    noted = {file for (file,) in notes.stored().select("file").distinct().collect()}
+    if present != noted:
+        content = F.bit_xor(fingerprint([*REVISION_KEY, *VALUE, "row_id"]))
+        added = log.rows_of(present - noted).groupBy("file", "gas_day").agg(F.count("*"), content)
+        gone = pa.table({"file": pa.array(noted - present, pa.string())})
+        kept = notes.stored().join(store.spark.createDataFrame(gone), "file", "left_anti")
+        notes.replace_all(kept.select(*specs.LOG_FILES.columns).union(added).hint("rebalance"))
+    days = dated(notes.stored()).groupBy("gas_day").agg(F.sum("log_rows"), F.bit_xor("log_digest"))
+    return {day: DayState(*state) for day, *state in days.collect()}
+
+
+def as_notes(
+    spark: SparkSession, states: dict[date, DayState], basis: str, **more: pa.Array
+) -> DataFrame:
+    """A row per day with its state and the ``basis``, to be stored beside what they gave."""
+    columns = {
+        "gas_day": pa.array(states, pa.date32()),
+        "log_rows": pa.array((state.log_rows for state in states.values()), pa.int64()),
+        "log_digest": pa.array((state.log_digest for state in states.values()), pa.int64()),
+    }
+    return spark.createDataFrame(pa.table(columns | more)).withColumn("basis", F.lit(basis))
 
 
 def basis_of(configuration: DataFrame, settings: object) -> str:

@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 
 from gasledger.functions.columns import exprs
-from gasledger.jobs.persist import persist_balance
-from gasledger.operators.models import DEFAULT_MODEL
+from gasledger.jobs.persist import store_produced_days
+from gasledger.operators.models import DEFAULT_MODEL, select_models
 from gasledger.operators.revisions import with_mcm
 from gasledger.settings import Settings
 from gasledger.store import Store, specs
@@ -48,8 +48,12 @@ class RepairSummary:
         return self.null_before - self.null_after
 
 
-def repair_units(store: Store, settings: Settings = Settings()) -> RepairSummary:
+def repair_units(store: Store, settings: Settings | None = None) -> RepairSummary:
     """Recompute ``value_mcm`` on every row of the log. Lineage times stay as they are."""
+    return _convert_log(store, store.settle(settings))
+
+
+def _convert_log(store: Store, settings: Settings) -> RepairSummary:
     nulls = Observation()
     counts = exprs(
         "count_if(earlier_mcm IS NULL) AS null_before", "count_if(value_mcm IS NULL) AS null_after"
@@ -68,11 +72,13 @@ def repair_units(store: Store, settings: Settings = Settings()) -> RepairSummary
 def restate(
     store: Store, models: DataFrame, settings: Settings, model: str = DEFAULT_MODEL
 ) -> RepairSummary:
-    """Make the log, the breakdown and the balance agree with other settings.
+    """Give the store other settings, and make the log, the breakdown and the balance agree.
 
     All three are derived from raw values and units, which never change, so a second run gives the
-    same and completes one that was stopped.
+    same and completes one that was stopped. Until then no other job writes figures.
     """
-    summary = repair_units(store, settings)
-    persist_balance(store, models, model, settings=settings)
+    members = select_models(models, model)
+    with store.changing_settings(settings):
+        summary = _convert_log(store, settings)
+        store_produced_days(store, store.table(specs.GAS_LOG).stored(), members, settings, None)
     return summary

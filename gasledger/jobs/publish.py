@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gasledger.folders import Folder
 from gasledger.functions.days import among_days
-from gasledger.jobs.changes import basis_of, rows_per_day
+from gasledger.jobs.changes import DayState, as_notes, basis_of, log_days
 from gasledger.operators import drilldown, report
 from gasledger.operators.merges import days_of
 from gasledger.operators.revisions import current_figures
@@ -44,19 +43,21 @@ def shown_items(site_lists: DataFrame, catalogue: DataFrame) -> DataFrame:
     return sites.union(report.entry_sites(site_lists)).select("pubob_id")
 
 
-def catch_up_figures(store: Store, items: DataFrame, settings: Settings) -> DataFrame:
-    """The items' current figures, kept in the store so that only changed days are read again."""
+def catch_up_figures(
+    store: Store, items: DataFrame, settings: Settings, states: dict[date, DayState]
+) -> DataFrame:
+    """The items' current figures, kept in the store so that only changed days are read again.
+
+    ``states`` are the store's present ``log_days``.
+    """
     log, kept = store.table(specs.GAS_LOG), store.table(specs.SHOWN_FIGURES)
-    basis, sizes, held = side_by_side(
-        lambda: basis_of(items, settings.gwh_per_mcm),
-        lambda: rows_per_day(log.stored()),
-        lambda: set(kept.stored().select("gas_day", "log_rows", "basis").distinct().collect()),
+    notes = kept.stored().select("gas_day", *DayState._fields, "basis").distinct()
+    basis, held = side_by_side(
+        lambda: basis_of(items, settings.gwh_per_mcm), lambda: set(notes.collect())
     )
-    if changed := {day: rows for day, rows in sizes.items() if (day, rows, basis) not in held}:
-        notes = pa.table({"gas_day": [*changed], "log_rows": [*changed.values()]})
-        notes = store.spark.createDataFrame(notes).withColumn("basis", F.lit(basis))
+    if changed := {day: own for day, own in states.items() if (day, *own, basis) not in held}:
         fresh = current_figures(log.stored(changed), items, gwh_per_mcm=settings.gwh_per_mcm)
-        kept.replace_days(join_daily(fresh, notes), changed)
+        kept.replace_days(join_daily(fresh, as_notes(store.spark, changed, basis)), changed)
     return kept.stored()
 
 
@@ -69,7 +70,7 @@ def publish_report(
     catalogue: DataFrame | None = None,
     flat_sites: bool = False,
     last_days: int | None = None,
-    settings: Settings = Settings(),
+    settings: Settings | None = None,
 ) -> PublishedReport:
     """Write one record per day of the persisted balance to ``days``, and one to ``index``.
 
@@ -86,7 +87,8 @@ def publish_report(
     balance = balances.read(days)
     breakdown = store.table(specs.COMPONENT_BREAKDOWN).read(days)
     if figures is None:
-        figures = catch_up_figures(store, shown_items(site_lists, catalogue), settings)
+        items = shown_items(site_lists, catalogue)
+        figures = catch_up_figures(store, items, store.settle(settings), log_days(store))
     if days is not None:
         figures = figures.where(among_days("gas_day", days))
 

@@ -70,9 +70,10 @@ def refresh_generation(store: Store, responses: DataFrame) -> WriteSummary:
 
 
 def refresh_gas_log(
-    store: Store, responses: DataFrame, catalogue: DataFrame, settings: Settings = Settings()
+    store: Store, responses: DataFrame, catalogue: DataFrame, settings: Settings | None = None
 ) -> WriteSummary:
     """Append the unseen revisions in the landed responses of active items."""
+    settings = store.settle(settings)
     with held_for_reuse(gas_feed.parse_responses(responses, catalogue)) as parsed:
         return _store_gas(store, parsed, settings)
 
@@ -126,12 +127,13 @@ def refresh(
     store: Store,
     gas_responses: DataFrame,
     generation_responses: DataFrame,
-    settings: Settings = Settings(),
+    settings: Settings | None = None,
 ) -> DataFrame:
     """Load both feeds and report what this run wrote.
 
     The report has one row per active item, their sum (``gas_total``), and one for ``generation``.
     """
+    settings = store.settle(settings)
     store.create_tables()
     generation, items = side_by_side(
         lambda: _refresh_and_count_generation(store, generation_responses),

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from gasledger.jobs.changes import log_days
 from gasledger.jobs.persist import catch_up_balance
 from gasledger.jobs.publish import catch_up_figures, publish_report, shown_items
 from gasledger.jobs.refresh import refresh_gas_log, refresh_generation
@@ -29,23 +30,25 @@ def feeds_to_report(
     report_days: int | None = None,
     flat_sites: bool = False,
     now: datetime | None = None,
-    settings: Settings = Settings(),
+    settings: Settings | None = None,
 ) -> DataFrame:
     """Refresh both feeds, persist the balance, publish the report, and return its headlines.
 
     The stages hand over through stored tables only, and none changes anything when repeated, so
-    the way to resume after a stop is to run it again. Of days that gained no revision, later runs
-    only count the log's rows. ``report_days`` limits the report to the latest days.
+    the way to resume after a stop is to run it again. Later runs read only the days that gained
+    revisions. ``report_days`` limits the report to the latest days.
     """
+    settings = store.settle(settings)
     store.create_tables()
     catalogue = store.table(specs.CATALOGUE).read()
     side_by_side(
         lambda: refresh_generation(store, generation_responses),
         lambda: refresh_gas_log(store, gas_responses, catalogue, settings),
     )
+    states = log_days(store)
     _, figures = side_by_side(
-        lambda: catch_up_balance(store, models, model, now, settings),
-        lambda: catch_up_figures(store, shown_items(site_lists, catalogue), settings),
+        lambda: catch_up_balance(store, models, model, now, settings, states),
+        lambda: catch_up_figures(store, shown_items(site_lists, catalogue), settings, states),
     )
     _, report = side_by_side(
         lambda: publish_snapshot(store, tables=BALANCE_TABLES),

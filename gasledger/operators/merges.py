@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasledger.functions.columns import exprs, join_null_safe
@@ -91,14 +91,33 @@ def keep_last(
     return _one_per_key(rows, key, order, "max", also)
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+def _by_presence(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Packed in a struct, nulls are equal and dropping repeated keys shares the join's shuffle."""
+    packed = F.struct(*key)
+    held = others.select(packed.alias("_held")).distinct()
+    return rows.join(held, packed == F.col("_held"), how)
+
+
+def matched_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key the batch has."""
+    return _by_presence(stored, batch, key, "left_semi")
+
+
+def unseen_rows(
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], buckets: int | None = None
+) -> DataFrame:
     """The rows of the batch whose key is not stored.
 
-    Packed in a struct, nulls compare equal and dropping repeated keys shares the join's shuffle.
+    If ``stored`` is a scan of that many ``buckets`` of the key, only the batch is shuffled. Spark
+    matches buckets to no join in which nulls are equal, but it does to a window, so the batch's
+    rows are laid among the stored keys and kept where their key has none.
     """
-    packed = F.struct(*key)
-    held = stored.select(packed.alias("_held")).distinct()
-    return batch.join(held, packed == F.col("_held"), "left_anti")
+    if not buckets:
+        return _by_presence(batch, stored, key, "left_anti")
+    held = conform(stored.select(*key), dict(batch.dtypes)).withColumn("_held", F.lit(True))
+    both = held.union(batch.withColumn("_held", F.lit(False)).repartition(buckets, *key))
+    is_held = F.max("_held").over(Window.partitionBy(*key))
+    return both.withColumn("_held", is_held).where("NOT _held").drop("_held")
 
 
 def classify_changes(

@@ -148,3 +148,13 @@ def spread(documents: DataFrame) -> DataFrame:
 def spread_for_writing(rows: DataFrame) -> DataFrame:
     """The same for plain rows, for which the shuffle pays off only while they are few."""
     return _spread(rows, task_bytes=512 * _KB, below_bytes=32 * _MB)
+
+
+def balanced_by(rows: DataFrame, name: str) -> DataFrame:
+    """Bring the rows of each value together, in tasks that split large groups and merge small ones.
+
+    Spark would merge all groups of a small table into one task, which then opens every file.
+    """
+    if estimated_bytes(rows) < 256 * _MB:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, name)
+    return rows.hint("rebalance", name)

@@ -12,7 +12,7 @@ from gasledger.operators.balance import BALANCED_BAND
 class Settings:
     """The energy in one mcm, and the balances in mcm beyond which a day is not balanced.
 
-    All jobs on one store should be given the same. ``maintenance.restate`` changes them.
+    A store keeps those of its first job, until ``maintenance.restate`` changes them.
     """
 
     gwh_per_mcm: float = GWH_PER_MCM

@@ -1,31 +1,76 @@
-"""Changing a folder of files so that a job that stops halfway loses nothing.
+"""Changing a folder of files so that neither a stop nor a reader beside the job loses anything.
 
-Spark writes the new files next to the folder, and one rename marks them as whole. They are then
-moved in, and what they displace is moved aside::
+Spark writes the new files next to the folder, and one rename marks them as whole. From then on the
+change counts. Its files are moved in, and only after that is what they displace moved aside::
 
     <parent>/<name>/              the data, for any reader
-    <parent>/_staging/<name>/     a write that is under way
+    <parent>/_staging/<name>/     a write that is under way, and the mark of the last one
     <parent>/_retired/<name>/     displaced files, for a retention policy to expire
 
-A stop before the mark has changed nothing. After it, ``finish`` makes the remaining moves.
+Only writers move files: each first makes the moves that a stopped one left undone. A reader changes
+nothing and needs no right to. It takes a marked change's files from wherever they are.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from enum import StrEnum, auto
+from dataclasses import dataclass
+from typing import TypeVar
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from gasledger.folders import Folder
 
+PATIENCE_SECONDS = 300
+
+_PAUSE_SECONDS = 0.1
+_FILES, _DISPLACED = "files", "displaced.txt"
+_WHOLE, _DONE = ".whole", ".done"
+
+Result = TypeVar("Result")
+
+
+class ConcurrentChange(RuntimeError):
+    """Another job changed a folder at the same time. This one has changed nothing."""
+
+
+@dataclass
+class Draft:
+    """A change in the making: a new path for its ``files``, and those that they displace.
 
-class Change(StrEnum):
-    """Whether staged files are added, replace the sub-folders of their names, or replace all."""
+    ``displaced`` holds paths within the target, or is ``None`` if the whole target is replaced.
+    """
 
-    ADD = auto()
-    REPLACE_PARTS = auto()
-    REPLACE_ALL = auto()
+    files: Folder
+    displaced: Collection[str] | None = None
+
+
+@dataclass(frozen=True)
+class Content:
+    """Where a folder's content lies at one moment: in ``home``, unless a change is moving in."""
+
+    home: Folder
+    arriving: Folder | None = None
+    displaced: frozenset[str] = frozenset()
+
+    def files(self) -> dict[str, str]:
+        """The present path of every file, by the path that it has or gets within the folder."""
+        folders = filter(None, (self.home, self.arriving))
+        found = {name: (folder / name).path for folder in folders for name in folder.files()}
+        return {name: path for name, path in found.items() if name not in self.displaced}
+
+    def paths(self, wanted: Callable[[str], bool] = bool) -> list[str]:
+        """A few paths that cover the files and partitions whose names are ``wanted``."""
+        if self.arriving:
+            return [path for name, path in self.files().items() if wanted(name.partition("/")[0])]
+        names = self.home.names()
+        if names and all(map(wanted, names)):
+            return [self.home.path]
+        return [(self.home / name).path for name in filter(wanted, names)]
 
 
 def _staging(target: Folder) -> Folder:
@@ -36,35 +81,111 @@ def retired(target: Folder) -> Folder:
     return target.parent / "_retired" / target.name
 
 
-def _swap(new: Folder, target: Folder, aside: Folder) -> None:
-    if target.exists():
-        target.move_to(aside.create() / target.name)
-    new.move_to(target)
+def staged_names(parent: Folder) -> list[str]:
+    """The folders within ``parent`` that have ever been changed in this way."""
+    return (parent / "_staging").names()
 
 
-def finish(target: Folder) -> None:
-    """Complete a change that was marked as whole, if there is one."""
-    for change in set(_staging(target).names()) & set(Change):
-        whole, aside = _staging(target) / change, retired(target) / uuid.uuid4().hex
-        if change == Change.REPLACE_ALL:
-            _swap(whole, target, aside)
-            continue
-        target.create()
-        if change == Change.ADD:
-            for name in whole.files():
-                (target / name).parent.create()
-                (whole / name).move_to(target / name)
+def _marks(target: Folder, kind: str = "") -> list[Folder]:
+    """Every change leaves a mark of its own, so equal marks mean that none has come between."""
+    staging = _staging(target)
+    return [staging / name for name in staging.names() if name.endswith(kind)]
+
+
+def _change(mark: Folder) -> Draft:
+    listed = (mark / _DISPLACED).text()
+    return Draft(mark / _FILES, None if listed is None else listed.splitlines())
+
+
+def _progress(target: Folder) -> dict[Folder, list[str] | None]:
+    """The marks, each with the files that it has yet to move in, if any are left to it."""
+    return {
+        mark: [*(mark / _FILES).files()]
+        if mark.name.endswith(_WHOLE) and (mark / _FILES).exists()
+        else None
+        for mark in _marks(target)
+    }
+
+
+def _content(target: Folder, progress: dict[Folder, list[str] | None]) -> Content:
+    for change in (_change(mark) for mark, waiting in progress.items() if waiting is not None):
+        if change.displaced is None:
+            return Content(change.files)
+        return Content(target, change.files, frozenset(change.displaced))
+    return Content(target)
+
+
+def reading(target: Folder, read: Callable[[Content], Result]) -> Result:
+    """What ``read`` makes of the folder's content, as it was before or after each change.
+
+    If a writer moves files meanwhile, ``read`` is called again. A DataFrame keeps the list of files
+    that it was opened with, so it fails if they have gone by the time that it runs.
+    """
+    deadline = time.monotonic() + PATIENCE_SECONDS
+    while True:
+        before = _progress(target)
+        try:
+            result = read(_content(target, before))
+        except (Py4JJavaError, PySparkException):
+            if _progress(target) == before:
+                raise
+        else:
+            if _progress(target) == before:
+                return result
+        if time.monotonic() > deadline:
+            raise ConcurrentChange(f"{target.path} keeps changing")
+        time.sleep(_PAUSE_SECONDS)
+
+
+def _move_in(new: Folder, target: Folder) -> None:
+    """A partition that the target lacks goes in one rename."""
+    for name in new.names():
+        if (target / name).exists():
+            _move_in(new / name, target / name)
         else:
-            for name in whole.names():
-                _swap(whole / name, target / name, aside)
-        whole.move_to(aside.create() / f"_{change}")
+            (new / name).move_to(target / name)
+
+
+def finish(target: Folder) -> None:
+    """As the folder's writer, make the remaining moves of a change that is marked as whole."""
+    for mark in _marks(target, _WHOLE):
+        change, name = _change(mark), mark.name.removesuffix(_WHOLE)
+        aside = (retired(target) / name).create()
+        if change.displaced is not None:
+            _move_in(change.files, target)
+            for file in change.displaced:
+                if (old := target / file).exists():
+                    old.move_to(aside / file.replace("/", "-"))
+        elif change.files.exists():
+            if target.exists():
+                target.move_to(aside / target.name)
+            change.files.move_to(target)
+        for earlier in _marks(target, _DONE):
+            earlier.move_to(aside / f"_{earlier.name}")
+        mark.move_to(mark.parent / f"{name}{_DONE}")
 
 
 @contextmanager
-def staged(target: Folder, change: Change) -> Iterator[Folder]:
-    """A new path to write to. What it holds goes into ``target`` if the block ends well."""
+def staged(target: Folder) -> Iterator[Draft]:
+    """A change that is made to ``target`` if the block ends well, and if it changes anything.
+
+    A folder takes one writer at a time. If a second has finished during the block, what the first
+    has read is out of date, and its change is refused.
+    """
     finish(target)
-    draft = _staging(target) / uuid.uuid4().hex
-    yield draft
-    draft.move_to(_staging(target) / change)
+    began_at, name = _marks(target), uuid.uuid4().hex
+    folder = _staging(target) / f"_{name}"
+    draft = Draft(folder / _FILES)
+    try:
+        yield draft
+        if _marks(target) != began_at:
+            raise ConcurrentChange(f"another job has written {target.path}; run this one again")
+        if draft.displaced is not None:
+            if not draft.displaced and not draft.files.names():
+                return
+            folder.write_bytes(_DISPLACED, "\n".join(draft.displaced).encode())
+        draft.files.create()
+        folder.move_to(folder.parent / f"{name}{_WHOLE}")
+    finally:
+        folder.remove()
     finish(target)

@@ -1,6 +1,7 @@
 """Keyed Parquet tables that can be written again without gaining duplicates."""
 
 from gasledger.store.specs import TableSpec
-from gasledger.store.tables import Store, Table, WriteSummary
+from gasledger.store.stores import SettingsConflict, Store
+from gasledger.store.tables import Table, WriteSummary
 
-__all__ = ["Store", "Table", "TableSpec", "WriteSummary"]
+__all__ = ["SettingsConflict", "Store", "Table", "TableSpec", "WriteSummary"]

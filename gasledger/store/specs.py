@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from gasledger.operators.generation import READING_KEY
 from gasledger.operators.merges import STAMPS
@@ -14,6 +17,8 @@ from gasledger.operators.revisions import REVISION_KEY, mark_latest, with_day_bo
 APPEND = "append"
 UPSERT = "upsert"
 
+_parsed = cache(StructType.fromDDL)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -24,14 +29,17 @@ class TableSpec:
         columns: SQL type by column name, in order. ``ingested_at`` and ``updated_at`` follow.
         key: The columns that identify a row. Nulls in them are equal.
         mode: ``append`` keeps the first row of a key for good; ``upsert`` replaces it.
-        day: A date column of the key. Writes read and rewrite only the periods they touch.
-        period: The span of one partition, ``day`` or ``month``. Large tables whose days get
-            replaced need days. Months spare the others many small files.
+        day: A date column of the key. Writes read only the periods that they touch.
+        period: The span of one partition, ``day`` or ``month``. With days, no write ever touches
+            another day's files. Months spare a table that mostly grows many small files.
         provenance: Stored columns that tell where a row came from, null if it came another way.
             They are not among those that are read and published.
         version: For upserts, columns whose greatest value wins whenever it arrives.
         computed: Declared columns that are not stored.
         compute: Adds those columns to the stored rows on reading.
+        arrival: Columns that order the rows of one key, in a batch or in a migration.
+        buckets: Into how many buckets each period is hashed by the key. An append then shuffles
+            no stored key, and takes one task per bucket.
     """
 
     name: str
@@ -44,6 +52,8 @@ class TableSpec:
     version: tuple[str, ...] = ()
     computed: tuple[str, ...] = ()
     compute: Callable[[DataFrame], DataFrame] | None = None
+    arrival: tuple[str, ...] = ()
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         if self.mode not in (APPEND, UPSERT):
@@ -54,6 +64,8 @@ class TableSpec:
             raise ValueError(f"{self.name}: the day column must be part of the key")
         if self.period not in ((None, "day", "month") if self.day else (None,)):
             raise ValueError(f"{self.name}: a period is 'day' or 'month' and needs a day column")
+        if self.buckets is not None and self.buckets < 1:
+            raise ValueError(f"{self.name}: there must be at least one bucket")
 
     @property
     def all_columns(self) -> dict[str, str]:
@@ -64,6 +76,49 @@ class TableSpec:
         columns = {**self.all_columns, **self.provenance}
         return {name: kind for name, kind in columns.items() if name not in self.computed}
 
+    @property
+    def stored_schema(self) -> StructType:
+        return _parsed(schema_of(self.stored_columns))
+
+    @property
+    def stored_types(self) -> dict[str, str]:
+        """The stored columns' types, each in the one spelling that Spark gives it."""
+        return {own.name: own.dataType.simpleString().upper() for own in self.stored_schema}
+
+    def recorded(self) -> TableSpec:
+        """The declaration as it is kept with the table, which is without the computed columns."""
+        columns = {name: kind for name, kind in self.columns.items() if name not in self.computed}
+        return replace(self, columns=columns, computed=(), compute=None)
+
+    def with_stored_columns(self, held: Mapping[str, str]) -> TableSpec:
+        """The declaration of files that have these columns, and null in any others of this one."""
+        for name in set(self.key) - held.keys():
+            raise ValueError(f"{self.name} is stored without its key column {name}")
+        return replace(self.recorded(), columns={**self.stored_columns, **held}, provenance={})
+
+    def check_fits(self, stored: TableSpec) -> None:
+        """Refuse a write that would misread the stored keys, or lose or add a column."""
+        ours, theirs = self.stored_types, stored.stored_types
+        faults = [
+            f"{name} is stored as {theirs.get(name, 'nothing')} but declared as"
+            f" {ours.get(name, 'nothing')}"
+            for name in ours | theirs
+            if ours.get(name) != theirs.get(name)
+        ]
+        if (tuple(self.key), self.day) != (tuple(stored.key), stored.day):
+            faults.append(f"its key columns are {stored.key}, with the day {stored.day}")
+        if faults:
+            raise ValueError(f"{self.name} must be migrated first: {'; '.join(faults)}")
+
+    def to_json(self) -> str:
+        given = {name: value for name, value in asdict(self.recorded()).items() if value}
+        return json.dumps(given, indent=2)
+
+    @staticmethod
+    def from_json(text: str) -> TableSpec:
+        given = json.loads(text).items()
+        return TableSpec(**{name: (*own,) if isinstance(own, list) else own for name, own in given})
+
 
 def schema_of(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
@@ -100,7 +155,7 @@ GENERATION = TableSpec(
     key=READING_KEY,
     mode=UPSERT,
     day="settlement_date",
-    period="month",
+    period="day",
     provenance={"reading_id": "BIGINT"},
 )
 
@@ -164,12 +219,21 @@ MODEL_BREAKDOWNS = TableSpec(
     period="day",
 )
 
+# What each file of the log holds of each gas day.
+LOG_FILES = TableSpec(
+    "log_files",
+    {"file": "STRING", "gas_day": "DATE", "log_rows": "BIGINT", "log_digest": "BIGINT"},
+    key=("file", "gas_day"),
+    mode=APPEND,
+)
+
 # What each day of the stored breakdown was computed from, and whether that gave it any rows.
 BALANCED_DAYS = TableSpec(
     "balanced_days",
     {
         "gas_day": "DATE",
         "log_rows": "BIGINT",
+        "log_digest": "BIGINT",
         "basis": "STRING",
         "digest": "BIGINT",
         "produced": "BOOLEAN",
@@ -186,6 +250,7 @@ SHOWN_FIGURES = TableSpec(
         "pubob_id": "STRING",
         "value_mcm": "DOUBLE",
         "log_rows": "BIGINT",
+        "log_digest": "BIGINT",
         "basis": "STRING",
     },
     key=("gas_day", "pubob_id"),

@@ -1,43 +1,44 @@
-"""Reading, appending, upserting and replacing the rows of declared tables.
+"""Reading, appending, upserting and replacing the rows of a declared table.
 
-A table is an ordinary folder of Parquet files, partitioned by ``stored_period`` if it declares a
-period, which any Parquet reader can open.
+A table is an ordinary folder of Parquet files, which any Parquet reader can open. A write first
+asks Spark which files hold the rows that it changes, and leaves all other files as they are.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasledger import staging
 from gasledger.folders import Folder
 from gasledger.functions.days import Days, among_days
 from gasledger.operators import merges
-from gasledger.staging import Change
-from gasledger.store.specs import APPEND, CORE_TABLES, TableSpec, schema_of
+from gasledger.staging import Content, Draft
+from gasledger.store import layout
+from gasledger.store.specs import APPEND, TableSpec
 
 logger = logging.getLogger(__name__)
 
 _REPLACE = "replace"
-_PERIOD = "stored_period"
-_PERIOD_LETTERS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
-_UNDATED = "undated"
+_DECLARATION = "_declaration.json"
 
 
 @dataclass(frozen=True)
 class WriteSummary:
-    """What became of the incoming rows."""
+    """What became of the incoming rows, and how many stored files had to make way for them."""
 
     mode: str
     written: int = 0
     updated: int = 0
     duplicates_skipped: int = 0
+    files_replaced: int | None = field(default=None, compare=False)
     read_back: Callable[[], DataFrame] | None = field(default=None, repr=False, compare=False)
 
     @property
@@ -46,31 +47,39 @@ class WriteSummary:
         return self.read_back()
 
 
+@dataclass(frozen=True)
 class Table:
-    """A declared table, for one job at a time.
+    """A declared table, for one writer at a time and any number of readers.
 
-    Every write is all or nothing: opening a table completes one that was stopped while its files
-    were being moved in. A DataFrame stays valid through appends, but must be read anew after any
-    other write.
+    Every write is all or nothing, and reading changes no file. A DataFrame stays valid through
+    appends. After any other write it must be read anew, and fails if it needs a replaced file.
     """
 
-    def __init__(self, folder: Folder, spec: TableSpec) -> None:
-        self.folder = folder
-        self.spec = spec
-        staging.finish(folder)
+    folder: Folder
+    spec: TableSpec
 
     def exists(self) -> bool:
-        return self.folder.exists()
+        return staging.reading(self.folder, lambda content: content.home.exists())
 
-    def create(self) -> bool:
-        """Create the table empty if it is absent, and say whether it was."""
-        absent = not self.exists()
-        self.folder.create()
-        return absent
+    def declaration(self) -> TableSpec | None:
+        """The declaration that the rows were stored by; ``None`` if the table is absent.
+
+        For files that came without one, it is this table's own with the columns found in them.
+        """
+
+        def find(content: Content) -> TableSpec | None:
+            if recorded := (content.home / _DECLARATION).text():
+                return TableSpec.from_json(recorded)
+            for path in content.paths()[-1:]:
+                held = self.folder.spark.read.parquet(path, recursiveFileLookup=True).dtypes
+                return self.spec.with_stored_columns(dict(held))
+            return None
+
+        return staging.reading(self.folder, find)
 
     def stored(self, days: Days | None = None) -> DataFrame:
         """The rows as they lie on disk, of all days or of the given ones."""
-        rows = self._scan(self._paths(days))
+        rows = self._periods(days)
         return rows if days is None else rows.where(among_days(self.spec.day, days))
 
     def read(self, days: Days | None = None) -> DataFrame:
@@ -81,8 +90,42 @@ class Table:
         return rows.select(*self.spec.all_columns)
 
     def keys(self) -> DataFrame:
-        """The distinct natural keys; none if the table is absent."""
-        return self.stored().select(*self.spec.key).distinct()
+        """The distinct natural keys; none if the table is absent. Buckets spare the shuffle."""
+        return self._by_key(None)[0].select(*self.spec.key).distinct()
+
+    def unseen(self, batch: DataFrame, extent: merges.Extent | None = None) -> DataFrame:
+        """The rows of the batch whose key is not stored. Only its periods' keys are read.
+
+        Those of a bucketed table are not shuffled: the batch is sent to them.
+        """
+        key, day = self.spec.key, self.spec.day
+        extent = extent or merges.extent(batch, key, day)
+        held, buckets = self._by_key(extent.days)
+        held = held.where(extent.covers & among_days(day, extent.days) if day else extent.covers)
+        return merges.unseen_rows(batch, held, key, buckets)
+
+    def files(self) -> set[str]:
+        """The data files by their paths in the table. A file never changes under its name."""
+        return staging.reading(self.folder, Content.files).keys() - {layout.EMPTY_FILE}
+
+    def rows_of(self, files: Collection[str]) -> DataFrame:
+        """The stored rows of some of the ``files``, each with its own as ``file``."""
+
+        def scan(content: Content) -> DataFrame:
+            moving = content.files() if content.arriving else {}
+            return self._scan([moving.get(name, (content.home / name).path) for name in files])
+
+        own_file = layout.own_file() if files else F.lit(None).cast("string")
+        return staging.reading(self.folder, scan).withColumn("file", own_file)
+
+    def create(self) -> bool:
+        """Create the table empty if it is absent, and say whether it was."""
+        if not self.folder.exists():
+            staging.finish(self.folder)
+        if absent := not self.folder.exists():
+            with staging.staged(self.folder) as draft:
+                _Write(self, draft).describe()
+        return absent
 
     def write(
         self,
@@ -92,13 +135,13 @@ class Table:
     ) -> WriteSummary:
         """Append or upsert the batch, as the table declares, creating the table if need be.
 
-        ``arrival`` names the columns that order the batch's rows. Lineage times are ``now`` if
-        given, else the batch's own if it has them, else the present.
+        ``arrival`` names the columns that order the batch's rows, in place of the declared ones.
+        Lineage times are ``now`` if given, else the batch's own if it has them, else the present.
         """
-        self._check_declaration()
-        batch = self._prepared(batch, now, arrival)
-        merge = self._append if self.spec.mode == APPEND else self._upsert
-        summary = merge(batch, arrival)
+        arrival = arrival or self.spec.arrival
+        with self._writing() as change:
+            merge = change.append if self.spec.mode == APPEND else change.upsert
+            summary = merge(self._prepared(batch, now, arrival), arrival)
         logger.info("%s: %s", self.spec.name, summary)
         return summary
 
@@ -109,66 +152,50 @@ class Table:
 
         Keys that are no longer produced disappear, which an upsert would leave behind.
         """
-        day = self.spec.day
-        if day is None:
+        if self.spec.day is None:
             raise ValueError(f"{self.spec.name} has no day column")
-        rows = self._prepared(fresh, now).withColumn("_fresh", F.lit(True))
-        if days is not None:
-            rows = rows.where(among_days(day, days))
-        else:
-            days = merges.days_of(rows, day) if self._paths() else []
-
-        if self.spec.period != "day":
-            others = self._scan(self._paths(days)).where(~among_days(day, days).eqNullSafe(True))
-            rows = rows.unionByName(others, allowMissingColumns=True)
-        summary = self._save(_REPLACE, rows, days, written=F.count("_fresh"))
+        with self._writing() as change:
+            summary = change.replace_days(self._prepared(fresh, now), days)
         logger.info("%s: %s rows in replaced days", self.spec.name, summary.written)
         return summary
 
     def replace_all(self, rows: DataFrame, now: datetime | None = None) -> WriteSummary:
         """Make the rows, exactly as they are, the table's whole content."""
-        return self._save(_REPLACE, self._prepared(rows, now))
+        with self._writing() as change:
+            return change.save(_REPLACE, self._prepared(rows, now))
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> WriteSummary:
-        """Pass every stored row through ``change``."""
-        self._check_declaration()
-        return self.replace_all(change(self.stored()))
+    def rewrite(
+        self, amend: Callable[[DataFrame], DataFrame], where: Column | None = None
+    ) -> WriteSummary:
+        """Pass the stored rows through ``amend``: all, or those of files with a row ``where``."""
+        with self._writing() as change:
+            rows, files = self.stored(), None
+            if where is not None and not change.finds_no_rows():
+                files = change.files_with(rows.withColumn("_file", layout.own_file()).where(where))
+                rows = change.rows_in(files)
+            return change.save(_REPLACE, self._prepared(amend(rows), None), files)
+
+    def redeclare(
+        self, carry_over: Callable[[DataFrame], DataFrame], **counts: Column
+    ) -> WriteSummary:
+        """Store, by this declaration, what ``carry_over`` makes of the rows of the earlier one."""
+        with staging.staged(self.folder) as draft:
+            earlier = Table(self.folder, self.declaration() or self.spec)
+            return _Write(self, draft).save(_REPLACE, carry_over(earlier.stored()), **counts)
 
     def merge_files(self) -> WriteSummary:
         """Rewrite the many small files of earlier writes into few of an even size."""
         by = [self.spec.day] if self.spec.day else []
         return self.rewrite(lambda rows: rows.hint("rebalance", *by))
 
-    def _append(self, batch: DataFrame, arrival: Sequence[str]) -> WriteSummary:
-        key, day = self.spec.key, self.spec.day
-        firsts = merges.keep_first(batch, key, arrival, _copies=F.count("*"))
-        if not self._paths():
-            return self._save(APPEND, firsts, duplicates_skipped=F.expr("sum(_copies - 1)"))
-
-        incoming = merges.extent(batch, key, day)
-        held = self.stored(incoming.days).where(incoming.covers)
-        summary = self._save(APPEND, merges.unseen_rows(firsts, held, key))
-        return replace(summary, duplicates_skipped=incoming.rows - summary.written)
-
-    def _upsert(self, batch: DataFrame, arrival: Sequence[str]) -> WriteSummary:
-        spec = self.spec
-        days = merges.days_of(batch, spec.day) if spec.period and self._paths() else None
-        return self._save(
-            spec.mode,
-            merges.upsert(self._scan(self._paths(days)), batch, spec.key, arrival, spec.version),
-            days,
-            written=F.expr("sum(IF(_known, 0, _incoming))"),
-            updated=F.expr("sum(IF(_known, _incoming, 0))"),
-        )
-
-    def _check_declaration(self) -> None:
-        """Refuse a write that would misread the stored keys or lose a stored column."""
-        for path in self._paths()[-1:]:
-            held = dict(self.folder.spark.read.parquet(path).dtypes)
-            for name, kind in held.items() - set(self._scan([]).dtypes):
-                raise ValueError(f"{self.spec.name}.{name} is stored as {kind.upper()}, undeclared")
-            for name in set(self.spec.key) - held.keys():
-                raise ValueError(f"{self.spec.name} is stored without its key column {name}")
+    @contextmanager
+    def _writing(self) -> Iterator[_Write]:
+        """A write keeps the layout that the table has, so a job need not know of its buckets."""
+        with staging.staged(self.folder) as draft:
+            stored = self.declaration() or self.spec
+            self.spec.check_fits(stored)
+            spec = replace(self.spec, period=stored.period, buckets=stored.buckets)
+            yield _Write(Table(self.folder, spec), draft)
 
     def _prepared(
         self, rows: DataFrame, now: datetime | Column | None, keep: Sequence[str] = ()
@@ -179,75 +206,136 @@ class Table:
             rows = merges.stamp(rows, datetime.now(UTC))
         return merges.conform(rows, self.spec.stored_columns, keep)
 
-    def _partitions(self, days: Days) -> set[str]:
-        letters = _PERIOD_LETTERS[self.spec.period]
-        return {f"{_PERIOD}={day.isoformat()[:letters] if day else _UNDATED}" for day in days}
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        return layout.scan(self.folder.spark, self.spec, paths)
 
-    def _paths(self, days: Days | None = None) -> list[str]:
-        """The existing folders that may hold rows of the days, or of any day."""
-        names = self.folder.names()
-        if self.spec.period is None:
-            return [self.folder.path] if names else []
-        wanted = set(names) if days is None else self._partitions(days)
-        return [(self.folder / name).path for name in names if name in wanted]
+    def _periods(self, days: Days | None) -> DataFrame:
+        wanted = layout.may_hold(days)
+        return staging.reading(self.folder, lambda content: self._scan(content.paths(wanted)))
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        spark, columns = self.folder.spark, self.spec.stored_columns
-        if not paths:
-            return merges.conform(spark.range(0).select().where("false"), columns)
-        return spark.read.schema(schema_of(columns)).parquet(*paths)
-
-    def _write_files(
-        self, rows: DataFrame, path: str, measures: dict[str, Column]
-    ) -> dict[str, int]:
-        """Day partitions need a shuffle, which splits large days and merges small ones."""
-        day, period = self.spec.day, self.spec.period
-        rows = rows.hint("rebalance", day) if period == "day" else rows
-        # Counting in the stage that writes makes each task count once even if a stage is retried.
-        observation = Observation()
-        rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-        rows = rows.select(*self.spec.stored_columns)
-        if period:
-            name = F.substring(F.col(day).cast("string"), 1, _PERIOD_LETTERS[period])
-            rows = rows.withColumn(_PERIOD, F.coalesce(name, F.lit(_UNDATED)))
-            # In day order, a reader of a few days can skip the rest of a month by its statistics.
-            rows.sortWithinPartitions(_PERIOD, day).write.partitionBy(_PERIOD).parquet(path)
-        else:
-            rows.write.parquet(path)
-        return {name: count or 0 for name, count in observation.get.items()}
+    def _by_key(self, days: Days | None) -> tuple[DataFrame, int | None]:
+        """The periods of the days, and the number of buckets if Spark can make use of them."""
 
-    def _save(
-        self, mode: str, rows: DataFrame, days: Days | None = None, **measures: Column
-    ) -> WriteSummary:
-        """Add the rows, or put them in place of the partitions of ``days`` or of the whole table.
+        def scan(content: Content) -> tuple[DataFrame, int | None]:
+            recorded = (content.home / _DECLARATION).text()
+            if recorded and (stored := TableSpec.from_json(recorded)).buckets:
+                if not content.arriving and stored.key == self.spec.key:
+                    return layout.scan_buckets(content.home, stored, days), stored.buckets
+            return self._scan(content.paths(layout.may_hold(days))), None
 
-        ``measures`` are aggregates for the summary's counts; by default all rows count as written.
-        """
-        in_parts = days is not None and self.spec.period is not None
-        change = Change.REPLACE_PARTS if in_parts else Change.REPLACE_ALL
-        if mode == APPEND and self._paths():
-            change = Change.ADD
-        with staging.staged(self.folder, change) as draft:
-            counts = self._write_files(rows, draft.path, {"written": F.count("*"), **measures})
-            files = [(self.folder / name).path for name in draft.files()]
-            for name in self._partitions(days) if in_parts else ():
-                (draft / name).create()
-        return WriteSummary(mode, **counts, read_back=partial(self._scan, files))
+        return staging.reading(self.folder, scan)
 
 
-class Store:
-    """A folder of declared tables."""
+@dataclass(frozen=True)
+class _Write:
+    """One change to a table, all of whose files are in its own folder until the change is made."""
+
+    table: Table
+    draft: Draft
+
+    def finds_no_rows(self) -> bool:
+        return not any(map(layout.may_hold(None), self.table.folder.names()))
+
+    def files_with(self, rows: DataFrame) -> list[str]:
+        """Spark's driver has listed these files already, so their names fit it."""
+        return [file for (file,) in rows.select("_file").distinct().collect()]
+
+    def rows_in(self, files: Collection[str]) -> DataFrame:
+        folder = self.table.folder
+        return layout.scan(folder.spark, self.table.spec, [(folder / name).path for name in files])
+
+    def _located(self, days: Days | None) -> DataFrame | None:
+        """All rows of the days' periods, each with its ``_file``; ``None`` if there is no file."""
+        folder = self.table.folder
+        paths = Content(folder).paths(layout.may_hold(days))
+        rows = layout.scan(folder.spark, self.table.spec, paths)
+        return rows.withColumn("_file", layout.own_file()) if paths else None
+
+    def _other_days(self, rows: DataFrame, days: Days) -> DataFrame:
+        return rows.where(~among_days(self.table.spec.day, days).eqNullSafe(True))
+
+    def append(self, batch: DataFrame, arrival: Sequence[str]) -> WriteSummary:
+        spec = self.table.spec
+        firsts = merges.keep_first(batch, spec.key, arrival, _copies=F.count("*"))
+        if self.finds_no_rows():
+            return self.save(APPEND, firsts, duplicates_skipped=F.expr("sum(_copies - 1)"))
+        incoming = merges.extent(batch, spec.key, spec.day)
+        summary = self.save(APPEND, self.table.unseen(firsts, incoming), displaced=())
+        return replace(summary, duplicates_skipped=incoming.rows - summary.written)
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.folder = Folder(spark, path)
+    def upsert(self, batch: DataFrame, arrival: Sequence[str]) -> WriteSummary:
+        """Merge the batch with the files that hold any of its keys.
 
-    def exists(self) -> bool:
-        return any(self.table(spec).exists() for spec in CORE_TABLES)
+        What those files have of other days is passed on beside the merge, and so lands in files of
+        its own, which the next batches of the same days leave alone.
+        """
+        spec, files, days = self.table.spec, [], None
+        if not self.finds_no_rows():
+            days = merges.days_of(batch, spec.day) if spec.day else None
+            if (held := self._located(days)) is not None:
+                held = held if days is None else held.where(among_days(spec.day, days))
+                files = self.files_with(merges.matched_rows(held, batch, spec.key))
+        touched = self.rows_in(files)
+        shares_files = files and spec.day and spec.period != "day"
+        merged = touched.where(among_days(spec.day, days)) if shares_files else touched
+        rows = merges.upsert(merged, batch, spec.key, arrival, spec.version)
+        if shares_files:
+            rows = rows.unionByName(self._other_days(touched, days), allowMissingColumns=True)
+        return self.save(
+            spec.mode,
+            rows,
+            files,
+            written=F.expr("sum(IF(_known, 0, _incoming))"),
+            updated=F.expr("sum(IF(_known, _incoming, 0))"),
+        )
+
+    def replace_days(self, fresh: DataFrame, days: Days | None) -> WriteSummary:
+        day, files = self.table.spec.day, {}
+        rows = fresh.withColumn("_fresh", F.lit(True))
+        if days is not None:
+            rows = rows.where(among_days(day, days))
+        else:
+            days = [] if self.finds_no_rows() else merges.days_of(rows, day)
+        if (held := self._located(days)) is not None:
+            goes = among_days(day, days).eqNullSafe(True)
+            shares = held.groupBy("_file").agg(F.bool_or(goes).alias("hit"), F.bool_or(~goes))
+            files = dict(shares.where("hit").drop("hit").collect())
+        if shared := [file for file, has_other_days in files.items() if has_other_days]:
+            others = self._other_days(self.rows_in(shared), days)
+            rows = rows.unionByName(others, allowMissingColumns=True)
+        return self.save(_REPLACE, rows, files, written=F.count("_fresh"))
+
+    def save(
+        self, mode: str, rows: DataFrame, displaced: Collection[str] | None = None, **counts: Column
+    ) -> WriteSummary:
+        """Write the rows, to go in place of the ``displaced`` files or else of the whole table.
+
+        ``counts`` are aggregates for the summary; by default all rows count as written.
+        """
+        table, draft, was_empty = self.table, self.draft, self.finds_no_rows()
+        counts = {"stored": F.count("*"), "written": F.count("*"), **counts}
+        counted = layout.write(rows, table.spec, draft.files, **counts)
+        if not counted.pop("stored"):
+            draft.files.remove()
+        files = [*draft.files.files()]
+
+        if was_empty and not files and table.declaration() == table.spec.recorded():
+            draft.displaced = ()
+        elif displaced is not None and not was_empty and (files or self._keeps_any(displaced)):
+            draft.displaced = [*displaced]
+        else:
+            self.describe()
+        replaced = None if displaced is None else len(displaced)
+        return WriteSummary(
+            mode, **counted, files_replaced=replaced, read_back=partial(self.rows_in, files)
+        )
 
-    def table(self, spec: TableSpec) -> Table:
-        return Table(self.folder / spec.name, spec)
+    def _keeps_any(self, displaced: Collection[str]) -> bool:
+        going = set(displaced)
+        return any(file not in going for file in self.table.folder.files())
 
-    def create_tables(self, specs: Iterable[TableSpec] = CORE_TABLES) -> dict[str, bool]:
-        """Create the folder and each absent table. Tells by name which ones were created."""
-        return {spec.name: self.table(spec).create() for spec in specs}
+    def describe(self) -> None:
+        """Complete a whole new table with its declaration, and with its columns if it is empty."""
+        self.draft.files.write_bytes(_DECLARATION, self.table.spec.to_json().encode())
+        if not self.draft.files.names():
+            layout.write_schema(self.table.spec, self.draft.files)

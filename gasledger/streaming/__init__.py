@@ -1,6 +1,7 @@
 """Continuous versions of the jobs, on Structured Streaming.
 
-A revision may come for a day of any age, so nothing here has a watermark. State that grows with
-the data lives in the store's tables, of which a batch reads only the days it touches. Every sink
-can take a batch twice, which with the checkpoint makes each row count exactly once.
+A revision may come for a day of any age, so nothing here has a watermark. The balance keeps its
+figures' newest revisions in Spark's keyed state. Other state lives in the store's tables, of which
+a batch reads only the days it touches. Every sink can take a batch twice, which with the checkpoint
+makes each row count exactly once.
 """

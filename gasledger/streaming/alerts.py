@@ -68,8 +68,9 @@ def watch_revisions(
     store: Store,
     share: float = ALERT_SHARE,
     every: str | None = None,
-    settings: Settings = Settings(),
+    settings: Settings | None = None,
 ) -> StreamingQuery:
     """Store an alert whenever a revision moves a figure's current value by more than ``share``."""
-    arrivals = with_mcm(dated(revisions), settings.gwh_per_mcm).select(*WATCHED_FIGURES.columns)
+    factor = store.settle(settings).gwh_per_mcm
+    arrivals = with_mcm(dated(revisions), factor).select(*WATCHED_FIGURES.columns)
     return start(arrivals, store, "watch_revisions", partial(raise_alerts, store, share), every)

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gasledger.jobs.changes import basis_of
 from gasledger.jobs.persist import restate_balance
-from gasledger.operators.merges import days_of
+from gasledger.operators.merges import days_of, keep_last
+from gasledger.operators.revisions import FIGURE, PUBLISHED, dated, revision_order
 from gasledger.operators.skew import thinned
 from gasledger.settings import Settings
 from gasledger.store import Store, TableSpec, specs
-from gasledger.streaming.sinks import start
-from gasledger.workspace import side_by_side
+from gasledger.streaming.sinks import checkpoint_of, in_session_of, start
+from gasledger.workspace import cached, side_by_side
 
 # Unlike the log, this keeps a later copy of a revision too, since that copy is the current one.
 RECEIVED_REVISIONS = TableSpec(
@@ -31,22 +36,51 @@ RECEIVED_REVISIONS = TableSpec(
     period="month",
 )
 
+# What the stream's state holds, as a table from which whole days can be summed.
+NEWEST_FIGURES = replace(
+    RECEIVED_REVISIONS,
+    name="newest_figures",
+    key=FIGURE,
+    mode=specs.UPSERT,
+    version=(*PUBLISHED, "row_id"),
+)
+
+_MODEL_FILE = "model.txt"
+
+
+def newest_revisions(revisions: DataFrame) -> DataFrame:
+    """From a stream of revisions, in update mode, those that become their figure's current row.
+
+    Spark keeps each figure's newest revision as keyed state. There is no watermark, so a revision
+    of any age counts, and the copies of a much-revised figure collapse before the shuffle. A batch
+    has one timestamp, by which a revision that has just won is told from one that has only held.
+    """
+    stamped = dated(revisions).withColumn("batch_time", F.current_timestamp())
+    newest = keep_last(stamped, FIGURE, revision_order(revisions))
+    return newest.where(F.col("batch_time") == F.current_timestamp()).drop("batch_time")
+
 
 def apply_revisions(
-    store: Store, members: DataFrame, rows: DataFrame, settings: Settings = Settings()
+    store: Store, members: DataFrame, rows: DataFrame, settings: Settings | None = None
 ) -> None:
-    """Store a batch and restate the days on which it has members' revisions.
+    """Bring the newest figures up to some revisions, and restate their days from those figures.
 
-    Neither waits for the other. A retry stores nothing twice but still restates the days.
+    No superseded revision is read, and applying the same ones again changes nothing.
     """
-    received, columns = store.table(RECEIVED_REVISIONS), RECEIVED_REVISIONS.columns
-    so_far = received.stored().select(*columns).union(rows.select(*columns))
+    settings, figures = store.settle(settings), store.table(NEWEST_FIGURES)
+    if days := days_of(dated(rows)):
+        figures.write(dated(rows))
+        restate_balance(store, figures.stored(days), members, days, settings)
 
-    def restate() -> None:
-        days = days_of(thinned(rows, members, "pubob_id"))
-        restate_balance(store, so_far, members, days, settings)
 
-    side_by_side(lambda: received.write(rows), restate)
+def _check_model(store: Store, members: DataFrame) -> None:
+    """The state has only the members' figures, so it can serve no other model."""
+    checkpoint, model = checkpoint_of(store, NEWEST_FIGURES.name), basis_of(members, "members")
+    known = (checkpoint / _MODEL_FILE).text()
+    if known is None:
+        checkpoint.add_bytes(_MODEL_FILE, model.encode())
+    elif known != model:
+        raise ValueError(f"the stream into {store.folder.path} was started with another model")
 
 
 def keep_balance(
@@ -54,11 +88,20 @@ def keep_balance(
     store: Store,
     members: DataFrame,
     every: str | None = None,
-    settings: Settings = Settings(),
+    settings: Settings | None = None,
 ) -> StreamingQuery:
-    """Keep the stored breakdown and balance of one model in step with a stream of revisions."""
+    """Store a stream of revisions, and keep the breakdown and balance of one model in step."""
+    settings = store.settle(settings)
+    _check_model(store, members)
+    revisions = revisions.select(*RECEIVED_REVISIONS.columns)
+    newest = newest_revisions(thinned(revisions, members, "pubob_id"))
 
-    def write(rows: DataFrame, _: str) -> None:
-        apply_revisions(store, members, rows, settings)
+    def write(batch: DataFrame, _: str) -> None:
+        with cached(in_session_of(store, batch)) as rows:
+            side_by_side(
+                lambda: store.table(RECEIVED_REVISIONS).write(rows.where("has_won IS NULL")),
+                lambda: apply_revisions(store, members, rows.where("has_won"), settings),
+            )
 
-    return start(revisions.select(*RECEIVED_REVISIONS.columns), store, "keep_balance", write, every)
+    both = newest.withColumn("has_won", F.lit(True)).unionByName(revisions, True)
+    return start(both, store, NEWEST_FIGURES.name, write, every, mode="update")

@@ -20,9 +20,10 @@ GENERATION_BY_ID = replace(specs.GENERATION, version=("reading_id",))
 
 
 def append_revisions(
-    revisions: DataFrame, store: Store, every: str | None = None, settings: Settings = Settings()
+    revisions: DataFrame, store: Store, every: str | None = None, settings: Settings | None = None
 ) -> StreamingQuery:
     """Store the first copy of each typed revision, however late a repeat comes."""
+    settings = store.settle(settings)
 
     def write(batch: DataFrame, _: str) -> None:
         import_log(store, batch, settings)
@@ -35,9 +36,10 @@ def ingest_responses(
     store: Store,
     catalogue: DataFrame,
     every: str | None = None,
-    settings: Settings = Settings(),
+    settings: Settings | None = None,
 ) -> StreamingQuery:
     """Run the gas refresh on responses as they land."""
+    settings = store.settle(settings)
 
     def write(batch: DataFrame, _: str) -> None:
         refresh_gas_log(store, batch, catalogue, settings)

@@ -67,7 +67,7 @@ def follow(
     config: Inputs,
     model: str = DEFAULT_MODEL,
     every: str | None = None,
-    settings: Settings = Settings(),
+    settings: Settings | None = None,
 ) -> StreamingQuery:
     """Start or resume the named job. It keeps the catalogue and the model that it starts with."""
     job, fixed = JOBS[name], {}

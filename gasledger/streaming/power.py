@@ -51,13 +51,15 @@ def apply_batch(
     members: DataFrame,
     revisions: DataFrame,
     readings: DataFrame,
-    settings: Settings = Settings(),
+    settings: Settings | None = None,
 ) -> None:
     """Take in what either stream delivered and store the combined days.
 
     A restated start time can move a reading to another day, so electricity is summed afresh. Its
     table has just one row per half hour and gas fuel.
     """
+    settings = store.settle(settings)
+    store.recover(GAS_POWER_DAYS)
     burn, _ = side_by_side(
         lambda: _restated_burn(store, members, revisions, settings),
         lambda: write_readings(store, readings),
@@ -72,7 +74,7 @@ def join_gas_and_power(
     store: Store,
     members: DataFrame,
     every: str | None = None,
-    settings: Settings = Settings(),
+    settings: Settings | None = None,
 ) -> StreamingQuery:
     """Keep the combined days current, whichever side comes first and by however long."""
     gas = dated(revisions).select(*POWER_REVISIONS.columns)

@@ -2,21 +2,38 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gasledger.folders import Folder
 from gasledger.store import Store
 from gasledger.workspace import releasing_tables
 
 
+def checkpoint_of(store: Store, name: str) -> Folder:
+    return store.folder / "checkpoints" / name
+
+
+def in_session_of(store: Store, batch: DataFrame) -> DataFrame:
+    """A stateful stream's batch, taken out of its session, in which adaptive execution is off."""
+    name = f"batch_{uuid.uuid4().hex}"
+    batch.createGlobalTempView(name)
+    try:
+        return store.spark.table(f"{store.spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        store.spark.catalog.dropGlobalTempView(name)
+
+
 def start(
     stream: DataFrame,
     store: Store,
     name: str,
     write: Callable[[DataFrame, str], object],
     every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Pass each batch to ``write``, resuming from the checkpoint ``name`` in the store.
 
@@ -34,7 +51,8 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", (store.folder / "checkpoints" / name).path)
+        .outputMode(mode)
+        .option("checkpointLocation", checkpoint_of(store, name).path)
         .trigger(**trigger)
         .start()
     )

@@ -88,6 +88,11 @@ def values(rows: DataFrame, *names: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def disk_state(folder: str | Path) -> dict[Path, tuple[int, int]]:
+    """Every file and folder below a path, with its size and the time of its last change."""
+    return {own: (own.stat().st_size, own.stat().st_mtime_ns) for own in Path(folder).rglob("*")}
+
+
 def _typed(value, kind: pa.DataType):
     if isinstance(value, str) and pa.types.is_date(kind):
         return date.fromisoformat(value)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gasledger.folders import Folder
 from gasledger.session import build_session
@@ -85,3 +85,14 @@ def stop_at(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
 
     monkeypatch.setattr(Folder, "move_to", move_or_stop)
     return lambda name, after_moves=0: moves_left.update({name: after_moves})
+
+
+@pytest.fixture
+def plan_of(capsys, configure) -> Callable[[DataFrame], str]:
+    configure("spark.sql.maxMetadataStringLength", "2000")
+
+    def explained(rows: DataFrame) -> str:
+        rows.explain()
+        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+    return explained

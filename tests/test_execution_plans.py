@@ -19,17 +19,6 @@ def data_dir(data_root):
     return str(data_root / "sf0.001")
 
 
-@pytest.fixture
-def plan_of(capsys, configure):
-    configure("spark.sql.maxMetadataStringLength", "2000")
-
-    def explained(rows):
-        rows.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
-
-    return explained
-
-
 @pytest.mark.parametrize(
     "query",
     [

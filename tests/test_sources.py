@@ -208,15 +208,15 @@ def test_a_publication_replaces_the_last_at_the_same_path(spark, make, tmp_path)
     assert values(exports.read_csv(spark, folder.path, "n INT")) == [(2,)]
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('a "b", c', True), ("two\nlines", False)])
-def test_one_large_file_is_split_where_that_is_safe(spark, tmp_path, configure, note, is_split):
+@pytest.mark.parametrize("note", ['a "b", c', "two\nlines"])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure, note):
     configure("spark.sql.files.maxPartitionBytes", "4096")
     rows = [(n, note if n == 1500 else "plain") for n in range(3000)]
     with open(tmp_path / "large.csv", "w", newline="") as file:
         csv.writer(file).writerows([("n", "note"), *rows])
     read = exports.read_csv(spark, file.name, "n INT, note STRING")
     assert values(read) == rows
-    assert (read.rdd.getNumPartitions() > 1) == is_split
+    assert read.selectExpr("spark_partition_id()").distinct().count() > 4
 
 
 def test_exported_files_have_a_header_and_iso_times(make, tmp_path):

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from itertools import count
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -109,3 +111,37 @@ def test_the_command_line_follows_a_landing_folder_through_a_stop(
         stored_after_a_run()
     assert stored_after_a_run() == stored_after_a_run() == 1
     assert "|2026-" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("provider", ["HDFSBacked", "RocksDB"])
+def test_the_keyed_state_outlives_restarts_and_spares_the_history(
+    store, make, tmp_path, configure, provider
+):
+    state = f"org.apache.spark.sql.execution.streaming.state.{provider}StateStoreProvider"
+    configure("spark.sql.streaming.stateStore.providerClass", state)
+    configure("spark.sql.shuffle.partitions", "2")
+    model, row_ids = make.models(member("a", "A"), member("a", "B")), count()
+
+    def after(*rows, members=model):
+        numbered = [row | {"row_id": next(row_ids)} for row in rows]
+        make.log(*numbered).write.parquet(f"{tmp_path}/gas_revisions/{next(row_ids)}")
+        revisions = landing.landed_stream(Folder(store.spark, str(tmp_path)), "gas_revisions")
+        balance.keep_balance(revisions, store, members).awaitTermination()
+        return [mcm for (mcm,) in values(store.table(specs.DAILY_BALANCE).read(), "balance_mcm")]
+
+    def revised(item, value, month):
+        return figure(item, 0, value, applicable_at=f"2026-0{month}-01")
+
+    assert after(revised("A", 1.0, 2), revised("A", 2.0, 4), revised("B", 10.0, 2)) == [12]
+    figures, received = map(store.table, (balance.NEWEST_FIGURES, balance.RECEIVED_REVISIONS))
+    assert values(figures.read(), "value_raw") == [(2,), (10,)]
+
+    untouched = figures.files(), store.table(specs.DAILY_BALANCE).files()
+    assert after(revised("A", 3.0, 3), revised("NO MEMBER", 5.0, 5)) == [12]
+    assert (figures.files(), store.table(specs.DAILY_BALANCE).files()) == untouched
+    assert received.stored().count() == 5
+
+    received.rewrite(lambda rows: rows.limit(0))
+    assert after(revised("A", 4.0, 5)) == [14]
+    with pytest.raises(ValueError, match="another model"):
+        after(members=make.models(member("a", "A")))
