@@ -6,14 +6,16 @@ error and never an exception, so one bad item cannot stop the others.
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import random
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date
 from http.client import HTTPException
+from time import sleep, time_ns
 from typing import Protocol
 from urllib.error import HTTPError
+from urllib.parse import quote_plus
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -105,6 +107,14 @@ def ready_to_send(requests: DataFrame) -> DataFrame:
     )
 
 
+def query_string(feed: str, item: str | None, first_day: date, last_day: date) -> str:
+    """The ``query`` that ``ready_to_send`` gives one planned request."""
+    if feed != "gas":
+        return GENERATION_QUERY % (first_day, last_day)
+    values = f"{first_day}T00:00:00", f"{last_day}T23:59:59", "N", item
+    return GAS_QUERY % tuple(map(quote_plus, values))
+
+
 class Source(Protocol):
     """Anything that answers requests."""
 
@@ -166,6 +176,28 @@ def http_get(url: str, time_limit: float) -> Reply:
         return None, f"{type(error).__name__}: {error}", None
 
 
+@dataclass(frozen=True)
+class Retries:
+    """How often to send a request in all, while a feed says that it is busy or briefly down.
+
+    The pause doubles each time and is shortened at random, so that tasks do not come back in step.
+    A request that got no answer has the status ``None``. It may have used up its whole time limit,
+    so by default it is left to the next run, whose look-back covers it.
+    """
+
+    attempts: int = 3
+    first_pause_seconds: float = 2.0
+    statuses: Collection[int | None] = (429, 500, 502, 503, 504)
+
+    def send(self, request: Callable[[], Reply]) -> tuple[int, Reply]:
+        """The number of attempts made, and the last reply."""
+        attempt, reply = 1, request()
+        while reply[0] in self.statuses and attempt < self.attempts:
+            sleep(self.first_pause_seconds * 2 ** (attempt - 1) * random.uniform(0.5, 1))
+            attempt, reply = attempt + 1, request()
+        return attempt, reply
+
+
 @dataclass(frozen=True)
 class HttpSource:
     """Asks the live feeds, with at most ``tasks * threads`` requests under way at a time.
@@ -177,31 +209,39 @@ class HttpSource:
     tasks: int = FETCH_TASKS
     threads: int = 4
     get: Callable[[str, float], Reply] = http_get
+    retries: Retries = Retries()
+
+    @property
+    def requests_at_once(self) -> int:
+        """How many answers a task holds before it passes them on."""
+        return 16 * self.threads
+
+    def ask(self, feed: str, query: str, time_limit: float) -> tuple[int, Reply]:
+        return self.retries.send(lambda: self.get(f"{self.endpoints[feed]}?{query}", time_limit))
 
     def answer(self, requests: DataFrame) -> DataFrame:
         ship_library(requests.sparkSession)
-        endpoints, get, tasks, threads = self.endpoints, self.get, self.tasks, self.threads
+        tasks, step, added = self.tasks, self.requests_at_once, _ANSWER | {"attempts": pa.int64()}
         # Ids count up from the run's start in microseconds, so those of a later run are greater.
-        first_id = time.time_ns() // 1000
+        first_id = time_ns() // 1000
 
         def ask(request: dict) -> tuple:
-            reply = get(f"{endpoints[request['feed']]}?{request['query']}", request["time_limit"])
-            return (time.time_ns() // 1000, *reply)
+            attempts, reply = self.ask(request["feed"], request["query"], request["time_limit"])
+            return time_ns() // 1000, *reply, attempts
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             next_id = first_id + TaskContext.get().partitionId()
-            step = 16 * threads
-            with ThreadPoolExecutor(threads) as pool:
+            with ThreadPoolExecutor(self.threads) as pool:
                 for batch in batches:
                     for offset in range(0, batch.num_rows, step):
                         sent = batch.slice(offset, step)
                         ids = range(next_id, next_id + sent.num_rows * tasks, tasks)
                         next_id = ids.stop
                         answers = zip(*pool.map(ask, sent.to_pylist()))
-                        for (name, kind), values in zip(_ANSWER.items(), (ids, *answers)):
+                        for (name, kind), values in zip(added.items(), (ids, *answers)):
                             sent = sent.append_column(name, pa.array(values, kind))
                         yield sent
 
-        schema = StructType([*requests.schema, *from_arrow_schema(pa.schema(_ANSWER))])
+        schema = StructType([*requests.schema, *from_arrow_schema(pa.schema(added))])
         answers = requests.repartition(tasks).mapInArrow(fetch, schema)
-        return answers.selectExpr("*", "1L AS attempts", *_COVERS_REQUEST)
+        return answers.selectExpr("*", *_COVERS_REQUEST)
