@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,10 @@ from gasledger import staging
 from gasledger.folders import Folder
 from gasledger.inputs import Inputs
 from gasledger.jobs import imports, maintenance, persist, publish, refresh, scheduled, snapshots
+from gasledger.jobs.audit import audit_store
 from gasledger.jobs.backfill import backfill
+from gasledger.jobs.merging import compare_stores, merge_stores
+from gasledger.jobs.migration import bucket_table, migrate_table
 from gasledger.operators.balance import component_breakdown, daily_balance
 from gasledger.operators.models import DEFAULT_MODEL, select_models
 from gasledger.operators.revisions import current_figures
@@ -22,8 +25,8 @@ from gasledger.plans import named_queries
 from gasledger.session import build_session
 from gasledger.settings import Settings
 from gasledger.sources import archive, fetching
-from gasledger.store import Store, specs
-from gasledger.streaming import alerts, health, landing, power
+from gasledger.store import Store, TableSpec, specs
+from gasledger.streaming import alerts, health, landing, polling, power
 from gasledger.workspace import releasing_tables, written
 
 TABLES = {
@@ -45,8 +48,11 @@ _OPTIONS = {
     "--every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "--save": {"help": "a new folder to write the result to, as Parquet"},
+    "--dry-run": {"action": "store_true", "help": "only report what would change"},
+    "--buckets": {"type": int, "help": "how many buckets (default: none)"},
+    "--first-day": {"type": date.fromisoformat, "help": "a new stream's start (default: today)"},
     "path": {"help": "the file or folder to read"},
-    "--out": {"required": True, "help": "the folder to publish the report in"},
+    "--out": {"required": True, "help": "the folder to publish in"},
     "--report-days": {"type": int, "help": "report on this many of the latest days (default: all)"},
     "--run-day": {"type": date.fromisoformat, "help": "the last day to ask for (default: today)"},
     "--days": {"type": int, "default": fetching.LOOKBACK_DAYS, "help": "days to look back"},
@@ -57,9 +63,9 @@ _OPTIONS = {
     "--fetch-tasks": {"type": int, "default": fetching.FETCH_TASKS, "help": "tasks that fetch"},
     "--flat-sites": {"action": "store_true", "help": "publish sites as a dataset of their own"},
     "--snapshot": {"help": "the folder of the CSV tables (default: exports in the store)"},
-    "--gwh-per-mcm": {"type": float, "help": "the conversion factor (default: %(default)s)"},
-    "--surplus-above": {"type": float, "help": "the surplus limit in mcm (default: %(default)s)"},
-    "--deficit-below": {"type": float, "help": "the deficit limit in mcm (default: %(default)s)"},
+    "--gwh-per-mcm": {"type": float, "help": "the conversion factor (default: the store's)"},
+    "--surplus-above": {"type": float, "help": "the surplus limit (default: the store's)"},
+    "--deficit-below": {"type": float, "help": "the deficit limit (default: the store's)"},
 }
 _SOURCE = ("--replay", "--fetch-tasks")
 _FETCH = ("--run-day", "--days", *_SOURCE)
@@ -68,8 +74,11 @@ _MODEL = ("--config", "--model", _FACTOR, "--surplus-above", "--deficit-below")
 _REPORT = ("--out", "--report-days", "--flat-sites")
 
 
-def _settings(options: Namespace) -> Settings:
-    return Settings(options.gwh_per_mcm, options.surplus_above, options.deficit_below)
+def _settings(store: Store, options: Namespace) -> Settings:
+    """The store's own settings, but for those that are given."""
+    own = store.settings() or Settings()
+    given = {name: getattr(options, name, None) for name in asdict(own)}
+    return replace(own, **{name: value for name, value in given.items() if value is not None})
 
 
 def _config(store: Store, options: Namespace) -> Inputs:
@@ -102,7 +111,7 @@ def _import_history(store: Store, options: Namespace) -> object:
     """Load gas_catalogue, gas_revisions and generation_readings from a folder of Parquet tables."""
     inputs = Inputs(store.spark, options.path)
     tables = inputs.catalogue, inputs.log, inputs.readings
-    return imports.import_history(store, *tables, _settings(options))
+    return imports.import_history(store, *tables, _settings(store, options))
 
 
 def _import_items(store: Store, options: Namespace) -> object:
@@ -119,12 +128,12 @@ def _import_csv(store: Store, options: Namespace) -> object:
 def _import_archive(store: Store, options: Namespace) -> object:
     """Load a folder of old CSV copies of the log, whatever their layouts."""
     files = archive.read_files(store.spark, options.path)
-    return imports.import_archive(store, files, _settings(options))
+    return imports.import_archive(store, files, _settings(store, options))
 
 
 def _refresh(store: Store, options: Namespace) -> object:
     """Pull both feeds and store what is new."""
-    report = refresh.refresh(store, **_fetch(store, options), settings=_settings(options))
+    report = refresh.refresh(store, **_fetch(store, options), settings=_settings(store, options))
     return report.orderBy("scope", "outcome", "pubob_id")
 
 
@@ -133,15 +142,27 @@ def _backfill(store: Store, options: Namespace) -> object:
     source = fetching.HttpSource(tasks=options.fetch_tasks)
     if options.replay:
         source = fetching.HistorySource(Inputs(store.spark, options.replay).backfill_responses)
-    return backfill(store, source, _settings(options))
+    return backfill(store, source, _settings(store, options))
 
 
 def _stream(store: Store, options: Namespace) -> object:
     """Run a streaming job on the Parquet files that land in a folder, resuming where it stopped."""
     store.create_tables()
     folder, config = Folder(store.spark, options.path), _config(store, options)
-    return landing.follow(
-        options.job, folder, store, config, options.model, options.every, _settings(options)
+    fixed = options.model, options.every, _settings(store, options)
+    return landing.follow(options.job, folder, store, config, *fixed).awaitTermination()
+
+
+def _poll(store: Store, options: Namespace) -> object:
+    """Refresh once for each run day as a stream, catching up on days that were missed."""
+    return polling.poll_feeds(
+        store,
+        options.first_day or options.run_day or date.today(),
+        options.run_day,
+        options.days,
+        fetching.HttpSource(tasks=options.fetch_tasks),
+        options.every,
+        settings=_settings(store, options),
     ).awaitTermination()
 
 
@@ -159,7 +180,7 @@ def _query(store: Store, options: Namespace) -> object:
 def _balance(store: Store, options: Namespace) -> object:
     """Show the daily balance without storing it."""
     members = select_models(_config(store, options).models, options.model)
-    log, settings = store.table(specs.GAS_LOG).stored(), _settings(options)
+    log, settings = store.table(specs.GAS_LOG).stored(), _settings(store, options)
     current = current_figures(log, members, gwh_per_mcm=settings.gwh_per_mcm)
     balance = daily_balance(component_breakdown(current, members), band=settings.band)
     return balance.orderBy("gas_day", ascending=False)
@@ -167,7 +188,7 @@ def _balance(store: Store, options: Namespace) -> object:
 
 def _persist(store: Store, options: Namespace) -> object:
     """Store the balance and its breakdown, and publish both as CSV."""
-    models, settings = _config(store, options).models, _settings(options)
+    models, settings = _config(store, options).models, _settings(store, options)
     persist.set_aside_rejected_models(store, models)
     persist.persist_balance(store, models, options.model, since=options.since, settings=settings)
     return "\n".join(snapshots.publish_snapshot(store, tables=snapshots.BALANCE_TABLES))
@@ -181,7 +202,7 @@ def _report(store: Store, options: Namespace) -> object:
         _config(store, options).site_lists,
         flat_sites=options.flat_sites,
         last_days=options.report_days,
-        settings=_settings(options),
+        settings=_settings(store, options),
     )
     return report.index.select("default_day", "latest_gas_day")
 
@@ -197,20 +218,20 @@ def _run(store: Store, options: Namespace) -> object:
         model=options.model,
         report_days=options.report_days,
         flat_sites=options.flat_sites,
-        settings=_settings(options),
+        settings=_settings(store, options),
     )
     return headlines.orderBy("gas_day", ascending=False)
 
 
 def _repair_units(store: Store, options: Namespace) -> object:
     """Recompute the converted value of every row of the log."""
-    return maintenance.repair_units(store, _settings(options))
+    return maintenance.repair_units(store, _settings(store, options))
 
 
 def _restate(store: Store, options: Namespace) -> object:
     """Move the log, the breakdown and the balance to another conversion factor or status limits."""
     models = _config(store, options).models
-    return maintenance.restate(store, models, _settings(options), options.model)
+    return maintenance.restate(store, models, _settings(store, options), options.model)
 
 
 def _export(store: Store, options: Namespace) -> object:
@@ -236,6 +257,38 @@ def _merge_files(store: Store, options: Namespace) -> object:
     return staging.retired(table.folder).path
 
 
+def _audit(store: Store, options: Namespace) -> object:
+    """Check the store without changing it, and publish every fault."""
+    found = audit_store(store, _config(store, options).models, options.out, options.model)
+    totals = found.summary.groupBy("check_name").sum("checked", "failed")
+    return totals.toDF("check_name", "checked", "failed").orderBy("check_name")
+
+
+def _merge(store: Store, options: Namespace) -> object:
+    """Merge a copy of the store into it, and rebuild the balance."""
+    copy = Store(store.spark, options.path)
+    if options.dry_run:
+        return compare_stores(store, copy).report()
+    return merge_stores(store, copy, _config(store, options).models, options.model).report()
+
+
+def _migrate(store: Store, options: Namespace) -> object:
+    """Bring a table to the declaration in a JSON file, such as an edited copy of its own."""
+    if (declaration := Folder(store.spark, options.path).text()) is None:
+        raise FileNotFoundError(options.path)
+    return migrate_table(store, TableSpec.from_json(declaration))
+
+
+def _bucket(store: Store, options: Namespace) -> object:
+    """Store a table in buckets of its key, so that appends shuffle none of it. Counts its rows."""
+    return bucket_table(store, TABLES[options.table], options.buckets)
+
+
+def _recover(store: Store, options: Namespace) -> object:
+    """Finish the writes of a job that was stopped. No other job may be running."""
+    return store.recover()
+
+
 _COMMANDS: dict[str, tuple[Callable[[Store, Namespace], object], Sequence[str]]] = {
     "create-tables": (_create_tables, ()),
     "import-history": (_import_history, ("path", _FACTOR)),
@@ -245,6 +298,7 @@ _COMMANDS: dict[str, tuple[Callable[[Store, Namespace], object], Sequence[str]]]
     "refresh": (_refresh, (*_FETCH, _FACTOR)),
     "backfill": (_backfill, (*_SOURCE, _FACTOR)),
     "stream": (_stream, ("job", "path", "--every", *_MODEL)),
+    "poll": (_poll, ("--first-day", "--run-day", "--days", "--fetch-tasks", "--every", _FACTOR)),
     "show": (_show, ("table",)),
     "query": (_query, ("name", "--save")),
     "balance": (_balance, _MODEL),
@@ -257,6 +311,11 @@ _COMMANDS: dict[str, tuple[Callable[[Store, Namespace], object], Sequence[str]]]
     "snapshot": (_snapshot, ("--snapshot",)),
     "restore": (_restore, ("path",)),
     "merge-files": (_merge_files, ("table",)),
+    "audit": (_audit, ("--out", "--config", "--model")),
+    "merge": (_merge, ("path", "--config", "--model", "--dry-run")),
+    "migrate": (_migrate, ("path",)),
+    "bucket": (_bucket, ("table", "--buckets")),
+    "recover": (_recover, ()),
 }
 
 
@@ -269,7 +328,7 @@ def _parser() -> ArgumentParser:
         command.add_argument("--show", type=int, default=40, help="how many rows to print")
         for option in option_names:
             command.add_argument(option, **_OPTIONS[option])
-        command.set_defaults(action=action, **asdict(Settings()))
+        command.set_defaults(action=action)
     return parser
 
 
