@@ -12,7 +12,7 @@ from gasledger.functions.numbers import rounded
 from gasledger.inputs import Inputs
 from gasledger.jobs import persist, snapshots
 from gasledger.jobs.imports import import_log
-from gasledger.operators import balance, models, trends, vintages
+from gasledger.operators import balance, models, prices, trends, vintages
 from gasledger.operators.merges import STAMPS, days_of
 from gasledger.operators.models import DEFAULT_MODEL, select_models, valid_models
 from gasledger.operators.revisions import current_figures
@@ -49,6 +49,16 @@ def monthly_component_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_mix(breakdown, balance.daily_balance(breakdown))
 
 
+def price_drivers(
+    spark: SparkSession, data_dir: str, max_lag_days: int = prices.MAX_LAG_DAYS
+) -> DataFrame:
+    """How closely each price follows the balance and its components, up to a week later."""
+    inputs, breakdown = Inputs(spark, data_dir), checkpointed(component_breakdown(spark, data_dir))
+    drivers = prices.driver_values(breakdown, balance.daily_balance(breakdown))
+    quoted = prices.current_prices(inputs.log, inputs.catalogue)
+    return prices.price_drivers(quoted, drivers, max_lag_days)
+
+
 def missing_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each incomplete day lacks, and what that component last reported."""
     return balance.missing_components(checkpointed(component_breakdown(spark, data_dir)))

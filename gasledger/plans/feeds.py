@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from gasledger.plans import new_store
 from gasledger.sources import fetching, gas_feed, generation_feed
 from gasledger.sources.responses import ARRIVAL, records_of, verdicts
 from gasledger.store import TableSpec, specs
-from gasledger.workspace import checkpointed, side_by_side
+from gasledger.workspace import checkpointed, estimated_bytes, side_by_side
 
 RUN_DAY = date(2026, 4, 14)
 LIVE_FEEDS_SETTING = "spark.gasledger.liveFeeds"
@@ -153,6 +154,23 @@ def refresh_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table(specs.GENERATION).read()
 
 
+def upsert_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored day of readings, whether upserting the landed responses changed its files."""
+    inputs, store = Inputs(spark, data_dir), new_store(spark)
+    table = store.table(specs.GENERATION)
+    imports.import_readings(store, inputs.readings)
+    before = table.files()
+    refresh.refresh_generation(store, inputs.generation_responses)
+    after = table.files()
+    kept, fresh = (table.rows_of(files) for files in (after & before, after - before))
+    return (
+        kept.withColumn("is_new", F.lit(False))
+        .union(fresh.withColumn("is_new", F.lit(True)))
+        .groupBy("settlement_date")
+        .agg(F.count("*").alias("readings"), F.bool_or("is_new").alias("rewritten"))
+    )
+
+
 def refresh_gas_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log after the landed responses are appended to the history."""
     inputs, store = Inputs(spark, data_dir), new_store(spark)
@@ -162,6 +180,21 @@ def refresh_gas_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select(*REVISION_KEY, *log.drop(*REVISION_KEY).columns)
 
 
+def refresh_bucketed_log(
+    spark: SparkSession, data_dir: str, bucket_bytes: int = 2**28
+) -> DataFrame:
+    """The revisions that the landed responses add to a log whose keys are never shuffled again."""
+    inputs, store = Inputs(spark, data_dir), new_store(spark)
+    cores = spark.sparkContext.defaultParallelism
+    buckets = max(estimated_bytes(inputs.log) // bucket_bytes, cores)
+    store.table(replace(specs.GAS_LOG, buckets=buckets)).create()
+    imports.import_log(store, inputs.log)
+    added = refresh.refresh_gas_log(store, inputs.gas_responses, inputs.catalogue).rows
+    return added.select(
+        *REVISION_KEY, "response_id", *VALUE, "value_mcm", "quality_indicator", "ingested_at"
+    )
+
+
 def refresh_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a refresh of both feeds adds to the history, per item and in total."""
     inputs, store = Inputs(spark, data_dir), new_store(spark)

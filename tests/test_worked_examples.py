@@ -193,3 +193,23 @@ def test_a_members_real_unit_shows_in_what_the_others_leave(run):
         ("T", "GOOD", 4, 0, 0, 0, 0, None),
         ("T", "ODD", 3, 0, 2, 1, 0, "gwh"),
     ]
+
+
+def test_a_price_that_follows_supply_two_days_later(run):
+    supply, quotes = [3.0, 1.0, 4.0, 4.0, 9.0], {2: 30.0, 3: 10.0, 4: 800.0, 5: 50.0, 6: None}
+    found = run(
+        balances.price_drivers,
+        gas_catalogue=[{"pubob_id": "P", "category": "Price"}],
+        gas_revisions=[
+            *(figure("S", n, mcm) for n, mcm in enumerate(supply)),
+            *(figure("D", n, 2.0) for n in range(4)),
+            *(figure("P", n, pence, unit_raw="p/therm") for n, pence in quotes.items()),
+        ],
+        balance_models=[member("in", "S"), member("out", "D", "demand")],
+    )
+    # The ranks are 2, 1, 3.5, 3.5 against 2, 1, 4, 3. The fifth day is incomplete.
+    assert values(found.where("lag_days = 2"), "driver", "side", "pairs", "rank_correlation") == [
+        ("balance", None, 4, 0.948683),
+        ("in", "supply", 4, 0.948683),
+        ("out", "demand", 4, None),
+    ]
