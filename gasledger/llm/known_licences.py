@@ -110,6 +110,67 @@ TEXTS = {
     "Unlicense": _UNLICENSE,
 }
 
+# The first and last words, in canonical form, between which a licence's terms are looked for.
+FRAMES = (
+    ("permission is hereby granted free of charge", "other dealings in the software"),
+    ("permission to use copy modify and or distribute", "performance of this software"),
+    ("redistribution and use in source and binary forms", "possibility of such damage"),
+    ("licensed under the apache license", "limitations under the license"),
+    ("this program is free software", "any later version"),
+    ("this source code form is subject to", "mozilla org mpl 2 0"),
+    ("shall mean the terms and conditions for use", "any such warranty or additional liability"),
+    ("conditions for copying distribution and modification", "possibility of such damages"),
+    ("refers to version 3 of the gnu", "copy of the program in return for a fee"),
+    ("refers to version 3 of the gnu lesser", "choose that version for the library"),
+    ("means each individual or legal entity that creates", "of this license must be attached"),
+    ("laws of most jurisdictions throughout the world", "this cc0 or use of the work"),
+)
+
+# The digests of long licences: of the entire canonical text, and of any framed terms in it.
+_LONG_DIGESTS = {
+    "Apache-2.0": (
+        "f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2",
+        "39d1b43d44abd12d299436dbedc54fba7c6af4b2582c2933f76b60c7d5fb7c39",
+    ),
+    "Artistic-1.0-Perl": ("47c5ee5525990956f2bcd593c4b3c0511589aa8daa4bff4865793b00c3d4c045",),
+    "CC0-1.0": (
+        "b9fbc98c0e3dcf0096ded05a1a86a2d5b826fd1ff256f21133fe3ca5cf5c70fb",
+        "609151c2cf11700538ef329251a00e2c245ccb140f371a78abaee3910af2952a",
+    ),
+    "GFDL-1.2-only": ("0e370f2fffd52b786574301843676ef7c3c7d4a80e06335641492f536015dab6",),
+    "GFDL-1.3-only": ("9ca8daea5d5909f266c996b0ee565772a6e8f4f6e2d5689a09b63e588545eea5",),
+    "GPL-1.0-only": (
+        "ac910954c3184907f3947de0193b0169b8c69656ff2de7f3330438f6ba4fb746",
+        "da9f21a8186d49cbc02a330c75f1a52d43e730b06c65c79251d2f474b4d0a192",
+    ),
+    "GPL-2.0-only": (
+        "2e8e378a3d24393c0f3fd1439ffbe84e750886c09715e622426a6a0e54fa1bee",
+        "87880c52d0cd489d7452de9e6d4e236c101e28061c394d3edc7403c67e986740",
+    ),
+    "GPL-3.0-only": (
+        "3695e90f7fe4b461853cec533de5675ab2b6b1fcafcb504d6c64ded76f675d64",
+        "9d57e878230b0510b036578c4ed1237b1e24252d70d1761343d887db3e02c982",
+        "c88baf345e5f35b706b7d314110ee2e5828668d1f189c4acf24a2d4b9a93e631",
+    ),
+    "LGPL-2.0-only": (
+        "4a1b1cb15d45262f049457ae26945909d0e5af93e2e3fb5de82c9f72ac6bebe2",
+        "fbb99191126fa701811f02ef5845c7383187b57bb062f2f74c4ae4c0a7af2e3b",
+    ),
+    "LGPL-2.1-only": (
+        "f2755dc4b609b314faab32d30ca6d0466b60adc931cece2ea4f0b61f483bfc98",
+        "728b1edc10e43771950a3597f53f8b85bbc5842628d8bdad1db4c298134fe561",
+    ),
+    "LGPL-3.0-only": (
+        "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45",
+        "2ce93932398785e5db3eb860a592a03fa84d08e3334d898473aa3f8233150dd9",
+    ),
+    "MPL-1.1": ("661007e231ca5b302d4c3ee263967beb6a810bf9cb12a246d2d15ac0c31860b5",),
+    "MPL-2.0": (
+        "8dce888cb942d93cebeb8e0fea8afac43e084f54254ac4d9b99cfde68a62468b",
+        "2d245f37170087c07abccf8ec258db74dcce3a1cd999a70f8770f3ef9ad6a83b",
+    ),
+}
+
 # Licences whose first paragraph is in no other here, and so identifies them in a longer text.
 _KNOWN_BY_OPENING = ("0BSD", "Apache-2.0", "ISC", "MIT", "Unlicense")
 
@@ -163,3 +224,8 @@ def wordings() -> Iterator[tuple[str, str]]:
         yield licence, f"SPDX-License-Identifier: {licence}"
         for words in product(_SUBJECTS, _VERBS, _ARTICLES, (licence, *names)):
             yield licence, " ".join(words)
+
+
+def long_digests() -> Iterator[tuple[str, str]]:
+    """Every ``(licence_id, digest)`` of the licences that are too long to spell out."""
+    return ((licence, digest) for licence, own in _LONG_DIGESTS.items() for digest in own)

@@ -1,9 +1,9 @@
 """Licence scanning by canonical digest, in built-in Spark functions only.
 
 Texts are reduced to a canonical form in which case, punctuation, layout, list markers, copyright
-lines and equivalent spellings make no difference, much as in the SPDX matching guidelines. A text
-or passage then either has the SHA-256 digest of a known wording or it does not, so a changed or
-negated sentence is never mistaken for the original.
+lines, the holder's name and equivalent spellings make no difference, much as in the SPDX matching
+guidelines. A text or passage then either has the SHA-256 digest of a known wording or it does not,
+so a changed or negated sentence is never mistaken for the original.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gasledger.functions.columns import with_costly_columns
 from gasledger.llm.frames import document_key
-from gasledger.llm.known_licences import wordings
+from gasledger.llm.known_licences import FRAMES, RIGHTS_RESERVED, long_digests, wordings
 from gasledger.operators.skew import lookup
 from gasledger.workspace import written
 
@@ -60,6 +60,22 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
+# The clauses in which a licence names its holder, each with a name that stands for any.
+_HOLDERS = {
+    " (?:neither the names? .{1,200}? may|the names? of .{1,200}? may not) be used to endorse ": (
+        " no holder may be used to endorse "
+    ),
+    " is provided by .{1,200}? as is and ": " is provided by the holder as is and ",
+    " as is and .{1,80}? disclaims all ": " as is and the holder disclaims all ",
+    " in no event shall .{1,200}? be liable ": " in no event shall the holder be liable ",
+}
+# Words by which a text grants rights, even if its licence is not a known one.
+_GRANT = (
+    "licen[sc]ed under|permission (?:is hereby granted|to use)|redistribution and use"
+    "|is free software|(?:public|style) licen[sc]e|spdx license identifier"
+)
+_RESERVATION = "all rights reserved"
+
 _LINE_START = r"(?md)^[^\p{L}\p{N}\n]*?"
 # A year, a sign or a placeholder tells a notice from a wrapped line that starts with the word.
 _COPYRIGHT = (
@@ -80,18 +96,36 @@ def _plain_lines(text: Column) -> Column:
     return F.btrim(text, F.lit(" \n"))
 
 
-def _passages(texts: DataFrame, key: str) -> DataFrame:
-    """``(key, entire, words)`` for each text as a whole, and for its paragraphs and lines."""
+def _framed(opening: str, closing: str) -> Column:
+    """Each stretch from an opening to the next closing, wherever lines and paragraphs break."""
+    rests = f"filter(split(whole, '{opening}'), (rest, at) -> at > 0 AND rest LIKE '%{closing}%')"
+    stretch = f"'{opening}' || substring_index(rest, '{closing}', 1) || '{closing}'"
+    return F.expr(f"IF(whole LIKE '%{opening}%', transform({rests}, rest -> {stretch}), array())")
+
+
+def _plain_texts(texts: DataFrame, key: str) -> DataFrame:
+    """Each text's ``plain`` lines, its ``paragraphs``, and the ``whole`` in one line."""
     plain = with_costly_columns(texts, plain=_plain_lines(F.col("text"))).select(key, "plain")
     plain = with_costly_columns(plain, paragraphs=F.split("plain", "\n\n+"))
     # In a whole licence this phrase belongs to the copyright line.
-    whole = F.replace(F.array_join("paragraphs", "\n"), F.lit("all rights reserved\n"))
+    whole = F.replace(F.array_join("paragraphs", "\n"), F.lit(f"{_RESERVATION}\n"))
+    return with_costly_columns(plain, whole=F.replace(whole, F.lit("\n"), F.lit(" ")))
+
+
+def _passages(texts: DataFrame) -> DataFrame:
+    """``(key, entire, words)`` for each whole text, and its framed parts, paragraphs and lines.
+
+    ``despite`` is true throughout a text that reserves all rights and yet grants some.
+    """
+    plain = with_costly_columns(
+        _plain_texts(texts, "key"),
+        framed=F.concat(*(_framed(*frame) for frame in FRAMES)),
+        despite=F.col("plain").contains(_RESERVATION) & F.col("whole").rlike(_GRANT),
+    )
     paragraphs = F.when(F.size("paragraphs") > 1, F.col("paragraphs")).otherwise(F.array())
-    parts = F.concat(F.array(whole), paragraphs, F.split("plain", "\n"))
-    return plain.select(key, F.posexplode(parts)).select(
-        key,
-        (F.col("pos") == 0).alias("entire"),
-        F.concat(F.lit(" "), F.replace("col", F.lit("\n"), F.lit(" ")), F.lit(" ")).alias("words"),
+    parts = F.concat(F.array("whole"), "framed", paragraphs, F.split("plain", "\n"))
+    return plain.select("key", "despite", F.posexplode(parts)).selectExpr(
+        "key", "despite", "pos = 0 AS entire", r"' ' || replace(col, '\n', ' ') || ' ' AS words"
     )
 
 
@@ -100,16 +134,20 @@ def _digests(passages: DataFrame) -> DataFrame:
     respelled = F.col("words")
     for variant, standard in EQUIVALENT_SPELLINGS.items():
         respelled = F.replace(respelled, F.lit(f" {variant} "), F.lit(f" {standard} "))
-    telling = F.lit([variant.split()[-1] for variant in EQUIVALENT_SPELLINGS])
+    for clause, standard in _HOLDERS.items():
+        respelled = F.regexp_replace(respelled, clause, standard)
+    telling = F.lit([*(words.split()[-1] for words in EQUIVALENT_SPELLINGS), "endorse", "liable"])
     needed = F.arrays_overlap(F.split("words", " "), telling)
     canonical = F.trim(F.when(needed, respelled).otherwise(F.col("words")))
     return passages.withColumn("digest", F.sha2(canonical, 256)).drop("words")
 
 
 def default_licences(spark: SparkSession) -> DataFrame:
-    """``(licence_id, text)`` for common open licences and their usual notices."""
-    entries = json.dumps([{"licence_id": licence, "text": text} for licence, text in wordings()])
-    listed = F.from_json(F.lit(entries), "ARRAY<STRUCT<licence_id: STRING, text: STRING>>")
+    """Common open licences and their usual notices: ``licence_id``, and ``text`` or ``digest``."""
+    entries = [{"licence_id": licence, "text": text} for licence, text in wordings()]
+    entries += [{"licence_id": licence, "digest": digest} for licence, digest in long_digests()]
+    fields = "licence_id: STRING, text: STRING, digest: STRING"
+    listed = F.from_json(F.lit(json.dumps(entries)), f"ARRAY<STRUCT<{fields}>>")
     return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
@@ -122,25 +160,35 @@ def read_licences(spark: SparkSession, path: str) -> DataFrame:
 
 
 def licence_digests(licences: DataFrame) -> DataFrame:
-    """The distinct ``(licence_id, digest)``. Rows without an id or without words are left out."""
-    passages = _passages(licences.select("licence_id", "text").dropna(), "licence_id")
-    return _digests(passages.where("entire AND trim(words) != ''")).drop("entire").distinct()
+    """The distinct ``(licence_id, digest)`` of each ``text``, and any that is given as ``digest``.
+
+    Rows without an id or without words are left out.
+    """
+    plain = _plain_texts(licences.select("licence_id", "text").dropna(), "licence_id")
+    wholes = plain.where("whole != ''").selectExpr("licence_id", "' ' || whole || ' ' AS words")
+    digests = _digests(wholes)
+    if "digest" in licences.columns:
+        digests = digests.union(licences.select(*digests.columns).dropna())
+    return digests.distinct()
 
 
 def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
-    """Look up each ``text``, and each of its paragraphs and lines, among the known ``licences``.
+    """Look up each ``text``, and its passages, among the known ``licences``.
 
     Returns ``doc_id``, the text's ``canonical_digest``, the sorted ``licence_ids`` found, and
     ``matched``: ``text`` if the entire text is a known wording, and then only that licence is
-    named; else ``passage`` if some paragraphs or lines are; else ``none``.
-
-    A null text is an empty one and matches nothing. Rows equal in ``doc_id`` and ``text`` give one
-    row, and other columns are ignored. Only one digest and the findings of each document are
-    shuffled, unless there are more than ``MAX_BROADCAST_DIGESTS`` known wordings.
+    named; else ``passage`` if a line is, or a paragraph, or what lies between the first and last
+    words of a common licence; else ``none``. "All rights reserved" counts only where none are
+    granted.
+
+    A null text is an empty one and matches nothing, and a very long one is scanned in full. Rows
+    equal in ``doc_id`` and ``text`` give one row, other columns are ignored, and an empty table
+    gives no rows. Only one digest and the findings of each document are shuffled, unless there are
+    more than ``MAX_BROADCAST_DIGESTS`` known wordings.
     """
     known = written(licence_digests(licences))
     texts = docs.select(document_key("text").alias("key"), F.col("text").cast("string"))
-    passages = _digests(_passages(texts, "key"))
+    passages = _digests(_passages(texts))
     if known.count() <= MAX_BROADCAST_DIGESTS:
         looked_up = passages.join(F.broadcast(known), "digest", "left")
     else:
@@ -151,7 +199,11 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
         F.collect_set(F.when(F.col("entire"), F.col("digest"))).alias("own"),
         F.collect_set(F.when(F.col("entire"), F.col("licence_id"))).alias("as_text"),
         F.collect_set("licence_id").alias("anywhere"),
+        F.bool_or("despite").alias("despite"),
     )
+    grants = F.col("despite") | (F.size("anywhere") > 1)
+    granted = F.when(grants, F.array_remove("anywhere", RIGHTS_RESERVED))
+    found = found.withColumn("anywhere", granted.otherwise(F.col("anywhere")))
     return found.selectExpr(
         "key.doc_id",
         "own[0] AS canonical_digest",

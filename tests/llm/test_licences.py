@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import re
 import textwrap
+from importlib.metadata import files
+from pathlib import Path
 
 import pytest
 
@@ -50,6 +52,59 @@ def test_notices_and_paragraphs_are_found_but_changed_wordings_are_not(make):
     assert scan(make, cases) == list(cases.values())
 
 
+def licence_file(package):
+    return next(own for own in files(package) if own.name.startswith("LICENSE")).read_text()
+
+
+def canonical(text):
+    """The canonical form of a plain licence file, worked out line by line."""
+    words = []
+    for line in text.lower().replace("&", " and ").split("\n"):
+        if not re.match(r"[\W_]*(copyright *(\(c\)|\d{4}|[<[]))", line):
+            line = re.sub(r"^[\W_]*(\d\d?|[a-h]|i+|iv)[.)] ", "", line)
+            words += re.findall(r"[^\W_]+", line)
+    spelled = " ".join(words)
+    for variant, standard in licences.EQUIVALENT_SPELLINGS.items():
+        spelled = re.sub(rf"\b{variant}\b", standard, spelled)
+    return spelled
+
+
+def test_the_long_licences_of_the_system_match_entire_and_within_other_text(make):
+    folder = Path("/usr/share/common-licenses")
+    if not folder.is_dir():
+        pytest.skip("this system has no common licence files")
+    names = {name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-2.0")}
+    names |= {name: f"{name}.0-only" for name in ("GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    names["LGPL-2.1"] = "LGPL-2.1-only"
+    texts = [(folder / name).read_text() for name in names]
+    quoted = [f"Third-party notices\n{textwrap.indent(text, '# ')}import os" for text in texts]
+    found = scan(make, texts + quoted)
+    assert found[: len(texts)] == [([licence], "text") for licence in names.values()]
+    assert all(own in ids for own, (ids, _) in zip(names.values(), found[len(texts) :]))
+
+    scanned = licences.licence_digests(make.rows("licence_id INT, text STRING", enumerate(texts)))
+    assert values(scanned) == [
+        (no, hashlib.sha256(canonical(text).encode()).hexdigest()) for no, text in enumerate(texts)
+    ]
+
+
+def test_bsd_with_a_named_holder_or_before_code_is_not_taken_for_proprietary(make):
+    two, three = licence_file("xxhash"), licence_file("zstandard")
+    named = re.sub(r"(?i)the\s+copyright\s+holders?", "Example, Ltd.", three)
+    reserved = "Copyright 2020 Example. All rights reserved.\n"
+    cases = {
+        two: (["BSD-2-Clause"], "text"),
+        named: (["BSD-3-Clause"], "text"),
+        f"/*\n{textwrap.indent(named, ' * ')} */ int main();": (["BSD-3-Clause"], "passage"),
+        licence_file("py4j"): (["BSD-3-Clause"], "passage"),
+        f"{two}{three}": (["BSD-2-Clause", "BSD-3-Clause"], "passage"),
+        f"{reserved}Released under the MIT License.\nint n;": (["MIT"], "passage"),
+        f"{reserved}Use of this code is governed by a BSD-style license.": ([], "none"),
+        f"{reserved}int main();": ([RIGHTS_RESERVED], "passage"),
+    }
+    assert scan(make, cases) == list(cases.values())
+
+
 def test_the_digest_is_that_of_the_canonical_words(make):
     rows = [(None, "(C) 2001 X\n1. The Programme,\n\n  R&D!")] * 2 + [(1, None)]
     docs = with_clashing_columns(make.rows(DOCUMENTS, rows))
