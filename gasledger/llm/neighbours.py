@@ -5,12 +5,11 @@ with the largest inner product. Each curve orders the candidates by a Hilbert ke
 range-partitions that order and numbers it. A query is compared exactly with the candidates in a
 window around its own key on each curve, and the findings of all curves are merged.
 
-How wide a window must be depends on the data, so it is measured: a bounded sample of the queries
-is answered by brute force, and the window is the narrowest that holds the wanted share of their
-true neighbours. Clustered vectors need narrow windows. Vectors that are spread evenly over many
-dimensions need wide ones, which on a few curves cost more than an exact search. More curves need
-fewer comparisons in all, but each is another copy of the candidates, so the same sample also tells
-how many curves the queries repay.
+How wide a window must be depends on the data, so unless it is given it is measured: a bounded
+sample of the candidates is taken as *probes* and answered by brute force, and the window is the
+narrowest that holds the wanted share of their true neighbours. No query's answer depends on which
+others are asked. Clustered vectors need narrow windows. Vectors that are spread evenly over many
+dimensions need wide ones, which on a few curves cost more than an exact search.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,23 +43,27 @@ log = logging.getLogger(__name__)
 
 _NEIGHBOURS = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE"
 _ROUNDING = 1e-12
-# What names a query or candidate: a hash of its vector, which of the two it is, and its id.
-_ENTRY = ["content", "indexed", "vec_id"]
+_LEAST_PAGE_ROWS = 256
+
+# What names an entry of a curve: a hash of its vector, its role, and its id.
+_ENTRY = ["content", "role", "vec_id"]
+_QUERY, _PROBE, _CANDIDATE = range(3)
 
 
 @dataclass(frozen=True)
 class CurveSearch:
-    """The curves, the recall to aim for, the bounds of both samples, and the size of a tile.
+    """The curves, their windows, the bounds of both samples, and the size of a tile.
 
-    ``copy_cost`` is the price of putting one candidate on one more curve, counted in comparisons.
-    Every curve shuffles the candidates once, so ``max_curves`` bounds the disk that is needed.
+    More ``curves`` need fewer comparisons in all, but each shuffles the candidates once more.
+    ``window`` is how many candidates a query meets to each side on each curve; if it is not given,
+    it is measured for ``target_recall``. An ``exact`` search reads the whole of one curve.
     """
 
-    min_curves: int = 6
-    max_curves: int = 96
-    copy_cost: int = 1000
-    axes: int = 10
+    curves: int = 16
+    window: int | None = None
+    exact: bool = False
     target_recall: float = 0.96
+    axes: int = 10
     sample_vectors: int = 4096
     sample_queries: int = 256
     page_rows: int = 1024
@@ -68,39 +71,40 @@ class CurveSearch:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 1 <= self.min_curves <= self.max_curves:
-            raise ValueError("min_curves must be from 1 to max_curves")
+        if self.curves < 1 or not 0 < self.target_recall < 1:
+            raise ValueError("a search needs a curve, and a recall of 1 is promised only if exact")
 
 
 @dataclass(frozen=True)
 class Neighbours:
-    """The rows found, the curves, the candidates read to each side, and the sample's recall."""
+    """The rows found, the candidates read to each side on each curve, and the probes' recall."""
 
     rows: DataFrame
-    curves: int
     window: int
     sample_recall: float
 
 
-def _rerank(queries: Vectors, candidates: Vectors, k: int) -> Hits:
-    """The exact best of some candidates.
+def _rerank(queries: Vectors, candidates: Vectors, k: int, window: int | None = None) -> Hits:
+    """The exact best of some candidates, for each query among those within its own ``window``.
 
     A matrix product rounds differently from tile to tile, so it only draws up a shortlist, whose
     products are then added up in the order of their components.
     """
-    rough = queries.matrix @ candidates.matrix.T
-    rough[queries.ids[:, None] == candidates.ids] = -np.inf
+    eligible = queries.ids[:, None] != candidates.ids
+    if window is not None:
+        eligible &= candidates.places >= queries.places[:, None] - window
+        eligible &= candidates.places < queries.places[:, None] + window
+    rough = np.where(eligible, queries.matrix @ candidates.matrix.T, -np.inf)
     repeated_ids = len(candidates.ids) - len(np.unique(candidates.ids))
     place = max(len(candidates.ids) - k - repeated_ids, 0)
     largest = np.abs(queries.matrix).sum(axis=1) * np.abs(candidates.matrix).max()
     bar = np.partition(rough, place, axis=1)[:, place] - _ROUNDING * largest
-    asking, offered = np.nonzero(rough >= bar[:, None])
+    asking, offered = np.nonzero(eligible & (rough >= bar[:, None]))
 
     scores = np.zeros(len(asking))
     for ours, theirs in zip(queries.matrix.T, candidates.matrix.T):
         scores += ours[asking] * theirs[offered]
-    hits = Hits(queries.ids[asking], candidates.ids[offered], scores)
-    return hits.where(hits.query_ids != hits.vec_ids).best(k)
+    return Hits(queries.ids[asking], candidates.ids[offered], scores).best(k)
 
 
 def _on_sphere(matrix: np.ndarray, radius: float | np.ndarray) -> np.ndarray:
@@ -110,12 +114,8 @@ def _on_sphere(matrix: np.ndarray, radius: float | np.ndarray) -> np.ndarray:
 
 def _on_equator(queries: np.ndarray) -> np.ndarray:
     """Only a query's direction matters, so it gets the sphere's full radius."""
-    return _on_sphere(queries, np.linalg.norm(queries, axis=1, keepdims=True))
-
-
-def _sample(vectors: DataFrame, count: int, dimensions: int, seed: int) -> Vectors:
-    drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id", "embedding")).limit(count)
-    return as_vectors(drawn.toArrow(), dimensions)
+    lengths = np.linalg.norm(queries, axis=1, keepdims=True)
+    return _on_sphere(queries, np.where(lengths > 0, lengths, 1))
 
 
 def _true_neighbours(sample: Vectors, candidates: DataFrame, k: int, page_rows: int) -> DataFrame:
@@ -130,45 +130,11 @@ def _true_neighbours(sample: Vectors, candidates: DataFrame, k: int, page_rows:
     return written(merge_hits(candidates.mapInArrow(compare, hit_lists("DOUBLE")), k))
 
 
-def _true_pairs(
-    truth: DataFrame, sample: Vectors, candidates: DataFrame, radius: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The points of the sampled queries and, row by row, those of their true neighbours."""
-    pairs = candidates.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id")
-    pairs = pairs.agg(F.min("embedding").alias("embedding")).toArrow()
-    ids, first_rows = np.unique(sample.ids, return_index=True)
-    asking = sample.matrix[first_rows[np.searchsorted(ids, pairs["query_id"])]]
-    return _on_equator(asking), _on_sphere(as_vectors(pairs, asking.shape[1]).matrix, radius)
-
-
 def _covering(distances: np.ndarray, share: float) -> float:
     """The least distance within which that share of them lies; 0 if there are none."""
     return np.sort(distances)[: math.ceil(share * len(distances))].max(initial=0)
 
 
-def _choose_curves(
-    points: np.ndarray, pairs: tuple[np.ndarray, np.ndarray], queries: int, search: CurveSearch
-) -> list[Curve]:
-    """Double the curves for as long as the narrower windows save more than the copies cost.
-
-    The sampled ``points`` that lie between the two of a pair stand for that share of all.
-    """
-    random = np.random.default_rng(search.seed)
-    chosen, least_cost, apart = [], math.inf, np.ones(len(pairs[0]))
-    while (count := 2 * len(chosen) or search.min_curves) <= search.max_curves:
-        added = [Curve.fit(points, search.axes, random) for _ in range(len(chosen), count)]
-        for curve in added:
-            order = np.sort(curve.keys(points))
-            ours, theirs = (np.searchsorted(order, curve.keys(side)) for side in pairs)
-            apart = np.minimum(apart, np.abs(ours - theirs) / len(order))
-        share_read = min(2 * _covering(apart, search.target_recall), 1)
-        cost = count * (search.copy_cost + queries * share_read)
-        if cost >= least_cost:
-            break
-        chosen, least_cost = chosen + added, cost
-    return chosen
-
-
 def _lay_out(entries: DataFrame, curves: list[Curve], dimensions: int, radius: float) -> DataFrame:
     """Every entry on every ``curve``, with ``place``: the candidates before it on all curves.
 
@@ -178,7 +144,7 @@ def _lay_out(entries: DataFrame, curves: list[Curve], dimensions: int, radius: f
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix, names = as_vectors(batch, dimensions).matrix, batch.select(_ENTRY)
-            indexed = batch["indexed"].to_numpy(zero_copy_only=False)[:, None]
+            indexed = batch["role"].to_numpy()[:, None] == _CANDIDATE
             points = np.where(indexed, _on_sphere(matrix, radius), _on_equator(matrix))
             for no, curve in enumerate(curves):
                 located = names.append_column("curve", pa.array(np.full(len(batch), no, np.int64)))
@@ -186,7 +152,8 @@ def _lay_out(entries: DataFrame, curves: list[Curve], dimensions: int, radius: f
 
     schema = entries.selectExpr(*_ENTRY, "0L AS curve", "0L AS key").schema
     located = entries.mapInArrow(locate, schema)
-    return with_total_before(located, ["curve", "key", *_ENTRY], "indexed", "place")
+    is_counted = F.col("role") == _CANDIDATE
+    return with_total_before(located, ["curve", "key", *_ENTRY], is_counted, "place")
 
 
 def _with_places(entries: DataFrame, laid_out: DataFrame) -> DataFrame:
@@ -195,14 +162,14 @@ def _with_places(entries: DataFrame, laid_out: DataFrame) -> DataFrame:
     return written(entries.join(places, _ENTRY)).select(*entries.columns, F.inline("at"))
 
 
-def _needed_windows(truth: DataFrame, sample: Vectors, laid_out: DataFrame) -> np.ndarray:
-    """For each true neighbour of the sample, the narrowest window that holds it on some curve."""
-    asking = laid_out.where(~F.col("indexed") & F.col("vec_id").isin(sample.ids.tolist()))
+def _needed_windows(truth: DataFrame, laid_out: DataFrame) -> np.ndarray:
+    """For each true neighbour of a probe, the narrowest window that holds it on some curve."""
+    asking = laid_out.where(F.col("role") == _PROBE)
     asking = asking.groupBy(F.col("vec_id").alias("query_id"), "curve").agg(
         F.min("place").alias("middle")
     )
     distances = (
-        laid_out.where("indexed")
+        laid_out.where(F.col("role") == _CANDIDATE)
         .join(F.broadcast(truth), "vec_id")
         .join(F.broadcast(asking), ["query_id", "curve"])
         .groupBy("query_id", "vec_id")
@@ -222,7 +189,8 @@ def nearest_neighbours(
 
     Rows with a null id, a null or zero vector, or a null or non-finite component take no part.
     Shorter vectors end in zeros. An id with several rows counts once, by its best score. Identical
-    vectors are represented by their ``k + 1`` smallest ids, as no other can be in any answer.
+    vectors are represented by their ``k + 1`` smallest ids, as no other can be in any answer. If
+    either input is empty there are no rows.
     """
     spark = queries.sparkSession
     ship_library(spark)
@@ -232,40 +200,46 @@ def nearest_neighbours(
     )
     copy_no = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     candidates = candidates.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
-    queries, candidates = written(queries), written(candidates.drop("copy_no"))
+    candidates = written(candidates.drop("copy_no"))
 
     length = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x))"
-    rows, radius = candidates.selectExpr("count(*)", f"max({length})").first()
+    extent = candidates.selectExpr("count(*)", f"max({length})", "max(size(embedding))")
+    rows, radius, dimensions = extent.first()
     if not rows:
-        return Neighbours(spark.createDataFrame([], _NEIGHBOURS), 0, 0, 1.0)
-    dimensions = candidates.union(queries).selectExpr("max(size(embedding))").first()[0]
-
-    sample = _sample(queries, search.sample_queries, dimensions, search.seed)
-    truth = _true_neighbours(sample, candidates, k, search.page_rows)
-    fitting = _sample(candidates, search.sample_vectors, dimensions, search.seed)
-    pairs = _true_pairs(truth, sample, candidates, radius)
-    curves = _choose_curves(_on_sphere(fitting.matrix, radius), pairs, queries.count(), search)
-
-    entries = candidates.withColumn("indexed", F.lit(True)).union(queries.select("*", F.lit(False)))
-    entries = entries.withColumn("content", F.xxhash64("embedding"))
+        return Neighbours(spark.createDataFrame([], _NEIGHBOURS), 0, 1.0)
+    queries = written(queries.withColumn("embedding", F.slice("embedding", 1, dimensions)))
+
+    shuffled = candidates.orderBy(F.xxhash64(F.lit(search.seed), "vec_id", "embedding"))
+    sample = shuffled.limit(search.sample_vectors).toArrow()
+    probes = sample[: search.sample_queries]
+    truth = _true_neighbours(as_vectors(probes, dimensions), candidates, k, search.page_rows)
+    points = _on_sphere(as_vectors(sample, dimensions).matrix, radius)
+    fit = partial(Curve.fit, points, search.axes, np.random.default_rng(search.seed))
+    curves = [fit() for _ in range(1 if search.exact else search.curves)]
+
+    roles = {_QUERY: queries, _PROBE: spark.createDataFrame(probes), _CANDIDATE: candidates}
+    entries = (own.withColumn("role", F.lit(role)) for role, own in roles.items())
+    entries = reduce(DataFrame.union, entries).withColumn("content", F.xxhash64("embedding"))
     laid_out = _lay_out(entries, curves, dimensions, radius)
     laid_out = laid_out.withColumn("place", F.col("place") - F.col("curve") * rows)
 
-    needed = _needed_windows(truth, sample, laid_out)
-    window = max(int(_covering(needed, search.target_recall)), k + 1)
+    needed = _needed_windows(truth, laid_out)
+    window = rows if search.exact else search.window or _covering(needed, search.target_recall)
+    window = max(int(window), k + 1)
     recall = float(np.mean(needed <= window)) if len(needed) else 1.0
     log.info("%d curves, window %d of %d, sample recall %.3f", len(curves), window, rows, recall)
 
-    # Windows are widened to whole pages, so that all visitors of a page share one matrix product.
-    pages = -(-rows // search.page_rows)
+    # The visitors of a page share one matrix product, of which each takes only its own window.
+    page_rows = min(max(2 * window, _LEAST_PAGE_ROWS), search.page_rows)
+    pages = -(-rows // page_rows)
 
     def block(place: str) -> str:
-        return f"curve * {pages} + least(greatest({place}, 0), {rows - 1}) DIV {search.page_rows}"
+        return f"curve * {pages} + least(greatest({place}, 0), {rows - 1}) DIV {page_rows}"
 
     placed = _with_places(entries, laid_out)
-    blocks = placed.where("indexed").withColumn("block", F.expr(block("place")))
+    blocks = placed.where(F.col("role") == _CANDIDATE).withColumn("block", F.expr(block("place")))
     reach = f"sequence({block(f'place - {window}')}, {block(f'place + {window - 1}')})"
-    visits = placed.where("NOT indexed").withColumn("block", F.explode(F.expr(reach)))
-    rerank = partial(_rerank, k=k)
+    visits = placed.where(F.col("role") == _QUERY).withColumn("block", F.explode(F.expr(reach)))
+    rerank = partial(_rerank, k=k, window=window)
     found = search_tiles(blocks, visits, rerank, dimensions, "DOUBLE", search.tile_queries)
-    return Neighbours(merge_hits(found, k), len(curves), window, recall)
+    return Neighbours(merge_hits(found, k), window, recall)

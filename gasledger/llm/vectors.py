@@ -19,6 +19,7 @@ from gasledger.workspace import written
 class Vectors(NamedTuple):
     ids: np.ndarray
     matrix: np.ndarray
+    places: np.ndarray | None = None
 
 
 class Hits(NamedTuple):
@@ -72,7 +73,8 @@ def as_vectors(rows: pa.Table | pa.RecordBatch, dimensions: int) -> Vectors:
     matrix = np.zeros((len(lists), dimensions))
     present = np.arange(dimensions) < lists.value_lengths().to_numpy()[:, None]
     matrix[present] = lists.flatten().to_numpy()
-    return Vectors(rows["vec_id"].to_numpy(), matrix)
+    places = rows["place"].to_numpy() if "place" in rows.column_names else None
+    return Vectors(rows["vec_id"].to_numpy(), matrix, places)
 
 
 def search_tiles(
@@ -85,14 +87,14 @@ def search_tiles(
 ) -> DataFrame:
     """Call ``search(queries, candidates)`` for each block and the queries that visit it.
 
-    Both inputs have ``block``, ``vec_id`` and ``embedding``. A block with many visitors is copied
-    once for about each ``tile_queries`` of them, so no task grows with either input. Candidates
-    come in ascending id order.
+    Both inputs have ``block``, ``vec_id``, ``embedding`` and perhaps ``place``. A block with many
+    visitors is copied once for about each ``tile_queries`` of them, so no task grows with either
+    input. Candidates come in ascending id order.
     """
     ship_library(blocks.sparkSession)
     copies = F.ceil(F.count("*") / tile_queries).alias("copies")
     demand = written(visits.groupBy("block").agg(copies))
-    columns = ("block", "vec_id", "embedding")
+    columns = [name for name in ("block", "vec_id", "embedding", "place") if name in blocks.columns]
     queries = lookup(visits, demand, "block", salt_by=["vec_id"]).selectExpr(
         *columns, "true AS asks", "pmod(xxhash64(vec_id, block), copies) AS copy"
     )

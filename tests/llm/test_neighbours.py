@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import math
+import zlib
 from itertools import product
 
 import numpy as np
 import pytest
 
-from gasledger.llm import queries
-from gasledger.llm.hilbert import hilbert_keys
+from gasledger.llm import neighbours, queries
+from gasledger.llm.hilbert import Curve, hilbert_keys
 from gasledger.llm.neighbours import CurveSearch, nearest_neighbours
 from tests.building import values
 from tests.llm.corpus import VECTORS, best_matches, with_clashing_columns
@@ -28,10 +29,20 @@ def test_the_curve_passes_every_cell_once_in_single_steps(axes, bits):
     assert set(np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1)) == {1}
 
 
-def test_the_sample_vectors_reach_the_recall(spark, data_root):
-    rows = values(spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").drop("label"))
-    found = values(queries.approximate_neighbours(spark, f"{data_root}/sf0.1"))
-    assert recall(found, best_matches(rows, lambda no: no % 20 == 0, 20)) >= 0.95
+def test_the_sample_vectors_reach_the_recall_through_their_curves(spark, data_root, monkeypatch):
+    table = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").drop("label")
+    expected = best_matches(values(table), lambda no: no % 20 == 0, 20)
+    found = queries.approximate_neighbours(spark, f"{data_root}/sf0.1")
+    assert recall(values(found), expected) >= 0.95
+
+    class Scrambled(Curve):
+        def keys(self, points):
+            return np.array([zlib.crc32(key.tobytes()) for key in super().keys(points)], np.int64)
+
+    asking = table.where("vec_id % 20 = 0")
+    same_window = CurveSearch(window=nearest_neighbours(asking, table, 20).window)
+    monkeypatch.setattr(neighbours, "Curve", Scrambled)
+    assert recall(values(nearest_neighbours(asking, table, 20, same_window).rows), expected) < 0.9
 
 
 @pytest.mark.parametrize("lengths", [(1, 1), (0.2, 3)])
@@ -50,16 +61,28 @@ def test_recall_holds_for_queries_outside_the_sample(make, lengths):
         assert found.window < 100
 
 
-def test_many_queries_get_more_curves_and_fewer_comparisons(make):
+def evenly_spread():
     vectors = np.random.default_rng(5).normal(size=(4000, 16))
-    rows = list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
+    return list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
+
+
+def test_more_curves_save_comparisons_and_other_queries_change_no_answer(make):
+    rows = evenly_spread()
+    table = make.rows(VECTORS, rows)
+    few, many = (table.where(f"vec_id % {every} = 0") for every in (100, 2))
+    coarse, fine = (nearest_neighbours(many, table, 5, CurveSearch(curves)) for curves in (6, 24))
+    assert 24 * fine.window < 0.7 * 6 * coarse.window
+    found = values(fine.rows)
+    assert 0.95 <= recall(found, best_matches(rows, lambda no: no % 2 == 0, 5)) < 1
+    alone = nearest_neighbours(few, table, 5, CurveSearch(24, page_rows=64))
+    assert values(alone.rows) == [row for row in found if row[0] % 100 == 0]
+
+
+def test_an_exact_search_equals_brute_force(make):
+    rows = evenly_spread()
     table = make.rows(VECTORS, rows)
-    search = CurveSearch(max_curves=24, copy_cost=10, page_rows=64)
-    few = nearest_neighbours(table.where("vec_id % 100 = 0"), table, 5, search)
-    many = nearest_neighbours(table.where("vec_id % 2 = 0"), table, 5, search)
-    assert (few.curves, many.curves) == (search.min_curves, search.max_curves)
-    assert many.curves * many.window < 0.7 * few.curves * few.window
-    assert recall(values(many.rows), best_matches(rows, lambda no: no % 2 == 0, 5)) >= 0.95
+    found = nearest_neighbours(table.where("vec_id % 5 = 0"), table, 9, CurveSearch(exact=True))
+    assert values(found.rows) == best_matches(rows, lambda no: no % 5 == 0, 9)
 
 
 def test_copies_of_one_vector_tie_to_the_smaller_ids(make):
