@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +33,8 @@ def long_array(values: Iterable[int]) -> Column:
 
 def long_table(spark: SparkSession, values: Sequence[int]) -> Column:
     """The same array as the value of a one-row table, so that it is no part of the plan."""
-    table = pa.table({"values": pa.array([values], pa.list_(pa.int64()))})
-    return spark.createDataFrame(table).scalar()
+    row = spark.sql("VALUES (?) AS given (numbers)", [json.dumps([*values])])
+    return row.select(F.from_json("numbers", "ARRAY<BIGINT>")).scalar()
 
 
 def with_range(rows: DataFrame, key: str, starts: Sequence[int], name: str) -> DataFrame:

@@ -130,7 +130,7 @@ def identify_languages(
     dictionaries, is ``und`` with score 0 and is rejected.
 
     Nothing is shuffled. Repeated rows and other columns stay, but the three added ones replace any
-    of the same name.
+    of the same name. A very long text is read in full, and an empty table gives no rows.
     """
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))

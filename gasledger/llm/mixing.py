@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasledger.functions.columns import join_null_safe
@@ -98,6 +98,19 @@ class Mix:
         """
         return chosen_documents(docs, self.schedule.select("key", *scheduled), *_CONTENT)
 
+    def sequence_times(self, placed: DataFrame) -> DataFrame:
+        """For each ``sequence_id`` of the packed mix, the ``mix_start`` and ``piece`` of its first.
+
+        That is its longest piece, so in this order every prefix of the sequences is near the target
+        proportions. The copies of a piece stand for its document's passes in turn.
+        """
+        passes = self.schedule.groupBy("key.doc_id", "pass_no").agg(F.min("mix_start"))
+        copies = Window.partitionBy("doc_id", "piece", "ids_crc32").orderBy("sequence_id")
+        firsts = placed.withColumn("pass_no", F.row_number().over(copies) - 1).where("offset = 0")
+        key = ["doc_id", "pass_no"]
+        timed = join_null_safe(firsts, passes.toDF(*key, "mix_start"), key, "left")
+        return timed.select("sequence_id", "mix_start", "piece")
+
 
 def mix_sources(
     sizes: DataFrame, weights: DataFrame, budget_share: float, max_passes: int, seed: int = 0
@@ -109,7 +122,8 @@ def mix_sources(
     nor again before all others of its source. Documents stay whole, so a source ends within one
     document of its target, and the total never exceeds the budget. Documents of size 0 are not
     taken. Equal finish times go by source. The same ``seed`` gives the same mix however the rows
-    are partitioned, and a large source is spread over as many tasks as its size calls for.
+    are partitioned, and a large source is spread over as many tasks as its size calls for. A very
+    long document is taken whole or not at all, and an empty table gives an empty mix.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))

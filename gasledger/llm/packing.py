@@ -41,7 +41,10 @@ _ROWS_PER_BATCH = 512
 
 @dataclass(frozen=True)
 class Search:
-    """The effort spent on each pool of ``pool_pieces`` pieces. ``generations`` is per epoch."""
+    """The effort spent on each pool of ``pool_pieces`` pieces. ``generations`` is per epoch.
+
+    Copies of a piece are dealt to different pools, so up to ``min_pools`` never share a sequence.
+    """
 
     pool_pieces: int = 4096
     islands: int = 3
@@ -49,6 +52,7 @@ class Search:
     epochs: int = 3
     generations: int = 8
     seed: int = 0
+    min_pools: int = 1
 
 
 def cut_pieces(
@@ -142,7 +146,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) ->
     pieces = written(pieces.select(*_PIECE_COLUMNS))
     ranked = with_total_before(pieces, ["length", "doc_id", "piece", "ids_crc32"], F.lit(1), "rank")
     short = ranked.where(F.col("length") < capacity)
-    pools = max(-(-short.count() // search.pool_pieces), 1)
+    pools = max(-(-short.count() // search.pool_pieces), search.min_pools)
     pooled = short.selectExpr("*", f"rank % {pools} AS pool", f"int(rank DIV {pools}) AS seat")
 
     # A sequence is named after its first piece, whose rank no other piece has.
@@ -166,8 +170,8 @@ def pack_documents(
     without gaps from 0. The result does not depend on how the input is partitioned.
 
     A null or empty text is the end id alone. Every row is packed, so a repeated row gives its
-    pieces again, and ``doc_id`` may be null. Other columns are ignored. Texts and tokens are never
-    shuffled, only lengths.
+    pieces again, and ``doc_id`` may be null. Other columns are ignored, and an empty table gives no
+    rows. Texts and tokens are never shuffled, only lengths.
     """
     return pack_pieces(cut_pieces(docs, tokenizer, capacity), capacity, search)
 

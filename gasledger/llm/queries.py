@@ -135,8 +135,8 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
 
     Shards are balanced by bytes and promise nothing about adding one, so ``grown_shard`` is null.
     """
-    sharded = sharding.shard_by_bytes(spark.read.parquet(f"{data_dir}/documents.parquet"), shards)
-    return sharded.selectExpr(
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return sharding.shard_by_bytes(docs, shards, recipe.WHOLE_GROUP_BYTES).selectExpr(
         "doc_id",
         "size",
         "crc32(coalesce(text, '')) AS text_crc32",

@@ -18,6 +18,8 @@ BUDGET_SHARE = 1.5
 MAX_PASSES = 2
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
+PACKING_OF_A_MIX = packing.Search(min_pools=MAX_PASSES)
+WHOLE_GROUP_BYTES = 2**20
 
 
 def held_out() -> Column:
@@ -36,7 +38,22 @@ def planned_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.mix_sources(sizes, weights, BUDGET_SHARE, MAX_PASSES)
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def _tokenizer(docs: DataFrame, tokenizer_dir: str | None) -> SharedTokenizer:
     path = tokenizer_file(TOKENIZER, tokenizer_dir)
-    tokenizer = SharedTokenizer(docs.sparkSession, path, SEPARATOR_ID)
-    return packing.pack_documents(docs, tokenizer, SEQUENCE_TOKENS)
+    return SharedTokenizer(docs.sparkSession, path, SEPARATOR_ID)
+
+
+def packed_pieces(
+    docs: DataFrame, tokenizer_dir: str | None = None, search: packing.Search = packing.Search()
+) -> DataFrame:
+    return packing.pack_documents(docs, _tokenizer(docs, tokenizer_dir), SEQUENCE_TOKENS, search)
+
+
+def training_sequences(
+    docs: DataFrame, placed: DataFrame, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The token sequences of a packed ``planned_mix`` of the documents, in the mix's order."""
+    tokenizer = _tokenizer(docs, tokenizer_dir)
+    sequences = packing.packed_sequences(docs, placed, tokenizer, SEQUENCE_TOKENS)
+    due = planned_mix(docs).sequence_times(placed)
+    return sequences.join(due, "sequence_id").orderBy("mix_start", "piece", "sequence_id")

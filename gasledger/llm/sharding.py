@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gasledger.llm.frames import free_name, long_array
+from gasledger.llm.frames import free_name, long_table, with_range
 from gasledger.workspace import written
 
 ROW_OVERHEAD_BYTES = 16
@@ -48,10 +48,10 @@ class _Bin:
     def nearest_edge(self, target: float) -> Splitter:
         return min(self.low, self.high, key=lambda edge: abs(edge.bytes_below - target))
 
-    def stays_whole(self, largest_row: int) -> bool:
-        """Whether it is one key, or copies of one text that weigh no more than one row may."""
+    def stays_whole(self, whole_group_bytes: int) -> bool:
+        """Whether it is one key, or copies of one text that weigh no more than that."""
         first, last = self.low.key, self.high.key - 1
-        is_light = self.high.bytes_below - self.low.bytes_below <= largest_row
+        is_light = self.high.bytes_below - self.low.bytes_below <= whole_group_bytes
         return first == last or (first >> _ID_BITS == last >> _ID_BITS and is_light)
 
 
@@ -69,8 +69,10 @@ def _sort_key(seed: int) -> Column:
 def _probe(keys: DataFrame, parents: set[_Bin], shift: int, bits: int) -> list[_Bin]:
     """Cut each of the bins by the next ``bits`` of the key, and count what lies in the pieces."""
     reached = {parent.prefix: parent.low for parent in parents}
+    prefixes = F.explode(long_table(keys.sparkSession, [*reached])).alias("prefix")
+    open_bins = keys.sparkSession.range(1, numPartitions=1).select(prefixes)
     counts = (
-        keys.where(f"shiftright(key, {shift}) IN ({', '.join(f'{no}L' for no in reached)})")
+        keys.join(F.broadcast(open_bins), F.shiftright("key", shift) == F.col("prefix"), "semi")
         .groupBy(F.shiftright("key", shift - bits))
         .agg(F.min("key"), F.max("key"), F.sum("size"), F.count("*"))
     )
@@ -84,12 +86,12 @@ def _probe(keys: DataFrame, parents: set[_Bin], shift: int, bits: int) -> list[_
 
 
 def find_splitters(
-    keys: DataFrame, targets: Sequence[float], tolerance: float, largest_row: int
+    keys: DataFrame, targets: Sequence[float], tolerance: float, whole_group_bytes: int
 ) -> list[Splitter]:
     """For ascending byte ``targets``, splitters of ``(key, size)`` with about that much below.
 
-    Each is within ``tolerance`` bytes of its target, or as near as whole rows allow. A pass
-    collects at most ``PROBES_PER_PASS`` counts, or four per target if that is more.
+    Each is within ``tolerance`` bytes of its target, or as near as whole rows and groups allow. A
+    pass collects at most ``PROBES_PER_PASS`` counts, or four per target if that is more.
     """
     origin = Splitter(0, 0, 0)
     unsettled = dict.fromkeys(targets, _Bin(0, origin, origin))
@@ -105,62 +107,55 @@ def find_splitters(
         for target in list(unsettled):
             holder = unsettled[target] = bins[bisect_right(starts, target) - 1]
             edge = holder.nearest_edge(target)
-            if abs(edge.bytes_below - target) <= tolerance or holder.stays_whole(largest_row):
+            is_near = abs(edge.bytes_below - target) <= tolerance
+            if is_near or holder.stays_whole(whole_group_bytes):
                 settled[target] = edge
                 del unsettled[target]
     return list(accumulate((settled[target] for target in targets), max))
 
 
-def _with_range(rows: DataFrame, key: str, starts: Sequence[int], name: str) -> DataFrame:
-    """Add the place of the last of ``starts`` that is not above the key, by binary search."""
-    table = long_array(starts)
-    rows = rows.withColumn(name, F.lit(0))
-    for power in reversed(range((len(starts) - 1).bit_length())):
-        further = F.col(name) + 2**power
-        reached = F.get(table, further) <= F.col(key)
-        rows = rows.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
-    return rows
-
-
 def shard_by_bytes(
     docs: DataFrame,
     shards: int,
+    whole_group_bytes: int,
     tolerance: float = 0.001,
     task_bytes: int = 2**29,
     seed: int = 0,
 ) -> DataFrame:
     """Add ``size``, ``shard`` (from 0) and ``slot`` (from 0 in each shard, without gaps).
 
-    Every boundary lies within ``tolerance`` times a shard's bytes of its ideal place, or within
-    half the largest row. Equal texts share a shard, unless a boundary must run through them
-    because together they outweigh the largest row. A shard above ``task_bytes`` is cut further by
-    the same search and numbered by several tasks.
+    Equal texts share a shard if together they weigh at most ``whole_group_bytes``. A boundary may
+    run through a heavier group, so 0 gives the best balance. Every boundary lies within
+    ``tolerance`` times a shard's bytes of its ideal place, or within half the row or whole group
+    that is there. A shard above ``task_bytes`` is cut further by the same search and numbered by
+    several tasks.
 
-    A null text has no bytes. Rows equal in ``doc_id`` and ``text``, null or not, have one key and
-    stay together in slots of their own. With few rows some shards are empty. Other columns stay,
-    but the three added ones replace any of the same name.
+    A null text has no bytes, and a very long one is never cut. Rows equal in ``doc_id`` and
+    ``text``, null or not, have one key and stay together in slots of their own. With few rows some
+    shards are empty, and an empty table gives no rows. Other columns stay, but the three added ones
+    replace any of the same name.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     keys = written(docs.select(_sort_key(seed).alias("key"), row_bytes().alias("size")))
-    total, largest_row = keys.selectExpr("coalesce(sum(size), 0)", "max(size)").first()
+    (total,) = keys.selectExpr("coalesce(sum(size), 0)").first()
     per_shard = max(-(-total // (shards * task_bytes)), 1)
     ranges = shards * per_shard if total else 1
     targets = [total * no / ranges for no in range(1, ranges)]
-    found = find_splitters(keys, targets, tolerance * total / ranges, largest_row)
+    found = find_splitters(keys, targets, tolerance * total / ranges, whole_group_bytes)
     starts = [Splitter(0, 0, 0), *found]
-    first_slots = long_array(
+    first_slots = [
         start.rows_below - starts[no - no % per_shard].rows_below for no, start in enumerate(starts)
-    )
+    ]
 
     key, part = free_name(docs, "_key"), free_name(docs, "_range")
     keyed = docs.withColumn(key, _sort_key(seed))
-    routed = _with_range(keyed, key, [start.key for start in starts], part)
+    routed = with_range(keyed, key, [start.key for start in starts], part)
     place = F.row_number().over(Window.partitionBy(part).orderBy(key, "doc_id", "text")) - 1
     added = {
         "size": row_bytes(),
         "shard": F.floor(F.col(part) / per_shard).cast("int"),
-        "slot": first_slots[F.col(part)] + place,
+        "slot": long_table(docs.sparkSession, first_slots)[F.col(part)] + place,
     }
     return routed.repartitionById(ranges, part).withColumns(added).drop(key, part)
 

@@ -212,6 +212,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     Words are runs between ASCII white space, with A to Z lowered. A text with fewer words than a
     shingle is one shingle. A null or blank text has fingerprint 0, which links like any other.
     Repeated rows stay, a null ``doc_id`` counts as the greatest, and other columns are ignored.
+    A very long text is hashed in full, and an empty table gives no rows.
     """
     hashed = written(fingerprints(docs, settings.shingle_words))
     rooted = written(_rooted(hashed, settings))

@@ -86,3 +86,18 @@ def test_repeated_rows_and_other_columns_stay(make, dictionaries):
     docs = with_clashing_columns(make.rows(DOCUMENTS, [(None, prose("bb", 30, 54))] * 2))
     judged = language.identify_languages(docs, dictionaries)
     assert values(judged, "lang_pred", "rejected", "_verdict") == [("bb", False, "mine")] * 2
+
+
+def test_verdicts_are_those_of_compressing_each_text_with_each_dictionary(make, dictionaries):
+    texts = [f"{prose('aa', 40 - n, n)} {prose('bb', n, n)}" for n in range(41)]
+    texts += [prose("cc", words, words) for words in (1, 5, 300)]
+
+    def size(words, dictionary):
+        return len(language._compressor(dictionary).compress(words.encode() + bytes(32)))
+
+    for text, found in zip(texts, verdicts(make, dictionaries, *texts), strict=True):
+        words = f" {' '.join(text.lower().replace('.', '').split())} "
+        sizes = {name: size(words, own) - size("", b"") for name, own in dictionaries.items()}
+        least, second, *_ = sorted(sizes.values())
+        margin = 1 - least / second
+        assert found == (min(sizes, key=sizes.get), margin < language.MIN_MARGIN, margin)

@@ -93,3 +93,7 @@ def test_the_seed_alone_decides_the_order(make):
 
 def test_a_corpus_without_words_takes_nothing(make):
     assert values(recipe.planned_mix(documents(make, a=[0])).usage()) == [(0, 0, 0, 0.0, 0, "a")]
+
+
+def test_an_empty_corpus_has_no_usage(make):
+    assert recipe.planned_mix(documents(make)).usage().isEmpty()

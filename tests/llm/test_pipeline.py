@@ -1,9 +1,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import pairwise
+
+import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from gasledger.llm import queries
+from gasledger.llm import language, queries, recipe
 from gasledger.workspace import written
 from tests.building import values
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, SYLLABLES, prose, with_clashing_columns
@@ -42,6 +46,43 @@ def test_the_sample_corpus_ends_as_pieces_of_distinct_documents(spark, data_root
     assert len({groups[no] for no in kept}) == len(kept) > len(groups) / 2
 
 
+def test_a_build_writes_every_token_in_the_order_of_the_mix(spark, data_root, tmp_path, encode):
+    counts = corpus_pipeline.build(spark, str(data_root / "sf0.001"), str(tmp_path))
+
+    def table(name):
+        return pq.read_table(tmp_path / f"{name}.parquet").to_pylist()
+
+    assert [own._asdict() for own in counts] == table("stage_counts")
+    assert [own.rows_out for own in counts] == [len(table(own.stage)) for own in counts]
+    assert counts[0].rows_in - counts[0].rows_out == len(table("rejected"))
+
+    sequences, found, expected = table("sequences"), Counter(), Counter()
+    for row in sequences:
+        spans = pairwise([*row["offsets"], None])
+        pieces = [(no, *row["token_ids"][a:b]) for no, (a, b) in zip(row["doc_ids"], spans)]
+        assert len(set(pieces)) == len(pieces) and len(row["token_ids"]) <= 2048
+        found.update(pieces)
+    for row in table("source_mixing"):
+        ids = [*encode(row["text"]), 0]
+        expected.update((row["doc_id"], *ids[at : at + 2048]) for at in range(0, len(ids), 2048))
+    assert found == expected
+
+    mix = recipe.planned_mix(spark.read.parquet(str(tmp_path / "near_dedup.parquet")))
+    leading = [(row["mix_start"], row["doc_ids"][0]) for row in sequences]
+    assert leading == sorted(leading)
+    assert set(leading) <= set(values(mix.schedule, "mix_start", "key.doc_id"))
+
+
+def test_a_build_without_labels_fails_but_fitted_dictionaries_need_none(spark, make, tmp_path):
+    labelled = [(n, prose(lang, 80, n), lang) for n, lang in enumerate([*SYLLABLES] * 10)]
+    unlabelled = make.rows(DOCUMENTS, [row[:2] for row in labelled])
+    unlabelled.write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(ValueError, match="only 0 of 30"):
+        corpus_pipeline.build(spark, str(tmp_path), str(tmp_path / "out"))
+    fitted = language.fit_dictionaries(make.rows(DOCUMENTS, labelled))
+    assert corpus_pipeline.keep_identified(spark, unlabelled, "unused", fitted).count() == 30
+
+
 def test_columns_that_are_null_throughout_pass_every_stage(spark, make):
     docs = make.rows(DOCUMENTS, [(None,) * 5] * 2)
     counts = [stage(spark, docs, "unused").count() for _, stage in corpus_pipeline.STAGES]

@@ -3,7 +3,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,9 +35,10 @@ def test_the_sample_corpus_is_balanced_in_one_native_exchange(
         (doc_id, len(text.encode()) + 16, zlib.crc32(text.encode()), "bytes")
         for doc_id, text, *_ in sample_documents
     ]
-    assert_balanced([(row[4], row[5], row[1]) for row in found], 40)
-    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    plan = plan_of(sharding.shard_by_bytes(docs, 40))
+    assert len({(row[2], row[4]) for row in found}) == len({row[2] for row in found})
+    sharded = sharding.shard_by_bytes(spark.read.parquet(f"{sample_dir}/documents.parquet"), 40, 0)
+    assert_balanced(values(sharded, "shard", "slot", "size"), 40)
+    plan = plan_of(sharded)
     assert plan.count("Exchange") == 1
     assert not re.search("Python|Pandas|Arrow", plan)
 
@@ -48,20 +49,49 @@ def test_a_third_of_all_rows_as_copies_is_cut_between_shards(spark, monkeypatch,
     docs = spark.range(30_000).selectExpr(
         "id AS doc_id", "IF(id % 3 = 0, repeat('x', 40), repeat(string(id), id % 17)) AS text"
     )
-    sharded = sharding.shard_by_bytes(docs, 7, task_bytes=100_000)
+    sharded = sharding.shard_by_bytes(docs, 7, 1000, task_bytes=100_000)
     assert_balanced(values(sharded, "shard", "slot", "size"), 7)
     assert sharded.selectExpr("spark_partition_id()").distinct().count() == 21
 
 
+@pytest.mark.parametrize("whole_group_bytes", [0, 2000, 10**9])
+def test_without_tolerance_the_shards_are_those_of_a_full_sort(spark, whole_group_bytes):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "repeat('x', int(ln(id + 1) * 9)) AS text")
+    found = values(
+        sharding.shard_by_bytes(docs, 11, whole_group_bytes, tolerance=0).selectExpr(
+            "xxhash64(0, text)", "xxhash64(0, doc_id)", "size", "shard", "slot"
+        )
+    )
+    found.sort(key=lambda row: (row[0] % 2**64, row[1] % 2**64))
+    below, weights = [*accumulate((row[2] for row in found), initial=0)], Counter()
+    for text, _, size, *_ in found:
+        weights[text] += size
+    places = [0, len(found)] + [
+        at
+        for at, (one, other) in enumerate(pairwise(found), 1)
+        if one[0] != other[0] or weights[one[0]] > whole_group_bytes
+    ]
+    cuts = [min(places, key=lambda at: abs(below[at] - no * below[-1] / 11)) for no in range(12)]
+    assert [row[3:] for row in found] == [
+        (no, slot) for no, (start, end) in enumerate(pairwise(cuts)) for slot in range(end - start)
+    ]
+
+
+def test_the_splitters_are_no_part_of_the_plan(spark, plan_of):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "string(id) AS text")
+    few, many = (sharding.shard_by_bytes(docs, 40, 0, task_bytes=size) for size in (10**6, 150))
+    assert len(plan_of(many)) < 3 * len(plan_of(few))
+
+
 def test_small_groups_of_copies_stay_together(make):
     rows = [(no, f"text {no // 3}") for no in range(300)] + [(300, "x" * 100)]
-    sharded = sharding.shard_by_bytes(make.rows(DOCUMENTS, rows), 9)
+    sharded = sharding.shard_by_bytes(make.rows(DOCUMENTS, rows), 9, whole_group_bytes=100)
     assert len(set(values(sharded, "text", "shard"))) == 101
 
 
 def test_odd_rows_are_written_in_slot_order(make, tmp_path):
     rows = [*enumerate([*ODD_TEXTS, "é" * 500_000]), (None, None), (3, "again"), (3, "again")]
-    sharded = sharding.shard_by_bytes(with_clashing_columns(make.rows(DOCUMENTS, rows)), 40)
+    sharded = sharding.shard_by_bytes(with_clashing_columns(make.rows(DOCUMENTS, rows)), 40, 0)
     assert_balanced(values(sharded, "shard", "slot", "size"), 40)
     assert set(values(sharded, "_key", "_range")) == {("mine", "mine")}
 
@@ -73,6 +103,6 @@ def test_odd_rows_are_written_in_slot_order(make, tmp_path):
 
 
 def test_no_rows_or_a_single_shard(make):
-    assert sharding.shard_by_bytes(make.rows(DOCUMENTS, []), 40).isEmpty()
-    alone = sharding.shard_by_bytes(make.rows(DOCUMENTS, [(1, "é"), (2, None)]), 1)
+    assert sharding.shard_by_bytes(make.rows(DOCUMENTS, []), 40, 0).isEmpty()
+    alone = sharding.shard_by_bytes(make.rows(DOCUMENTS, [(1, "é"), (2, None)]), 1, 0)
     assert values(alone, "size", "shard") == [(16, 0), (18, 0)]
