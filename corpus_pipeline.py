@@ -1,32 +1,59 @@
 """From raw documents to packed training sequences.
 
+``run`` applies the stages and returns where each piece of each document goes. ``build`` also writes
+the token sequences themselves, in the order of the mix.
+
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given, whatever others there are. An empty table stays
-empty through all of them.
+the last return the columns that they were given, whatever others there are. Each reads very long
+texts in full, and an empty table stays empty through all of them.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasledger.llm import recipe, simhash
+from gasledger.folders import Folder
+from gasledger.llm import language, recipe, simhash
 from gasledger.llm.frames import read_table
 from gasledger.workspace import fresh_folder, releasing_tables
 
+logger = logging.getLogger("gasledger.corpus")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+class StageCount(NamedTuple):
+    stage: str
+    rows_in: int
+    rows_out: int
+
 
 def _boxed(docs: DataFrame, *needed: str) -> DataFrame:
     """The needed columns, and the whole ``row`` where no operator's own columns can replace any."""
     return docs.select(*needed, F.struct("*").alias("row"))
 
 
-def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is unclear, among them null and letterless texts.
+def keep_identified(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    dictionaries: Mapping[str, bytes] | None = None,
+) -> DataFrame:
+    """Drop the documents whose language is unclear: ties, and null and letterless texts.
 
-    The dictionaries are learned from the documents' own labels, so without any label none stays.
-    A verdict depends on the text alone, and repeated rows share theirs.
+    Unless given, the dictionaries are learned from the documents' own labels, so without any label
+    none stays. A verdict depends on the text alone, and repeated rows share theirs.
     """
-    judged = recipe.with_languages(_boxed(docs, "doc_id", "text", "lang"))
+    if dictionaries is None:
+        judged = recipe.with_languages(_boxed(docs, "doc_id", "text", "lang"))
+    else:
+        judged = language.identify_languages(_boxed(docs, "text"), dictionaries)
     return judged.where("NOT rejected").select("row.*")
 
 
@@ -41,14 +68,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as many rows as the mix takes it: none, one or two.
 
-    Null is a source of its own, texts without words go, and repeated rows are one document.
+    Null is a source of its own, texts without words go, and repeated rows are one document. Of
+    documents that are due at the same time, that of the earlier source is taken first.
     """
     return recipe.planned_mix(docs).documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeats included, in sequences. A null text is empty."""
-    return recipe.packed_pieces(docs)
+    """Place the pieces of every row in sequences, those of a document's two rows in different ones.
+
+    A null text is empty, and pieces of equal length go in the order of their ids.
+    """
+    return recipe.packed_pieces(docs, search=recipe.PACKING_OF_A_MIX)
 
 
 STAGES = [
@@ -59,12 +90,66 @@ STAGES = [
 ]
 
 
+def _apply(
+    stages: Iterable[tuple[str, Stage]], sf_dir: str, folder: Folder
+) -> Iterator[StageCount]:
+    """Write each stage as ``<name>.parquet`` in the folder, from where the next one reads it."""
+    spark = folder.spark
+    docs = read_table(spark, sf_dir, "documents")
+    rows_in = spark.read.parquet(f"{sf_dir}/documents.parquet").count()
+    for name, stage in stages:
+        path = (folder / f"{name}.parquet").path
+        with releasing_tables():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        counted = StageCount(name, rows_in, spark.read.parquet(path).count())
+        level = logging.WARNING if counted.rows_out < rows_in / 2 else logging.INFO
+        logger.log(level, "%s: %s rows in, %s out", *counted)
+        yield counted
+        docs, rows_in = read_table(spark, folder.path, name), counted.rows_out
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the stages on ``documents``, handing over through Parquet in the shared folder."""
     folder = fresh_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        with releasing_tables():
-            stage(spark, docs, sf_dir).write.parquet((folder / f"{name}.parquet").path)
-        docs = read_table(spark, folder.path, name)
-    return docs
+    *_, last = _apply(STAGES, sf_dir, folder)
+    return read_table(spark, folder.path, last.stage)
+
+
+def build(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str,
+    dictionaries: Mapping[str, bytes] | None = None,
+    max_rejected_share: float = 0.1,
+) -> list[StageCount]:
+    """Write a training set to the new folder ``output``, and count each stage's rows.
+
+    Beside the stages' own tables it gets ``sequences``, the token ids in the order of the mix;
+    ``rejected``, the ids of the documents of unclear language; and ``stage_counts``.
+
+    Labels that are missing, or that spell one language in two ways, make good documents look
+    unclear. So it is an error if more than ``max_rejected_share`` of them are rejected.
+    """
+    folder = Folder(spark, output)
+
+    def table(name: str, parent: str = output) -> DataFrame:
+        return read_table(spark, parent, name)
+
+    def save(rows: DataFrame, name: str) -> None:
+        rows.write.parquet((folder / f"{name}.parquet").path)
+
+    stages = dict(STAGES, language_id=partial(keep_identified, dictionaries=dictionaries))
+    progress = _apply(stages.items(), sf_dir, folder)
+    _, offered, identified = first = next(progress)
+    every, kept = table("documents", sf_dir).select("doc_id"), table("language_id").select("doc_id")
+    save(every.exceptAll(kept), "rejected")
+    if offered - identified > max_rejected_share * offered:
+        raise ValueError(
+            f"only {identified} of {offered} documents have a clear language;"
+            " mend the labels or pass dictionaries"
+        )
+    counts = [first, *progress]
+    with releasing_tables():
+        save(recipe.training_sequences(table("near_dedup"), table("packing")), "sequences")
+    save(spark.createDataFrame(counts).coalesce(1), "stage_counts")
+    return counts
