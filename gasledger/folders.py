@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -58,30 +58,31 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
-    def names(self) -> list[str]:
-        """The visible entries in ascending order; none if the folder is absent or just moving."""
+    def _matching(self, pattern: str) -> list[str]:
+        """The visible paths from here that match. A folder that is absent or moving has none."""
+        literal = re.sub(r"[*?[\]{}\\]", r"\\\g<0>", self.path)
         try:
-            entries = self._files.listStatus(self._location) if self.exists() else None
+            entries = self._files.globStatus((Folder(self.spark, literal) / pattern)._location)
         except Py4JJavaError as error:
             if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
                 raise
-            entries = None
-        if entries is None:
             return []
         # Joined in the JVM, a listing crosses over in one call and not in several per entry.
         jvm = self.spark._jvm
         paths = _java(jvm, "org.apache.hadoop.fs.FileUtil", "stat2Paths")(entries)
         joined = _java(jvm, "scala.Predef", "genericWrapArray")(paths).mkString("\0")
-        names = (path.rpartition("/")[2] for path in joined.split("\0"))
-        return sorted(name for name in names if name and not name.startswith(("_", ".")))
+        found = (path.split("/")[-pattern.count("/") - 1 :] for path in joined.split("\0") if path)
+        return sorted("/".join(steps) for steps in found if not steps[-1].startswith(("_", ".")))
+
+    def names(self) -> list[str]:
+        """The visible entries in ascending order."""
+        return self._matching("*")
 
-    def files(self) -> Iterator[str]:
+    def files(self) -> list[str]:
         """The relative paths of the visible files, here and in partitions named ``key=value``."""
-        for name in self.names():
-            if "=" in name:
-                yield from (f"{name}/{inner}" for inner in (self / name).files())
-            else:
-                yield name
+        names = self.names()
+        own = [name for name in names if "=" not in name]
+        return own if own == names else own + self._matching("*=*/*")
 
     def text(self) -> str | None:
         """The content of the small file at this path; ``None`` if there is none."""

@@ -14,6 +14,8 @@ SETTINGS = {
     # These two let each batch and each restart of a stream reuse the code compiled for the last.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A year of day partitions is listed sooner than a job to list them has started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -100,7 +100,7 @@ def _change(mark: Folder) -> Draft:
 def _progress(target: Folder) -> dict[Folder, list[str] | None]:
     """The marks, each with the files that it has yet to move in, if any are left to it."""
     return {
-        mark: [*(mark / _FILES).files()]
+        mark: (mark / _FILES).files()
         if mark.name.endswith(_WHOLE) and (mark / _FILES).exists()
         else None
         for mark in _marks(target)

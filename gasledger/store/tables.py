@@ -317,22 +317,23 @@ class _Write:
         counted = layout.write(rows, table.spec, draft.files, **counts)
         if not counted.pop("stored"):
             draft.files.remove()
-        files = [*draft.files.files()]
+        files = draft.files.files()
 
-        if was_empty and not files and table.declaration() == table.spec.recorded():
-            draft.displaced = ()
-        elif displaced is not None and not was_empty and (files or self._keeps_any(displaced)):
-            draft.displaced = [*displaced]
+        if was_empty:
+            is_whole = bool(files) or table.declaration() != table.spec.recorded()
         else:
+            is_whole = displaced is None or (not files and self._would_empty(displaced))
+        if is_whole:
             self.describe()
+        else:
+            draft.displaced = [*(displaced or ())]
         replaced = None if displaced is None else len(displaced)
         return WriteSummary(
             mode, **counted, files_replaced=replaced, read_back=partial(self.rows_in, files)
         )
 
-    def _keeps_any(self, displaced: Collection[str]) -> bool:
-        going = set(displaced)
-        return any(file not in going for file in self.table.folder.files())
+    def _would_empty(self, displaced: Collection[str]) -> bool:
+        return bool(displaced) and set(displaced) >= set(self.table.folder.files())
 
     def describe(self) -> None:
         """Complete a whole new table with its declaration, and with its columns if it is empty."""
