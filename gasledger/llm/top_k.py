@@ -21,52 +21,75 @@ from pyspark.sql import functions as F
 from gasledger.llm.vectors import Hits, Vectors, merge_hits, search_tiles, usable_vectors
 from gasledger.workspace import written
 
-# The shares of the lists after which the bounds are compared.
-_STOPS = (1 / 64, 1 / 8, 1 / 2, 3 / 4, 7 / 8, 15 / 16, 1)
+# The bounds are compared at this depth, and then whenever the depth has grown by this factor.
+_FIRST_DEPTH = 8
+_DEEPENING = 4
+# Beyond this share of each list, one matrix product is faster than taking entries one by one.
+_SPARSE_SHARE = 1 / 32
 
 
 class SortedLists:
-    """Every column of a matrix in descending order, to be read from the top."""
+    """Every column of a matrix in descending order, less its least value, read from the top.
+
+    ``depth`` is how far they have been read, and ``products`` counts the multiplications made.
+    """
 
     def __init__(self, matrix: np.ndarray) -> None:
         self._rows = np.argsort(-matrix, axis=0, kind="stable")
-        self._values = np.take_along_axis(matrix, self._rows, axis=0)
-        self._seen = np.zeros(matrix.shape, bool)
-        self.least = np.tile(self._values[-1], (len(matrix), 1))
-        self.depth = 0
-
-    def read_to(self, depth: int) -> None:
-        rows = self._rows[self.depth : depth]
-        np.put_along_axis(self.least, rows, self._values[self.depth : depth], axis=0)
-        np.put_along_axis(self._seen, rows, True, axis=0)
-        self.depth = depth
-
-    @property
-    def most(self) -> np.ndarray:
-        """An entry that is still unread is at most the last that was read from its list."""
-        return np.where(self._seen, self.least, self._values[self.depth - 1])
+        self._gains = np.take_along_axis(matrix, self._rows, axis=0) - matrix.min(axis=0)
+        self.size, self.depth, self.products = len(matrix), 0, 0
+
+    def read_on(self, weights: np.ndarray, live: np.ndarray) -> np.ndarray:
+        """Read deeper, and give what the new entries add to each query's ``live`` candidates."""
+        start, self.depth = self.depth, min(self.depth * _DEEPENING or _FIRST_DEPTH, self.size)
+        return self._weighted(weights, live, start, self._gains[start : self.depth])
+
+    def unread(self, weights: np.ndarray, live: np.ndarray) -> np.ndarray | int:
+        """The most that they can still gain: the last entry read of each list that lacks them."""
+        if self.depth == self.size:
+            return 0
+        last = self._gains[self.depth - 1]
+        met = self._weighted(weights, live, 0, np.tile(last, (self.depth, 1)))
+        return (weights @ last)[:, None] - met
+
+    def _weighted(
+        self, weights: np.ndarray, live: np.ndarray, start: int, values: np.ndarray
+    ) -> np.ndarray:
+        """Sum values that stand at the lists' places from ``start`` on, by query and candidate."""
+        places = np.full(self.size, -1)
+        places[live] = np.arange(len(live))
+        owners = places[self._rows[start : start + len(values)]]
+        if len(values) > _SPARSE_SHARE * self.size:
+            spread = np.zeros((len(live) + 1, values.shape[1]), values.dtype)
+            np.put_along_axis(spread, owners, values, axis=0)
+            self.products += weights.size * len(live)
+            return weights @ spread[:-1].T
+        sums = np.zeros((len(live), len(weights)), values.dtype)
+        for no in np.flatnonzero(weights.any(axis=0)):
+            is_live = owners[:, no] >= 0
+            sums[owners[is_live, no]] += np.outer(values[is_live, no], weights[:, no])
+            self.products += is_live.sum() * len(weights)
+        return sums.T
 
 
 def leading_rows(weights: np.ndarray, lists: SortedLists, count: int) -> np.ndarray:
     """For each row of non-negative integer weights, the ``count`` rows with the best sums.
 
     Scores are scaled by the number of rows and lessened by the row's own, so that none are equal
-    and a tie goes to the earlier row.
+    and a tie goes to the earlier row. Decided queries drop out, and so does a candidate that can
+    qualify for none of the others.
     """
-    size = len(lists.least)
-    weights, handicap = weights * size, np.arange(size)
-    leaders = np.empty((len(weights), count), np.intp)
-    undecided = np.arange(len(weights))
-    for share in _STOPS:
-        if not len(undecided):
-            break
-        lists.read_to(max(int(size * share), 1))
-        lower = weights[undecided] @ lists.least.T - handicap
-        bar = np.partition(lower, size - count, axis=1)[:, [size - count]]
-        can_qualify = weights[undecided] @ lists.most.T - handicap >= bar
+    weights, live = weights * lists.size, np.arange(lists.size)
+    leaders, undecided = np.empty((len(weights), count), np.intp), np.arange(len(weights))
+    lower = np.tile(-live, (len(weights), 1)).astype(weights.dtype)
+    while len(undecided):
+        lower += lists.read_on(weights[undecided], live)
+        bar = np.partition(lower, -count, axis=1)[:, [-count]]
+        can_qualify = lower + lists.unread(weights[undecided], live) >= bar
         decided = can_qualify.sum(axis=1) == count
-        leaders[undecided[decided]] = np.nonzero(can_qualify[decided])[1].reshape(-1, count)
-        undecided = undecided[~decided]
+        leaders[undecided[decided]] = live[np.nonzero(can_qualify[decided])[1]].reshape(-1, count)
+        stays = can_qualify[~decided].any(axis=0)
+        undecided, live, lower = undecided[~decided], live[stays], lower[np.ix_(~decided, stays)]
     return leaders
 
 
@@ -107,7 +130,7 @@ def exact_top_k(
 
     Rows with a null id or vector, or a null or non-finite component, take no part. Zero vectors
     do, and shorter vectors end in zeros. An id with several rows counts once, by its best score.
-    A score beyond 64 bits is an error.
+    If either input is empty there are no rows. A score beyond 64 bits is an error.
     """
     queries, candidates = usable_vectors(queries), written(usable_vectors(candidates).distinct())
     rows, dimensions = candidates.selectExpr("count(*)", "nvl(max(size(embedding)), 0)").first()

@@ -38,6 +38,16 @@ def test_reading_stops_once_no_outsider_can_qualify():
     assert lists.depth < 50
 
 
+def test_vectors_of_very_different_lengths_take_less_work_than_brute_force():
+    random = np.random.default_rng(3)
+    matrix = np.floor(100 * random.random((2048, 16)) * random.pareto(1.2, (2048, 1)))
+    weights = random.integers(0, 100, (50, 16)).astype(float)
+    lists = top_k.SortedLists(matrix)
+    best = np.argsort(-weights @ matrix.T, axis=1, kind="stable")[:, :5]
+    assert top_k.leading_rows(weights, lists, 5).tolist() == np.sort(best).tolist()
+    assert lists.products < 0.1 * len(weights) * matrix.size
+
+
 def test_odd_vectors_have_their_defined_results(make):
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan, 1.0]), (8, [-math.inf]), (None, [9.0])]
     usable = [(0, [1.0, -0.001]), (1, [0.0, 0.0]), (2, [0.5]), (2, [0.5]), (2, [0.25]), (3, [])]
