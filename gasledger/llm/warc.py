@@ -10,6 +10,8 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -119,7 +121,7 @@ def write_archives(
 
     Null html is empty, a missing address is ``about:blank``, and white space and non-ASCII in
     addresses are percent-encoded. A page without an id is never revisited. Rows equal in id and
-    html share a record id. Other columns are ignored.
+    html share a record id. Other columns are ignored, and an empty table gives no records.
     """
     spark = pages.sparkSession
     ship_library(spark)
@@ -150,9 +152,34 @@ def write_archives(
         .write.option("maxRecordsPerFile", framing.file_records)
         .text(path, compression="none", lineSep="\0")
     )
-    folder = Folder(spark, path)
-    for name in folder.names():
-        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
+    _name_as_archives(Folder(spark, path))
+
+
+def _name_as_archives(folder: Folder) -> None:
+    """Spark calls the files ``*.txt``. Tasks rename them, and a retried one skips what is done.
+
+    Only on a file system that PyArrow cannot open is that left to the driver.
+    """
+    address = folder.uri
+    names = pa.table({"old": pa.array(folder.names(), pa.string())})
+    names = names.append_column("new", pc.replace_substring(names["old"], ".txt", ".warc.gz"))
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = fs.FileSystem.from_uri(address)
+        for batch in batches:
+            for old, new in zip(*batch.to_pydict().values()):
+                if files.get_file_info(f"{root}/{new}").type == fs.FileType.NotFound:
+                    files.move(f"{root}/{old}", f"{root}/{new}")
+            yield batch
+
+    try:
+        fs.FileSystem.from_uri(address)
+    except (pa.ArrowException, OSError):
+        for old, new in zip(*names.to_pydict().values()):
+            (folder / old).move_to(folder / new)
+    else:
+        listed = folder.spark.createDataFrame(names)
+        listed.mapInArrow(rename, listed.schema).count()
 
 
 def _scan(pieces: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[dict]:
