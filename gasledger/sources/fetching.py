@@ -28,7 +28,8 @@ from pyspark.sql.types import StructType
 from gasledger.functions.columns import join_null_safe
 from gasledger.functions.days import utc_date
 from gasledger.operators.catalogue import active_items
-from gasledger.operators.merges import keep_last
+from gasledger.operators.merges import keep_last, unseen_rows
+from gasledger.operators.skew import lookup
 from gasledger.shipping import ship_library
 
 LOOKBACK_DAYS = 3
@@ -154,9 +155,11 @@ class HistorySource:
     responses: DataFrame
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        stored = self.responses.selectExpr("pubob_id AS item", *_COVERS_REQUEST, *_ANSWER)
-        overlap = F.expr("item = pubob_id AND covers_from <= date_to AND date_from <= covers_to")
-        return requests.join(stored, overlap, "left").selectExpr(
+        stored = self.responses.selectExpr("pubob_id", *_COVERS_REQUEST, *_ANSWER)
+        paired = lookup(stored, requests, "pubob_id", salt_by=["response_id"])
+        answered = paired.where("covers_from <= date_to AND date_from <= covers_to")
+        unanswered = unseen_rows(requests, answered, _REQUEST)
+        return answered.unionByName(unanswered, allowMissingColumns=True).selectExpr(
             *requests.columns,
             *_ANSWER,
             "bigint(response_id IS NOT NULL) AS attempts",

@@ -150,14 +150,15 @@ def finish(target: Folder) -> None:
     """As the folder's writer, make the remaining moves of a change that is marked as whole."""
     for mark in _marks(target, _WHOLE):
         change, name = _change(mark), mark.name.removesuffix(_WHOLE)
-        aside = (retired(target) / name).create()
+        # Asked before the new files are looked for, so that it can only be true of the old ones.
+        is_occupied, aside = target.exists(), (retired(target) / name).create()
         if change.displaced is not None:
             _move_in(change.files, target)
             for file in change.displaced:
                 if (old := target / file).exists():
                     old.move_to(aside / file.replace("/", "-"))
         elif change.files.exists():
-            if target.exists():
+            if is_occupied:
                 target.move_to(aside / target.name)
             change.files.move_to(target)
         for earlier in _marks(target, _DONE):
