@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gasledger.functions.columns import join_null_safe
 from gasledger.llm.frames import chosen_documents, document_key
 from gasledger.llm.ordering import with_total_before
-from gasledger.operators.skew import lookup
+from gasledger.operators.skew import fits_broadcast, lookup
 from gasledger.workspace import written
 
 _CONTENT = ("source", "text")
@@ -29,14 +29,15 @@ def word_count(text: str = "text") -> Column:
 
 
 def measure(docs: DataFrame, size: Column | None = None) -> DataFrame:
-    """``(key, source, size)`` per document, stored so that mixing reads no text again.
+    """``(key, source, size, rows)`` per document, stored so that mixing reads no text again.
 
     ``size`` is the word count unless given, such as a column of token counts. Rows equal in
     ``doc_id``, ``source`` and ``text`` are one document; other columns are ignored.
     """
     size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
     sized = docs.select(document_key(*_CONTENT).alias("key"), "source", size.alias("size"))
-    return written(sized.groupBy("key", "source").agg(F.max("size").alias("size")))
+    documents = sized.groupBy("key", "source")
+    return written(documents.agg(F.max("size").alias("size"), F.count("*").alias("rows")))
 
 
 def cycling_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -70,6 +71,12 @@ def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return lookup(rows.withColumn("label", label), details, "label", salt_by=["key"]).drop("label")
 
 
+def _turn(seed: int, pass_no: str = "pass_no") -> list[Column]:
+    """What orders a source's queue: its passes, and within each a shuffle of the documents."""
+    drawn = F.xxhash64(F.lit(seed), pass_no, "key").alias("drawn")
+    return [F.col(pass_no), drawn, F.col("key")]
+
+
 @dataclass(frozen=True)
 class Mix:
     """A planned mix.
@@ -82,6 +89,7 @@ class Mix:
     sizes: DataFrame
     sources: DataFrame
     schedule: DataFrame
+    seed: int
 
     def usage(self) -> DataFrame:
         """Each ``doc_id`` with its ``size``, ``source_size``, ``target``, ``taken`` and source."""
@@ -94,10 +102,26 @@ class Mix:
         """The measured rows as often as they are taken, with any columns of the schedule.
 
         Those replace columns of the same name. Ask for ``mix_start`` and sort by it to get the
-        training order.
+        training order. That shuffles the texts once, and so do repeated rows, or more sources or
+        empty documents than can be broadcast.
         """
+        if not scheduled and self.sizes.where("rows > 1").isEmpty():
+            last_turn = F.max(F.struct(*_turn(self.seed))).alias("last")
+            ends = written(self.schedule.groupBy("source").agg(last_turn))
+            empty = self.sizes.where("size = 0").select("key")
+            if fits_broadcast(ends) and fits_broadcast(empty):
+                return self._up_to(docs, F.broadcast(ends), F.broadcast(empty))
         return chosen_documents(docs, self.schedule.select("key", *scheduled), *_CONTENT)
 
+    def _up_to(self, docs: DataFrame, ends: DataFrame, empty: DataFrame) -> DataFrame:
+        """A queue is served in order, so its last turn tells how often any document was taken."""
+        row = F.struct("*").alias("row")
+        keyed = docs.select(document_key(*_CONTENT).alias("key"), "source", row)
+        queued = join_null_safe(keyed.join(empty, "key", "left_anti"), ends, ["source"])
+        in_last_pass = F.struct(*_turn(self.seed, "last.pass_no")) <= F.col("last")
+        times = F.col("last.pass_no") + in_last_pass.cast("int")
+        return queued.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
+
     def sequence_times(self, placed: DataFrame) -> DataFrame:
         """For each ``sequence_id`` of the packed mix, the ``mix_start`` and ``piece`` of its first.
 
@@ -143,7 +167,7 @@ def mix_sources(
     waiting = _with_source(sizes.where("size > 0"), queues).selectExpr(
         "key", "source", "size", "target", "queue_start", "explode(sequence(0, passes - 1)) pass_no"
     )
-    shuffled = ["queue_start", "pass_no", F.xxhash64(F.lit(seed), "pass_no", "key"), "key"]
+    shuffled = ["queue_start", *_turn(seed)]
     # A queue closes once it has met its target, so none makes up for another's last document.
     timed = (
         with_total_before(waiting, shuffled, "size", "ahead")
@@ -153,4 +177,4 @@ def mix_sources(
     )
     served = with_total_before(timed, ["finish_time", "ahead"], "size", "mix_start")
     schedule = served.where(F.col("mix_start") + F.col("size") <= budget).drop("ahead")
-    return Mix(sizes, sources, schedule)
+    return Mix(sizes, sources, schedule, seed)

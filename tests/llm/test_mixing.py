@@ -97,3 +97,25 @@ def test_a_corpus_without_words_takes_nothing(make):
 
 def test_an_empty_corpus_has_no_usage(make):
     assert recipe.planned_mix(documents(make)).usage().isEmpty()
+
+
+def test_the_rows_taken_are_those_of_serving_the_queues_one_by_one(make, configure, plan_of):
+    docs = documents(make, a=range(40), b=[7] * 30, c=[50, 0, 3])
+    docs = docs.replace("c", None, "source")
+    mix = recipe.planned_mix(docs)
+    targets, due = dict(values(mix.sources, "source", "target")), []
+    turns = mix.sizes.where("size > 0").selectExpr("*", "explode(array(0, 1)) AS n")
+    queued = values(turns.selectExpr("source", "n", "xxhash64(0, n, key)", "key.doc_id", "size"))
+    served = Counter()
+    for place, (source, _, _, doc_id, size) in enumerate(queued):
+        if served[source] < targets[source]:
+            served[source] += size
+            due.append((served[source] / targets[source], place, doc_id, size))
+    *_, ids, sizes = zip(*sorted(due))
+    budget = 1.5 * sum(size for (size,) in values(mix.sizes, "size"))
+    expected = sorted((no,) for no, spent in zip(ids, accumulate(sizes)) if spent <= budget)
+
+    assert values(mix.documents(docs), "doc_id") == expected
+    assert "hashpartitioning" not in plan_of(mix.documents(docs))
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert values(mix.documents(docs), "doc_id") == expected
