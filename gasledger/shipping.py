@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import io
+import os
 import uuid
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 from importlib.resources import files
 from importlib.resources.abc import Traversable
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from gasledger.workspace import shared_folder
 
 _PACKAGE = __name__.partition(".")[0]
-_supplied_contexts: WeakSet = WeakSet()
+_supplied_contexts: WeakKeyDictionary = WeakKeyDictionary()
 
 
 def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
@@ -38,4 +41,21 @@ def ship_library(spark: SparkSession) -> None:
     folder, name = shared_folder(spark), f"{_PACKAGE}-{uuid.uuid4().hex}.zip"
     folder.add_bytes(name, content.getvalue())
     context.addPyFile((folder / name).path)
-    _supplied_contexts.add(context)
+    _supplied_contexts[context] = name
+
+
+@contextmanager
+def on_python_path(spark: SparkSession) -> Iterator[None]:
+    """Let whatever is registered in the block import the shipped library beside the driver too.
+
+    Spark plans a Python stream source in a process of its own, which is told of no shipped file.
+    """
+    ship_library(spark)
+    context = spark.sparkContext
+    usual = context.environment
+    paths = filter(None, (SparkFiles.get(_supplied_contexts[context]), usual.get("PYTHONPATH")))
+    context.environment = usual | {"PYTHONPATH": os.pathsep.join(paths)}
+    try:
+        yield
+    finally:
+        context.environment = usual

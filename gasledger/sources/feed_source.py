@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, datasource
 
 from gasledger.functions.days import DAY
-from gasledger.shipping import ship_library
+from gasledger.shipping import on_python_path
 from gasledger.sources.fetching import LOOKBACK_DAYS, TIME_LIMITS, HttpSource, query_string
 from gasledger.store.specs import LANDED_RESPONSES, schema_of
 from gasledger.workspace import written
@@ -221,8 +221,8 @@ def _registered(spark: SparkSession, http: HttpSource) -> str:
         def streamReader(self, schema: object) -> _StreamReader:
             return _StreamReader(Polling.from_options(self.options), http)
 
-    ship_library(spark)
-    spark.dataSource.register(Feeds)
+    with on_python_path(spark):
+        spark.dataSource.register(Feeds)
     return name
 
 
