@@ -18,6 +18,9 @@ JOBS = [
     queries.stored_tokens,
     queries.archived_pages,
     queries.near_duplicates,
+    queries.document_fingerprints,
+    queries.conversation_repairs,
+    queries.ranked_documents,
     corpus_pipeline.run,
 ]
 
