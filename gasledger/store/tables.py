@@ -68,8 +68,8 @@ class Table:
         """
 
         def find(content: Content) -> TableSpec | None:
-            if recorded := (content.home / _DECLARATION).text():
-                return TableSpec.from_json(recorded)
+            if recorded := _recorded(content):
+                return recorded
             for path in content.paths()[-1:]:
                 held = self.folder.spark.read.parquet(path, recursiveFileLookup=True).dtypes
                 return self.spec.with_stored_columns(dict(held))
@@ -79,7 +79,7 @@ class Table:
 
     def stored(self, days: Days | None = None) -> DataFrame:
         """The rows as they lie on disk, of all days or of the given ones."""
-        rows = self._periods(days)
+        rows, _ = self._periods(days)
         return rows if days is None else rows.where(among_days(self.spec.day, days))
 
     def read(self, days: Days | None = None) -> DataFrame:
@@ -91,7 +91,7 @@ class Table:
 
     def keys(self) -> DataFrame:
         """The distinct natural keys; none if the table is absent. Buckets spare the shuffle."""
-        return self._by_key(None)[0].select(*self.spec.key).distinct()
+        return self._periods(None, by_key=True)[0].select(*self.spec.key).distinct()
 
     def unseen(self, batch: DataFrame, extent: merges.Extent | None = None) -> DataFrame:
         """The rows of the batch whose key is not stored. Only its periods' keys are read.
@@ -100,7 +100,7 @@ class Table:
         """
         key, day = self.spec.key, self.spec.day
         extent = extent or merges.extent(batch, key, day)
-        held, buckets = self._by_key(extent.days)
+        held, buckets = self._periods(extent.days, by_key=True)
         held = held.where(extent.covers & among_days(day, extent.days) if day else extent.covers)
         return merges.unseen_rows(batch, held, key, buckets)
 
@@ -209,23 +209,24 @@ class Table:
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         return layout.scan(self.folder.spark, self.spec, paths)
 
-    def _periods(self, days: Days | None) -> DataFrame:
-        wanted = layout.may_hold(days)
-        return staging.reading(self.folder, lambda content: self._scan(content.paths(wanted)))
-
-    def _by_key(self, days: Days | None) -> tuple[DataFrame, int | None]:
-        """The periods of the days, and the number of buckets if Spark can make use of them."""
+    def _periods(self, days: Days | None, by_key: bool = False) -> tuple[DataFrame, int | None]:
+        """At least the rows of the days; ``by_key``, also in how many buckets Spark sees them."""
 
         def scan(content: Content) -> tuple[DataFrame, int | None]:
-            recorded = (content.home / _DECLARATION).text()
-            if recorded and (stored := TableSpec.from_json(recorded)).buckets:
-                if not content.arriving and stored.key == self.spec.key:
-                    return layout.scan_buckets(content.home, stored, days), stored.buckets
-            return self._scan(content.paths(layout.may_hold(days))), None
+            stored = _recorded(content) or replace(self.spec, buckets=None)
+            wanted = days if stored.day == self.spec.day else None
+            if by_key and stored.buckets and stored.key == self.spec.key and not content.arriving:
+                return layout.scan_buckets(content.home, stored, wanted), stored.buckets
+            return self._scan(content.paths(layout.may_hold(wanted))), None
 
         return staging.reading(self.folder, scan)
 
 
+def _recorded(content: Content) -> TableSpec | None:
+    text = (content.home / _DECLARATION).text()
+    return None if text is None else TableSpec.from_json(text)
+
+
 @dataclass(frozen=True)
 class _Write:
     """One change to a table, all of whose files are in its own folder until the change is made."""

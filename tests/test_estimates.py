@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from datetime import date
 
 import numpy as np
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from gasledger.estimates import demand, discovery, risk
 from gasledger.inputs import Inputs
+from gasledger.operators.revisions import current_figures
 from gasledger.plans import balances, forecasts
+from gasledger.workspace import written
 from tests.building import day, figure, member, values
 
 
@@ -179,3 +182,22 @@ def test_discovery_loses_no_total_and_ignores_unrelated_sites(make, monkeypatch)
     monkeypatch.setattr(discovery, "TILE_GAPS", 2)
     monkeypatch.setattr(discovery, "TILE_SITES", 300)
     assert found(1000) == among_few
+
+
+def test_discovery_finds_members_that_are_hidden_in_the_sample_tables(spark, make, data_root):
+    inputs = Inputs(spark, str(data_root / "sf0.01"))
+    current = written(current_figures(inputs.log))
+    known = discovery.discover_members(current, inputs.catalogue, inputs.links)
+    outcomes, links = dict(values(known, "total_id", "outcome")), values(inputs.links.distinct())
+    sites = {item for (item,) in values(current.dropna(subset="value_mcm"), "pubob_id")}
+    members = defaultdict(list)
+    for total, kind, item in links:
+        if kind == "member" and outcomes.get(total) == "no_gap" and item in sites - outcomes.keys():
+            members[total].append(item)
+    hidden = {(total, own[len(own) // 2]) for total, own in members.items()}
+
+    left = make.table("series_links", [link for link in links if link[::2] not in hidden])
+    rows = discovery.discover_members(current, inputs.catalogue, left).dropna(subset="member_id")
+    found = {pair for pair in values(rows, "total_id", "member_id") if pair[0] in members}
+    assert found <= hidden
+    assert len(found) >= 0.9 * len(hidden) >= 9

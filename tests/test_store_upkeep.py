@@ -202,6 +202,13 @@ def test_a_stopped_migration_loses_no_row_and_is_finished_by_a_rerun(
     assert values(outside, "n", "site") == [(1, None), (2, None)]
 
 
+def test_a_reader_with_the_old_declaration_still_finds_its_days(store, make):
+    old = replace(NOTES, columns=NOTES.columns | {"due": "DATE"})
+    store.table(old).write(notes(make, (day(0), "a", 1)))
+    migrate_table(store, replace(old, key=("due", "name"), day="due"))
+    assert values(store.table(old).read([day(0)]), "n") == [(1,)]
+
+
 def test_an_absent_or_empty_table_migrates_to_its_new_columns(store):
     wider = replace(NOTES, columns=NOTES.columns | {"tags": "ARRAY<STRING>"})
     assert migrate_table(store, NOTES) == Migration()
