@@ -8,7 +8,8 @@ Points are range-joined on grids. There are 64 walls in all, one between each tw
 values of each coordinate, and the Manhattan distance is the number of walls between two points.
 The walls are dealt out to one grid more than the distance allows, so two points within it share a
 cell in at least one grid. The same holds inside a cell for the walls that it has not used, which is
-how crowded cells are divided. Cell mates are tested by Manhattan distance and then bit by bit.
+how crowded cells are divided: by shuffles until each fits a task, and there by sorting, until few
+points are left together. Cell mates are tested by Manhattan distance and then bit by bit.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasledger.llm.frames import chosen_documents, document_key, long_array
+from gasledger.llm.grids import Cells, Grids, Pairs
 from gasledger.llm.workers import utf8_values
 from gasledger.operators.graphs import connected_components
 from gasledger.operators.skew import lookup
@@ -41,19 +43,23 @@ _MAX_GRIDS = 256
 class SimHash:
     """What counts as a near duplicate, and how the search is cut up.
 
-    ``segment_bits`` and ``cell_points``, the size above which a cell is divided, change only the
-    cost. Narrow segments give more coordinates and so a tighter bound.
+    ``segment_bits`` and ``cell_points``, the size above which a cell is spread over several tasks,
+    change only the cost. Narrow segments give more coordinates and so a tighter bound.
     """
 
     shingle_words: int = 3
     max_distance: int = 3
     segment_bits: int = 2
-    cell_points: int = 2048
+    cell_points: int = 2**16
 
     def __post_init__(self) -> None:
         if self.segment_bits not in (2, 4, 8, 16) or not 0 <= self.max_distance < _BITS:
             raise ValueError("segments have 2, 4, 8 or 16 bits, and distances are from 0 to 63")
 
+    @property
+    def grids(self) -> Grids:
+        return Grids(self.max_distance, self.segment_bits)
+
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     """Eight bytes, lowest first. On bytes, ``lower`` and ``split`` know only ASCII."""
@@ -95,23 +101,10 @@ def _point(segment_bits: int) -> Column:
     return F.expr(" | ".join(unary))
 
 
-def _finer_grids(grid: int, settings: SimHash) -> list[int]:
-    """Deal the walls that a grid lacks out to finer ones, each of which gets some of all heights.
-
-    A grid is the bit mask of its walls.
-    """
-    by_height = sorted(range(_BITS), key=lambda wall: wall % settings.segment_bits)
-    free = [wall for wall in by_height if not grid >> wall & 1]
-    grids = [grid] * (settings.max_distance + 1)
-    for turn, wall in enumerate(free):
-        grids[(turn + wall % settings.segment_bits) % len(grids)] |= 1 << wall
-    return grids
-
-
-def _gathered(placed: DataFrame, *tile: Column) -> DataFrame:
+def _gathered(placed: DataFrame, walls: Column, *tile: Column) -> DataFrame:
     members = F.collect_list(F.struct("fingerprint", "point")).alias("members")
-    gathered = placed.groupBy("cell", *tile).agg(members)
-    return gathered.select("members").where("size(members) > 1")
+    gathered = placed.groupBy("grid", "cell", *tile).agg(members)
+    return gathered.select(walls.alias("walls"), "members").where("size(members) > 1")
 
 
 def _tiles(points: DataFrame, settings: SimHash) -> Iterator[DataFrame]:
@@ -123,7 +116,7 @@ def _tiles(points: DataFrame, settings: SimHash) -> Iterator[DataFrame]:
     fanout, grids = settings.max_distance + 1, [0]
     waiting = points.withColumn("grid", F.lit(0))
     while True:
-        grids = [finer for grid in grids for finer in _finer_grids(grid, settings)]
+        grids = [finer for grid in grids for finer in settings.grids.finer(grid)]
         walls = long_array(np.array(grids, np.uint64).view(np.int64))[F.col("grid")]
         placed = waiting.withColumn(
             "grid", F.explode(F.expr(f"sequence(grid * {fanout}, (grid + 1) * {fanout} - 1)"))
@@ -131,10 +124,10 @@ def _tiles(points: DataFrame, settings: SimHash) -> Iterator[DataFrame]:
         blocks = F.ceil(F.count("*") / settings.cell_points).alias("blocks")
         crowded = written(placed.groupBy("cell").agg(blocks).where("blocks > 1"))
         if crowded.isEmpty():
-            yield _gathered(placed)
+            yield _gathered(placed, walls)
             return
         placed = written(lookup(placed, crowded, "cell", "left"))
-        yield _gathered(placed.where("blocks IS NULL"))
+        yield _gathered(placed.where("blocks IS NULL"), walls)
         waiting = placed.where("blocks IS NOT NULL")
         if fanout == 1 or len(grids) * fanout > _MAX_GRIDS:
             break
@@ -142,7 +135,7 @@ def _tiles(points: DataFrame, settings: SimHash) -> Iterator[DataFrame]:
     paired = waiting.selectExpr(
         "*", "pmod(xxhash64(fingerprint), blocks) AS own", "explode(sequence(0, blocks - 1)) other"
     )
-    yield _gathered(paired, F.least("own", "other"), F.greatest("own", "other"))
+    yield _gathered(paired, walls, F.least("own", "other"), F.greatest("own", "other"))
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -159,17 +152,32 @@ def _differing_bits(some: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.bitwise_count((some ^ others).view(np.uint64))
 
 
-def _spanning_links(tiles: pa.ListArray, max_distance: int) -> pa.RecordBatch:
+def _near_pairs(tiles: pa.RecordBatch, settings: SimHash) -> Iterator[Pairs]:
+    """Members of one tile that are within the distance, by their places among all the members."""
+    values, points = (field.to_numpy() for field in tiles["members"].flatten().flatten())
+    cells = Cells(np.arange(len(values)), tiles["members"].value_lengths().to_numpy())
+    points, walls = points.view(np.uint64), tiles["walls"].to_numpy().view(np.uint64)
+    for grid in np.unique(walls).tolist():
+        for left, right in settings.grids.candidates(points, cells.only(walls == grid), grid):
+            close = _differing_bits(points[left], points[right]) <= settings.max_distance
+            left, right = left[close], right[close]
+            near = _differing_bits(values[left], values[right]) <= settings.max_distance
+            if near.any():
+                yield left[near], right[near]
+
+
+def _spanning_links(tiles: pa.RecordBatch, settings: SimHash) -> pa.RecordBatch:
     """Fewer links than members, which connect whatever the near pairs of each tile connect."""
-    values, points = (field.to_numpy() for field in tiles.flatten().flatten())
-    sizes = tiles.value_lengths().to_numpy()
-    tile_end = np.repeat(np.cumsum(sizes), sizes)
-    roots, left = np.arange(len(values)), np.arange(len(values))
-    for gap in range(1, sizes.max(initial=0)):
-        left = left[left + gap < tile_end[left]]
-        close = left[_differing_bits(points[left], points[left + gap]) <= max_distance]
-        near = close[_differing_bits(values[close], values[close + gap]) <= max_distance]
-        roots = _unite(roots, near, near + gap)
+    values = tiles["members"].flatten().field("fingerprint").to_numpy()
+    roots, held, count = np.arange(len(values)), [], 0
+    # Uniting passes over all members, so it waits until there are as many pairs.
+    for pairs in _near_pairs(tiles, settings):
+        held.append(pairs)
+        count += len(pairs[0])
+        if count >= len(values):
+            roots, held, count = _unite(roots, *np.hstack(held)), [], 0
+    if held:
+        roots = _unite(roots, *np.hstack(held))
     linked = np.flatnonzero(roots != np.arange(len(roots)))
     return pa.record_batch({"source": values[linked], "target": values[roots[linked]]})
 
@@ -181,11 +189,11 @@ def fingerprint_components(values: DataFrame, settings: SimHash = SimHash()) ->
     points = written(distinct.withColumn("point", _point(settings.segment_bits)))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_spanning_links(batch["members"], settings.max_distance) for batch in batches)
+        return (_spanning_links(batch, settings) for batch in batches)
 
     # In sorted tiles every tree has its least fingerprint as root, which saves passes later.
     tiles = reduce(DataFrame.union, _tiles(points, settings))
-    tiles = tiles.select(F.sort_array("members").alias("members"))
+    tiles = tiles.withColumn("members", F.sort_array("members"))
     links = tiles.mapInArrow(link, "source BIGINT, target BIGINT")
     return connected_components(links).toDF("fingerprint", "root")
 

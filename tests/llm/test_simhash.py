@@ -69,6 +69,17 @@ def test_chains_and_crowds_lose_no_link(make, settings):
     assert found == [(value, root) for value, root in expected if value != root]
 
 
+def test_cells_that_tasks_divide_lose_no_link(make):
+    pick = random.Random(11)
+    centre = pick.getrandbits(64)
+    flips = (pick.sample(range(64), pick.randrange(2, 7)) for _ in range(3000))
+    made = sorted({signed(centre ^ sum(1 << bit for bit in bits)) for bits in flips})
+    expected = zip(made, least_reachable(made, made))
+    found = values(simhash.fingerprint_components(make.rows("fingerprint BIGINT", zip(made))))
+    assert found == [(value, root) for value, root in expected if value != root]
+    assert len(made) / 4 < len(found) < len(made) - 100
+
+
 def test_odd_rows_have_their_defined_groups(make):
     long = prose("aa", 80_000, 1)
     texts = [*ODD_TEXTS, "two\twords", long, f"{long} and more"]
