@@ -129,13 +129,18 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class ReplaySource:
-    """Answers each request with the last response that was landed for it, without a network."""
+    """Answers each request with the last response landed for its run day, without a network.
+
+    Bodies are replayed as they were landed. Where a gas request looks back further than the landed
+    one did, ``covers_from`` lies after ``date_from`` and so shows which days were not answered.
+    """
 
     gas_responses: DataFrame
     generation_responses: DataFrame | None = None
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        landed = self.gas_responses.withColumn("feed", F.lit("gas")).select(*REQUEST_KEY, *_ANSWER)
+        landed = self.gas_responses.withColumn("feed", F.lit("gas"))
+        landed = landed.selectExpr(*REQUEST_KEY, "date_from AS covers_from", *_ANSWER)
         if self.generation_responses is not None:
             polls = self.generation_responses.select(
                 F.lit("generation").alias("feed"),
@@ -145,7 +150,9 @@ class ReplaySource:
             landed = landed.unionByName(polls, allowMissingColumns=True)
         last = keep_last(landed, REQUEST_KEY, ["response_id"], attempts=F.count("*"))
         answered = join_null_safe(requests, last, REQUEST_KEY, "left")
-        return answered.fillna(0, ["attempts"]).selectExpr("*", *_COVERS_REQUEST)
+        return answered.fillna(0, ["attempts"]).withColumns(
+            {"covers_from": F.greatest("covers_from", "date_from"), "covers_to": F.col("date_to")}
+        )
 
 
 @dataclass(frozen=True)

@@ -157,6 +157,21 @@ def test_the_feeds_are_replayed_unless_live_access_is_switched_on(spark, make, t
     ]
 
 
+@pytest.mark.parametrize(("lookback_days", "days_covered"), [(1, 2), (3, 4), (7, 4)])
+def test_a_replay_covers_only_days_that_were_asked_for_and_landed(
+    spark, make, tmp_path, lookback_days, days_covered
+):
+    data_dir = make.folder(
+        tmp_path,
+        gas_catalogue=[{"pubob_id": "A"}],
+        gas_responses=[{"date_from": "2026-04-11", "date_to": "2026-04-14"}],
+        generation_responses=[{"body": "[]"}],
+    )
+    landed = feeds.live_feed_fetch(spark, data_dir, lookback_days=lookback_days)
+    (gas,) = landed.where("feed = 'gas'").collect()
+    assert (gas.covers_to, (gas.covers_to - gas.covers_from).days + 1) == (RUN_DAY, days_covered)
+
+
 def test_the_live_branch_needs_only_the_catalogue(spark, make, tmp_path, configure):
     configure(feeds.LIVE_FEEDS_SETTING, "true")
     items = [f"I{n}" for n in range(40)]
