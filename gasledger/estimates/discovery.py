@@ -40,6 +40,7 @@ MIN_SIGNIFICANCE = 6.0
 EXPLAINED_SHARE = 0.05
 # A figure is wild, such as one in the wrong unit, if it strays this much further than most do.
 WILD_FACTOR = 5
+REWEIGHINGS = 4
 
 TILE_GAPS = 512
 TILE_SITES = 2048
@@ -57,16 +58,24 @@ def _totals(catalogue: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _with_usual(series: DataFrame) -> DataFrame:
-    """Add whether each figure is ``tame``, and the ``usual`` tame one on alike days."""
+    """Add whether each figure is ``tame``, and the ``usual`` tame one on alike days.
+
+    A figure is trusted less as its doubt exceeds how far the series typically moves. Doubtful days
+    therefore neither hide a wild figure nor shift the usual one.
+    """
     own, alike = "OVER (PARTITION BY pubob_id)", "OVER (PARTITION BY pubob_id, alike)"
+    typical = f"percentile(off, 0.5) {own} + {NOISE_MCM}"
+    weight = "IF(tame, trust, NULL)"
     return (
         series.selectExpr("*", _ALIKE)
         .repartition("pubob_id")
-        .selectExpr("*", f"abs(mcm - percentile(mcm, 0.5) {alike}) AS strayed")
+        .selectExpr("*", f"abs(mcm - percentile(mcm, 0.5) {alike}) AS off")
+        .selectExpr("*", f"1 / (1 + doubt / pow({typical}, 2)) AS trust")
+        .selectExpr("*", "off * sqrt(trust) AS strayed")
         .selectExpr("*", f"nullif(percentile(strayed, 0.9) {own}, 0) AS most")
         .selectExpr("*", f"coalesce(strayed <= {WILD_FACTOR} * most, true) AS tame")
-        .selectExpr("*", f"avg(IF(tame, mcm, NULL)) {alike} AS usual")
-        .drop("strayed", "most")
+        .selectExpr("*", f"sum({weight} * mcm) {alike} / sum({weight}) {alike} AS usual")
+        .drop("off", "trust", "strayed", "most")
     )
 
 
@@ -134,11 +143,28 @@ def _by_day(series: pa.Table, calendar: np.ndarray) -> np.ndarray:
     return matrices
 
 
+def _day_weights(open_on: np.ndarray, gap: np.ndarray, doubt: np.ndarray) -> np.ndarray:
+    """How much each day of each gap counts: less as its doubt nears the gap's own spread.
+
+    That spread is itself a weighted mean, or the days on which a large member is silent would set
+    it and drown a small missing one. A few wrong figures could do the same, so what a day adds to
+    the variance is capped at the 90th percentile of the days, or at their mean if that is more.
+    """
+    squares, weight = gap**2, open_on
+    for _ in range(REWEIGHINGS):
+        spread = np.average(squares, axis=1, weights=weight, keepdims=True)
+        weight = open_on / (spread / 4 + doubt + NOISE_MCM**2)
+    added = np.where(open_on > 0, weight * squares, np.nan)
+    most = np.maximum(np.nanquantile(added, 0.9, axis=1), np.nanmean(added, axis=1))[:, None]
+    return np.divide(most, squares, out=weight, where=added > most)
+
+
 def _best_in_tile(tile: pa.Table) -> pa.Table:
     """Per gap, the site whose removal leaves least of its variance, if that is no accident.
 
-    A site that does not halve the variance may only resemble a missing one. It must then be part of
-    the gap, and bring its level nearer to zero.
+    A site is tested on the days that it shares with the gap, but ranked on all the gap's days, so
+    a series goes before a short-lived copy of itself. One that does not halve the variance may only
+    resemble a missing one. It must then be part of the gap, and bring its level nearer to zero.
     """
     tile = tile.sort_by("pubob_id")
     gaps, sites = tile.filter(tile["taken"].is_valid()), tile.filter(tile["taken"].is_null())
@@ -146,8 +172,7 @@ def _best_in_tile(tile: pa.Table) -> pa.Table:
         return pa.table({})
     calendar = np.unique(tile["days"].combine_chunks().flatten().field("day"))
     (open_on, gap, doubt), (held, site, _) = _by_day(gaps, calendar), _by_day(sites, calendar)
-    spread = (gap**2).sum(axis=1, keepdims=True) / open_on.sum(axis=1, keepdims=True)
-    weight = open_on / (spread / 4 + doubt + NOISE_MCM**2)
+    weight = _day_weights(open_on, gap, doubt)
 
     days, before, shared = open_on @ held.T, (weight * gap**2) @ held.T, (weight * gap) @ site.T
     after = before - 2 * np.abs(shared) + weight @ (site**2).T
@@ -158,6 +183,9 @@ def _best_in_tile(tile: pa.Table) -> pa.Table:
     passes = (days >= MIN_DAYS) & (freedom.clip(0) * (1 - left) > MIN_SIGNIFICANCE**2 * left)
     is_part = (sign > 0) & (np.abs(level - sites["level"].to_numpy()) < np.abs(level))
     passes &= is_part | (left <= 0.5)
+    whole = (weight * gap**2).sum(axis=1, keepdims=True)
+    explained = np.divide(before - after, whole, out=np.zeros_like(after), where=whole > 0)
+    left = (1 - explained).round(9).clip(0)
 
     places = {site_id: place for place, site_id in enumerate(sites["pubob_id"].to_pylist())}
     for row, taken in enumerate(gaps["taken"].to_pylist()):

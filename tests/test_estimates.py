@@ -184,7 +184,22 @@ def test_discovery_loses_no_total_and_ignores_unrelated_sites(make, monkeypatch)
     assert found(1000) == among_few
 
 
-def test_discovery_finds_members_that_are_hidden_in_the_sample_tables(spark, make, data_root):
+def test_discovery_sees_past_a_large_unreliable_member_and_short_lived_copies(make):
+    noise = np.random.default_rng(4)
+    large, flows = noise.normal(150, 20, 170), 4 + noise.uniform(-1, 1, (40, 170))
+    sites = {f"S{n:02}": flow for n, flow in enumerate(flows)}
+    sites["LARGE"] = [None if n % 5 == 0 else v + 15 * (n % 41 == 1) for n, v in enumerate(large)]
+    sites["RETIRED"], sites["RENEWED"] = flows[2][:85], [None] * 85 + list(flows[2][85:])
+    totals = {"UNEVEN": large + flows[0], "COPIED": flows[1] + flows[2]}
+    links = make.table("series_links", [("UNEVEN", "member", "LARGE"), ("COPIED", "member", "S01")])
+
+    found = discovery.discover_members(make.current(sites | totals), make.catalogue(), links)
+    assert values(found, "total_id", "member_id") == [("COPIED", "S02"), ("UNEVEN", "S00")]
+
+
+@pytest.fixture(scope="module")
+def reconciled(spark, data_root):
+    """The sample tables, their figures and links, and the member sites of totals without a gap."""
     inputs = Inputs(spark, str(data_root / "sf0.01"))
     current = written(current_figures(inputs.log))
     known = discovery.discover_members(current, inputs.catalogue, inputs.links)
@@ -194,6 +209,11 @@ def test_discovery_finds_members_that_are_hidden_in_the_sample_tables(spark, mak
     for total, kind, item in links:
         if kind == "member" and outcomes.get(total) == "no_gap" and item in sites - outcomes.keys():
             members[total].append(item)
+    return inputs, current, links, dict(members)
+
+
+def test_discovery_finds_members_that_are_hidden_in_the_sample_tables(make, reconciled):
+    inputs, current, links, members = reconciled
     hidden = {(total, own[len(own) // 2]) for total, own in members.items()}
 
     left = make.table("series_links", [link for link in links if link[::2] not in hidden])
@@ -201,3 +221,24 @@ def test_discovery_finds_members_that_are_hidden_in_the_sample_tables(spark, mak
     found = {pair for pair in values(rows, "total_id", "member_id") if pair[0] in members}
     assert found <= hidden
     assert len(found) >= 0.9 * len(hidden) >= 9
+
+
+def test_discovery_finds_each_member_of_the_sample_tables_when_hidden_in_turn(make, reconciled):
+    inputs, current, links, members = reconciled
+    trials = [(total, site, f"{total} less {site}") for total in members for site in members[total]]
+    trial_links = [
+        (trial, kind, item if item != site else "UNPUBLISHED")
+        for total, site, trial in trials
+        for owner, kind, item in links
+        if owner == total != item and kind == "member"
+    ]
+    names = make.rows("pubob_id STRING, site STRING, trial STRING", trials)
+    copies = current.join(names, "pubob_id").withColumn("pubob_id", F.col("trial"))
+    figures = current.union(copies.select(current.columns))
+
+    all_links = make.table("series_links", links + trial_links)
+    rows = discovery.discover_members(figures, inputs.catalogue, all_links)
+    named = rows.where("total_id LIKE '% less %' AND member_id IS NOT NULL")
+    found = set(values(named, "total_id", "member_id"))
+    assert found <= {(trial, site) for _, site, trial in trials}
+    assert len(found) >= 0.9 * len(trials) >= 30
