@@ -21,12 +21,13 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.types import StructType
 
 from gasledger.llm import bloom_tables
 from gasledger.llm.bloom_tables import CELL, PROBES, Entries
 from gasledger.llm.workers import list_array, utf8_values
-from gasledger.operators.skew import thinned
+from gasledger.operators.skew import lookup, thinned
 from gasledger.shipping import ship_library
 from gasledger.workspace import written
 
@@ -46,6 +47,7 @@ _DIFFERENCE = pa.struct(
         "cells": pa.int64(),
     }
 )
+_PARAGRAPHS = pa.schema({"digest": pa.int64(), "position": pa.int64(), "paragraph": pa.binary()})
 
 
 def paragraph_digests(text: bytes) -> dict[int, bytes]:
@@ -206,3 +208,43 @@ def changed_documents(old: DataFrame, new: DataFrame, cells: int = CELLS) -> Dat
         thin = (thinned(docs.select("doc_id", "text"), stuck, "doc_id") for docs in (old, new))
         sides = [docs.join(stuck, "doc_id", "left_semi") for docs in thin]
         cells *= _GROWTH_BETWEEN_SCANS
+
+
+def _listed_paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        owners, found = [], []
+        for row, (text, listed) in enumerate(zip(utf8_values(batch["text"]), batch["digests"])):
+            signed = {digest % 2**64: digest for digest in listed.as_py()}
+            for position, (digest, paragraph) in enumerate(paragraph_digests(text).items()):
+                if digest in signed:
+                    owners.append(row)
+                    found.append((signed[digest], position, paragraph))
+        if found:
+            paragraphs = pa.record_batch([*zip(*found)], schema=_PARAGRAPHS)
+            yield paragraphs.add_column(0, "doc_id", batch["doc_id"].take(owners))
+
+
+def changed_paragraphs(old: DataFrame, new: DataFrame, changes: DataFrame) -> DataFrame:
+    """The text behind each digest that ``changed_documents`` found for the same two corpora.
+
+    Returns ``doc_id``, ``change`` (``removed`` or ``added``), ``digest``, the ``position`` from 0
+    among the paragraphs of its own version, and the whole ``paragraph``, however long. Where only
+    the number of a paragraph's repeats differs, the last ones are those that changed.
+
+    Every digest gives one row, with its first position if several rows of an id hold it. Null
+    texts and rows without an id give none, and so do empty tables. Other columns are ignored. No
+    document is shuffled as long as the changes can be broadcast.
+    """
+    ship_library(changes.sparkSession)
+
+    def side(docs: DataFrame, change: str) -> DataFrame:
+        wanted = changes.selectExpr("doc_id", f"{change} AS digests").where("size(digests) > 0")
+        texts = thinned(docs.select("doc_id", F.col("text").cast("string")), wanted, "doc_id")
+        schema = StructType([texts.schema["doc_id"], *from_arrow_schema(_PARAGRAPHS)])
+        found = lookup(texts, wanted, "doc_id").mapInArrow(_listed_paragraphs, schema)
+        return found.withColumn("change", F.lit(change))
+
+    first = F.min(F.struct("position", F.col("paragraph").cast("string").alias("paragraph")))
+    both = side(old, "removed").union(side(new, "added"))
+    firsts = both.groupBy("doc_id", "change", "digest").agg(first.alias("first"))
+    return firsts.select("doc_id", "change", "digest", "first.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -109,6 +110,36 @@ def test_two_corpora_are_reconciled_by_ever_larger_sketches(make, configure, bro
         assert_tells_the_difference(row, old.get(row.doc_id), new.get(row.doc_id))
 
 
+def surplus_paragraphs(text, other):
+    lines = filter(None, (line.strip(" \t\x0b\x0c") for line in re.split("[\r\n]", text or "")))
+    unmatched = paragraphs(other)
+    for position, line in enumerate(lines):
+        unmatched[line] -= 1
+        if unmatched[line] < 0:
+            yield position, line
+
+
+def test_the_digests_of_a_difference_lead_back_to_their_paragraphs(make, configure):
+    pairs = [
+        *zip(ODD_TEXTS, ODD_TEXTS[::-1]),
+        ("Chorus.\nVerse.\n\n Chorus.\r\nChorus.", "Verse.\nChorus.\nCoda."),
+        (numbered(range(20_000)), numbered(range(1, 20_000)) + "\n" + "long " * 200_000),
+    ]
+    rows = ([*enumerate(side), (9, side[9]), (None, "x")] for side in zip(*pairs))
+    old, new = (with_clashing_columns(make.rows(DOCUMENTS, own)) for own in rows)
+    changes = fingerprints.changed_documents(old, new, cells=64)
+    expected = sorted(
+        (no, change, *found)
+        for no, pair in enumerate(pairs)
+        for change, versions in (("removed", pair), ("added", pair[::-1]))
+        for found in surplus_paragraphs(*versions)
+    )
+    for broadcast_limit in ("10MB", "-1"):
+        configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+        found = fingerprints.changed_paragraphs(old, new, changes)
+        assert values(found, "doc_id", "change", "position", "paragraph") == expected
+
+
 def test_sample_documents_share_a_fingerprint_if_they_share_their_paragraphs(
     spark, sample_dir, sample_documents
 ):
@@ -122,6 +153,8 @@ def test_empty_tables_and_impossible_sizes(make):
     nothing = make.rows(DOCUMENTS, [])
     assert fingerprints.fingerprint_documents(nothing).isEmpty()
     assert fingerprints.compare_versions(nothing, "text", "lang").isEmpty()
-    assert fingerprints.changed_documents(nothing, nothing).isEmpty()
+    changes = fingerprints.changed_documents(nothing, nothing)
+    assert changes.isEmpty()
+    assert fingerprints.changed_paragraphs(nothing, nothing, changes).isEmpty()
     with pytest.raises(ValueError, match="multiple"):
         fingerprints.fingerprint_documents(nothing, cells=10)
