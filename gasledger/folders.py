@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from dataclasses import dataclass
 from functools import cache, cached_property
+from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -113,8 +115,24 @@ class Folder:
         self._files.delete(self._location, True)
 
     def move_to(self, target: Folder) -> None:
-        """Rename to a path that is still free."""
-        if self._files.exists(target._location):
+        """Rename to a path that is still free.
+
+        If a folder takes that path at the last moment, Hadoop's plain rename moves the source into
+        it. On HDFS and on a mounted disk, a rename that fails in that case is used instead.
+        """
+        if target.exists():
             raise FileExistsError(target.path)
-        if not self._files.rename(self._location, target._location):
+        source = urlsplit(self.uri)
+        if source.scheme in ("hdfs", "viewfs"):
+            self._rename_strictly(target)
+        elif source.scheme == "file" and not os.path.isfile(unquote(source.path)):
+            os.rename(unquote(source.path), unquote(urlsplit(target.uri).path))
+        elif not self._files.rename(self._location, target._location):
             raise OSError(f"cannot rename {self.path} to {target.path}")
+
+    def _rename_strictly(self, target: Folder) -> None:
+        jvm, gateway = self.spark._jvm, self.spark.sparkContext._gateway
+        open_context = _java(jvm, "org.apache.hadoop.fs.FileContext", "getFileContext")
+        no_options = gateway.new_array(_java(jvm, "org.apache.hadoop.fs.Options", "Rename"), 0)
+        context = open_context(self._files.getUri(), self._files.getConf())
+        context.rename(self._location, target._location, no_options)

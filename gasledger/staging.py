@@ -9,6 +9,9 @@ change counts. Its files are moved in, and only after that is what they displace
 
 Only writers move files: each first makes the moves that a stopped one left undone. A reader changes
 nothing and needs no right to. It takes a marked change's files from wherever they are.
+
+Of writers that began from the same content, at most one marks its change. None of them waits for
+another, so a job that is killed leaves no lock behind.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from gasledger.folders import Folder
 PATIENCE_SECONDS = 300
 
 _PAUSE_SECONDS = 0.1
-_FILES, _DISPLACED = "files", "displaced.txt"
+_FILES, _DISPLACED, _CLAIMS = "files", "displaced.txt", "_claims"
 _WHOLE, _DONE = ".whole", ".done"
 
 Result = TypeVar("Result")
@@ -86,10 +89,14 @@ def staged_names(parent: Folder) -> list[str]:
     return (parent / "_staging").names()
 
 
-def _marks(target: Folder, kind: str = "") -> list[Folder]:
+def _marks(target: Folder) -> list[Folder]:
     """Every change leaves a mark of its own, so equal marks mean that none has come between."""
     staging = _staging(target)
-    return [staging / name for name in staging.names() if name.endswith(kind)]
+    return [staging / name for name in staging.names()]
+
+
+def _of_kind(marks: list[Folder], kind: str) -> list[Folder]:
+    return [mark for mark in marks if mark.name.endswith(kind)]
 
 
 def _change(mark: Folder) -> Draft:
@@ -137,56 +144,109 @@ def reading(target: Folder, read: Callable[[Content], Result]) -> Result:
         time.sleep(_PAUSE_SECONDS)
 
 
+def _move_first(source: Folder, target: Folder, source_may_return: bool = False) -> bool:
+    """Make a move unless another writer takes the source first, and say whether it was made.
+
+    Where new files take the source's path, only the occupied target shows that it was taken.
+    """
+    try:
+        source.move_to(target)
+    except (OSError, Py4JJavaError):
+        if source.exists() and not (source_may_return and target.exists()):
+            raise
+        return False
+    return True
+
+
 def _move_in(new: Folder, target: Folder) -> None:
     """A partition that the target lacks goes in one rename."""
     for name in new.names():
         if (target / name).exists():
             _move_in(new / name, target / name)
         else:
-            (new / name).move_to(target / name)
+            _move_first(new / name, target / name)
+
+
+def _make_moves(mark: Folder, target: Folder, ended: list[Folder]) -> None:
+    change, name = _change(mark), mark.name.removesuffix(_WHOLE)
+    # Asked before the new files are looked for, so that it can only be true of the old ones.
+    is_occupied, aside = target.exists(), (retired(target) / name).create()
+    if change.displaced is not None:
+        _move_in(change.files, target)
+        for file in change.displaced:
+            if (old := target / file).exists():
+                _move_first(old, aside / file.replace("/", "-"))
+    elif change.files.exists():
+        if is_occupied:
+            _move_first(target, aside / target.name, source_may_return=True)
+        _move_first(change.files, target)
+    for earlier in ended:
+        _move_first(earlier, aside / f"_{earlier.name}")
+    _move_first(mark, mark.parent / f"{name}{_DONE}")
 
 
 def finish(target: Folder) -> None:
-    """As the folder's writer, make the remaining moves of a change that is marked as whole."""
-    for mark in _marks(target, _WHOLE):
-        change, name = _change(mark), mark.name.removesuffix(_WHOLE)
-        # Asked before the new files are looked for, so that it can only be true of the old ones.
-        is_occupied, aside = target.exists(), (retired(target) / name).create()
-        if change.displaced is not None:
-            _move_in(change.files, target)
-            for file in change.displaced:
-                if (old := target / file).exists():
-                    old.move_to(aside / file.replace("/", "-"))
-        elif change.files.exists():
-            if is_occupied:
-                target.move_to(aside / target.name)
-            change.files.move_to(target)
-        for earlier in _marks(target, _DONE):
-            earlier.move_to(aside / f"_{earlier.name}")
-        mark.move_to(mark.parent / f"{name}{_DONE}")
+    """As the folder's writer, make the remaining moves of a change that is marked as whole.
+
+    The change's own writer may not have stopped, but still be making the same moves.
+    """
+    marks = _marks(target)
+    for mark in _of_kind(marks, _WHOLE):
+        try:
+            _make_moves(mark, target, _of_kind(marks, _DONE))
+        except Py4JJavaError:
+            if mark.exists():
+                raise
+
+
+def _settled_marks(target: Folder) -> list[Folder]:
+    """The marks at a moment when every marked change has been moved in."""
+    while _of_kind(marks := _marks(target), _WHOLE):
+        finish(target)
+    return marks
+
+
+def _mark_whole(name: str, target: Folder, began_at: list[Folder]) -> bool:
+    """Mark a written change as whole, unless another writer has come between.
+
+    Each writer states its claim before it looks for those of others, so of any two the later finds
+    the earlier. Either it retires that rival's folder, which then cannot be marked, or the rival
+    has renamed the folder first, and the marks show it.
+    """
+    staging = _staging(target)
+    claim = (staging / _CLAIMS / name).create()
+    try:
+        for rival in set(claim.parent.names()) - {name}:
+            _move_first(staging / f"_{rival}", retired(target).create() / f"_{rival}")
+        if _marks(target) != began_at:
+            return False
+        return _move_first(staging / f"_{name}", staging / f"{name}{_WHOLE}")
+    finally:
+        claim.remove()
 
 
 @contextmanager
 def staged(target: Folder) -> Iterator[Draft]:
     """A change that is made to ``target`` if the block ends well, and if it changes anything.
 
-    A folder takes one writer at a time. If a second has finished during the block, what the first
-    has read is out of date, and its change is refused.
+    A folder takes one writer at a time. If a second marks a change at any moment before the first
+    does, what the first has read is out of date, and its change is refused.
     """
-    finish(target)
-    began_at, name = _marks(target), uuid.uuid4().hex
+    began_at, name = _settled_marks(target), uuid.uuid4().hex
     folder = _staging(target) / f"_{name}"
     draft = Draft(folder / _FILES)
+    overtaken = ConcurrentChange(f"another job has written {target.path}; run this one again")
     try:
         yield draft
         if _marks(target) != began_at:
-            raise ConcurrentChange(f"another job has written {target.path}; run this one again")
+            raise overtaken
         if draft.displaced is not None:
             if not draft.displaced and not draft.files.names():
                 return
             folder.write_bytes(_DISPLACED, "\n".join(draft.displaced).encode())
         draft.files.create()
-        folder.move_to(folder.parent / f"{name}{_WHOLE}")
+        if not _mark_whole(name, target, began_at):
+            raise overtaken
     finally:
         folder.remove()
     finish(target)

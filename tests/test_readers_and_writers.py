@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import replace
 from itertools import count
 
@@ -137,6 +138,92 @@ def test_the_slower_of_two_writers_is_refused_and_leaves_nothing(spark, tmp_path
     assert not [*tmp_path.rglob("slow")]
 
 
+@pytest.fixture
+def cut_in(monkeypatch):
+    """Run a rival once, just before the move that follows some others."""
+    move_to, waiting = Folder.move_to, []
+
+    def move(source, target):
+        if waiting and (rival := waiting.pop()):
+            rival()
+        move_to(source, target)
+
+    monkeypatch.setattr(Folder, "move_to", move)
+    return lambda rival, after_moves=0: waiting.extend([rival, *[None] * after_moves])
+
+
+def test_a_key_that_two_writers_append_at_once_is_stored_once(store, make, cut_in):
+    table = store.table(NOTES)
+    table.write(notes(make, (day(0), "a", 1)))
+    cut_in(lambda: table.write(notes(make, (day(0), "b", 2))))
+    with pytest.raises(staging.ConcurrentChange):
+        table.write(notes(make, (day(0), "b", 3)))
+    assert numbers(table.read()) == [1, 2]
+
+
+@pytest.mark.parametrize("moves", range(1, 5))
+@pytest.mark.parametrize(("displaced", "both"), [(None, "cde"), (["p=1/a"], "bcde")])
+def test_a_writer_that_starts_during_the_moves_of_another_builds_on_its_change(
+    spark, tmp_path, cut_in, displaced, both, moves
+):
+    target = Folder(spark, str(tmp_path / "folder"))
+    put(target, None, "p=1/a", "p=1/b")
+    cut_in(lambda: put(target, [], "p=2/e"), moves)
+    put(target, displaced, "p=1/c", "p=2/d")
+    assert texts(target) == [*both] == sorted(name[-1] for name in target.files())
+    assert [mark.suffix for mark in tmp_path.glob("_staging/folder/*.*")] == [".done"]
+
+
+def test_a_writer_killed_just_before_its_mark_holds_up_no_other(
+    spark, tmp_path, stop_at, monkeypatch
+):
+    target = Folder(spark, str(tmp_path / "folder"))
+    monkeypatch.setattr(Folder, "remove", lambda _: None)
+    stop_at(target.name)
+    with pytest.raises(Stopped):
+        put(target, None, "a")
+    put(target, None, "b")
+    assert texts(target) == ["b"]
+    assert [path.relative_to(tmp_path).parts[0] for path in tmp_path.rglob("a")] == ["_retired"]
+
+
+@pytest.mark.parametrize("scheme", ["file", "viewfs"])
+def test_a_folder_is_never_moved_into_one_that_has_just_taken_its_new_path(
+    spark, tmp_path, monkeypatch, scheme
+):
+    mount = "fs.viewfs.mounttable.moves.link./data"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    root = Folder(spark, {"file": str(tmp_path), "viewfs": "viewfs://moves/data"}[scheme])
+    source, aside = root / "100% é?", root / "aside #1"
+    source.write_bytes("old", b"")
+    source.move_to(aside)
+    source.write_bytes("new", b"")
+    monkeypatch.setattr(Folder, "exists", lambda _: False)
+    with pytest.raises((OSError, Py4JJavaError)):
+        source.move_to(aside)
+    assert (source.names(), aside.names()) == (["new"], ["old"])
+
+
+@pytest.mark.parametrize("replaces_all", [False, True])
+def test_threads_that_count_up_one_file_lose_no_step(spark, tmp_path, replaces_all):
+    target = Folder(spark, str(tmp_path / "folder"))
+    put(target, None, "0-0")
+
+    def count_up(step):
+        while True:
+            with suppress(staging.ConcurrentChange):
+                with staging.staged(target) as draft:
+                    held = target.files()
+                    counted = max((int(name.split("-")[0]) for name in held), default=0)
+                    draft.displaced = None if replaces_all else held
+                    draft.files.write_bytes(f"{counted + 1}-{step}", b"")
+                return
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(count_up, range(16)))
+    assert [name.split("-")[0] for name in target.files()] == ["16"]
+
+
 def test_rows_opened_before_an_upsert_fail_sooner_than_come_short(store, make, configure):
     configure("spark.sql.files.ignoreMissingFiles", "true")
     table, write = prepared(store, make, "upsert")
