@@ -89,7 +89,8 @@ def feed_fanout_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     responses = inputs.gas_responses
     requests = fetching.gas_requests(inputs.catalogue, days_of(responses, "date_to"))
-    landed = refresh.land_answers(new_store(spark), fetching.ReplaySource(responses), requests)
+    source = fetching.ReplaySource(responses, verbatim=True)
+    landed = refresh.land_answers(new_store(spark), source, requests)
     return verdicts(gas_feed.parse_responses(landed.rows)).select(
         F.expr("date_to AS run_day"),
         "pubob_id",

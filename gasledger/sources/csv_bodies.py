@@ -7,7 +7,7 @@ long for one task is shuffled, after it is cut into pieces.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,12 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(line, ","))
 
 
+def _with_header(documents: DataFrame, body: ColumnOrName) -> DataFrame:
+    return documents.withColumn("_lines", _lines(body)).withColumn(
+        "header", F.transform(_fields(F.get("_lines", 0)), lambda name: F.trim(name))
+    )
+
+
 def is_long() -> Column:
     return F.coalesce(F.octet_length("body"), F.lit(0)) > LONG_BODY_BYTES
 
@@ -74,9 +80,7 @@ def with_csv_records(
     ``fields`` maps each struct field to its header name. Blank lines are skipped, and a field
     that the header or the line lacks is null. Both new columns are null without a body.
     """
-    split = documents.withColumn("_lines", _lines(body)).withColumn(
-        "header", F.transform(_fields(F.get("_lines", 0)), lambda name: F.trim(name))
-    )
+    split = _with_header(documents, body)
     places = F.transform(
         F.lit([*fields.values()]), lambda name: (F.array_position("header", name) - 1).cast("int")
     )
@@ -91,6 +95,24 @@ def with_csv_records(
     return located.select(*documents.columns, "header", records.alias("records"))
 
 
+def without_records(
+    documents: DataFrame, where: Column, heading: str, goes: Callable[[Column], Column]
+) -> DataFrame:
+    """Take the lines whose field under ``heading`` ``goes`` out of each ``body`` ``where``.
+
+    A line stays if that test gives null, and a body that loses no line stays as it is.
+    """
+
+    def stays(line: Column, at: Column) -> Column:
+        return (at == 0) | ~goes(F.get(_fields(line), F.col("_place"))).eqNullSafe(True)
+
+    split = _with_header(documents, F.when(where, F.col("body")))
+    place = (F.array_position("header", heading) - 1).cast("int")
+    cut = with_costly_columns(split, _place=place).withColumn("_kept", F.filter("_lines", stays))
+    shorter = F.when(F.array_size("_kept") < F.array_size("_lines"), F.array_join("_kept", "\r\n"))
+    return cut.withColumn("body", F.coalesce(shorter, "body")).select(*documents.columns)
+
+
 def missing_headers(names: Iterable[str]) -> Column:
     """Those of the names that ``header`` lacks, in the order given."""
     return F.array_except(F.lit(list(names)), F.expr("coalesce(header, array())"))

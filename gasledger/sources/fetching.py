@@ -31,6 +31,7 @@ from gasledger.operators.catalogue import active_items
 from gasledger.operators.merges import keep_last, unseen_rows
 from gasledger.operators.skew import lookup
 from gasledger.shipping import ship_library
+from gasledger.sources import gas_feed, generation_feed
 
 LOOKBACK_DAYS = 3
 FETCH_TASKS = 4
@@ -131,12 +132,14 @@ class Source(Protocol):
 class ReplaySource:
     """Answers each request with the last response landed for its run day, without a network.
 
-    Bodies are replayed as they were landed. Where a gas request looks back further than the landed
-    one did, ``covers_from`` lies after ``date_from`` and so shows which days were not answered.
+    A request that looks back less far than the landed one did gets a body without the earlier days,
+    unless the replay is ``verbatim``. Where a gas request looks back further, ``covers_from`` lies
+    after ``date_from`` and so shows which days were not answered.
     """
 
     gas_responses: DataFrame
     generation_responses: DataFrame | None = None
+    verbatim: bool = False
 
     def answer(self, requests: DataFrame) -> DataFrame:
         landed = self.gas_responses.withColumn("feed", F.lit("gas"))
@@ -150,6 +153,11 @@ class ReplaySource:
             landed = landed.unionByName(polls, allowMissingColumns=True)
         last = keep_last(landed, REQUEST_KEY, ["response_id"], attempts=F.count("*"))
         answered = join_null_safe(requests, last, REQUEST_KEY, "left")
+        if not self.verbatim:
+            gas_from = F.expr("IF(date_from > covers_from, date_from, NULL)")
+            generation_from = F.expr("IF(feed = 'generation', date_from, NULL)")
+            answered = gas_feed.without_days_before(answered, gas_from)
+            answered = generation_feed.without_days_before(answered, generation_from)
         return answered.fillna(0, ["attempts"]).withColumns(
             {"covers_from": F.greatest("covers_from", "date_from"), "covers_to": F.col("date_to")}
         )

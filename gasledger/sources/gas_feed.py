@@ -19,6 +19,7 @@ from gasledger.sources.csv_bodies import (
     is_long,
     missing_headers,
     with_csv_records,
+    without_records,
 )
 from gasledger.sources.responses import (
     ARRIVAL,
@@ -97,6 +98,19 @@ def parse_responses(responses: DataFrame, catalogue: DataFrame | None = None) ->
     return short.unionByName(judged_as_wholes(_parse(in_pieces(long)), long))
 
 
+def without_days_before(responses: DataFrame, first_day: Column) -> DataFrame:
+    """Cut the records of earlier gas days out of each ``body`` that has a ``first_day``.
+
+    A record without a readable day stays, so it still fails its response if it did before.
+    """
+    return without_records(
+        responses,
+        was_answered() & first_day.isNotNull(),
+        HEADINGS["gas_day"],
+        lambda text: parse_day_first(text).cast("date") < first_day,
+    )
+
+
 def revisions(parsed: DataFrame, *carried: str) -> DataFrame:
     """The records of parsed responses of active items, stamped with the time of their fetch."""
     records = records_of(parsed, "pubob_id", "unit_raw", "fetched_at", *carried)

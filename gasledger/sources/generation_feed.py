@@ -96,6 +96,29 @@ def _judged(rows: DataFrame) -> DataFrame:
     ).drop("texts", "if_empty", "typed", "verdict")
 
 
+def without_days_before(responses: DataFrame, first_day: Column) -> DataFrame:
+    """Cut the records of earlier settlement days out of each ``body`` that has a ``first_day``.
+
+    What is left is a bare array. A record without a readable day stays, and so does the whole of a
+    body that loses no record or that lists anything but records.
+    """
+
+    def stays(record: Column) -> Column:
+        day = parse_iso_date(F.get_json_object(record, "$.settlementDate"))
+        return ~(day < first_day).eqNullSafe(True)
+
+    can_be_cut = first_day.isNotNull() & was_answered() & _is_whole()
+    cut = (
+        responses.withColumn("document", F.when(can_be_cut, F.expr(_AS_OBJECT)))
+        .withColumn("_listed", _data("STRING"))
+        .withColumn("_kept", F.filter("_listed", stays))
+    )
+    are_records = F.forall("_listed", lambda record: record.startswith("{"))
+    is_shorter = F.array_size("_kept") < F.array_size("_listed")
+    shorter = F.when(are_records & is_shorter, F.format_string("[%s]", F.array_join("_kept", ",")))
+    return cut.withColumn("body", F.coalesce(shorter, "body")).select(*responses.columns)
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome`` and typed ``records``.
 

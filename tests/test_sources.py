@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import random
 from collections import Counter
 from datetime import date
@@ -13,6 +14,7 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from gasledger import cli
 from gasledger.folders import Folder
@@ -172,6 +174,48 @@ def test_a_replay_covers_only_days_that_were_asked_for_and_landed(
     assert (gas.covers_to, (gas.covers_to - gas.covers_from).days + 1) == (RUN_DAY, days_covered)
 
 
+def replayed_bodies(make, gas, generation, lookback_days, **options):
+    window = {"date_from": "2026-04-11", "date_to": "2026-04-14"}
+    landed = [{"pubob_id": item, "body": body, **window} for item, body in gas.items()]
+    polled = [{"body": generation, "fetched_at": "2026-04-14 09:00:00"}]
+    source = fetching.ReplaySource(
+        make.table("gas_responses", landed), make.table("generation_responses", polled), **options
+    )
+    requests = fetching.request_plan(make.catalogue(*gas), RUN_DAY, lookback_days)
+    return dict(values(source.answer(fetching.ready_to_send(requests)), "pubob_id", "body"))
+
+
+def test_a_replay_with_a_shorter_look_back_leaves_out_the_earlier_days(make):
+    later = ["13/4/2026,,,3", "14/4/2026 0:00,,,4", "31/2/2026,,,5", ",,,6"]
+    gas = {
+        "plain": gas_body("11/4/2026,,,1", later[0], "12/4/2026 23:59,,,2", *later[1:]),
+        "reordered": 'Value, Applicable For \n"1,5","12/4/2026"\n"2,5","13/4/2026"\n',
+        "recent": gas_body("", *later),
+        "page": "<html>\n11/4/2026\n</html>",
+        "silent": None,
+    }
+    days = ["2026-04-12", "2026-04-13", None, "2026-04-14"]
+    readings = generation_body(*({"settlementDate": day} for day in days))
+    generation = f'{{"data": {readings}}}'
+
+    cut = replayed_bodies(make, gas, generation, lookback_days=1)
+    assert json.loads(cut.pop(None)) == json.loads(readings)[1:]
+    assert cut.pop("plain").splitlines() == [GAS_HEADER, *later]
+    assert cut.pop("reordered").splitlines() == ["Value, Applicable For ", '"2,5","13/4/2026"']
+    assert cut == {item: gas[item] for item in ("recent", "page", "silent")}
+    as_landed = gas | {None: generation}
+    assert replayed_bodies(make, gas, generation, lookback_days=3) == as_landed
+    assert replayed_bodies(make, gas, generation, lookback_days=1, verbatim=True) == as_landed
+
+
+def test_a_faulty_generation_body_is_not_cut_into_a_sound_one(make):
+    early = generation_body({"settlementDate": "2026-04-01"}, {})
+    bodies = [early[:-9], f"{early} x", f"{early[:-1]}, 7]", f"{early[:-1]}, null]", "", None]
+    responses = make.table("generation_responses", [{"body": body} for body in bodies])
+    cut = generation_feed.without_days_before(responses, F.lit(RUN_DAY))
+    assert values(cut) == values(responses)
+
+
 def test_the_live_branch_needs_only_the_catalogue(spark, make, tmp_path, configure):
     configure(feeds.LIVE_FEEDS_SETTING, "true")
     items = [f"I{n}" for n in range(40)]
