@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from gasledger.folders import Folder
+from gasledger.operators import merges, repeats
 from gasledger.session import build_session
 from gasledger.store import Store
+from gasledger.workspace import written
 from tests.building import Stopped, Tables
 
 
@@ -96,3 +98,24 @@ def plan_of(capsys, configure) -> Callable[[DataFrame], str]:
         return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
     return explained
+
+
+@pytest.fixture
+def as_large(monkeypatch: pytest.MonkeyPatch) -> Callable[[DataFrame], DataFrame]:
+    """Treat every Parquet table as large enough to be sifted, and turn rows into such a table."""
+    monkeypatch.setattr(repeats, "LEAST_SIFTED_BYTES", 0)
+    monkeypatch.setattr(repeats, "_INPUT_BYTES_PER_BLOCK", 1)
+    return written
+
+
+@pytest.fixture
+def aggregated(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """How many rows have gone into each choice of one row per key."""
+    counts, one_per_key = [], merges._one_per_key
+
+    def counting(rows: DataFrame, *more) -> DataFrame:
+        counts.append(rows.count())
+        return one_per_key(rows, *more)
+
+    monkeypatch.setattr(merges, "_one_per_key", counting)
+    return counts
