@@ -19,10 +19,11 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime, timedelta
-from itertools import islice, product
+from itertools import chain, islice
 from typing import NamedTuple
 
-from pyarrow import fs
+import pyarrow.parquet as pq
+from pyarrow import RecordBatch, fs
 from pyspark.sql import Column, DataFrame, SparkSession, datasource
 
 from gasledger.functions.days import DAY
@@ -34,6 +35,7 @@ from gasledger.workspace import written
 _PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
 _AVAILABLE_NOW_SETTING = "spark.sql.streaming.triggerAvailableNowWrapper.enabled"
 _EPOCH = date(1970, 1, 1)
+_BATCH_ROWS, _BUFFER_BYTES = 1024, 2**20
 _COMPARISONS = {
     datasource.EqualTo: operator.eq,
     datasource.GreaterThan: operator.gt,
@@ -62,6 +64,10 @@ class Polling:
 
     ``receipts`` is a folder that all executors can open with PyArrow, such as a shared mount or a
     ``hdfs://`` or ``s3://`` address. Without it, a task that is run again asks again.
+
+    Every task gets a copy of ``items``. For a long list, leave them empty and name an
+    ``item_table`` instead: such a folder of Parquet files, with each ``pubob_id`` and its
+    ``number`` from 1, which tasks read a little at a time.
     """
 
     items: Sequence[str]
@@ -69,6 +75,11 @@ class Polling:
     last_day: date | None = None
     lookback_days: int = LOOKBACK_DAYS
     receipts: str | None = None
+    item_table: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.item_table and self.items:
+            raise ValueError("give either items or an item table")
 
     def options(self) -> dict[str, str]:
         given = asdict(self) | {"items": json.dumps([*self.items])}
@@ -82,6 +93,7 @@ class Polling:
             "last_day": date.fromisoformat,
             "lookback_days": int,
             "receipts": str,
+            "item_table": str,
         }
         given = (name for name in parsers if name in options)
         return Polling(**{name: parsers[name](options[name]) for name in given})
@@ -99,11 +111,25 @@ class Polling:
         return [_Series(0, "generation", None), *gas]
 
 
+def _opened(address: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+
+
+def batches_in(address: str) -> Iterator[RecordBatch]:
+    """The rows of a folder of Parquet files in their stored order, a few at a time."""
+    files, folder = _opened(address)
+    entries = files.get_file_info(fs.FileSelector(folder))
+    for path in sorted(entry.path for entry in entries if entry.extension == "parquet"):
+        with files.open_input_file(path) as source:
+            content = pq.ParquetFile(source, buffer_size=_BUFFER_BYTES, pre_buffer=False)
+            yield from content.iter_batches(_BATCH_ROWS, use_threads=False)
+
+
 class _Receipts:
     """One small file per finished request, under its run day, for a retention policy to expire."""
 
     def __init__(self, address: str) -> None:
-        self._files, self._folder = fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+        self._files, self._folder = _opened(address)
 
     def path(self, run_day: date, query: str) -> str:
         return f"{self._folder}/{run_day}/{hashlib.sha256(query.encode()).hexdigest()}.json"
@@ -124,10 +150,14 @@ class _Receipts:
 
 @dataclass
 class _Share(datasource.InputPartition):
-    """The requests of one task: each of its series on each run day."""
+    """The requests of one task: each of its series on each run day.
+
+    Of an item table, it has the numbers that leave the remainder ``task_no`` among all tasks.
+    """
 
     spans: Sequence[_Span]
     series: Sequence[_Series]
+    task_no: int
 
 
 class _Asking:
@@ -135,10 +165,20 @@ class _Asking:
 
     def __init__(self, polling: Polling, http: HttpSource) -> None:
         self.polling, self.http = polling, http
+        self.pushed: list[datasource.Filter] = []
 
     def shares(self, spans: Sequence[_Span], series: Sequence[_Series]) -> list[_Share]:
-        tasks = max(min(self.http.tasks, len(series)), 1)
-        return [_Share(spans, series[no::tasks]) for no in range(tasks)]
+        most = self.http.tasks
+        tasks = max(most if self.polling.item_table else min(most, len(series)), 1)
+        return [_Share(spans, series[no::tasks], no) for no in range(tasks)]
+
+    def _from_table(self, share: _Share) -> Iterator[_Series]:
+        for batch in batches_in(self.polling.item_table) if self.polling.item_table else ():
+            is_own = batch["number"].to_numpy() % max(self.http.tasks, 1) == share.task_no
+            for item in batch.filter(is_own).to_pylist():
+                series = _Series(item["number"], "gas", item["pubob_id"])
+                if all(_may_pass(series, pushed) for pushed in self.pushed):
+                    yield series
 
     def _ask(self, span: _Span, series: _Series, query: str) -> list:
         attempts, reply = self.http.ask(series.feed, query, TIME_LIMITS[series.feed])
@@ -160,7 +200,11 @@ class _Asking:
             asked = (feed, item, *span, query, TIME_LIMITS[feed], *span)
             return *asked, attempts, response_id, datetime.fromisoformat(fetched_at), *reply
 
-        requests = product(share.spans, share.series)
+        requests = (
+            (span, series)
+            for span in share.spans
+            for series in chain(share.series, self._from_table(share))
+        )
         with ThreadPoolExecutor(self.http.threads) as pool:
             while some := [*islice(requests, self.http.requests_at_once)]:
                 yield from pool.map(answered, some)
@@ -175,6 +219,7 @@ class _BatchReader(_Asking, datasource.DataSourceReader):
         """Drop the requests that fail a comparison. Spark still tests the rows that it gets."""
         for pushed in filters:
             if type(pushed) in _COMPARISONS:
+                self.pushed.append(pushed)
                 self.spans = [span for span in self.spans if _may_pass(span, pushed)]
                 self.series = [series for series in self.series if _may_pass(series, pushed)]
         return filters

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gasledger.folders import Folder
+from gasledger.functions.days import DAY
 from gasledger.jobs.refresh import refresh_gas_log, refresh_generation
 from gasledger.operators.catalogue import active_items
+from gasledger.operators.sequences import rows_before, scan_all
 from gasledger.settings import Settings
 from gasledger.sources import feed_source
 from gasledger.sources.fetching import LOOKBACK_DAYS, HttpSource
@@ -16,17 +20,25 @@ from gasledger.store import Store, specs
 from gasledger.streaming.sinks import checkpoint_of, start
 from gasledger.workspace import side_by_side, written
 
-# A data source plans without a session, so it is handed the ids. ``refresh`` has no such limit.
-MAX_POLLED_ITEMS = 1_000_000
+# A data source plans without a session, so it is handed the ids, or beyond this many a table.
+MAX_LISTED_ITEMS = 10_000
+# Each item's response takes one microsecond of the run day as its id.
+MAX_POLLED_ITEMS = DAY * 10**6 - 1
 
 _NAME = "poll_feeds"
 
 
-def polled_items(catalogue: DataFrame) -> list[str]:
-    items = active_items(catalogue).select("pubob_id").dropna().take(MAX_POLLED_ITEMS + 1)
-    if len(items) > MAX_POLLED_ITEMS:
+def polled_items(catalogue: DataFrame, table: Folder) -> tuple[list[str], str | None]:
+    """The active ids if they are few. Else none, and the address of a new ``table`` of them."""
+    items = active_items(catalogue).select("pubob_id").dropna()
+    if (count := items.count()) > MAX_POLLED_ITEMS:
         raise ValueError(f"more than {MAX_POLLED_ITEMS} items are active; schedule the refresh")
-    return [item for (item,) in items]
+    if count <= MAX_LISTED_ITEMS:
+        return [item for (item,) in items.collect()], None
+    ranked = scan_all(items.distinct(), ["pubob_id"], {"earlier": rows_before()}, sizes=items)
+    numbered = ranked.selectExpr("earlier + 1 AS number", "pubob_id")
+    numbered.orderBy("number").write.parquet(table.path)
+    return [], table.uri
 
 
 def store_answers(store: Store, catalogue: DataFrame, answers: DataFrame) -> None:
@@ -53,15 +65,16 @@ def poll_feeds(
 
     The stream asks for the items that are active when it starts. A restart sends no request that
     was finished, even within a batch that was not: those are answered from their ``receipts``,
-    which lie beside the checkpoint unless another folder is named.
+    which lie beside the checkpoint unless another folder is named. A long list of items is written
+    to ``_items`` in that folder at each start.
     """
     store.settle(settings)
     store.create_tables()
     catalogue = store.table(specs.CATALOGUE).read()
     receipts = receipts or checkpoint_of(store, f"{_NAME}_receipts").uri
-    polling = feed_source.Polling(
-        polled_items(catalogue), first_day, last_day, lookback_days, receipts
-    )
+    table = Folder(store.spark, receipts) / "_items" / uuid.uuid4().hex
+    items, item_table = polled_items(catalogue, table)
+    polling = feed_source.Polling(items, first_day, last_day, lookback_days, receipts, item_table)
 
     def write(batch: DataFrame, _: str) -> None:
         store_answers(store, store.table(specs.CATALOGUE).read(), batch)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gasledger import cli
+from gasledger.operators.sequences import MAX_GROUP_ROWS_SETTING
 from gasledger.sources import feed_source, fetching
 from gasledger.sources.feed_source import Polling
 from gasledger.sources.fetching import HttpSource, Retries
@@ -141,3 +142,19 @@ def test_the_command_line_polls_but_not_for_too_many_items(store, make, transpor
     monkeypatch.setattr(polling, "MAX_POLLED_ITEMS", 1)
     with pytest.raises(ValueError, match="more than 1"):
         cli.main(command)
+
+
+def test_a_long_item_list_reaches_the_tasks_as_a_table(
+    spark, store, make, transport, monkeypatch, configure
+):
+    monkeypatch.setattr(polling, "MAX_LISTED_ITEMS", 2)
+    configure(MAX_GROUP_ROWS_SETTING, "2")
+    names, run_days = ["b", "A", "\u00e9", "C", "a"], (day(0), day(1))
+    items, table = polling.polled_items(make.catalogue(*names, "A"), store.folder / "items")
+    asked = Polling(items, *run_days, item_table=table)
+    assert asked.options()["items"] == "[]"
+
+    assert read(spark, transport, asked, "pubob_id = 'C'").count() == 2
+    assert transport.sent() == {"C 0": 1, "C 1": 1}
+    from_table, listed = (read(spark, transport, own) for own in (asked, Polling(names, *run_days)))
+    assert values(from_table.drop("fetched_at")) == values(listed.drop("fetched_at"))
