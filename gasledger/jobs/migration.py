@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gasledger.operators import merges
+from gasledger.operators.repeats import merge_repeats
 from gasledger.store import Store, TableSpec
 from gasledger.store.specs import APPEND
 
@@ -31,9 +33,11 @@ def _one_per_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
     arrival = [name for name in spec.arrival if name in rows.columns]
     rows, copies = merges.conform(rows, spec.stored_columns, arrival), F.count("*")
     if spec.mode == APPEND:
-        return merges.keep_first(rows, spec.key, arrival or ["ingested_at"], _copies=copies)
-    order = spec.version or arrival or ["updated_at"]
-    return merges.keep_last(rows, spec.key, order, _copies=copies, ingested_at=F.min("ingested_at"))
+        keep = partial(merges.keep_first, order=arrival or ["ingested_at"])
+    else:
+        order = spec.version or arrival or ["updated_at"]
+        keep = partial(merges.keep_last, order=order, ingested_at=F.min("ingested_at"))
+    return merge_repeats(rows, spec.key, partial(keep, key=spec.key, _copies=copies), _copies=1)
 
 
 def migrate_table(store: Store, spec: TableSpec) -> Migration:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import io
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import unquote
 
 import pyarrow.parquet as pq
@@ -22,12 +22,14 @@ from gasledger.functions.days import Days
 from gasledger.operators.merges import conform
 from gasledger.operators.skew import balanced_by
 from gasledger.store.specs import TableSpec, schema_of
+from gasledger.workspace import default_setting
 
 EMPTY_FILE = "empty.parquet"
 
 _PERIOD = "stored_period"
 _PERIOD_LETTERS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 _UNDATED = "undated"
+_SCAN_BYTES_SETTING, _SCAN_BYTES = "spark.sql.files.maxPartitionBytes", "32m"
 
 # A file that a writer has moved away must be an error, whatever the session's own setting.
 _READING = {"recursiveFileLookup": "true", "ignoreMissingFiles": "false"}
@@ -58,6 +60,11 @@ def scan(spark: SparkSession, spec: TableSpec, paths: Sequence[str]) -> DataFram
     return spark.read.schema(schema_of(spec.stored_columns)).options(**_READING).parquet(*paths)
 
 
+def short_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give each task less to read, as these rows take some ten times their stored size to sort."""
+    return default_setting(spark, _SCAN_BYTES_SETTING, _SCAN_BYTES)
+
+
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
     name = f"gasledger_{uuid.uuid4().hex}"

@@ -180,7 +180,7 @@ class Table:
         self, carry_over: Callable[[DataFrame], DataFrame], **counts: Column
     ) -> WriteSummary:
         """Store, by this declaration, what ``carry_over`` makes of the rows of the earlier one."""
-        with staging.staged(self.folder) as draft:
+        with layout.short_scans(self.folder.spark), staging.staged(self.folder) as draft:
             earlier = Table(self.folder, self.declaration() or self.spec)
             return _Write(self, draft).save(_REPLACE, carry_over(earlier.stored()), **counts)
 
@@ -192,7 +192,7 @@ class Table:
     @contextmanager
     def _writing(self) -> Iterator[_Write]:
         """A write keeps the layout that the table has, so a job need not know of its buckets."""
-        with staging.staged(self.folder) as draft:
+        with layout.short_scans(self.folder.spark), staging.staged(self.folder) as draft:
             stored = self.declaration() or self.spec
             self.spec.check_fits(stored)
             spec = replace(self.spec, period=stored.period, buckets=stored.buckets)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUNAWAY_ESTIMATE = 2**256
 _to_release: ContextVar[list[Folder]] = ContextVar("to_release")
+_setting_users: Counter[tuple[str, str]] = Counter()
+_settings_lock = Lock()
 
 
 @cache
@@ -105,6 +109,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting that the session leaves unset a value, until the last such block ends."""
+    own = spark._jsparkSession.sessionUUID(), name
+    with _settings_lock:
+        if is_ours := own in _setting_users or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+            _setting_users[own] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _settings_lock:
+                _setting_users[own] -= 1
+                if not _setting_users[own]:
+                    del _setting_users[own]
+                    spark.conf.unset(name)
+
+
 def side_by_side(*steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's idle cores serve another."""
     spark = SparkSession.active()
