@@ -14,6 +14,9 @@ from gasledger.operators.skew import fan_out, join_summary
 # A day whose balance lies within this band, ends included, counts as balanced (mcm).
 BALANCED_BAND = (-2.0, 2.0)
 
+# With many models, each member gives a row per day, so a task's load is set by its members.
+MEMBERS_PER_TASK = 2500
+
 SIDE_SIGN = "decode(side, 'supply', 1, 'demand', -1, 0)"
 
 # What a member adds to its component; null where a sign mode leaves it out. A published null
@@ -31,17 +34,30 @@ def balance_status(balance: ColumnOrName, band: tuple[float, float] = BALANCED_B
     return F.when(balance > high, "surplus").when(balance < low, "deficit").otherwise("balanced")
 
 
+def tasks_for(members: DataFrame) -> int | None:
+    """How many tasks the daily rows of these members need; ``None`` if they are too few to matter.
+
+    Spark sizes tasks by compressed bytes, and these rows take many times that in memory.
+    """
+    count = members.count()
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    return max(count // MEMBERS_PER_TASK, cores) if count > MEMBERS_PER_TASK else None
+
+
 def tier_sums(current: DataFrame, members: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per component and day, the sum of its official source and of its sites; null if silent."""
-    return (
-        fan_out(current, members.distinct())
-        .withColumn("contribution", F.expr(_CONTRIBUTION))
-        .groupBy(*by, "gas_day", "component", "side")
-        .agg(
-            *exprs(
-                "sum(contribution) FILTER (WHERE tier = 0) AS official_mcm",
-                "sum(contribution) FILTER (WHERE tier != 0) AS sites_mcm",
-            )
+    """Per component and day, the sum of its official source and of its sites; null if silent.
+
+    Among many models, a task that joins would meet nearly as many sums as rows. So the rows are
+    first dealt out by model and day, which also spreads a large model.
+    """
+    key = [*by, "gas_day", "component", "side"]
+    parts = fan_out(current, members.distinct()).withColumn("contribution", F.expr(_CONTRIBUTION))
+    if by and (tasks := tasks_for(members)):
+        parts = parts.select(*key, "tier", "contribution").repartition(tasks, *by, "gas_day")
+    return parts.groupBy(*key).agg(
+        *exprs(
+            "sum(contribution) FILTER (WHERE tier = 0) AS official_mcm",
+            "sum(contribution) FILTER (WHERE tier != 0) AS sites_mcm",
         )
     )
 
@@ -64,14 +80,20 @@ def component_breakdown(
 
 
 def daily_balance(
-    breakdown: DataFrame, by: Sequence[str] = (), band: tuple[float, float] = BALANCED_BAND
+    breakdown: DataFrame,
+    by: Sequence[str] = (),
+    band: tuple[float, float] = BALANCED_BAND,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Supply, demand, balance and status per gas day.
 
     A day is ``complete`` if it has every component that the breakdown has on any day. Counting
     each component on the day it first appears gives that number without a second pass, and
-    neither window holds more than a few rows per calendar day.
+    neither window holds more than a few rows per calendar day. For a breakdown of many models,
+    give the ``tasks_for`` their members.
     """
+    if tasks:
+        breakdown = breakdown.repartition(tasks, *by, "component")
     debut = F.min("gas_day").over(Window.partitionBy(*by, "component"))
     sides = Window.partitionBy(*by, "component", "gas_day")
     days = (
@@ -86,6 +108,8 @@ def daily_balance(
             )
         )
     )
+    if tasks and by:
+        days = days.repartition(tasks, *by)
     balance = F.expr("total_supply - total_demand")
     return days.select(
         *by,

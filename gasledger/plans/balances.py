@@ -99,7 +99,7 @@ def custom_model_balances(
     persist.set_aside_rejected_models(store, inputs.models)
     members = valid_models(inputs.models)
     breakdown = balance.component_breakdown(current_figures(inputs.log, members), members, BY_MODEL)
-    rows = balance.daily_balance(breakdown, BY_MODEL)
+    rows = balance.daily_balance(breakdown, BY_MODEL, tasks=balance.tasks_for(members))
     return rounded(rows, "total_supply", "total_demand", "balance_mcm")
 
 
