@@ -44,7 +44,10 @@ def value_to_mcm(
         **dict.fromkeys(VOLUME_UNITS, 1.0),
     }
     entries = ", ".join(f"'{name}', {amount!r}D" for name, amount in per_mcm.items())
-    return finite(value) / F.try_element_at(F.expr(f"map({entries})"), normalize_unit(unit))
+    # Most units are found without the regular expression, which then never runs.
+    spellings = F.lower(F.trim(unit)), normalize_unit(unit)
+    amount = F.coalesce(*(F.try_element_at(F.expr(f"map({entries})"), own) for own in spellings))
+    return finite(value) / amount
 
 
 def is_volume_unit(unit: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasledger.functions.columns import join_null_safe
+from gasledger.operators.repeats import Sieve
 from gasledger.workspace import estimated_bytes
 
 MAX_HOT_KEYS = 1000
@@ -105,11 +106,13 @@ def summarise_listed(
     """Aggregate the rows whose ``key`` is listed. ``summarise`` must group by that key.
 
     The rows themselves are never shuffled for the join. A list of a checked size is broadcast; a
-    longer one is applied once they are aggregated.
+    longer one is applied once they are aggregated, and a bitmap of it thins a large table before.
     """
     listed = listed if _seems_small(listed) else listed.distinct()
     if fits_broadcast(listed):
         return summarise(rows.join(F.broadcast(listed), key, "left_semi"))
+    if rows.select(key).dtypes == listed.select(key).dtypes and (sieve := Sieve.of(rows, [key])):
+        rows, _ = sieve.sift(rows, sieve.mark(listed, sieve.key_hash()))
     # An inner join, because Spark would move a semi join back below the aggregate.
     return summarise(rows).join(listed.distinct(), key)
 
