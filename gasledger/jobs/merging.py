@@ -1,7 +1,8 @@
 """Merging a copy of a store, which has gone its own way on another machine, into the main one.
 
 The two mostly agree. So each table is first summed up by day, which shuffles no rows, and only the
-days whose digests differ are compared key by key.
+days whose digests differ are compared key by key. In large tables, hashes first rule out the keys
+of those days that have the same rows on both sides.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from gasledger.functions.units import value_to_mcm
 from gasledger.jobs.persist import rebuild_balance
 from gasledger.operators.merges import STAMPS, days_of
 from gasledger.operators.models import DEFAULT_MODEL, select_models
+from gasledger.operators.repeats import Sieve
 from gasledger.operators.revisions import with_mcm
-from gasledger.store import Store, Table, TableSpec, specs
+from gasledger.store import Store, Table, TableSpec, layout, specs
 from gasledger.workspace import side_by_side, written
 
 MERGED_TABLES = (specs.CATALOGUE, specs.GAS_LOG, specs.GENERATION)
@@ -66,15 +68,28 @@ def _differing_days(ours: Table, theirs: Table) -> Days | None:
     return days_of(other.subtract(own), spec.day)
 
 
+def _unmatched(ours: DataFrame, theirs: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """Of each side, at least all rows of the keys that have a row which the other side lacks."""
+    if (sieve := Sieve.of(theirs, spec.key)) is None:
+        return ours, theirs
+    content = fingerprint([*spec.key, *_published(spec), *STAMPS, *spec.provenance])
+    own, other = (
+        side.select(sieve.key_hash(), content, F.lit(no)) for no, side in enumerate((ours, theirs))
+    )
+    hashes = own.union(other).toDF("hash", "content", "side").groupBy("hash", "content")
+    one_sided = hashes.agg(F.expr("min(side) = max(side) AS alone")).where("alone")
+    marks = sieve.mark(one_sided, F.col("hash"))
+    return sieve.sift(ours, marks)[0], sieve.sift(theirs, marks)[0]
+
+
 def _differences(main: Store, copy: Store, spec: TableSpec) -> DataFrame:
     """One aggregate over both sides, so that a key which either has stored often collapses."""
     ours, theirs = main.table(spec), copy.table(spec)
     days = _differing_days(ours, theirs)
     row = F.struct(*spec.provenance, *spec.recorded().all_columns)
-    both = (
-        ours.stored(days)
-        .select(*spec.key, row.alias("ours"))
-        .unionByName(theirs.stored(days).select(*spec.key, row.alias("theirs")), True)
+    own, other = _unmatched(ours.stored(days), theirs.stored(days), spec)
+    both = own.select(*spec.key, row.alias("ours")).unionByName(
+        other.select(*spec.key, row.alias("theirs")), True
     )
     paired = both.groupBy(*spec.key).agg(*(F.min(side).alias(side) for side in ("ours", "theirs")))
     same = " AND ".join(f"ours.{name} <=> theirs.{name}" for name in _published(spec))
@@ -91,7 +106,8 @@ def compare_stores(main: Store, copy: Store) -> Merge:
     """What merging the copy would do. Neither store is changed."""
     if not copy.exists():
         raise FileNotFoundError(f"{copy.folder.path} is not a store")
-    found = side_by_side(*(partial(_differences, main, copy, spec) for spec in MERGED_TABLES))
+    with layout.short_scans(main.spark):
+        found = side_by_side(*(partial(_differences, main, copy, spec) for spec in MERGED_TABLES))
     return Merge({spec.name: rows for spec, rows in zip(MERGED_TABLES, found)})
 
 
