@@ -28,3 +28,17 @@ def test_sums_and_windows_get_tasks_by_the_number_of_members(spark, data_dir, pl
     tasks = re.findall(r"hashpartitioning\(model_name.* (\d+)\), REPARTITION_BY_NUM", plan_of(rows))
     assert tasks == [str(max(13, spark.sparkContext.defaultParallelism))] * 3
     assert_matches_sql(rows, sql.statement("custom_model_balances"), data_dir)
+
+
+def test_restated_days_are_summed_in_such_tasks_too(spark, data_dir, plan_of, monkeypatch):
+    plans, tier_sums = [], balance.tier_sums
+
+    def noting(*given):
+        plans.append(plan_of(sums := tier_sums(*given)))
+        return sums
+
+    monkeypatch.setattr(balance, "tier_sums", noting)
+    rows = balances.replace_touched_days(spark, data_dir)
+    assert len(plans) == 2
+    assert all(plan.index("partial_sum") < plan.index("REPARTITION_BY_NUM") for plan in plans)
+    assert_matches_sql(rows, sql.statement("replace_touched_days"), data_dir)
