@@ -13,6 +13,7 @@ from gasledger.operators.skew import join_daily, lookup
 from gasledger.workspace import checkpointed
 
 MAX_LAG_DAYS = 7
+PAIRS_PER_TASK = 200_000
 
 _CORRELATION_PLACES = 6
 
@@ -61,9 +62,14 @@ def price_drivers(
 
     Gaps are never filled. A group has at most one pair per calendar day. Prices are shuffled before
     they are multiplied by the drivers and lags, and if those can be broadcast, never again.
+    The pairs set the number of tasks, as Spark would go by the few bytes of the prices alone.
     """
     lagged = drivers.withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag_days))))
     lagged = checkpointed(lagged.withColumn("gas_day", F.date_add("gas_day", "lag_days")))
-    pairs = lookup(prices.repartition("price_id"), lagged, "gas_day", salt_by=["price_id"])
+    prices = checkpointed(prices)
+    per_price = join_daily(prices, lagged.groupBy("gas_day").count())
+    tasks = (per_price.agg(F.sum("count")).first()[0] or 0) // PAIRS_PER_TASK + 1
+    pairs = lookup(prices.repartition(tasks, "price_id"), lagged, "gas_day", salt_by=["price_id"])
+    pairs = pairs.repartition(tasks, "price_id")
     found = rank_correlation(pairs, ["price_id", "driver", "side", "lag_days"], "price", "mcm")
     return found.withColumn("rank_correlation", F.round("rank_correlation", _CORRELATION_PLACES))
