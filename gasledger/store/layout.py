@@ -34,6 +34,11 @@ _SCAN_BYTES_SETTING, _SCAN_BYTES = "spark.sql.files.maxPartitionBytes", "32m"
 # A file that a writer has moved away must be an error, whatever the session's own setting.
 _READING = {"recursiveFileLookup": "true", "ignoreMissingFiles": "false"}
 
+# A task keeps a file open for each month, and sorts only what is left once it has met this many.
+# Each open file holds up to one row group in memory.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "16"
+_ROW_GROUP_BYTES = 16 * 2**20
+
 
 def may_hold(days: Days | None) -> Callable[[str], bool]:
     """A test of an entry of a table's folder: whether it can have rows of the days, or any rows."""
@@ -94,6 +99,7 @@ def write(rows: DataFrame, spec: TableSpec, folder: Folder, **counts: Column) ->
     """Write the stored columns to a new folder, and give the ``counts``, which are aggregates.
 
     Buckets and day partitions need a shuffle. Months do not, as a task's rows span few of them.
+    Nor are they sorted: each row goes straight to its month's file, so a task need not hold them.
     """
     if spec.buckets:
         rows = rows.repartition(spec.buckets, *spec.key)
@@ -103,17 +109,21 @@ def write(rows: DataFrame, spec: TableSpec, folder: Folder, **counts: Column) ->
     observation = Observation()
     rows = rows.observe(observation, *(value.alias(name) for name, value in counts.items()))
     rows = rows.select(*spec.stored_columns)
+    is_streamed = spec.period == "month" and not spec.buckets
     writer = rows.write
     if spec.period:
         period = F.substring(F.col(spec.day).cast("string"), 1, _PERIOD_LETTERS[spec.period])
         rows = rows.withColumn(_PERIOD, F.coalesce(period, F.lit(_UNDATED)))
-        # In day order, a reader of a few days can skip the rest of a month by its statistics.
-        writer = rows.sortWithinPartitions(_PERIOD, spec.day).write.partitionBy(_PERIOD)
+        rows = rows if is_streamed else rows.sortWithinPartitions(_PERIOD, spec.day)
+        writer = rows.write.partitionBy(_PERIOD)
     writer = writer.option("compression", "zstd")
     if spec.buckets:
         writer = writer.bucketBy(spec.buckets, *spec.key).sortBy(spec.day or spec.key[0])
         with _catalog_name(rows.sparkSession) as name:
             writer.saveAsTable(name, "parquet", path=unquote(folder.uri))
+    elif is_streamed:
+        with default_setting(rows.sparkSession, _OPEN_FILES_SETTING, _OPEN_FILES):
+            writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.path)
     else:
         writer.parquet(folder.path)
     return {name: count or 0 for name, count in observation.get.items()}

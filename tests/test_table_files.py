@@ -182,3 +182,18 @@ def test_a_day_changes_with_its_rows_and_not_with_its_files(store, make):
     assert [own for own, state in log_days(store).items() if state != before[own]] == [day(1)]
     log.replace_days(make.log(), [day(0), day(1)])
     assert log_days(store) == {}
+
+
+def test_months_are_written_without_holding_the_rows_to_sort_them(spark, store, make):
+    table = store.table(NOTES)
+    table.replace_all(notes(make, *((day(n), "a", n) for n in (9, 40, 1, 30, 5))).coalesce(1))
+    files = (f"{table.folder.path}/{name}" for name in sorted(table.files()))
+    stored = [duckdb.sql(f"SELECT n FROM '{file}'").fetchall() for file in files]
+    assert stored == [[(9,), (1,), (5,)], [(40,), (30,)]]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_a_task_may_meet_more_months_than_it_keeps_open(store, make):
+    table, rows = store.table(NOTES), [(day(31 * (n % 20)), "a", n) for n in range(40)]
+    table.replace_all(notes(make, *rows).coalesce(1))
+    assert values(table.read(), "day", "name", "n") == sorted(rows)
