@@ -6,11 +6,15 @@ import re
 
 import pytest
 
-from gasledger.operators import balance
+from gasledger.operators import balance, skew
 from gasledger.plans import balances, sql
+from gasledger.store import layout
 from tests.building import figure, member
 from tests.comparing import assert_matches_sql
 
+TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 @pytest.fixture
 def data_dir(make, tmp_path, monkeypatch):
@@ -42,3 +46,42 @@ def test_restated_days_are_summed_in_such_tasks_too(spark, data_dir, plan_of, mo
     assert len(plans) == 2
     assert all(plan.index("partial_sum") < plan.index("REPARTITION_BY_NUM") for plan in plans)
     assert_matches_sql(rows, sql.statement("replace_touched_days"), data_dir)
+
+
+@pytest.mark.parametrize(("own_size", "size"), [(None, "16m"), ("3m", "3m")])
+def test_current_figures_of_restated_days_are_found_in_small_tasks(
+    spark, data_dir, plan_of, configure, monkeypatch, own_size, size
+):
+    seen, write = [], layout.write
+
+    def noting(rows, *given, **counts):
+        parts = re.findall(r"hashpartitioning\(gas_day#\d+, pubob_id#\d+, (\d+)\)", plan_of(rows))
+        seen.append((parts, spark.conf.get(TASK_BYTES, None)))
+        return write(rows, *given, **counts)
+
+    monkeypatch.setattr(layout, "write", noting)
+    if own_size:
+        configure(TASK_BYTES, own_size)
+    rows = balances.replace_touched_days(spark, data_dir)
+    assert seen == [([str(max(13, spark.sparkContext.defaultParallelism))], size)] * 2
+    assert [spark.conf.get(name, None) for name in (TASK_BYTES, PARTITIONS)] == [own_size, None]
+    assert_matches_sql(rows, sql.statement("replace_touched_days"), data_dir)
+
+
+@pytest.mark.parametrize("uses_per_split", [2, 100], ids=["salted", "plain"])
+def test_members_too_many_to_broadcast_are_joined_in_such_tasks(
+    spark, data_dir, configure, monkeypatch, uses_per_split
+):
+    tasks = []
+
+    def noting(*given, **named):
+        joined = skew.fan_out(*given, **named)
+        tasks.append(joined.rdd.getNumPartitions())
+        return joined
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(skew, "USES_PER_SPLIT", uses_per_split)
+    monkeypatch.setattr(balance, "fan_out", noting)
+    rows = balances.replace_touched_days(spark, data_dir)
+    assert tasks == [max(13, spark.sparkContext.defaultParallelism)] * 2
+    assert_matches_sql(rows, sql.statement("replace_touched_days"), data_dir)

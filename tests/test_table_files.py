@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gasledger import cli
@@ -197,3 +198,31 @@ def test_a_task_may_meet_more_months_than_it_keeps_open(store, make):
     table, rows = store.table(NOTES), [(day(31 * (n % 20)), "a", n) for n in range(40)]
     table.replace_all(notes(make, *rows).coalesce(1))
     assert values(table.read(), "day", "name", "n") == sorted(rows)
+
+
+def test_days_are_written_without_holding_the_rows_to_sort_them(
+    spark, store, make, plan_of, monkeypatch
+):
+    writes, parquet = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        is_sorted = "Sort" in plan_of(writer._df)
+        writes.append((is_sorted, spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        parquet(writer, path)
+
+    table = store.table(replace(NOTES, period="day"))
+    rows = [(day(n % 3), "a", n) for n in range(9)]
+    batch = notes(make, *rows)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    table.replace_all(batch)
+    assert writes == [(False, "32")]
+    assert len(table.files()) == 3
+    assert values(table.read(), "day", "name", "n") == sorted(rows)
+
+
+def test_a_task_may_meet_more_days_than_it_keeps_open(store, make, configure):
+    configure("spark.sql.maxConcurrentOutputFileWriters", "2")
+    table = store.table(replace(NOTES, period="day"))
+    rows = [(day(n % 40), "a", n) for n in range(80)]
+    assert table.replace_all(notes(make, *rows)).written == 80
+    assert values(table.read(), "day", "name", "n") == sorted(rows)
