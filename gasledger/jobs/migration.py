@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gasledger.operators import merges
-from gasledger.operators.repeats import merge_repeats
+from gasledger.operators.repeats import is_proven_unique, merge_repeats
 from gasledger.store import Store, TableSpec
 from gasledger.store.specs import APPEND
 
@@ -28,10 +28,20 @@ class Migration:
     rows_merged_away: int = 0
 
 
-def _one_per_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def _keeps_keys_apart(old: TableSpec, new: TableSpec) -> bool:
+    """Whether rows that differ in the old key must differ in the new one too."""
+    return all(
+        name in new.key and new.stored_types[name] == old.stored_types.get(name) for name in old.key
+    )
+
+
+def _one_per_key(rows: DataFrame, old: TableSpec, spec: TableSpec) -> DataFrame:
     """The row that each key would have if the rows had been written under the new declaration."""
     arrival = [name for name in spec.arrival if name in rows.columns]
     rows, copies = merges.conform(rows, spec.stored_columns, arrival), F.count("*")
+    # Rows that were stored as they came may repeat even the old key, so that is checked.
+    if _keeps_keys_apart(old, spec) and is_proven_unique(rows, spec.key):
+        return rows.withColumn("_copies", F.lit(1))
     if spec.mode == APPEND:
         keep = partial(merges.keep_first, order=arrival or ["ingested_at"])
     else:
@@ -58,7 +68,8 @@ def migrate_table(store: Store, spec: TableSpec) -> Migration:
         return Migration(rows_kept=table.stored().count())
 
     summary = table.redeclare(
-        lambda rows: _one_per_key(rows, spec), duplicates_skipped=F.expr("sum(_copies - 1)")
+        lambda rows: _one_per_key(rows, old or spec, spec),
+        duplicates_skipped=F.expr("sum(_copies - 1)"),
     )
     before, after = (old or spec).stored_types, spec.stored_types
     migration = Migration(

@@ -20,6 +20,8 @@ from gasledger.sources.exports import publish, write_json
 from gasledger.store import Store, specs
 from gasledger.workspace import cached, side_by_side
 
+_WITH_MEMBERS = " with "
+
 
 @dataclass(frozen=True)
 class PublishedReport:
@@ -44,19 +46,30 @@ def shown_items(site_lists: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def catch_up_figures(
-    store: Store, items: DataFrame, settings: Settings, states: dict[date, DayState]
+    store: Store,
+    items: DataFrame,
+    settings: Settings,
+    states: dict[date, DayState],
+    members: DataFrame | None = None,
 ) -> DataFrame:
     """The items' current figures, kept in the store so that only changed days are read again.
 
-    ``states`` are the store's present ``log_days``.
+    ``states`` are the store's present ``log_days``. The figures of a model's ``members`` are found
+    in the same pass over the log. Days that were kept with them also serve a call without any.
     """
     log, kept = store.table(specs.GAS_LOG), store.table(specs.SHOWN_FIGURES)
     notes = kept.stored().select("gas_day", *DayState._fields, "basis").distinct()
     basis, held = side_by_side(
         lambda: basis_of(items, settings.gwh_per_mcm), lambda: set(notes.collect())
     )
+    lists = [items]
+    if members is None:
+        held = {(*state, noted.partition(_WITH_MEMBERS)[0]) for *state, noted in held}
+    else:
+        lists.append(members)
+        basis += _WITH_MEMBERS + basis_of(members.select("pubob_id"), "members")
     if changed := {day: own for day, own in states.items() if (day, *own, basis) not in held}:
-        fresh = current_figures(log.stored(changed), items, gwh_per_mcm=settings.gwh_per_mcm)
+        fresh = current_figures(log.stored(changed), *lists, gwh_per_mcm=settings.gwh_per_mcm)
         kept.replace_days(join_daily(fresh, as_notes(store.spark, changed, basis)), changed)
     return kept.stored()
 

@@ -11,11 +11,11 @@ from gasledger.jobs.persist import catch_up_balance
 from gasledger.jobs.publish import catch_up_figures, publish_report, shown_items
 from gasledger.jobs.refresh import refresh_gas_log, refresh_generation
 from gasledger.jobs.snapshots import BALANCE_TABLES, publish_snapshot
-from gasledger.operators.models import DEFAULT_MODEL
+from gasledger.operators.models import DEFAULT_MODEL, select_models
 from gasledger.operators.report import headline_figures
 from gasledger.settings import Settings
 from gasledger.store import Store, specs
-from gasledger.workspace import side_by_side
+from gasledger.workspace import releasing_tables, side_by_side, written
 
 
 def feeds_to_report(
@@ -36,7 +36,8 @@ def feeds_to_report(
 
     The stages hand over through stored tables only, and none changes anything when repeated, so
     the way to resume after a stop is to run it again. Later runs read only the days that gained
-    revisions. ``report_days`` limits the report to the latest days.
+    revisions, and the balance and the report share the current figures found in them.
+    ``report_days`` limits the report to the latest days.
     """
     settings = store.settle(settings)
     store.create_tables()
@@ -45,11 +46,15 @@ def feeds_to_report(
         lambda: refresh_generation(store, generation_responses),
         lambda: refresh_gas_log(store, gas_responses, catalogue, settings),
     )
-    states = log_days(store)
-    _, figures = side_by_side(
-        lambda: catch_up_balance(store, models, model, now, settings, states),
-        lambda: catch_up_figures(store, shown_items(site_lists, catalogue), settings, states),
-    )
+    with releasing_tables():
+        # Both lists are used several times, and on their own Spark knows their real size.
+        states, items, members = side_by_side(
+            lambda: log_days(store),
+            lambda: written(shown_items(site_lists, catalogue)),
+            lambda: written(select_models(models, model)),
+        )
+        figures = catch_up_figures(store, items, settings, states, members)
+        catch_up_balance(store, members, model, now, settings, states, figures)
     _, report = side_by_side(
         lambda: publish_snapshot(store, tables=BALANCE_TABLES),
         lambda: publish_report(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gasledger.functions.days import Days
 from gasledger.jobs.changes import basis_of
 from gasledger.jobs.persist import restate_balance
 from gasledger.operators.merges import days_of, keep_last
@@ -16,7 +17,7 @@ from gasledger.operators.skew import thinned
 from gasledger.settings import Settings
 from gasledger.store import Store, TableSpec, specs
 from gasledger.streaming.sinks import checkpoint_of, in_session_of, start
-from gasledger.workspace import cached, side_by_side
+from gasledger.workspace import cached, side_by_side, written
 
 # Unlike the log, this keeps a later copy of a revision too, since that copy is the current one.
 RECEIVED_REVISIONS = TableSpec(
@@ -61,14 +62,21 @@ def newest_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def apply_revisions(
-    store: Store, members: DataFrame, rows: DataFrame, settings: Settings | None = None
+    store: Store,
+    members: DataFrame,
+    rows: DataFrame,
+    settings: Settings | None = None,
+    days: Days | None = None,
 ) -> None:
     """Bring the newest figures up to some revisions, and restate their days from those figures.
 
-    No superseded revision is read, and applying the same ones again changes nothing.
+    No superseded revision is read, and applying the same ones again changes nothing. ``days`` are
+    those of the rows, if the caller has them already.
     """
     settings, figures = store.settle(settings), store.table(NEWEST_FIGURES)
-    if days := days_of(dated(rows)):
+    if days is None:
+        days = days_of(dated(rows))
+    if days:
         figures.write(dated(rows))
         restate_balance(store, figures.stored(days), members, days, settings)
 
@@ -92,15 +100,20 @@ def keep_balance(
 ) -> StreamingQuery:
     """Store a stream of revisions, and keep the breakdown and balance of one model in step."""
     settings = store.settle(settings)
+    # Every batch needs the members. On their own they are quick to read and of a known size.
+    members = written(members)
     _check_model(store, members)
     revisions = revisions.select(*RECEIVED_REVISIONS.columns)
     newest = newest_revisions(thinned(revisions, members, "pubob_id"))
 
     def write(batch: DataFrame, _: str) -> None:
         with cached(in_session_of(store, batch)) as rows:
+            # Finding the days fills the cache. Two writes that met it empty would both compute it.
+            winners = rows.where("has_won")
+            days = days_of(winners)
             side_by_side(
                 lambda: store.table(RECEIVED_REVISIONS).write(rows.where("has_won IS NULL")),
-                lambda: apply_revisions(store, members, rows.where("has_won"), settings),
+                lambda: apply_revisions(store, members, winners, settings, days),
             )
 
     both = newest.withColumn("has_won", F.lit(True)).unionByName(revisions, True)
