feeds_to_report: read the current figures once for balance and report

Symptom: The scheduled run read its stored current figures twice, once for the balance and again to fill the report's cache.
Evidence: On 0.013 GB of input the run read 1,826,623 rows and shuffled 54 MB, with 54 MB in its largest task and 29.0 CPU seconds.
Fix: When the report covers all days, its cache is opened one stage earlier, so the balance fills it and the report reuses it. A report on the latest days still caches only those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1471 -> 1796 s, shuffle 3.62 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 9.47 -> 8.97 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7408 -> 5451 s, shuffle 21.50 -> 18.20 GB, spill 2.13 -> 0.31 GB, read 54.12 -> 53.55 GB, longest task 56 -> 52 s, peak JVM execution memory of a task 640 -> 640 MB; with hot keys, at 1 GB of input CPU 1992 -> 1639 s, shuffle 3.45 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 9.36 -> 8.83 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from gasledger.operators.models import DEFAULT_MODEL, select_models
 from gasledger.operators.report import headline_figures
 from gasledger.settings import Settings
 from gasledger.store import Store, specs
-from gasledger.workspace import releasing_tables, side_by_side, written
+from gasledger.workspace import cached, releasing_tables, side_by_side, written
 
 
 def feeds_to_report(
@@ -46,26 +47,31 @@ def feeds_to_report(
         lambda: refresh_generation(store, generation_responses),
         lambda: refresh_gas_log(store, gas_responses, catalogue, settings),
     )
-    with releasing_tables():
-        # Both lists are used several times, and on their own Spark knows their real size.
-        states, items, members = side_by_side(
-            lambda: log_days(store),
-            lambda: written(shown_items(site_lists, catalogue)),
-            lambda: written(select_models(models, model)),
+    with ExitStack() as until_published:
+        with releasing_tables():
+            # Both lists are used several times, and on their own Spark knows their real size.
+            states, items, members = side_by_side(
+                lambda: log_days(store),
+                lambda: written(shown_items(site_lists, catalogue)),
+                lambda: written(select_models(models, model)),
+            )
+            figures = catch_up_figures(store, items, settings, states, members)
+            volumes = figures.select("gas_day", "pubob_id", "value_mcm")
+            if report_days is None:
+                # A report on all days caches these same rows, so one read can serve both stages.
+                until_published.enter_context(cached(volumes))
+            catch_up_balance(store, members, model, now, settings, states, volumes)
+        _, report = side_by_side(
+            lambda: publish_snapshot(store, tables=BALANCE_TABLES),
+            lambda: publish_report(
+                store,
+                output,
+                site_lists,
+                figures=figures,
+                flat_sites=flat_sites,
+                last_days=report_days,
+                settings=settings,
+            ),
         )
-        figures = catch_up_figures(store, items, settings, states, members)
-        catch_up_balance(store, members, model, now, settings, states, figures)
-    _, report = side_by_side(
-        lambda: publish_snapshot(store, tables=BALANCE_TABLES),
-        lambda: publish_report(
-            store,
-            output,
-            site_lists,
-            figures=figures,
-            flat_sites=flat_sites,
-            last_days=report_days,
-            settings=settings,
-        ),
-    )
     headlines = headline_figures(store.table(specs.DAILY_BALANCE).read())
     return headlines.join(report.site_counts(), "gas_day", "left").fillna(0, ["drilldown_sites"])
